@@ -1,0 +1,9 @@
+"""Checking options that take one of a few words."""
+
+from typing import Any, get_args
+
+
+def require_choice(name: str, value: str, choices: Any) -> None:
+    """Refuse a value that the ``Literal`` type ``choices`` doesn't list, so that a typo picks no default."""
+    if value not in get_args(choices):
+        raise ValueError(f"{name} must be one of {', '.join(get_args(choices))}; got {value!r}")
