@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keymend.concurrency import for_each
+from keymend.concurrency import for_each, together
 from keymend.operators.joins import lookup_join
 from keymend.operators.stacking import report_frame, union_all
 from keymend.plans.options import RepairOptions
@@ -88,33 +88,43 @@ def _run_passes(spark: SparkSession, tables: Tables, options: RepairOptions, n_p
     * No pass changes a string's id, text or checksum. Each finds the same string map, and lower-cases
       the same keys as the first.
     """
-    state = dict(tables)
-    no_merges = report_frame(spark, [], "after_id bigint, before_id bigint, merged_round int")
-    value_maps, app_maps = [no_merges], [no_merges.drop("merged_round")]
-    carried, earlier_state = {}, WorkTables(spark)
+    if n_passes == 0:
+        return tables, report_frame(spark, [], "after_id bigint, before_id bigint, merged_round int")
+
+    first_pass = RepairPlan(tables, options)
+    string_map = {"string_map": first_pass.dictionaries.string_map}
+    state, frozen_state, value_maps, app_maps = tables, WorkTables(spark), [], []
     for number in range(1, n_passes + 1):
-        plan = RepairPlan(dict(state), options, WorkTables(spark, skip_small=True, given=carried))
-        state_after = _freeze_deciding_tables(plan)
-        state.update({name: state_after[name] for name in state_after.names()})
-        value_maps.append(plan.value_map.withColumn("merged_round", F.lit(number)))
-        app_maps.append(plan.app_map)
-        if number == 1:
-            state[STRINGS] = plan.rewrite(STRINGS).result()
-            carried = {"string_map": plan.dictionaries.string_map}
-        earlier_state.release(CONTEXTS)
-        earlier_state = state_after
+        with frozen_state, WorkTables(spark, skip_small=True, given=string_map) as work:
+            frozen_state, value_map, app_map = _freeze_pass(RepairPlan(state, options, work))
+        state = {**tables, **{name: frozen_state[name] for name in _DECIDING_TABLES}}
+        value_maps.append(value_map.withColumn("merged_round", F.lit(number)))
+        app_maps.append(app_map)
         log.info("finished pass %d of %d", number, n_passes)
 
-    merges, app_map = freeze(union_all(value_maps)), freeze(union_all(app_maps))
-    state[LINKS] = repoint_links(tables[LINKS], merges).result()
-    state[ENTRIES] = repoint_entries(tables[ENTRIES], app_map, merges).result()
-    return state, merges
+    merges, app_map = union_all(value_maps), union_all(app_maps)
+    followers = {
+        STRINGS: first_pass.rewrite(STRINGS).result(),
+        LINKS: repoint_links(tables[LINKS], merges).result(),
+        ENTRIES: repoint_entries(tables[ENTRIES], app_map, merges).result(),
+    }
+    return {**state, **followers}, merges
 
 
-def _freeze_deciding_tables(plan: RepairPlan) -> WorkTables:
+def _freeze_pass(plan: RepairPlan) -> tuple[WorkTables, DataFrame, DataFrame]:
+    """All that is needed of a pass once its input and work tables are gone: four tables and two maps."""
     state = WorkTables(plan.spark)
-    for_each(plan.spark, _DECIDING_TABLES, lambda name: state.materialize(name, plan.rewrite(name).result()))
-    return state
+
+    def freeze_table(name: str) -> DataFrame:
+        return state.materialize(name, plan.rewrite(name).result())
+
+    _, value_map, app_map = together(
+        plan.spark,
+        lambda: for_each(plan.spark, _DECIDING_TABLES, freeze_table),
+        lambda: freeze(plan.value_map),
+        lambda: freeze(plan.app_map),
+    )
+    return state, value_map, app_map
 
 
 def _value_fates(final_values: DataFrame, merges: DataFrame) -> DataFrame:

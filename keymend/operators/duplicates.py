@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keymend.choices import require_choice
-from keymend.functions.conditions import null_free
+from keymend.functions.conditions import is_true, null_free
+from keymend.functions.text import is_mixed_case
 from keymend.operators.joins import On, column_names, lookup_join
 from keymend.operators.membership import flag_possibly_in
 from keymend.operators.rewrite import Rewrite
@@ -64,10 +65,10 @@ def duplicate_map(
 
 def lower_case_key(df: DataFrame, column: str, exclude: DataFrame, on: On) -> Rewrite:
     """Lower-case ``column`` in the rows whose key is surely not in ``exclude``, by the rules of ``NOT IN``."""
-    flagged = flag_possibly_in(df, exclude, on, "_excluded")
-    return Rewrite(
-        flagged, df.columns, {column: F.when(F.col("_excluded"), F.col(column)).otherwise(F.lower(column))}
-    )
+    may_change = is_true(is_mixed_case(column))
+    candidates = flag_possibly_in(df.where(may_change), exclude, on, "_excluded")
+    rows = candidates.unionByName(df.where(~may_change), allowMissingColumns=True)
+    return Rewrite(rows, df.columns, {column: F.when(~F.col("_excluded"), F.lower(column)).otherwise(F.col(column))})
 
 
 def normalize_key(df: DataFrame, column: str, exclude: DataFrame, on: On) -> DataFrame:

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from keymend.choices import require_choice
 from keymend.errors import AmbiguousMatchError
-from keymend.functions.conditions import null_free
+from keymend.functions.conditions import any_of, is_true, null_free
 from keymend.operators.joins import On, column_names, key_pairs, lookup_join
 from keymend.operators.membership import flag_possibly_in
 from keymend.operators.mutations import lookup
 from keymend.operators.rewrite import Rewrite
 from keymend.sources.scratch import freeze
+from keymend.sources.sizes import looks_small
 
 NullTarget = Literal["write", "keep"]
 
@@ -45,6 +46,7 @@ def repoint(
     probes = df.withColumns(
         {f"_id_{column}": F.col(column) if scope is None else F.when(scope, F.col(column)) for column in id_maps}
     )
+    probes, bystanders = _set_aside_unmappable(probes, {f"_id_{column}": id_maps[column] for column in id_maps})
     rows, assignments = probes, {}
     for column, id_map in id_maps.items():
         target, mapped = f"_to_{column}", f"_mapped_{column}"
@@ -53,9 +55,24 @@ def repoint(
         rows = lookup_join(rows, answers, {f"_id_{column}": "after_id"}, keys_from=probes)
         new_id = F.col(target).cast(df.schema[column].dataType)
         assignments[column] = F.when(F.col(mapped), new_id).otherwise(F.col(column))
+    if bystanders is not None:
+        rows = rows.unionByName(bystanders, allowMissingColumns=True)
     return Rewrite(rows, df.columns, assignments)
 
 
+def _set_aside_unmappable(df: DataFrame, id_maps: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame | None]:
+    """Split off the rows whose ids all lie outside the span of the mapped ids, if that saves a shuffle.
+
+    Ids grow with time and copies stem from one period, so most rows of a long history are among them.
+    """
+    distinct_maps = set(id_maps.values())
+    if all(looks_small(id_map.select("after_id", "before_id")) for id_map in distinct_maps):
+        return df, None
+    spans = {id_map: id_map.agg(F.min("after_id"), F.max("after_id")).first() for id_map in distinct_maps}
+    in_span = any_of(F.col(column).between(*spans[id_map]) for column, id_map in id_maps.items())
+    return df.where(in_span), df.where(~is_true(in_span))
+
+
 def remap_references(
     df: DataFrame, columns: str | Sequence[str], id_map: DataFrame, null_target: NullTarget = "write"
 ) -> DataFrame:

@@ -6,7 +6,7 @@ Its chief product is the value map, which everything that refers to a value then
 from abc import ABC, abstractmethod
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keymend.operators.duplicates import duplicate_map, lower_case_key
@@ -126,14 +126,17 @@ class NewestCopies(DictionaryStage):
     @property
     def value_moves(self) -> DataFrame:
         """The values that move from a copied class to the original one and keep their id."""
-        return self.unmerged_values.where("_movable").selectExpr(
-            "id", "actual_type_id", "_before_type_id AS before_type_id", "_payload AS long_value"
-        )
+        return self._unmerged_where(F.col("_movable"))
 
     @property
     def stranded_values(self) -> DataFrame:
-        """The ``id`` of each value that neither merges nor moves, although its class is deleted."""
-        return self.unmerged_values.where(F.isnotnull("_before_type_id") & ~F.col("_movable")).select("id")
+        """The values that neither merge nor move, although their class is deleted."""
+        return self._unmerged_where(F.isnotnull("_before_type_id") & ~F.col("_movable"))
+
+    def _unmerged_where(self, condition: Column) -> DataFrame:
+        return self.unmerged_values.where(condition).selectExpr(
+            "id", "actual_type_id", "_before_type_id AS before_type_id", "_payload AS long_value"
+        )
 
     def values(self) -> Rewrite:
         is_merged = F.isnotnull("_before_id")

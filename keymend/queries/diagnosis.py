@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keymend.operators import integrity
 from keymend.queries.folder import open_store, plan_repair
 from keymend.reports import audit, contexts, health, preview, references
 from keymend.sources.parquet import read_tables
-from keymend.store import SCHEMAS, STRINGS
+from keymend.store import ENTRIES, SCHEMAS, STRINGS, VALUES
 
 
 def validate_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +34,12 @@ def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return references.dangling_references(read_tables(spark, data_dir, SCHEMAS))
 
 
+def entries_without_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the audit entries whose user id points at no value, so that nobody can be named for them."""
+    tables = open_store(spark, data_dir)
+    return integrity.dangling_references(tables[ENTRIES], "audit_user_id", tables[VALUES])
+
+
 def estimate_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the surplus strings and values from one scan, without shuffling rows."""
     return health.estimate_copies(open_store(spark, data_dir))

@@ -54,6 +54,11 @@ def value_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_repair(spark, data_dir).plain_dictionaries.value_moves
 
 
+def stranded_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the values that the plain repair leaves in a deleted class, because a null puts their move in doubt."""
+    return plan_repair(spark, data_dir).plain_dictionaries.stranded_values
+
+
 def context_component_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every context's three components beside the ids that they map to."""
     return plan_repair(spark, data_dir).context_map.selectExpr("id", *_OLD_AND_NEW_COMPONENTS, "prop1_id")

@@ -7,12 +7,12 @@ from keymend.functions.conditions import or_zero
 from keymend.functions.text import is_mixed_case
 from keymend.jobs.any_schema import ID_MAP, merge_copies
 from keymend.operators import membership, mutations
-from keymend.operators.duplicates import duplicate_map
+from keymend.operators.duplicates import duplicate_map, normalize_key
 from keymend.operators.integrity import split_history
-from keymend.operators.remap import propagate_map
+from keymend.operators.remap import propagate_map, remap_scoped
 from keymend.queries.folder import read_table, trial_output
 from keymend.sources.scratch import freeze_if_large
-from keymend.store import CLASSES, COMPONENTS, CONTEXTS, STRING_CLASS, STRINGS, VALUES
+from keymend.store import CLASS_KEY, CLASSES, COMPONENTS, CONTEXTS, STRING_CLASS, STRING_ID, STRING_KEY, STRINGS, VALUES
 
 PART_KEY = ("p_name", "p_brand")
 
@@ -30,6 +30,19 @@ def keep_latest_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     return membership.keep_latest_parent(values, "actual_type_id", classes, F.col("java_class_name") == STRING_CLASS)
 
 
+def normalize_class_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-case the lookup key of every class without a copy, as the repair itself does only for strings."""
+    classes = read_table(spark, data_dir, CLASSES)
+    return normalize_key(classes, "java_class_name_short", duplicate_map(classes, CLASS_KEY), CLASS_KEY)
+
+
+def repoint_string_holders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point every value that is persisted as a string id at the original string, whatever its class."""
+    copies = duplicate_map(read_table(spark, data_dir, STRINGS), STRING_KEY, null_keys="group", copies="all")
+    id_map = freeze_if_large(copies.select("after_id", "before_id"))
+    return remap_scoped(read_table(spark, data_dir, VALUES), "long_value", id_map, F.col("persisted_type") == STRING_ID)
+
+
 def keep_not_in_tuple(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the contexts whose triple surely differs from that of every edited context, with nulls on both sides."""
     contexts = read_table(spark, data_dir, CONTEXTS)

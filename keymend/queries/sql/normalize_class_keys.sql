@@ -1,0 +1,6 @@
+-- The classes, with the key lower-cased where the name surely has no copy.
+-- uses: class_copy_map
+SELECT * REPLACE (
+    if(java_class_name NOT IN (SELECT java_class_name FROM class_copy_map),
+       lower(java_class_name_short), java_class_name_short) AS java_class_name_short)
+FROM prop_class

@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 from keymend.errors import DestinationInUseError
 
+_DRAFT = ".keymend-draft"
+
 
 class SharedPath:
     """A file or folder that all executors can reach."""
@@ -40,7 +42,7 @@ class SharedPath:
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
     def parent(self) -> "SharedPath":
-        return SharedPath(self.spark, self.qualified().rpartition("/")[0])
+        return SharedPath(self.spark, self._files.makeQualified(self._path).getParent().toString())
 
     def qualified(self) -> str:
         """The absolute path with its scheme, for telling whether two paths are the same."""
@@ -59,7 +61,7 @@ class SharedPath:
 
     def require_empty(self) -> Self:
         """Return this path, after checking that it is missing or an empty folder."""
-        if self.names():
+        if any(not name.endswith(_DRAFT) for name in self.names()):
             raise DestinationInUseError(f"{self} already holds data; choose a new folder")
         return self
 
@@ -83,7 +85,7 @@ class SharedPath:
 
     def write_json(self, content: Any) -> None:
         """Create a small JSON file. It appears whole or not at all, so it can serve as a commit marker."""
-        draft = SharedPath(self.spark, f"{self}.{uuid.uuid4().hex}.draft")
+        draft = SharedPath(self.spark, f"{self}.{uuid.uuid4().hex}{_DRAFT}")
         stream = self._files.create(draft._path, False)
         try:
             stream.write(json.dumps(content, indent=2, default=str).encode())
