@@ -5,25 +5,22 @@ administrators have already made:
 
 1. Words that redirects mostly add or drop, such as a mail domain, are *decorations* and are ignored.
 2. Each of the `RULES` gives every name a key, and names with one key are taken for one person. A rule is
-   scored on the names that redirects mention: of the pairs that it joins and the rule before it doesn't,
-   how many do the redirects connect? Rules are accepted in order while they score well.
+   scored on the names that redirects mention: of the merges that it adds to those of the rule before it,
+   how many did an administrator make too? Rules are accepted in order while they score well.
 3. Under the last accepted rule, each undecided name is proposed for its group's best established name.
 
 Names are only ever grouped by key and counted. No pairs are formed, so a large group costs no more than its size.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keymend.concurrency import together
-from keymend.functions.conditions import is_true
 from keymend.functions.names import abbreviations, name_number, name_words
-from keymend.operators.graphs import connected_groups
 from keymend.operators.joins import lookup_each, lookup_join
 from keymend.operators.membership import keep_in
-from keymend.plans.redirects import real_redirects
 from keymend.reports.values import describe_values
 from keymend.sources.scratch import freeze, freeze_if_large
 from keymend.store import ENTRIES, STRING_CLASS, VALUES, Tables
@@ -66,23 +63,18 @@ def suggest_merges(
 ) -> MergeSuggestions:
     """Learn from ``redirects`` and propose further ones for the accounts of the audit log.
 
-    Redirects never cover everyone, so a rule's measured precision is a lower bound on its true one.
+    Redirects never cover everyone, so a rule's measured precision tends to understate its true one.
     """
     accounts = freeze(_accounts(tables, redirects, string_class))
-    names = freeze_if_large(
-        accounts.groupBy("name").agg(
-            F.min("id").alias("name_id"),
-            F.sum("n_entries").alias("n_entries"),
-            *(F.bool_or(flag).alias(flag) for flag in ("is_decided", "is_given_up", "is_target")),
-        )
+    names = accounts.groupBy("name").agg(
+        F.min("id").alias("name_id"),
+        F.sum("n_entries").alias("n_entries"),
+        *(F.bool_or(flag).alias(flag) for flag in ("is_decided", "is_given_up", "is_target")),
     )
-    examples = _examples(redirects, accounts, names)
+    examples = freeze(_examples(redirects, accounts))
     decorations = _learn_decorations(examples)
-    keyed, persons = together(
-        redirects.sparkSession, lambda: _with_rule_keys(names, decorations), lambda: _known_persons(examples)
-    )
-    keyed = freeze(lookup_join(keyed, persons, "name_id"))
-    model = SpellingModel(decorations, _accept_rules(keyed, min_precision))
+    keyed = freeze(_with_rule_keys(names, decorations))
+    model = SpellingModel(decorations, _accept_rules(_merge_counts(examples, keyed), min_precision))
     return MergeSuggestions(_propose(accounts, keyed, model), model)
 
 
@@ -104,17 +96,15 @@ def _accounts(tables: Tables, redirects: DataFrame, string_class: str) -> DataFr
     return describe_values(tables, string_class, values).selectExpr("id", "text AS name").dropna().join(accounts, "id")
 
 
-def _examples(redirects: DataFrame, accounts: DataFrame, names: DataFrame) -> DataFrame:
-    """The distinct pairs of different names that a redirect connects, as structs ``source`` and ``target``."""
-    named = lookup_join(accounts.select("id", "name"), names.select("name", "name_id"), "name")
-    named = freeze(named.select("id", F.struct("name", "name_id").alias("account")))
-    pairs = lookup_each(real_redirects(redirects), named, "id", "account", {"from_id": "source", "to_id": "target"})
-    return freeze(pairs.where(F.col("source.name_id") != F.col("target.name_id")).select("source", "target").distinct())
+def _examples(redirects: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The distinct pairs of different names that a redirect connects."""
+    pairs = lookup_each(redirects, accounts, "id", "name", {"from_id": "from_name", "to_id": "to_name"})
+    return pairs.where(F.col("from_name") != F.col("to_name")).select("from_name", "to_name").distinct()
 
 
 def _learn_decorations(examples: DataFrame) -> list[str]:
     """The frequent words that tend to be on one side only. The share that they need keeps them few."""
-    words = examples.select(name_words("source.name").alias("a"), name_words("target.name").alias("b"))
+    words = examples.select(name_words("from_name").alias("a"), name_words("to_name").alias("b"))
     min_count = max(MIN_DECORATION_COUNT, MIN_DECORATION_SHARE * examples.count())
     found = (
         words.select(F.explode(F.array_union("a", "b")).alias("word"), F.array_intersect("a", "b").alias("shared"))
@@ -147,37 +137,43 @@ def _with_rule_keys(names: DataFrame, decorations: list[str]) -> DataFrame:
     )
 
 
-def _known_persons(examples: DataFrame) -> DataFrame:
-    """``name_id`` and ``person`` of each name in an example: names that redirects connect share the latter."""
-    groups = connected_groups(examples, "source.name_id", "target.name_id")
-    return groups.union(groups.select("before_id", "before_id").distinct()).toDF("name_id", "person")
-
+def _merge_counts(examples: DataFrame, keyed: DataFrame) -> dict[str, tuple[int, int]]:
+    """Per rule, the merges that it adds among the examples' names, and how many of them an example makes too.
 
-def _accept_rules(keyed: DataFrame, min_precision: float) -> dict[str, float]:
-    n = F.col("n").cast("double")
-    scores = (
-        keyed.dropna(subset="person")
-        .unpivot("person", list(RULES), "rule", "key")
-        .groupBy("rule", "key", "person")
-        .agg(F.count("*").alias("n"))
+    Joining n groups of the rule before it takes n - 1 merges.
+    """
+    keys = keyed.select("name", F.struct("name", *RULES).alias("keys"))
+    pairs = lookup_each(examples, keys, "name", "keys", {"from_name": "a", "to_name": "b"})
+    facts = []
+    for stricter, rule in pairwise(["name", *RULES]):
+        key_a, key_b, part_a, part_b = (F.col(f"{end}.{name}") for name in (rule, stricter) for end in "ab")
+        bridged = F.when((key_a == key_b) & (part_a != part_b), key_a)
+        for key, parts in ((key_a, [part_a]), (key_b, [part_b]), (bridged, [part_a, part_b])):
+            facts.append(F.struct(F.lit(rule).alias("rule"), key.alias("key"), F.sort_array(F.array(*parts))))
+    n_merges, n_bridges = F.count_if(F.size("parts") == 1) - 1, F.count_if(F.size("parts") == 2)
+    counts = (
+        pairs.select(F.inline(F.array(*facts)).alias("rule", "key", "parts"))
+        .dropna()
+        .distinct()
         .groupBy("rule", "key")
-        .agg(F.sum(n * (n - 1) / 2).alias("confirmed"), F.sum("n").alias("n"))
+        .agg(n_merges.alias("n_merges"), F.least(n_bridges, n_merges).alias("n_confirmed"))
         .groupBy("rule")
-        .agg(F.sum("confirmed").alias("confirmed"), F.sum(n * (n - 1) / 2).alias("joined"))
+        .sum("n_merges", "n_confirmed")
     )
-    pair_counts = {row.rule: (row.confirmed, row.joined) for row in scores.collect()}
+    return {rule: (merges, confirmed) for rule, merges, confirmed in counts.collect()}
+
 
-    accepted, confirmed_before, joined_before = {}, 0.0, 0.0
+def _accept_rules(merge_counts: dict[str, tuple[int, int]], min_precision: float) -> dict[str, float]:
+    """The rules with evidence, up to the first that scores badly, since every looser one would share its errors."""
+    accepted = {}
     for rule in RULES:
-        confirmed, joined = pair_counts.get(rule, (0.0, 0.0))
-        # One made-up success and one failure, so that a rule without evidence scores one half.
-        precision = (max(confirmed - confirmed_before, 0) + 1) / (max(joined - joined_before, 0) + 2)
-        if precision < min_precision:
-            break
-        accepted[rule], confirmed_before, joined_before = precision, confirmed, joined
-    # A rule without evidence is let through only on the way to a looser one that has some.
-    while accepted and next(reversed(accepted.values())) <= min_precision:
-        accepted.popitem()
+        n_merges, n_confirmed = merge_counts.get(rule, (0, 0))
+        if n_merges:
+            # Laplace's rule of succession keeps a handful of examples from looking like certainty.
+            precision = (n_confirmed + 1) / (n_merges + 2)
+            if precision <= min_precision:
+                break
+            accepted[rule] = precision
     return accepted
 
 
@@ -185,12 +181,12 @@ def _propose(accounts: DataFrame, keyed: DataFrame, model: SpellingModel) -> Dat
     loosest = next(reversed(model.precision), RULES[0])
     in_use = keyed.where(~F.col("is_given_up"))
     standing = F.struct("is_target", "n_entries", F.bitwise_not("name_id"))
-    candidate = F.struct("name", "name_id", "person", *RULES)
+    candidate = F.struct("name", "name_id", *RULES)
     survivors = in_use.groupBy(loosest).agg(F.max_by(candidate, standing).alias("to"))
     rule, confidence = _first_agreeing_rule(model)
     proposals = (
         lookup_join(in_use.where(~F.col("is_decided")), survivors, loosest)
-        .where((F.col("name_id") != F.col("to.name_id")) & ~is_true(F.col("person") == F.col("to.person")))
+        .where(F.col("name_id") != F.col("to.name_id"))
         .select("name", "to.name_id", "to.name", rule, confidence)
         .toDF("from_name", "to_id", "to_name", "rule", "confidence")
         .dropna(subset="rule")

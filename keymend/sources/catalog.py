@@ -14,6 +14,10 @@ from keymend.sources.schemas import Schemas, open_checked
 COMPLETE_PROPERTY = "keymend.complete"
 
 
+def _quote(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"
+
+
 @dataclass(frozen=True)
 class CatalogSchema:
     """A schema, optionally qualified by its catalog, whose table names may all start with a prefix."""
@@ -22,11 +26,12 @@ class CatalogSchema:
     name: str
     table_prefix: str = ""
 
-    def _quoted(self, *table: str) -> str:
-        return ".".join("`{}`".format(part.replace("`", "``")) for part in (*self.name.split("."), *table))
+    @property
+    def _schema(self) -> str:
+        return ".".join(map(_quote, self.name.split(".")))
 
     def _table(self, name: str) -> str:
-        return self._quoted(self.table_prefix + name)
+        return f"{self._schema}.{_quote(self.table_prefix + name)}"
 
     def has_table(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self._table(name))
@@ -39,9 +44,9 @@ class CatalogSchema:
 
     def is_complete(self) -> bool:
         """Whether a `commit` to this schema has finished."""
-        if not self.spark.catalog.databaseExists(self._quoted()):
+        if not self.spark.catalog.databaseExists(self._schema):
             return False
-        description = self.spark.sql(f"DESCRIBE SCHEMA EXTENDED {self._quoted()}").collect()
+        description = self.spark.sql(f"DESCRIBE SCHEMA EXTENDED {self._schema}").collect()
         return any(f"({COMPLETE_PROPERTY},true)" in value for item, value in description if item == "Properties")
 
     def require_free(self, names: Iterable[str]) -> None:
@@ -58,15 +63,15 @@ class CatalogSchema:
         takes back the tables that this call made. Even a killed process leaves `is_complete` false.
         """
         self.require_free(tables)
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._quoted()}")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema}")
         attempt = uuid.uuid4().hex[:12]
         made = {name: self._table(f"{name}_staging_{attempt}") for name in tables}
         try:
             for_each(self.spark, tables, lambda name: tables[name].write.saveAsTable(made[name]))
             for name in tables:
-                self.spark.sql(f"ALTER TABLE {made[name]} RENAME TO {self._table(name)}")
+                self.spark.sql(f"ALTER TABLE {made[name]} RENAME TO {_quote(self.table_prefix + name)}")
                 made[name] = self._table(name)
-            self.spark.sql(f"ALTER SCHEMA {self._quoted()} SET PROPERTIES ('{COMPLETE_PROPERTY}' = 'true')")
+            self.spark.sql(f"ALTER SCHEMA {self._schema} SET PROPERTIES ('{COMPLETE_PROPERTY}' = 'true')")
         except Exception:
             for table in made.values():
                 self.spark.sql(f"DROP TABLE IF EXISTS {table}")
