@@ -49,6 +49,7 @@ def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {n_tracked}), {n_kept})")
     return (
         _per_merge_group(items, F.expr(f"approx_top_k_accumulate(item, {n_tracked})"))
+        # Combining no sketches at all is an error. With a grouping key, no input gives no group instead.
         .groupBy(F.lit(True))
         .agg(F.sum("n_rows").alias("n_total"), top.alias("top"))
         .select("n_total", F.inline("top"))

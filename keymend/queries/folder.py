@@ -27,8 +27,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return TableFolder(spark, data_dir, {name: declared})[name]
 
 
-def path_of(spark: SparkSession, data_dir: str, name: str) -> str:
-    return str(table_path(SharedPath(spark, data_dir), name))
+def path_of(spark: SparkSession, data_dir: str, name: str) -> SharedPath:
+    return table_path(SharedPath(spark, data_dir), name)
 
 
 def trial_output(spark: SparkSession) -> str:

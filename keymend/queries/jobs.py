@@ -1,16 +1,18 @@
 """Whole jobs, run into scratch space."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
-from keymend.errors import IntegrityError
-from keymend.jobs import backup, cleanup, repair, runbook, until_stable
+from keymend.errors import IntegrityError, StoppedError
+from keymend.jobs import backup, cleanup, repair, resume, runbook, until_stable
 from keymend.operators.stacking import detached
 from keymend.plans.options import RepairOptions
 from keymend.queries.folder import open_store, plan_repair, trial_output
 from keymend.reports.health import table_totals
 from keymend.sources.parquet import read_tables
 from keymend.sources.scratch import scratch_scope
-from keymend.store import SCHEMAS
+from keymend.store import ENTRIES, LINKS, SCHEMAS
 
 
 def repair_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +43,17 @@ def repair_runbook(spark: SparkSession, data_dir: str) -> DataFrame:
         return runbook.run_procedure(spark, data_dir, trial_output(spark), trial_output(spark)).report
 
 
+def repair_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a restart: stop once the work tables are saved and again with two tables to go, then finish."""
+    with scratch_scope():
+        destination = trial_output(spark)
+        with suppress(StoppedError):
+            resume.repair_resumably(spark, data_dir, destination, stop_before=lambda table: True)
+        with suppress(StoppedError):
+            resume.repair_resumably(spark, data_dir, destination, stop_before=lambda table: table in (LINKS, ENTRIES))
+        return resume.repair_resumably(spark, data_dir, destination).report
+
+
 def repair_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the plain repair until no class is stored twice, and tell where every value ends up."""
     return until_stable.repair_until_stable(spark, data_dir, trial_output(spark)).value_fates

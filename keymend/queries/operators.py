@@ -10,9 +10,20 @@ from keymend.operators import membership, mutations
 from keymend.operators.duplicates import duplicate_map, normalize_key
 from keymend.operators.integrity import split_history
 from keymend.operators.remap import propagate_map, remap_scoped
+from keymend.operators.stacking import stack
 from keymend.queries.folder import read_table, trial_output
 from keymend.sources.scratch import freeze_if_large
-from keymend.store import CLASS_KEY, CLASSES, COMPONENTS, CONTEXTS, STRING_CLASS, STRING_ID, STRING_KEY, STRINGS, VALUES
+from keymend.store import (
+    CLASSES,
+    COMPONENTS,
+    CONTEXTS,
+    STRING_CLASS,
+    STRING_ID,
+    STRING_KEY,
+    STRINGS,
+    TEXT_DICTIONARIES,
+    VALUES,
+)
 
 PART_KEY = ("p_name", "p_brand")
 
@@ -30,10 +41,14 @@ def keep_latest_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     return membership.keep_latest_parent(values, "actual_type_id", classes, F.col("java_class_name") == STRING_CLASS)
 
 
-def normalize_class_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lower-case the lookup key of every class without a copy, as the repair itself does only for strings."""
-    classes = read_table(spark, data_dir, CLASSES)
-    return normalize_key(classes, "java_class_name_short", duplicate_map(classes, CLASS_KEY), CLASS_KEY)
+def normalize_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-case the key of every text that is stored once: of classes too, and whatever rows lack a text."""
+    keys = {}
+    for table, text, key, _, _ in TEXT_DICTIONARIES:
+        rows = read_table(spark, data_dir, table).dropna(subset=text).withColumnRenamed(key, "lookup_key")
+        copied = freeze_if_large(duplicate_map(rows, text))
+        keys[table] = normalize_key(rows, "lookup_key", copied, text).select("id", "lookup_key")
+    return stack(keys)
 
 
 def repoint_string_holders(spark: SparkSession, data_dir: str) -> DataFrame:

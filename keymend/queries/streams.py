@@ -1,11 +1,27 @@
 """The streams, each run until it has caught up with a table, and the table that it then holds."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from keymend.jobs.entry_maps import EntryMaps
 from keymend.queries.folder import path_of, plan_repair, trial_output
 from keymend.store import ENTRIES, REDIRECTS, STRINGS
 from keymend.streaming import entries, monitors
+from keymend.streaming.runner import StreamOptions
+
+INPUT_BYTES_PER_STATE_PARTITION = 64 * 2**20
+
+
+def _catch_up(spark: SparkSession, data_dir: str, table: str, start: Callable[..., StreamingQuery]) -> str:
+    """Run a stream over all of a table and return its output folder. The input is known, so it sizes the state."""
+    source, destination = path_of(spark, data_dir, table), trial_output(spark)
+    for_the_input = source.fingerprint()["bytes"] // INPUT_BYTES_PER_STATE_PARTITION
+    options = StreamOptions(state_partitions=max(spark.sparkContext.defaultParallelism, for_the_input))
+    start(spark, str(source), destination=destination, options=options).awaitTermination()
+    return destination
 
 
 def _entry_maps(spark: SparkSession, data_dir: str) -> EntryMaps:
@@ -15,27 +31,22 @@ def _entry_maps(spark: SparkSession, data_dir: str) -> EntryMaps:
 
 def stream_repoint_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repoint audit entries as they arrive, and append each of them once."""
-    source, output = path_of(spark, data_dir, ENTRIES), trial_output(spark)
-    entries.repoint_arriving_entries(spark, source, _entry_maps(spark, data_dir), output).awaitTermination()
-    return entries.repointed_entries(spark, output)
+    start = partial(entries.repoint_arriving_entries, maps=_entry_maps(spark, data_dir))
+    return entries.repointed_entries(spark, _catch_up(spark, data_dir, ENTRIES, start))
 
 
 def stream_stale_writers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count by hour and app the arriving audit entries that still point at copies."""
-    source, output = path_of(spark, data_dir, ENTRIES), trial_output(spark)
-    entries.count_stale_writers(spark, source, _entry_maps(spark, data_dir), output).awaitTermination()
-    return entries.stale_writers(spark, output)
+    start = partial(entries.count_stale_writers, maps=_entry_maps(spark, data_dir))
+    return entries.stale_writers(spark, _catch_up(spark, data_dir, ENTRIES, start))
 
 
 def stream_copy_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch arriving strings, and keep a table of those that are stored more than once."""
-    output = trial_output(spark)
-    monitors.monitor_string_copies(spark, path_of(spark, data_dir, STRINGS), output).awaitTermination()
+    output = _catch_up(spark, data_dir, STRINGS, monitors.monitor_string_copies)
     return monitors.string_copies_table(spark, output).read()
 
 
 def stream_id_map_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of the current redirects from rows that come late, repeat and overrule each other."""
-    output = trial_output(spark)
-    monitors.maintain_id_map(spark, path_of(spark, data_dir, REDIRECTS), output).awaitTermination()
-    return monitors.id_map_table(spark, output).read()
+    return monitors.id_map_table(spark, _catch_up(spark, data_dir, REDIRECTS, monitors.maintain_id_map)).read()

@@ -12,7 +12,7 @@ from keymend.sources.parquet import publish
 from keymend.sources.scratch import freeze
 from keymend.sources.versioned import VersionedTable
 from keymend.store import ENTRIES, SCHEMAS
-from keymend.streaming.runner import CATCH_UP, Pace, first_deliveries, read_stream, start_stream
+from keymend.streaming.runner import CATCH_UP, StreamOptions, first_deliveries, read_stream, start_stream
 
 _BATCH = "batch_no"
 
@@ -22,7 +22,7 @@ def repoint_arriving_entries(
     source: str,
     maps: EntryMaps,
     destination: str,
-    pace: Pace = CATCH_UP,
+    options: StreamOptions = CATCH_UP,
     schema: StructType = SCHEMAS[ENTRIES],
 ) -> StreamingQuery:
     """Append each entry, repointed and only once however often it is delivered, to a Parquet folder.
@@ -38,7 +38,8 @@ def repoint_arriving_entries(
         numbers = [name.partition("=")[2] for name in folder.names() if name.startswith(f"{_BATCH}=")]
         return max(map(int, numbers), default=-1)
 
-    return start_stream(first_deliveries(read_stream(spark, source, schema, pace)), folder, append, last_appended, pace)
+    new_entries = first_deliveries(read_stream(spark, source, schema, options))
+    return start_stream(new_entries, folder, append, last_appended, options)
 
 
 def repointed_entries(spark: SparkSession, destination: str) -> DataFrame:
@@ -47,7 +48,7 @@ def repointed_entries(spark: SparkSession, destination: str) -> DataFrame:
 
 
 def count_stale_writers(
-    spark: SparkSession, source: str, maps: EntryMaps, destination: str, pace: Pace = CATCH_UP
+    spark: SparkSession, source: str, maps: EntryMaps, destination: str, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Keep a table of the entries per clock hour and app, and of those among them that point at copies.
 
@@ -69,8 +70,8 @@ def count_stale_writers(
             )
         table.upsert(counts)
 
-    timed = read_stream(spark, source, SCHEMAS[ENTRIES], pace).drop("audit_values_id").dropna(subset="audit_time")
-    return start_stream(first_deliveries(timed), table.folder, add, table.last_version, pace)
+    timed = read_stream(spark, source, SCHEMAS[ENTRIES], options).drop("audit_values_id").dropna(subset="audit_time")
+    return start_stream(first_deliveries(timed), table.folder, add, table.last_version, options)
 
 
 def stale_writers(spark: SparkSession, destination: str) -> DataFrame:

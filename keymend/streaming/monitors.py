@@ -8,7 +8,7 @@ from keymend.functions.text import is_mixed_case
 from keymend.plans.redirects import current_redirects
 from keymend.sources.versioned import VersionedTable
 from keymend.store import REDIRECT_SCHEMA, SCHEMAS, STRING_KEY, STRINGS
-from keymend.streaming.runner import CATCH_UP, Pace, read_stream, start_stream
+from keymend.streaming.runner import CATCH_UP, StreamOptions, read_stream, start_stream
 
 
 def string_copies_table(spark: SparkSession, destination: str) -> VersionedTable:
@@ -16,13 +16,15 @@ def string_copies_table(spark: SparkSession, destination: str) -> VersionedTable
     return VersionedTable(spark, destination, STRING_KEY)
 
 
-def monitor_string_copies(spark: SparkSession, source: str, destination: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def monitor_string_copies(
+    spark: SparkSession, source: str, destination: str, options: StreamOptions = CATCH_UP
+) -> StreamingQuery:
     """Keep a table of the strings that are stored more than once, to notice if the fault returns.
 
     It has each group's lowest and highest id, its ``n_rows``, and ``n_mixed``, those with a mixed-case key.
     """
     groups = (
-        read_stream(spark, source, SCHEMAS[STRINGS], pace)
+        read_stream(spark, source, SCHEMAS[STRINGS], options)
         .groupBy(*STRING_KEY)
         .agg(
             F.min("id").alias("before_id"),
@@ -31,7 +33,7 @@ def monitor_string_copies(spark: SparkSession, source: str, destination: str, pa
             F.count_if(is_mixed_case("string_end_lower")).alias("n_mixed"),
         )
     )
-    return _upsert_changes(groups.where(F.col("n_rows") > 1), string_copies_table(spark, destination), pace)
+    return _upsert_changes(groups.where(F.col("n_rows") > 1), string_copies_table(spark, destination), options)
 
 
 def id_map_table(spark: SparkSession, destination: str) -> VersionedTable:
@@ -39,12 +41,14 @@ def id_map_table(spark: SparkSession, destination: str) -> VersionedTable:
     return VersionedTable(spark, destination, "from_id")
 
 
-def maintain_id_map(spark: SparkSession, source: str, destination: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def maintain_id_map(
+    spark: SparkSession, source: str, destination: str, options: StreamOptions = CATCH_UP
+) -> StreamingQuery:
     """Keep a table of the `current_redirects`. An older decision that comes late never replaces a newer one."""
-    redirects = current_redirects(read_stream(spark, source, REDIRECT_SCHEMA, pace))
-    return _upsert_changes(redirects, id_map_table(spark, destination), pace)
+    redirects = current_redirects(read_stream(spark, source, REDIRECT_SCHEMA, options))
+    return _upsert_changes(redirects, id_map_table(spark, destination), options)
 
 
-def _upsert_changes(groups: DataFrame, table: VersionedTable, pace: Pace) -> StreamingQuery:
+def _upsert_changes(groups: DataFrame, table: VersionedTable, options: StreamOptions) -> StreamingQuery:
     """Every micro-batch makes one version, so a version's number is that of its micro-batch."""
-    return start_stream(groups, table.folder, lambda batch, _: table.upsert(batch), table.last_version, pace)
+    return start_stream(groups, table.folder, lambda batch, _: table.upsert(batch), table.last_version, options)

@@ -20,7 +20,7 @@ from keymend.sources.scratch import scratch_scope
 # The checkpoint lives inside the output folder, so that neither is moved or reset without the other.
 CHECKPOINT = "_checkpoint"
 
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -29,25 +29,28 @@ _STATE_SETTINGS = {
 
 
 @dataclass(frozen=True)
-class Pace:
-    """How a stream takes in its files.
+class StreamOptions:
+    """How a stream takes in its files and spreads its state.
 
     Attributes:
         every: The time between micro-batches, such as ``"1 minute"``. Without it, the stream takes in what
             has arrived so far and stops.
         max_files: The most files per micro-batch.
+        state_partitions: Fixed at the first start for the stream's whole life, so choose it for the state that
+            will build up. By default it is ``spark.sql.shuffle.partitions``.
     """
 
     every: str | None = None
     max_files: int = 10_000
+    state_partitions: int | None = None
 
 
-CATCH_UP = Pace()
+CATCH_UP = StreamOptions()
 
 
-def read_stream(spark: SparkSession, source: str, schema: StructType, pace: Pace) -> DataFrame:
+def read_stream(spark: SparkSession, source: str, schema: StructType, options: StreamOptions) -> DataFrame:
     """The Parquet files that arrive in the folder ``source``, or that one file, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.max_files)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", options.max_files)
     # By default, Spark skips a file that is a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
     # The file source takes a folder or a pattern, so a single file is named by a pattern that only it matches.
@@ -76,7 +79,7 @@ def start_stream(
     output: SharedPath,
     store: Callable[[DataFrame, int], None],
     last_stored: Callable[[], int],
-    pace: Pace,
+    options: StreamOptions,
 ) -> StreamingQuery:
     """Run a stream in update mode, and hand each micro-batch with its number to ``store`` exactly once.
 
@@ -97,20 +100,26 @@ def start_stream(
         else:
             raise DestinationInUseError(f"{output} ends at batch {stored}, but its checkpoint is at {number}")
 
-    trigger = {"availableNow": True} if pace.every is None else {"processingTime": pace.every}
+    trigger = {"availableNow": True} if options.every is None else {"processingTime": options.every}
     writer = updates.writeStream.outputMode("update").foreachBatch(store_once).trigger(**trigger)
-    with _state_on_disk(updates.sparkSession):
+    with _state_settings(updates.sparkSession, options):
         return writer.option("checkpointLocation", str(output / CHECKPOINT)).start()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings as it starts. Those that the user has made are left alone."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+def _state_settings(spark: SparkSession, options: StreamOptions) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they are changed for that moment only."""
+    settings = {name: spark.conf.get(name, None) or default for name, default in _STATE_DEFAULTS.items()}
+    if options.state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

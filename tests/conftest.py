@@ -9,8 +9,14 @@ from tests.support import BROADCAST_LIMIT, frame, setting
 
 
 @pytest.fixture(scope="session")
-def spark():
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+def spark(tmp_path_factory):
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+    }
     session = build_session("keymend tests", "local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session

@@ -80,7 +80,7 @@ def assert_matches_sql(df, sql: str, folder) -> None:
             connection.read_parquet(str(path)).create_view(path.stem)
         expected = connection.sql(sql).to_arrow_table()
     actual = df.toArrow()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert bag(actual) == bag(expected)
 
 

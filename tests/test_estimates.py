@@ -30,7 +30,8 @@ def fewest_errors(examples) -> int:
 @pytest.mark.parametrize("seed", range(4))
 def test_fitted_range_is_the_best_possible_wherever_the_ids_lie(table, seed):
     rng = random.Random(seed)
-    ids = {rng.randrange(-(2**bits), 2**bits) for bits in (8, 18, 34, 50, 63) for _ in range(120)} | {-(2**63), 2**63 - 1}
+    ids = {rng.randrange(-(2**bits), 2**bits) for bits in (8, 18, 34, 50, 63) for _ in range(120)}
+    ids |= {-(2**63), 2**63 - 1}
     examples = [(example_id, rng.random() < 0.5) for example_id in ids]
     [fit] = fit_id_range(table("id long, label boolean", *examples), "id", F.col("label")).collect()
     assert fit.n_errors == errors_of(examples, fit.first_id, fit.last_id) == fewest_errors(examples)
@@ -63,7 +64,8 @@ def test_estimated_copies_of_the_sample_store(spark, data_root):
     folder = data_root / "sf0.1"
     names = {row[0]: row[1] for row in read_rows(folder, CLASSES)}
     values = [(names.get(class_id), payload) for _, class_id, _, payload in read_rows(folder, VALUES)]
-    keys = {STRINGS: [row[1::2] for row in read_rows(folder, STRINGS)], VALUES: [key for key in values if None not in key]}
+    strings = [(text, crc) for _, text, _, crc in read_rows(folder, STRINGS)]
+    keys = {STRINGS: strings, VALUES: [key for key in values if None not in key]}
     for name, n_rows, n_keys, n_surplus in diagnosis.estimate_copies(spark, str(folder)).collect():
         assert n_rows == len(keys[name]) == n_keys + n_surplus
         assert n_keys == pytest.approx(len(set(keys.pop(name))), rel=0.015)
@@ -72,7 +74,8 @@ def test_estimated_copies_of_the_sample_store(spark, data_root):
 
 def test_frequent_values_stay_within_their_bounds_when_the_sketch_overflows(spark):
     planted = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 1000 BETWEEN 1 AND 4 THEN -2 ELSE id END AS v"
-    [(value, n_rows)] = frequent_values(spark.range(0, 400_000, numPartitions=8).selectExpr(planted), "v", 0.01).collect()
+    rows = spark.range(0, 400_000, numPartitions=8).selectExpr(planted)
+    [(value, n_rows)] = frequent_values(rows, "v", 0.01).collect()
     assert value == -1 and n_rows == pytest.approx(4000, abs=1000)
     assert not bag(frequent_values(spark.range(5).selectExpr("nullif(id, id) AS v"), "v", 0.01))
 

@@ -28,7 +28,8 @@ ID_MAP = "after_id bigint, before_id bigint"
     ],
 )
 def test_duplicate_map(table, options, expected):
-    names = table("id int, name string", (5, "a"), (1, "a"), (9, "a"), (2, "A"), (3, "a "), (4, None), (6, None), (8, None))
+    nameless = [(4, None), (6, None), (8, None)]
+    names = table("id int, name string", (5, "a"), (1, "a"), (9, "a"), (2, "A"), (3, "a "), *nameless)
     assert pairs(duplicate_map(names, "name", **options)) == expected
 
 
@@ -56,9 +57,9 @@ def test_remap_references(table, either_join, null_target, eight_becomes):
     assert bag(remapped) == bag([(1, 1, "x"), (1, 1, "x"), (eight_becomes, 3, None), (None, 1, ""), (99, None, "y")])
 
 
-def test_empty_map_changes_nothing(spark, shuffled):
+def test_empty_map_changes_nothing(spark, table, shuffled):
     rows = spark.range(5)
-    assert bag(remap_references(rows, "id", rows.where("id < 0").selectExpr("id after_id", "id before_id"))) == bag(rows)
+    assert bag(remap_references(rows, "id", table(ID_MAP))) == bag(rows)
 
 
 def test_rows_outside_the_span_of_a_large_map_skip_the_join(spark, table, shuffled, tmp_path):
@@ -90,7 +91,8 @@ def test_propagate_map(table):
 
 def test_split_collisions(table):
     originals = [(1, 1, "taken"), (2, None, "doubtful")]
-    children = table("id int, parent int, k string", *originals, (3, 9, "taken"), (4, 9, "free"), (5, 9, "doubtful"), (6, 9, None))
+    of_the_copy = [(3, 9, "taken"), (4, 9, "free"), (5, 9, "doubtful"), (6, 9, None)]
+    children = table("id int, parent int, k string", *originals, *of_the_copy)
     split = split_collisions(children, "parent", "k", table(ID_MAP, (9, 1)))
     assert bag(split.merged.select("id", "before_id")) == {(3, 1): 1}
     assert bag(split.movable.select("id", "parent_id")) == {(4, 1): 1}

@@ -22,7 +22,8 @@ def test_case_is_seen_under_a_case_insensitive_collation(table):
 
 def test_key_drift_names_each_fault(table):
     crc = crc32(b"Ab")
-    rows = table("t string, k string, c long", ("Ab", "ab", crc), ("Ab", "Ab", crc), ("Ab", "x", 1), ("Ab", None, None), (None, "X", 1))
+    faulty = [("Ab", "Ab", crc), ("Ab", "x", 1), ("Ab", None, None)]
+    rows = table("t string, k string, c long", ("Ab", "ab", crc), (None, "X", 1), *faulty)
     states = key_drift(rows, "t", "k", "c").select("key_state", "crc_state")
     assert bag(states) == bag([("case", "ok"), ("wrong", "wrong"), ("missing", "missing")])
 

@@ -55,8 +55,9 @@ def test_overlapping_exports_are_merged_by_id_with_saved_maps(spark, tmp_path):
 
 
 def test_copies_are_merged_in_a_table_that_also_refers_to_itself(table, tmp_path):
+    teams = [(1, "a", None), (2, "a", 1), (3, "a", 1), (4, None, 3), (5, None, 9)]
     tables = {
-        "team": table("id int, name string, part_of int", (1, "a", None), (2, "a", 1), (3, "a", 1), (4, None, 3), (5, None, 9)),
+        "team": table("id int, name string, part_of int", *teams),
         "game": table("home int, away int, score string", (2, 3, "1:0"), (2, 3, "1:0"), (None, 4, None)),
     }
     merged = merge_copies(tables, "team", "id", "name", {"team": "part_of", "game": ["home", "away"]}, str(tmp_path))

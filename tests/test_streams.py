@@ -10,11 +10,11 @@ from keymend.jobs.entry_maps import EntryMaps
 from keymend.sources import parquet, versioned
 from keymend.store import ENTRIES, ID_MAP_SCHEMA, REDIRECTS, STRINGS
 from keymend.streaming import entries, monitors
-from keymend.streaming.runner import Pace
+from keymend.streaming.runner import StreamOptions
 from tests.stores import NOON, word
 from tests.support import bag, setting, write_rows
 
-FILE_BY_FILE = Pace(max_files=1)
+FILE_BY_FILE = StreamOptions(max_files=1)
 LONG_AGO = NOON - timedelta(days=400)
 
 
