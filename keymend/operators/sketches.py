@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keymend.functions.conditions import or_zero
+from keymend.functions.hashing import row_hash
 from keymend.operators.joins import column_names, lookup_join
 from keymend.sources.scratch import freeze_if_large
 
@@ -27,11 +28,8 @@ def _per_merge_group(df: DataFrame, sketch: Column) -> DataFrame:
 
 def estimate_keys(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """One row: the exact ``n_rows``, and ``n_keys``, an estimate of the distinct keys, nulls being equal."""
-    keys = column_names(keys)
-    # The hash skips nulls, so it is told where they are.
-    key_hash = F.xxhash64(*keys, *(F.isnull(key) for key in keys))
     return (
-        _per_merge_group(df, F.hll_sketch_agg(key_hash, HLL_PRECISION))
+        _per_merge_group(df, F.hll_sketch_agg(row_hash(column_names(keys)), HLL_PRECISION))
         .agg(F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_keys"))
         .select(or_zero("n_rows"), or_zero("n_keys"))
         .withColumn("n_keys", F.least("n_keys", "n_rows"))

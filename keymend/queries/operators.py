@@ -91,6 +91,8 @@ def merge_part_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def propagate_map_to_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair the label of each copied document with the label of its original."""
-    copies = duplicate_map(read_table(spark, data_dir, "documents"), "text", "doc_id").select("after_id", "before_id")
+    # Documents are long, so the SHA-256 of each whole text is shuffled in its place.
+    digests = read_table(spark, data_dir, "documents").select("doc_id", F.sha2("text", 256).alias("digest"))
+    copies = duplicate_map(digests, "digest", "doc_id").select("after_id", "before_id")
     labels = propagate_map(read_table(spark, data_dir, "labels"), "doc_id", freeze_if_large(copies), "doc_id")
     return labels.selectExpr("after_id", "parent_id AS original_doc_id", "before_id")

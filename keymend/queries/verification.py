@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keymend.operators.diff import multiset_diff
+from keymend.operators.diff import rewrite_diff
 from keymend.queries.folder import plan_repair
 from keymend.reports import audit, contexts, preview, references, values
 from keymend.store import LINKS
@@ -10,8 +10,7 @@ from keymend.store import LINKS
 
 def link_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the links that the table holds a different number of times before and after the plain repair."""
-    plan = plan_repair(spark, data_dir)
-    return multiset_diff(plan.tables[LINKS], plan.rewrite(LINKS).result())
+    return rewrite_diff(plan_repair(spark, data_dir).rewrite(LINKS))
 
 
 def dangling_after_repair(spark: SparkSession, data_dir: str) -> DataFrame:

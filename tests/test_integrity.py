@@ -1,11 +1,13 @@
 from zlib import crc32
 
+import pytest
 from pyspark.sql import functions as F
 
 from keymend import dangling_references, split_history, table_diff, unique_violations
 from keymend.functions.text import checksum, is_mixed_case, lookup_key
-from keymend.operators.diff import same_table
+from keymend.operators.diff import rewrite_diff, same_table
 from keymend.operators.integrity import key_drift
+from keymend.operators.rewrite import Rewrite
 from tests.support import bag
 
 
@@ -63,6 +65,19 @@ def test_keyed_diff_lists_added_removed_and_changed(table):
 def test_tables_without_a_key_are_compared_as_multisets(table):
     before, after = table("a int", (1,), (1,), (None,), (2,)), table("a int", (1,), (None,), (2,), (2,))
     assert bag(table_diff(before, after)) == bag([(1, 2, 1), (2, 1, 2)])
-    assert same_table(before, before.orderBy("a"))
-    assert not same_table(before, after)
-    assert not same_table(before, before.select(F.col("a").cast("long")))
+
+
+def test_diff_of_a_rewrite_equals_the_diff_of_its_two_states(table):
+    rows = table("a int, b int", *((a, b) for a in (1, 2, 3, None) for b in (1, 1, 2, None)))
+    rewrite = Rewrite(rows, rows.columns, {"a": F.col("b")}, deleted=F.equal_null("a", F.lit(3)))
+    assert bag(rewrite_diff(rewrite)) == bag(table_diff(rows, rewrite.result()))
+
+
+@pytest.mark.parametrize("compare", ["rows", "checksums"])
+def test_same_table_ignores_order_only(table, compare):
+    schema = "a int, b int"
+    rows = table(schema, (1, None), (1, None), (2, 2))
+    assert same_table(rows, rows.orderBy(F.desc("a")), compare)
+    assert not same_table(rows, table(schema, (1, None), (2, 2), (2, 2)), compare)
+    assert not same_table(rows, table(schema, (1, None), (None, 1), (2, 2)), compare)
+    assert not same_table(rows, rows.withColumn("a", F.col("a").cast("long")), compare)
