@@ -54,7 +54,7 @@ def repair_resumably(
                 withheld = totals_result(plan.repaired(), written=False)
                 _drop_work_tables(work)
                 return withheld
-            _write_missing_tables(plan, folder, stop_before)
+            _write_missing_tables(plan, folder, work.own_folder(), stop_before)
         mark_complete(folder, {"options": asdict(options)})
     _drop_work_tables(work)
     return totals_result(read_tables(spark, destination, SCHEMAS), written=True)
@@ -73,19 +73,21 @@ def _claim(folder: SharedPath, source: SharedPath, options: RepairOptions) -> No
         raise DestinationInUseError(f"{folder} holds a run with other options, or its source has changed since")
 
 
-def _write_missing_tables(plan: RepairPlan, folder: SharedPath, stop_before: Callable[[str], bool] | None) -> None:
+def _write_missing_tables(
+    plan: RepairPlan, folder: SharedPath, via: SharedPath, stop_before: Callable[[str], bool] | None
+) -> None:
     tables = {**plan.repaired(), **side_tables(plan)}
 
     def write(name: str) -> None:
         if stop_before is not None and stop_before(name):
             raise StoppedError(f"stopped before {name}; start the job again to continue")
-        publish(tables[name], table_path(folder, name))
+        publish(tables[name], table_path(folder, name), via)
         log.info("wrote %s", name)
 
     for_each(plan.spark, [name for name in tables if not table_path(folder, name).exists()], write)
 
 
 def _drop_work_tables(work: DurableWorkTables) -> None:
-    work.release()
-    if leftovers := work.saved_folders():
-        log.warning("an earlier process left work tables that are no longer needed: %s", ", ".join(map(str, leftovers)))
+    work.drop()
+    for leftover in work.folders():
+        log.warning("%s, which an earlier process left, is no longer needed and can be deleted", leftover)

@@ -5,10 +5,11 @@ from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from keymend.functions.conditions import all_of
 from keymend.sources.scratch import freeze
-from keymend.sources.sizes import broadcast_limit, looks_small, text_fits
+from keymend.sources.sizes import broadcast_limit, fits_broadcast, looks_small
 
 # One column name, several, or a mapping from the left side's names to the right side's.
 On = str | Sequence[str] | Mapping[str, str]
@@ -53,27 +54,24 @@ def lookup_join(
     chain's input, so that the earlier joins don't run twice. It must hold every key that ``rows`` holds.
     """
     left, right, other = _with_private_keys(other, on)
-    spark_would_broadcast = looks_small(other)
-    if spark_would_broadcast and text_fits(other):
+    if fits_broadcast(other):
         return _join(rows, F.broadcast(other), left, right, how, null_safe)
 
     keys = (rows if keys_from is None else keys_from).select(*left)
     left_hash, right_hash = _key_hashes(keys, left, other, right)
     profile = _profile(keys, left_hash)
-    if profile.n_keys * BYTES_PER_ID * len(other.columns) <= broadcast_limit(rows.sparkSession):
-        used = freeze(keys.distinct())
-        if looks_small(used) and text_fits(used):
-            other = freeze(other.join(F.broadcast(used), _equal(left, right, null_safe), "semi"))
-            spark_would_broadcast = looks_small(other)
-            if spark_would_broadcast and text_fits(other):
-                return _join(rows, F.broadcast(other), left, right, how, null_safe)
+    seems_few = profile.n_keys * BYTES_PER_ID * len(other.columns) <= broadcast_limit(rows.sparkSession)
+    if seems_few and fits_broadcast(used := freeze(keys.distinct())):
+        other = freeze(other.join(F.broadcast(used), _equal(left, right, null_safe), "semi"))
+        if fits_broadcast(other):
+            return _join(rows, F.broadcast(other), left, right, how, null_safe)
 
     if profile.hot:
-        # A retried task reads the same rows, so their partition number is a salt that it can repeat.
-        rows = _scatter(rows, left_hash.isin(profile.hot), F.spark_partition_id(), "_salt")
+        rows = _scatter(rows, left_hash.isin(profile.hot), _repeatable_spread(rows, left), "_salt")
         other = _replicate(other, right_hash.isin(profile.hot), "_other_salt")
         left, right = [*left, "_salt"], [*right, "_other_salt"]
-    if spark_would_broadcast:
+    if looks_small(other):
+        # Its texts were measured and are too large, which Spark can't see.
         other = other.hint("merge")
     return _join(rows, other, left, right, how, null_safe).drop("_salt")
 
@@ -178,6 +176,15 @@ def _profile(df: DataFrame, key_hash: Column) -> _KeyProfile:
         counts.unpersist()
 
 
+def _repeatable_spread(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A number that varies among the rows of one key, and that a retried task computes again, unlike a random one.
+
+    One other integer column, typically the id, spreads distinct rows. The partition spreads identical ones.
+    """
+    others = [field.name for field in rows.drop(*keys).schema if isinstance(field.dataType, IntegralType)]
+    return F.xxhash64(F.spark_partition_id(), *others[:1])
+
+
 def _scatter(df: DataFrame, is_hot: Column, spread: Column, salt: str) -> DataFrame:
     """Give each hot row one of many salts, and every other row salt 0."""
     return df.withColumn(salt, F.when(is_hot, F.pmod(spread, _shuffle_width(df))).otherwise(0).cast("int"))

@@ -15,7 +15,7 @@ DEFAULT_SETTINGS = {
 def build_session(
     app_name: str = "keymend", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session. Settings given here or to ``spark-submit`` win over the defaults."""
+    """Get or create a session. Settings given here or to ``spark-submit`` win over `DEFAULT_SETTINGS`."""
     builder = SparkSession.builder.appName(app_name)
     if master is not None:
         builder = builder.master(master)

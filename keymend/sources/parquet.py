@@ -64,9 +64,12 @@ def write_complete(tables: Mapping[str, DataFrame], folder: SharedPath) -> dict[
     return written
 
 
-def publish(df: DataFrame, path: SharedPath) -> None:
-    """Write ``df`` out of sight and then rename it to ``path``, so that it appears whole or not at all."""
-    with OwnFolder(path.parent(), "_staging") as staging:
+def publish(df: DataFrame, path: SharedPath, via: SharedPath | None = None) -> None:
+    """Write ``df`` out of sight and then rename it to ``path``, so that it appears whole or not at all.
+
+    It is written under the folder ``via``, on the same file system; by default, beside ``path``.
+    """
+    with OwnFolder(via or path.parent(), "_staging") as staging:
         df.write.parquet(str(staging / "rows"))
         (staging / "rows").move_to(path)
 

@@ -21,17 +21,19 @@ def looks_small(df: DataFrame) -> bool:
     """Whether Spark's size figure for ``df`` is within the broadcast limit. No job is run.
 
     Spark starts from file sizes, assumes that filters keep every row and that joins pair all rows,
-    so the figure errs on the large side. Its blind spot is compression: see `text_fits`.
+    so the figure errs on the large side. Its blind spot is compression: see `fits_broadcast`.
     """
     size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(size) <= broadcast_limit(df.sparkSession)
 
 
-def text_fits(df: DataFrame) -> bool:
-    """Whether the variable-width columns are within the broadcast limit once they are decompressed.
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether ``df`` `looks_small`, and its variable-width columns are within the limit once decompressed, too.
 
     A long text that is repeated a million times is a small file, so these columns are measured.
     """
+    if not looks_small(df):
+        return False
     texts = [field.name for field in df.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
     if not texts:
         return True

@@ -70,30 +70,40 @@ class WorkTables:
 
 
 class DurableWorkTables(WorkTables):
-    """Work tables that outlast the application, so that a restarted job finds them again in ``folder``.
+    """Work tables that outlast the application, so that a restarted job finds them again under ``parent``.
 
-    A table is saved whole or not at all. `release` removes the tables that this process saved. Those of
-    another process are read, and left where they are.
+    Each process saves into a folder of its own there, a table whole or not at all. It reads the folders of
+    earlier processes too, but only ever removes its own.
     """
 
     _PREFIX = "_work"
-    _made_by_this_process: ClassVar[dict[str, dict[str, OwnFolder]]] = {}
-
-    def __init__(self, folder: SharedPath):
-        super().__init__(folder.spark)
-        self._folder = folder
-        self._folders = self._made_by_this_process.setdefault(folder.qualified(), {})
-
-    def saved_folders(self) -> list[SharedPath]:
-        """The folders of all saved tables, whoever saved them."""
-        return [self._folder / name for name in self._folder.names() if name.startswith(self._PREFIX)]
+    _made_by_this_process: ClassVar[dict[str, OwnFolder]] = {}
+    _making = threading.Lock()
+
+    def __init__(self, parent: SharedPath):
+        super().__init__(parent.spark)
+        self._parent = parent
+
+    def own_folder(self) -> OwnFolder:
+        """This process's folder, which is created on first use."""
+        with self._making:
+            if self._parent.qualified() not in self._made_by_this_process:
+                self._made_by_this_process[self._parent.qualified()] = OwnFolder(self._parent, self._PREFIX)
+            return self._made_by_this_process[self._parent.qualified()]
+
+    def folders(self) -> list[SharedPath]:
+        """The folders of all processes."""
+        return [self._parent / name for name in self._parent.names() if name.startswith(self._PREFIX)]
+
+    def drop(self) -> None:
+        """Release all tables, and remove this process's folder."""
+        self.release()
+        if (folder := self._made_by_this_process.pop(self._parent.qualified(), None)) is not None:
+            folder.remove()
 
     def _freeze(self, name: str, build: Build) -> DataFrame:
-        for folder in self.saved_folders():
-            if (folder / name).exists():
-                return self.spark.read.parquet(str(folder / name))
-        df = build()
-        if name not in self._folders:
-            self._folders[name] = OwnFolder(self._folder, self._PREFIX)
-        publish(df, self._folders[name] / name)
-        return self.spark.read.schema(df.schema).parquet(str(self._folders[name] / name))
+        path = next((folder / name for folder in self.folders() if (folder / name).exists()), None)
+        if path is None:
+            path = self.own_folder() / name
+            publish(build(), path)
+        return self.spark.read.parquet(str(path))

@@ -10,7 +10,11 @@ from tests.support import BROADCAST_LIMIT, frame, setting
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # The tests run thousands of tiny jobs, on which the JVM's optimising compiler only wastes time.
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     settings = {
+        "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
