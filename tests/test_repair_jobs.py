@@ -91,7 +91,7 @@ def test_stopped_repair_continues_where_it_left_off(spark, tmp_path):
     with pytest.raises(StoppedError):
         repair_resumably(spark, source, str(output), stop_before=lambda name: True)
     work_files = files_in(output)
-    assert len(list(output.glob("_work*"))) == 7 and not list(output.glob("*.parquet"))
+    assert len(list(output.glob("_work*/*/_SUCCESS"))) == 7 and not list(output.glob("*.parquet"))
 
     with pytest.raises(StoppedError):
         repair_resumably(spark, source, str(output), stop_before=lambda name: name == LINKS)
@@ -116,8 +116,9 @@ def test_what_a_killed_process_left_is_neither_in_the_way_nor_removed(spark, tmp
     with pytest.raises(StoppedError):
         repair_resumably(spark, source, str(output), stop_before=lambda name: name != CLASSES)
     # Made up for the test: the torn file of a process that died while writing, and a fresh process after it.
-    (output / "_staging-dead" / "rows").mkdir(parents=True)
-    (output / "_staging-dead" / "rows" / "part-0.parquet").write_bytes(b"PAR1")
+    half_written = next(output.glob("_work*")) / "_staging-dead" / "rows"
+    half_written.mkdir(parents=True)
+    (half_written / "part-0.parquet").write_bytes(b"PAR1")
     monkeypatch.setattr(DurableWorkTables, "_made_by_this_process", {})
     left_behind = files_in(output)
 
