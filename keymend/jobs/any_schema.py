@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keymend.arguments import On, column_names
 from keymend.errors import IntegrityError
 from keymend.operators.duplicates import duplicate_map
-from keymend.operators.joins import On, column_names
 from keymend.operators.membership import keep_in
 from keymend.operators.mutations import delete_matching, merge_matched
 from keymend.operators.remap import remap_references

@@ -10,10 +10,10 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keymend.choices import require_choice
+from keymend.arguments import On, column_names, require_choice
 from keymend.functions.conditions import is_true, null_free
 from keymend.functions.text import is_mixed_case
-from keymend.operators.joins import On, column_names, lookup_join
+from keymend.operators.joins import lookup_join
 from keymend.operators.membership import flag_possibly_in
 from keymend.operators.rewrite import Rewrite
 from keymend.sources.scratch import freeze

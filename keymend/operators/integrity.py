@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keymend.arguments import column_names
 from keymend.functions.conditions import null_free
 from keymend.functions.text import checksum, exact, is_mixed_case, lookup_key
-from keymend.operators.joins import column_names, lookup_join
+from keymend.operators.joins import lookup_join
 from keymend.operators.membership import keep_unmatched
 from keymend.sources.scratch import freeze_if_large
 

@@ -7,12 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from keymend.arguments import On, key_pairs
 from keymend.functions.conditions import all_of
 from keymend.sources.scratch import freeze
 from keymend.sources.sizes import broadcast_limit, fits_broadcast, looks_small
 
-# One column name, several, or a mapping from the left side's names to the right side's.
-On = str | Sequence[str] | Mapping[str, str]
 JoinType = Literal["left", "inner", "semi", "anti"]
 
 SAMPLE_FRACTION = 0.01
@@ -21,17 +20,6 @@ MAX_SALTED_KEYS = 1000
 BYTES_PER_ID = 8
 
 
-def key_pairs(on: On) -> dict[str, str]:
-    """The join keys as a mapping from the left side's names to the right side's."""
-    if isinstance(on, Mapping):
-        return dict(on)
-    return {name: name for name in column_names(on)}
-
-
-def column_names(columns: str | Sequence[str]) -> list[str]:
-    return [columns] if isinstance(columns, str) else list(columns)
-
-
 def lookup_join(
     rows: DataFrame,
     other: DataFrame,

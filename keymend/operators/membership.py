@@ -6,9 +6,10 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keymend.arguments import On, key_pairs
 from keymend.concurrency import together
 from keymend.functions.conditions import all_of, any_of
-from keymend.operators.joins import On, key_pairs, lookup_join
+from keymend.operators.joins import lookup_join
 from keymend.sources.scratch import freeze_if_large
 
 # The columns of a key that hold a value; the others are null.

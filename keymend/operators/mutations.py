@@ -9,9 +9,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keymend.arguments import On, key_pairs
 from keymend.errors import AmbiguousMatchError
 from keymend.functions.conditions import is_true, null_free, or_zero
-from keymend.operators.joins import On, key_pairs, lookup_join
+from keymend.operators.joins import lookup_join
 from keymend.operators.membership import keep_in, keep_unmatched
 from keymend.sources.scratch import freeze_if_large
 

@@ -7,10 +7,10 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keymend.choices import require_choice
+from keymend.arguments import On, column_names, key_pairs, require_choice
 from keymend.errors import AmbiguousMatchError
 from keymend.functions.conditions import any_of, is_true, null_free
-from keymend.operators.joins import On, column_names, key_pairs, lookup_join
+from keymend.operators.joins import lookup_join
 from keymend.operators.membership import flag_possibly_in
 from keymend.operators.mutations import lookup
 from keymend.operators.rewrite import Rewrite

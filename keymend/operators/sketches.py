@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keymend.arguments import column_names
 from keymend.functions.conditions import or_zero
 from keymend.functions.hashing import row_hash
-from keymend.operators.joins import column_names, lookup_join
+from keymend.operators.joins import lookup_join
 from keymend.sources.scratch import freeze_if_large
 
 # Every input partition yields a sketch. They are merged in this many groups first, so that no single

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Literal, Self
 
-from keymend.choices import require_choice
+from keymend.arguments import require_choice
 from keymend.operators.duplicates import Copies
 from keymend.store import STRING_CLASS
 

@@ -6,7 +6,7 @@ administrators have already made:
 1. Words that redirects mostly add or drop, such as a mail domain, are *decorations* and are ignored.
 2. Each of the `RULES` gives every name a key, and names with one key are taken for one person. A rule is
    scored on the names that redirects mention: of the merges that it adds to those of the rule before it,
-   how many did an administrator make too? Rules are accepted in order while they score well.
+   how many do the redirects confirm? Rules are accepted in order while they score well.
 3. Under the last accepted rule, each undecided name is proposed for its group's best established name.
 
 Names are only ever grouped by key and counted. No pairs are formed, so a large group costs no more than its size.
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keymend.functions.names import abbreviations, name_number, name_words
+from keymend.operators.graphs import connected_groups
 from keymend.operators.joins import lookup_each, lookup_join
 from keymend.operators.membership import keep_in
 from keymend.reports.values import describe_values
@@ -33,9 +34,10 @@ RULES = (
     "any_number",
 )
 
-# A decoration occurs in this share of the redirects, and in this many at least.
-MIN_DECORATION_SHARE, MIN_DECORATION_COUNT = 0.02, 4
-# Of the redirects in which it occurs, this share has it on one side only.
+# A decoration occurs in this many different names at least, and in this many per redirect.
+MIN_DECORATION_NAMES = 4
+MIN_DECORATION_SHARE = 0.02
+# This share of its occurrences is missing on the redirect's other side.
 MIN_ONE_SIDED_SHARE = 0.7
 
 
@@ -74,7 +76,8 @@ def suggest_merges(
     examples = freeze(_examples(redirects, accounts))
     decorations = _learn_decorations(examples)
     keyed = freeze(_with_rule_keys(names, decorations))
-    model = SpellingModel(decorations, _accept_rules(_merge_counts(examples, keyed), min_precision))
+    merge_counts = _merge_counts(keyed, _known_persons(examples, keyed))
+    model = SpellingModel(decorations, _accept_rules(merge_counts, min_precision))
     return MergeSuggestions(_propose(accounts, keyed, model), model)
 
 
@@ -103,15 +106,17 @@ def _examples(redirects: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def _learn_decorations(examples: DataFrame) -> list[str]:
-    """The frequent words that tend to be on one side only. The share that they need keeps them few."""
-    words = examples.select(name_words("from_name").alias("a"), name_words("to_name").alias("b"))
-    min_count = max(MIN_DECORATION_COUNT, MIN_DECORATION_SHARE * examples.count())
+    """The words of many different names that tend to be on one side only. The share that they need keeps them few."""
+    ends = examples.union(examples.select("to_name", "from_name")).toDF("name", "other")
+    is_one_sided = ~F.array_contains("other_words", F.col("word"))
+    min_names = max(MIN_DECORATION_NAMES, MIN_DECORATION_SHARE * examples.count())
     found = (
-        words.select(F.explode(F.array_union("a", "b")).alias("word"), F.array_intersect("a", "b").alias("shared"))
+        ends.withColumn("other_words", name_words("other"))
+        .withColumn("word", F.explode(name_words("name")))
         .where(F.length("word") > 1)
         .groupBy("word")
-        .agg(F.count("*").alias("n"), F.count_if(~F.array_contains("shared", F.col("word"))).alias("n_one_sided"))
-        .where((F.col("n") >= min_count) & (F.col("n_one_sided") >= MIN_ONE_SIDED_SHARE * F.col("n")))
+        .agg(F.count_distinct("name").alias("n_names"), F.avg(is_one_sided.cast("int")).alias("one_sided"))
+        .where((F.col("n_names") >= min_names) & (F.col("one_sided") >= MIN_ONE_SIDED_SHARE))
     )
     return sorted(row.word for row in found.collect())
 
@@ -137,26 +142,30 @@ def _with_rule_keys(names: DataFrame, decorations: list[str]) -> DataFrame:
     )
 
 
-def _merge_counts(examples: DataFrame, keyed: DataFrame) -> dict[str, tuple[int, int]]:
-    """Per rule, the merges that it adds among the examples' names, and how many of them an example makes too.
+def _known_persons(examples: DataFrame, keyed: DataFrame) -> DataFrame:
+    """``name_id`` and ``person`` of each name in an example. Names that examples connect share the latter."""
+    pairs = lookup_each(examples, keyed, "name", "name_id", {"from_name": "from_id", "to_name": "to_id"})
+    groups = connected_groups(pairs, "from_id", "to_id")
+    return groups.union(groups.select("before_id", "before_id").distinct()).toDF("name_id", "person")
 
-    Joining n groups of the rule before it takes n - 1 merges.
+
+def _merge_counts(keyed: DataFrame, persons: DataFrame) -> dict[str, tuple[int, int]]:
+    """Per rule, the merges that it adds among the names of known persons, and how many of them are confirmed.
+
+    A rule that joins n parts, the groups of the rule before it, makes n - 1 merges. A person with names in
+    k of those parts confirms k - 1.
     """
-    keys = keyed.select("name", F.struct("name", *RULES).alias("keys"))
-    pairs = lookup_each(examples, keys, "name", "keys", {"from_name": "a", "to_name": "b"})
-    facts = []
-    for stricter, rule in pairwise(["name", *RULES]):
-        key_a, key_b, part_a, part_b = (F.col(f"{end}.{name}") for name in (rule, stricter) for end in "ab")
-        bridged = F.when((key_a == key_b) & (part_a != part_b), key_a)
-        for key, parts in ((key_a, [part_a]), (key_b, [part_b]), (bridged, [part_a, part_b])):
-            facts.append(F.struct(F.lit(rule).alias("rule"), key.alias("key"), F.sort_array(F.array(*parts))))
-    n_merges, n_bridges = F.count_if(F.size("parts") == 1) - 1, F.count_if(F.size("parts") == 2)
+    placements = [
+        F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("key"), F.col(stricter).alias("part"))
+        for stricter, rule in pairwise(["name", *RULES])
+    ]
+    n_merges = F.count_distinct("part") - 1
+    n_confirmed = F.count_distinct("part", "person") - F.count_distinct("person")
     counts = (
-        pairs.select(F.inline(F.array(*facts)).alias("rule", "key", "parts"))
-        .dropna()
-        .distinct()
+        keyed.join(persons, "name_id")
+        .select("person", F.inline(F.array(*placements)))
         .groupBy("rule", "key")
-        .agg(n_merges.alias("n_merges"), F.least(n_bridges, n_merges).alias("n_confirmed"))
+        .agg(n_merges.alias("n_merges"), F.least(n_confirmed, n_merges).alias("n_confirmed"))
         .groupBy("rule")
         .sum("n_merges", "n_confirmed")
     )

@@ -101,6 +101,11 @@ class OwnFolder(SharedPath):
         super().__init__(parent.spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
         self.make_folder()
 
+    def move_to(self, target: SharedPath) -> None:
+        """Rename the folder; this object follows it."""
+        super().move_to(target)
+        self._path = target._path
+
     def remove(self) -> None:
         self._files.cancelDeleteOnExit(self._path)
         self._files.delete(self._path, True)

@@ -64,14 +64,19 @@ def write_complete(tables: Mapping[str, DataFrame], folder: SharedPath) -> dict[
     return written
 
 
-def publish(df: DataFrame, path: SharedPath, via: SharedPath | None = None) -> None:
-    """Write ``df`` out of sight and then rename it to ``path``, so that it appears whole or not at all.
+def publish(df: DataFrame, path: SharedPath, via: SharedPath | None = None) -> OwnFolder:
+    """Write ``df`` to a hidden folder and rename that to ``path``, so that it appears whole or not at all.
 
-    It is written under the folder ``via``, on the same file system; by default, beside ``path``.
+    The folder is made under ``via``, on the same file system; by default, beside ``path``.
     """
-    with OwnFolder(via or path.parent(), "_staging") as staging:
-        df.write.parquet(str(staging / "rows"))
-        (staging / "rows").move_to(path)
+    folder = OwnFolder(via or path.parent(), "_staging")
+    try:
+        df.write.mode("append").parquet(str(folder))
+        folder.move_to(path)
+    except Exception:
+        folder.remove()
+        raise
+    return folder
 
 
 def mark_complete(folder: SharedPath, manifest: Mapping[str, Any]) -> None:

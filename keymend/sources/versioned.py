@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keymend.arguments import column_names
 from keymend.errors import IncompleteDataError
-from keymend.operators.joins import column_names
 from keymend.operators.stacking import union_all
-from keymend.sources.files import SharedPath
+from keymend.sources.files import OwnFolder, SharedPath
 from keymend.sources.parquet import publish
 from keymend.sources.scratch import freeze, scratch_scope
 
@@ -21,25 +21,37 @@ class VersionedTable:
 
     A version appears whole or not at all and is never changed, so a failed write leaves the table as it
     was. An upsert writes only its own rows; after ``max_upserts`` of them, the next one is folded into a
-    new snapshot. There may be one writer at a time. Old versions are kept: see `superseded`.
+    new snapshot. There may be one writer at a time.
+
+    With ``prune``, the object removes the versions that it wrote itself once two later snapshots exist, which
+    leaves readers time to finish. All other old versions stay: see `superseded`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: str | Sequence[str], max_upserts: int = 32):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: str | Sequence[str], max_upserts: int = 32, prune: bool = False
+    ):
         self.spark = spark
         self.folder = SharedPath(spark, path)
         self.keys = column_names(keys)
         self._max_upserts = max_upserts
+        self._prune = prune
+        self._own_versions: dict[str, OwnFolder] = {}
 
     def last_version(self) -> int:
         """The number of the newest version, counting from 0; -1 before the first write."""
         return max((int(name[:10]) for name in self._versions()), default=-1)
 
+    def has_version(self, number: int) -> bool:
+        """Whether that version has been written, even if it is gone by now."""
+        return number <= self.last_version()
+
     def read(self) -> DataFrame:
         """The current rows, one per key."""
-        current = [self.spark.read.parquet(str(self.folder / name)) for name in self._current_versions()]
-        if not current:
+        paths = [str(self.folder / name) for name in self._current_versions()]
+        if not paths:
             raise IncompleteDataError(f"nothing has been written to {self.folder} yet")
-        return self._apply(*current)
+        snapshot = self.spark.read.parquet(paths[0])
+        return self._apply(snapshot, *(self.spark.read.schema(snapshot.schema).parquet(path) for path in paths[1:]))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be computed from `read`, the table's content."""
@@ -70,7 +82,12 @@ class VersionedTable:
         return names[max(snapshots, default=0) :]
 
     def _commit(self, rows: DataFrame, kind: str) -> None:
-        publish(rows, self.folder / f"{self.last_version() + 1:010d}-{kind}")
+        previous_snapshot = min(self._current_versions(), default="")
+        name = f"{self.last_version() + 1:010d}-{kind}"
+        self._own_versions[name] = publish(rows, self.folder / name)
+        if self._prune and kind == "snapshot":
+            for old in [version for version in self._own_versions if version < previous_snapshot]:
+                self._own_versions.pop(old).remove()
 
     def _apply(self, snapshot: DataFrame, *upserts: DataFrame) -> DataFrame:
         if not upserts:

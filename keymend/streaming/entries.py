@@ -34,12 +34,11 @@ def repoint_arriving_entries(
     def append(batch: DataFrame, number: int) -> None:
         publish(maps.repoint(freeze(batch)).result(), folder / f"{_BATCH}={number}")
 
-    def last_appended() -> int:
-        numbers = [name.partition("=")[2] for name in folder.names() if name.startswith(f"{_BATCH}=")]
-        return max(map(int, numbers), default=-1)
+    def is_appended(number: int) -> bool:
+        return (folder / f"{_BATCH}={number}").exists()
 
     new_entries = first_deliveries(read_stream(spark, source, schema, options))
-    return start_stream(new_entries, folder, append, last_appended, options)
+    return start_stream(new_entries, folder, append, is_appended, options)
 
 
 def repointed_entries(spark: SparkSession, destination: str) -> DataFrame:
@@ -56,12 +55,12 @@ def count_stale_writers(
     """
     table = _hourly_counts(spark, destination)
 
-    def add(batch: DataFrame, _: int) -> None:
+    def add(batch: DataFrame, number: int) -> None:
         entries = maps.repoint(freeze(batch))
         counts = entries.rows.groupBy(_clock_hour("audit_time").alias("hour_start"), "audit_app_id").agg(
             F.count("*").alias("n_entries"), F.count_if(entries.updated).alias("n_stale")
         )
-        if table.last_version() >= 0:
+        if number > 0:
             counts = freeze(counts)
             counts = (
                 counts.unionByName(keep_in(table.read(), counts, table.keys, null_safe=True))
@@ -71,7 +70,7 @@ def count_stale_writers(
         table.upsert(counts)
 
     timed = read_stream(spark, source, SCHEMAS[ENTRIES], options).drop("audit_values_id").dropna(subset="audit_time")
-    return start_stream(first_deliveries(timed), table.folder, add, table.last_version, options)
+    return start_stream(first_deliveries(timed), table.folder, add, table.has_version, options)
 
 
 def stale_writers(spark: SparkSession, destination: str) -> DataFrame:
@@ -80,7 +79,7 @@ def stale_writers(spark: SparkSession, destination: str) -> DataFrame:
 
 
 def _hourly_counts(spark: SparkSession, destination: str) -> VersionedTable:
-    return VersionedTable(spark, destination, ["hour_start", "audit_app_id"])
+    return VersionedTable(spark, destination, ["hour_start", "audit_app_id"], prune=True)
 
 
 def _clock_hour(time: str) -> Column:

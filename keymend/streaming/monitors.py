@@ -13,7 +13,7 @@ from keymend.streaming.runner import CATCH_UP, StreamOptions, read_stream, start
 
 def string_copies_table(spark: SparkSession, destination: str) -> VersionedTable:
     """The table that `monitor_string_copies` keeps."""
-    return VersionedTable(spark, destination, STRING_KEY)
+    return VersionedTable(spark, destination, STRING_KEY, prune=True)
 
 
 def monitor_string_copies(
@@ -38,7 +38,7 @@ def monitor_string_copies(
 
 def id_map_table(spark: SparkSession, destination: str) -> VersionedTable:
     """The table that `maintain_id_map` keeps."""
-    return VersionedTable(spark, destination, "from_id")
+    return VersionedTable(spark, destination, "from_id", prune=True)
 
 
 def maintain_id_map(
@@ -51,4 +51,4 @@ def maintain_id_map(
 
 def _upsert_changes(groups: DataFrame, table: VersionedTable, options: StreamOptions) -> StreamingQuery:
     """Every micro-batch makes one version, so a version's number is that of its micro-batch."""
-    return start_stream(groups, table.folder, lambda batch, _: table.upsert(batch), table.last_version, options)
+    return start_stream(groups, table.folder, lambda batch, _: table.upsert(batch), table.has_version, options)

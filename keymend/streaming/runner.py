@@ -78,27 +78,26 @@ def start_stream(
     updates: DataFrame,
     output: SharedPath,
     store: Callable[[DataFrame, int], None],
-    last_stored: Callable[[], int],
+    is_stored: Callable[[int], bool],
     options: StreamOptions,
 ) -> StreamingQuery:
     """Run a stream in update mode, and hand each micro-batch with its number to ``store`` exactly once.
 
-    ``store`` must commit a micro-batch in one atomic step, and ``last_stored`` must tell the number of the last
-    one committed, or -1. Every read of a micro-batch runs its stateful part, so freeze it to read it twice.
+    ``store`` must commit a micro-batch in one atomic step, and ``is_stored`` must tell by its number whether
+    it did. Every read of a micro-batch runs its stateful part, so freeze it to read it twice.
     """
     if not (output / CHECKPOINT).exists():
         output.require_empty()
 
     def store_once(batch: DataFrame, number: int) -> None:
-        stored = last_stored()
-        if number == stored:
+        if is_stored(number + 1) or (number > 0 and not is_stored(number - 1)):
+            raise DestinationInUseError(f"{output} doesn't match its checkpoint, which is at batch {number}")
+        if is_stored(number):
             # The stream stopped between our commit and Spark's. The replay only has to rebuild the state.
             batch.write.format("noop").mode("append").save()
-        elif number == stored + 1:
+        else:
             with scratch_scope():
                 store(batch, number)
-        else:
-            raise DestinationInUseError(f"{output} ends at batch {stored}, but its checkpoint is at {number}")
 
     trigger = {"availableNow": True} if options.every is None else {"processingTime": options.every}
     writer = updates.writeStream.outputMode("update").foreachBatch(store_once).trigger(**trigger)

@@ -46,9 +46,10 @@ def test_conventions_are_learned_from_half_of_the_people_and_applied_to_the_rest
             names += [spelling + number for spelling in spellings]
             owners += [(person, number)] * 3
     undecidable = ["Jan.Smith", "Joe.Smith", "JSmith", "", "123", None]
-    redirects += [(0, 0), (10**8, None)]
+    catch_all = len(names) + len(undecidable)
+    redirects += [(0, 0), (10**8, None), *((source, catch_all) for source, _ in redirects[::4])]
 
-    suggestions = learn(spark, names + undecidable, redirects)
+    suggestions = learn(spark, [*names, *undecidable, "formerStaff"], redirects)
 
     rows = suggestions.rows.collect()
     assert suggestions.model.decorations == ["guest"]

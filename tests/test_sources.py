@@ -82,6 +82,15 @@ def test_upserts_replace_by_key_and_are_folded_into_snapshots(spark, table, tmp_
     assert stored.last_version() == 4 and len(stored.superseded()) == 3
 
 
+def test_pruning_spares_recent_versions_and_those_of_other_writers(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path), "id").replace(spark.range(1))
+    stored = VersionedTable(spark, str(tmp_path), "id", max_upserts=1, prune=True)
+    for number in range(1, 5):
+        stored.upsert(spark.range(number, number + 1))
+    assert sorted(int(path.name[:10]) for path in tmp_path.iterdir()) == [0, 2, 3, 4]
+    assert bag(stored.read()) == bag(spark.range(5))
+
+
 def test_failed_write_leaves_the_stored_table_as_it_was(spark, tmp_path):
     stored = VersionedTable(spark, str(tmp_path), "id")
     stored.replace(spark.range(9))

@@ -111,6 +111,17 @@ def test_older_redirect_that_comes_late_replaces_nothing(spark, deliver, output)
     assert bag(monitors.id_map_table(spark, output).read()) == bag(expected)
 
 
+def test_stream_stops_if_its_table_has_moved_on_without_it(spark, deliver, output):
+    source = deliver(REDIRECTS, (1, 10, NOON))
+    monitors.maintain_id_map(spark, source, output).awaitTermination()
+    table = monitors.id_map_table(spark, output)
+    for _ in range(2):
+        table.replace(table.read())
+    deliver(REDIRECTS, (2, 20, NOON))
+    with pytest.raises(StreamingQueryException, match="doesn't match its checkpoint"):
+        monitors.maintain_id_map(spark, source, output).awaitTermination()
+
+
 def test_stream_does_not_start_in_a_folder_with_other_data(spark, deliver):
     source = deliver(REDIRECTS, (1, 10, NOON))
     with pytest.raises(DestinationInUseError):
