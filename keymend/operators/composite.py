@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from keymend.functions.conditions import any_of, count_true, is_true, null_free
 from keymend.operators.duplicates import duplicate_map
-from keymend.operators.joins import fan_out_join, lookup_each, lookup_join
+from keymend.operators.joins import fan_out_join, lookup_join
 from keymend.operators.membership import flag_wildcard_match
+from keymend.operators.remap import repoint
 from keymend.operators.rewrite import Rewrite
 from keymend.sources.scratch import freeze_if_large
 
@@ -33,7 +34,9 @@ def map_composite_key(df: DataFrame, columns: Sequence[str], id_map: DataFrame)
 
     The other functions here take this table as ``mapped`` and read it more than once, so freeze it.
     """
-    return lookup_each(df, id_map, "after_id", "before_id", {column: survivor(column) for column in columns})
+    moved = repoint(df, dict.fromkeys(columns, id_map))
+    survivors = (F.when(moved.changed(column), moved.new(column)).alias(survivor(column)) for column in columns)
+    return moved.rows.select(*df.columns, *survivors)
 
 
 def _with_targets(mapped: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -102,8 +105,9 @@ def remap_composite_key(
     come. Only a row's last write can be refused, and that one produces the target. One join on the target
     therefore settles all the writes, however many components there are.
     """
-    targets = [target(column) for column in columns]
-    rows = flag_wildcard_match(_with_targets(mapped, columns), blocked.select(*targets), "_blocked")
+    rows = _with_targets(mapped, columns)
+    movers = flag_wildcard_match(rows.where("n_mapped > 0"), blocked.select(*map(target, columns)), "_blocked")
+    rows = movers.unionByName(rows.where("n_mapped = 0"), allowMissingColumns=True)
     assignments = {}
     for position, column in enumerate(columns):
         more_to_come = any_of(F.isnotnull(survivor(later)) for later in columns[position + 1 :])

@@ -102,8 +102,8 @@ def attach_holder(
 
 
 def _children_of_copies(df: DataFrame, foreign_key: str, id_map: DataFrame) -> DataFrame:
-    """The rows whose parent is mapped, with the id that it maps to as ``parent_id``."""
-    parents = id_map.select("after_id", F.col("before_id").alias("parent_id"))
+    """The rows whose parent is mapped, with the id that it maps to as ``original_parent``."""
+    parents = id_map.select("after_id", F.col("before_id").alias("original_parent"))
     return lookup_join(df, parents, {foreign_key: "after_id"}, "inner")
 
 
@@ -113,19 +113,19 @@ def propagate_map(
     """Derive the id map of a table with one row per parent from the id map of the parents.
 
     Returns:
-        One row per child of a mapped parent: ``after_id`` (the child), ``parent_id`` (the original
-        parent) and ``before_id``, that parent's own child. It is null if there is none. If there are
-        several it is the lowest, or `AmbiguousMatchError` is raised when ``strict``.
+        One row per child of a mapped parent: ``after_id`` (the child), ``original_parent``, and
+        ``before_id``, that parent's own child. It is null if there is none. If there are several it is
+        the lowest, or `AmbiguousMatchError` is raised when ``strict``.
     """
     children = df.select(F.col(id_column).alias("after_id"), F.col(foreign_key).alias("_parent"))
     moving = _children_of_copies(children, "_parent", id_map).drop("_parent")
     if strict:
-        return lookup(moving, children, {"parent_id": "_parent"}, "after_id", "before_id")
-    return attach_holder(moving, children, {"parent_id": "_parent"}, id_column="after_id")
+        return lookup(moving, children, {"original_parent": "_parent"}, "after_id", "before_id")
+    return attach_holder(moving, children, {"original_parent": "_parent"}, id_column="after_id")
 
 
 class CollisionSplit(NamedTuple):
-    """The children of copied parents, each with its original parent as ``parent_id``.
+    """The children of copied parents, each with the id of its ``original_parent``.
 
     Attributes:
         merged: Those whose new key is taken, with the lowest row that holds it as ``before_id``.
@@ -149,7 +149,7 @@ def split_collisions(
 
     The unique key is ``foreign_key`` together with ``rest_of_key``.
     """
-    new_key = {"parent_id": foreign_key, **key_pairs(rest_of_key)}
+    new_key = {"original_parent": foreign_key, **key_pairs(rest_of_key)}
     children = _children_of_copies(df, foreign_key, id_map)
     matched = freeze(attach_holder(children, df, new_key, id_column=id_column))
     unmatched = matched.where(F.isnull("before_id")).drop("before_id")

@@ -95,4 +95,4 @@ def propagate_map_to_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     digests = read_table(spark, data_dir, "documents").select("doc_id", F.sha2("text", 256).alias("digest"))
     copies = duplicate_map(digests, "digest", "doc_id").select("after_id", "before_id")
     labels = propagate_map(read_table(spark, data_dir, "labels"), "doc_id", freeze_if_large(copies), "doc_id")
-    return labels.selectExpr("after_id", "parent_id AS original_doc_id", "before_id")
+    return labels.selectExpr("after_id", "original_parent AS original_doc_id", "before_id")

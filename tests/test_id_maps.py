@@ -95,5 +95,5 @@ def test_split_collisions(table):
     children = table("id int, parent int, k string", *originals, *of_the_copy)
     split = split_collisions(children, "parent", "k", table(ID_MAP, (9, 1)))
     assert bag(split.merged.select("id", "before_id")) == {(3, 1): 1}
-    assert bag(split.movable.select("id", "parent_id")) == {(4, 1): 1}
+    assert bag(split.movable.select("id", "original_parent")) == {(4, 1): 1}
     assert bag(split.stranded.select("id")) == bag([(5,), (6,)])
