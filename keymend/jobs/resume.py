@@ -1,8 +1,8 @@
 """A repair that can be stopped, or killed, and started again.
 
-All progress is in the destination folder. Work tables and output tables are renamed into place when they are
-whole, so whatever is there is finished and is kept, and whatever was half written is written anew. Every
-table is computed from the untouched source, so no step can be applied twice.
+All progress is in the destination folder. Work tables and output tables that are marked as published are kept,
+and whatever was half written is written anew. Every table is computed from the untouched source, so no step can
+be applied twice.
 """
 
 import logging
@@ -17,7 +17,7 @@ from keymend.jobs.common import JobResult, check_before_writing, freeze_plan, si
 from keymend.plans.options import PLAIN, RepairOptions
 from keymend.plans.repair import RepairPlan
 from keymend.sources.files import SharedPath
-from keymend.sources.parquet import is_complete, mark_complete, publish, read_tables, table_path
+from keymend.sources.parquet import is_complete, is_published, mark_complete, publish, read_tables, table_path
 from keymend.sources.scratch import scratch_scope
 from keymend.sources.work_tables import DurableWorkTables
 from keymend.store import SCHEMAS, TABLE_NAMES
@@ -84,7 +84,7 @@ def _write_missing_tables(
         publish(tables[name], table_path(folder, name), via)
         log.info("wrote %s", name)
 
-    for_each(plan.spark, [name for name in tables if not table_path(folder, name).exists()], write)
+    for_each(plan.spark, [name for name in tables if not is_published(table_path(folder, name))], write)
 
 
 def _drop_work_tables(work: DurableWorkTables) -> None:

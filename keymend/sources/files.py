@@ -41,6 +41,11 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def folders_with(self, file_name: str) -> list[str]:
+        """The names of the subfolders that hold a file of that name, sorted."""
+        found = self._files.globStatus((self / "*" / file_name)._path) or []
+        return sorted(status.getPath().getParent().getName() for status in found)
+
     def parent(self) -> "SharedPath":
         return SharedPath(self.spark, self._files.makeQualified(self._path).getParent().toString())
 

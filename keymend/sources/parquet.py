@@ -6,13 +6,15 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from keymend.concurrency import for_each
-from keymend.errors import IncompleteDataError
+from keymend.errors import DestinationInUseError, IncompleteDataError
 from keymend.sources.files import OwnFolder, SharedPath
 from keymend.sources.schemas import Schemas, open_checked, require_schemas
 from keymend.sources.scratch import write_and_read
 
 # Several tables can't be written in one step, so a job writes this file last to vouch for all of them.
 MANIFEST = "_COMPLETE.json"
+# The same for the files of a single table.
+PUBLISHED = "_PUBLISHED"
 
 
 def table_path(folder: SharedPath, name: str) -> SharedPath:
@@ -65,20 +67,30 @@ def write_complete(tables: Mapping[str, DataFrame], folder: SharedPath) -> dict[
 
 
 def publish(df: DataFrame, path: SharedPath, via: SharedPath | None = None) -> OwnFolder:
-    """Write ``df`` to a hidden folder and rename that to ``path``, so that it appears whole or not at all.
+    """Write a table so that, wherever the process dies, it either `is_published` or can be published again.
 
-    The folder is made under ``via``, on the same file system; by default, beside ``path``.
+    It is written to a hidden folder under ``via`` (by default, beside ``path``), renamed, and then marked, since
+    an object store renames file by file. An unmarked table that an earlier attempt left is set aside and kept.
     """
+    if is_published(path):
+        raise DestinationInUseError(f"{path} has been published already")
     folder = OwnFolder(via or path.parent(), "_staging")
     try:
         df.write.mode("append").parquet(str(folder))
-        folder.move_to(path)
     except Exception:
         folder.remove()
         raise
+    if path.exists():
+        path.move_to(OwnFolder(path.parent(), "_unfinished") / "rows")
+    folder.move_to(path)
+    (path / PUBLISHED).write_json({})
     return folder
 
 
+def is_published(path: SharedPath) -> bool:
+    return (path / PUBLISHED).exists()
+
+
 def mark_complete(folder: SharedPath, manifest: Mapping[str, Any]) -> None:
     (folder / MANIFEST).write_json(manifest)
 

@@ -10,7 +10,7 @@ from keymend.arguments import column_names
 from keymend.errors import IncompleteDataError
 from keymend.operators.stacking import union_all
 from keymend.sources.files import OwnFolder, SharedPath
-from keymend.sources.parquet import publish
+from keymend.sources.parquet import PUBLISHED, publish
 from keymend.sources.scratch import freeze, scratch_scope
 
 _VERSION = re.compile(r"(\d{10})-(snapshot|upserts)")
@@ -74,7 +74,7 @@ class VersionedTable:
         return [str(self.folder / name) for name in self._versions() if name not in current]
 
     def _versions(self) -> list[str]:
-        return [name for name in self.folder.names() if _VERSION.fullmatch(name)]
+        return [name for name in self.folder.folders_with(PUBLISHED) if _VERSION.fullmatch(name)]
 
     def _current_versions(self) -> list[str]:
         names = self._versions()

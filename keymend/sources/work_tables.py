@@ -7,7 +7,7 @@ from typing import ClassVar, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from keymend.sources.files import OwnFolder, SharedPath
-from keymend.sources.parquet import publish
+from keymend.sources.parquet import is_published, publish
 from keymend.sources.scratch import scratch_folder, write_and_read
 from keymend.sources.sizes import looks_small
 
@@ -102,7 +102,7 @@ class DurableWorkTables(WorkTables):
             folder.remove()
 
     def _freeze(self, name: str, build: Build) -> DataFrame:
-        path = next((folder / name for folder in self.folders() if (folder / name).exists()), None)
+        path = next((folder / name for folder in self.folders() if is_published(folder / name)), None)
         if path is None:
             path = self.own_folder() / name
             publish(build(), path)

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from keymend.jobs.entry_maps import EntryMaps
 from keymend.operators.membership import keep_in
 from keymend.sources.files import SharedPath
-from keymend.sources.parquet import publish
+from keymend.sources.parquet import is_published, publish
 from keymend.sources.scratch import freeze
 from keymend.sources.versioned import VersionedTable
 from keymend.store import ENTRIES, SCHEMAS
@@ -35,7 +35,7 @@ def repoint_arriving_entries(
         publish(maps.repoint(freeze(batch)).result(), folder / f"{_BATCH}={number}")
 
     def is_appended(number: int) -> bool:
-        return (folder / f"{_BATCH}={number}").exists()
+        return is_published(folder / f"{_BATCH}={number}")
 
     new_entries = first_deliveries(read_stream(spark, source, schema, options))
     return start_stream(new_entries, folder, append, is_appended, options)

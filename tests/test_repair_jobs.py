@@ -115,17 +115,16 @@ def test_what_a_killed_process_left_is_neither_in_the_way_nor_removed(spark, tmp
     source, output = write_store(tmp_path / "in", small_store()), tmp_path / "out"
     with pytest.raises(StoppedError):
         repair_resumably(spark, source, str(output), stop_before=lambda name: name != CLASSES)
-    # Made up for the test: the torn file of a process that died while writing, and a fresh process after it.
-    half_written = next(output.glob("_work*")) / "_staging-dead" / "rows"
-    half_written.mkdir(parents=True)
-    (half_written / "part-0.parquet").write_bytes(b"PAR1")
-    monkeypatch.setattr(DurableWorkTables, "_made_by_this_process", {})
     left_behind = files_in(output)
+    # Made up for the test: the torn table of a process that died while moving it, and a fresh process after it.
+    (output / f"{LINKS}.parquet").mkdir()
+    (output / f"{LINKS}.parquet" / "torn.parquet").write_bytes(b"PAR1")
+    monkeypatch.setattr(DurableWorkTables, "_made_by_this_process", {})
 
     assert repair_resumably(spark, source, str(output)).succeeded
 
     assert bags(read_store(output)) == bags(row_by_row.repair(small_store())[0])
-    assert left_behind.items() <= files_in(output).items()
+    assert left_behind.items() <= files_in(output).items() and list(output.glob("_unfinished-*/rows/torn.parquet"))
     assert "no longer needed" in caplog.text
 
 
