@@ -93,11 +93,14 @@ def _run_passes(spark: SparkSession, tables: Tables, options: RepairOptions, n_p
 
     first_pass = RepairPlan(tables, options)
     string_map = {"string_map": first_pass.dictionaries.string_map}
-    state, frozen_state, value_maps, app_maps = tables, WorkTables(spark), [], []
+    state, earlier_state = tables, WorkTables(spark)
+    value_maps, app_maps = [], []
     for number in range(1, n_passes + 1):
-        with frozen_state, WorkTables(spark, skip_small=True, given=string_map) as work:
+        with WorkTables(spark, skip_small=True, given=string_map) as work:
             frozen_state, value_map, app_map = _freeze_pass(RepairPlan(state, options, work))
         state = {**tables, **{name: frozen_state[name] for name in _DECIDING_TABLES}}
+        earlier_state.release()
+        earlier_state = frozen_state
         value_maps.append(value_map.withColumn("merged_round", F.lit(number)))
         app_maps.append(app_map)
         log.info("finished pass %d of %d", number, n_passes)

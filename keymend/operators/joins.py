@@ -15,7 +15,7 @@ from keymend.sources.sizes import broadcast_limit, fits_broadcast, looks_small
 JoinType = Literal["left", "inner", "semi", "anti"]
 
 SAMPLE_FRACTION = 0.01
-# Any key beyond this many holds under 0.1% of the rows, and is joined without a salt.
+# Any key beyond this many holds under 0.1% of the rows, and is left to Spark's adaptive skew handling.
 MAX_SALTED_KEYS = 1000
 BYTES_PER_ID = 8
 
