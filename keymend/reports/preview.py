@@ -16,7 +16,7 @@ from keymend.operators.rewrite import Rewrite
 from keymend.operators.stacking import stack, tally, union_all
 from keymend.plans.repair import RepairPlan
 from keymend.sources.scratch import freeze_all
-from keymend.store import APPS, CLASSES, COMPONENTS, CONTEXTS, ENTRIES, LINKS, STRINGS, VALUES
+from keymend.store import APPS, CLASSES, COMPONENTS, CONTEXTS, ENTRIES, LINKS, STRINGS, TABLE_NAMES, VALUES
 
 KEYED_TABLES = (CLASSES, STRINGS, VALUES, CONTEXTS, APPS)
 
@@ -174,5 +174,10 @@ def change_counts(plan: RepairPlan) -> DataFrame:
 
 
 def second_run_changes(plan: RepairPlan) -> DataFrame:
-    """The `change_counts` of the same repair on its own output, in which a middle copy has become the newest."""
-    return change_counts(RepairPlan(freeze_all(plan.repaired()), plan.options))
+    """The `change_counts` of the same repair on its own output, in which a middle copy has become the newest.
+
+    The links needn't go through the first run. The ids that it takes from them are deleted, and those that it
+    gives them are originals. The second run maps neither, so it updates the same links with or without the first.
+    """
+    repaired = freeze_all(plan.repaired(name for name in TABLE_NAMES if name != LINKS))
+    return change_counts(RepairPlan({**repaired, LINKS: plan.tables[LINKS]}, plan.options))
