@@ -89,11 +89,15 @@ class SharedPath:
             stream.close()
 
     def write_json(self, content: Any) -> None:
-        """Create a small JSON file. It appears whole or not at all, so it can serve as a commit marker."""
+        """Create a small JSON file, as `write_bytes` does."""
+        self.write_bytes(json.dumps(content, indent=2, default=str).encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file. It appears whole or not at all, so it can serve as a commit marker."""
         draft = SharedPath(self.spark, f"{self}.{uuid.uuid4().hex}{_DRAFT}")
         stream = self._files.create(draft._path, False)
         try:
-            stream.write(json.dumps(content, indent=2, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
