@@ -4,11 +4,15 @@ A table of documents has an integer ``doc_id`` and a ``text``. The operators rea
 so, and return tables of their own, so further columns may have any name.
 """
 
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keymend.functions.text import exact
 from keymend.operators.joins import lookup_join
+from keymend.operators.membership import keep_unmatched
 from keymend.sources.scratch import freeze
 
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -56,3 +60,22 @@ def label_sample(labels: DataFrame, column: str, max_rows: int) -> DataFrame:
     known = labels.select(F.col("doc_id").cast("long"), (F.col(column).cast("int") != 0).cast("int").alias("label"))
     per_id = known.dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
     return freeze(per_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+
+
+def most_frequent(counted: DataFrame, count: str, limit: int) -> pa.Table:
+    """Collect the rows with the highest positive ``count``: at most ``limit``, and equal counts all or none.
+
+    The cut comes from a histogram on a logarithmic scale, so the table is read twice but never sorted.
+    """
+    level = F.floor(8 * F.log2(count))
+    levels = sorted(counted.groupBy(level).count().collect(), reverse=True)
+    n_rows = accumulate(n for _, n in levels)
+    first_too_many = next((value for (value, _), n in zip(levels, n_rows) if n > limit), -1)
+    return counted.where(level > first_too_many).toArrow()
+
+
+def without_documents(docs: DataFrame, listed: DataFrame, **keys: Column) -> DataFrame:
+    """The rows of ``docs``, whole, except those whose ``doc_id`` and further ``keys`` are in ``listed``."""
+    names = ["doc_id", *keys]
+    keyed = docs.select(F.struct("*").alias("row"), "doc_id", *(key.alias(name) for name, key in keys.items()))
+    return keep_unmatched(keyed, listed, names, null_safe=True).select("row.*")

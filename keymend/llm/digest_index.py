@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keymend.llm.corpus import whole_text
+from keymend.llm.corpus import whole_text, without_documents
 from keymend.operators.joins import lookup_join
 from keymend.sources.files import SharedPath
 from keymend.sources.scratch import freeze
@@ -84,6 +84,17 @@ class DigestIndex:
             "doc_id", "keep_id", "group_size", F.equal_null("doc_id", "keep_id").alias("kept"), "text_sha256"
         )
 
+    def new_documents(self, docs: DataFrame) -> DataFrame:
+        """`add` a delivery, and return the rows that stay with all their columns. Of repeated rows, one stays."""
+        verdicts = self.add(docs).groupBy("doc_id", "text_sha256", "kept").count()
+        irregular = freeze(verdicts.where("NOT kept OR count > 1"))
+        single = without_documents(docs, irregular, text_sha256=text_digest())
+        if irregular.where("kept").isEmpty():
+            return single
+        keyed = docs.select(F.struct("*").alias("row"), "doc_id", text_digest().alias("text_sha256"))
+        repeated = lookup_join(keyed, irregular.where("kept"), ["doc_id", "text_sha256"], "semi", null_safe=True)
+        return single.union(repeated.dropDuplicates(["text_sha256"]).select("row.*"))
+
     def merge_join(self, digests: DataFrame, table: str, how: str) -> DataFrame:
         """Sort-merge join distinct digests to the index, opened by `as_table`, bucket by bucket."""
         return digests.join(self._spark.table(table).hint("merge"), "text_sha256", how)
