@@ -6,16 +6,35 @@ The tables are ``documents``, ``labels``, ``benchmark``, ``pages`` and ``convers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keymend.llm.chat import rotate_perspectives, tokenize_with_masks
+from keymend.llm.corpus import is_held_out
 from keymend.llm.decontamination import flag_contamination
 from keymend.llm.digest_index import DigestIndex
 from keymend.llm.jaccard_join import near_duplicate_groups
 from keymend.llm.license_templates import FAMILY_NAMES
 from keymend.llm.licenses import scan_licenses
 from keymend.llm.packing import cut_pieces, pack_pieces
+from keymend.llm.pseudo_likelihood import fit_masked_model, score_pseudo_likelihood
+from keymend.llm.quality import score_quality
 from keymend.llm.tokenizing import tokenizer_file
+from keymend.llm.toxicity import fit_toxicity, score_toxicity
+from keymend.llm.url_filter import Rule, filter_urls
 from keymend.queries.folder import read_table, trial_output
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
+CHAT_TOKENIZER = "byte_bpe_50k.json"
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from; the others are kept for measuring them."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +47,13 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return DigestIndex(spark, trial_output(spark)).add(read_table(spark, data_dir, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the probability that it is toxic, and whether its label was ``held_out``."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, data_dir)))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, where it names one of the four license families, and all licenses found in it."""
 
@@ -47,12 +73,34 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every page, the rule that fits its URL, and the verdict of that rule or else of the link graph."""
+    return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the probability that it is good, whether to keep it, and what each view says."""
+    return score_quality(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation from each participant's point of view, as text and as tokens, each with its loss mask."""
+    rendered = rotate_perspectives(read_table(spark, data_dir, "conversations"))
+    return tokenize_with_masks(rendered, tokenizer_file(CHAT_TOKENIZER))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2048 tokens, with a checksum of its ids."""
     pieces = cut_pieces(read_table(spark, data_dir, "documents"), tokenizer_file(PACKING_TOKENIZER))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its pseudo-likelihood under a masked model trained on all of them."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_pseudo_likelihood(docs, fit_masked_model(docs))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its group and its links at a similarity of 0.75 over five-word shingles."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
