@@ -6,15 +6,20 @@ For class c, with the discount D::
     P_c(w)     = max(contexts_c(w) - D, 0) / all contexts_c        + backoff_c    * P_shared(w)
     P_shared(w) = max(contexts(w) - D, 0) / all contexts           + backoff      / size of the vocabulary
 
-``contexts(w)`` is the number of different words that precede ``w``. Each backoff weight is the mass that discounting
-and pruning have freed, so every distribution sums to one.
+``contexts_c(w)`` is the number of different words that precede ``w`` in class c, and a shared count is the sum over
+both classes. Each backoff weight is the mass that discounting and pruning have freed, so every distribution sums
+to one.
 
 A word that was seen twice, both times in class 1, says next to nothing, but thousands of such words would drown the
 few that tell. So an expression has counts of its own in each class only if they differ beyond chance. All others
 are smoothed by giving both classes the shared count.
+
+A long word is predicted in two steps, its stem and then the whole word, so that rare forms of one stem pool their
+evidence. A text counts each of its bigrams once, so that mere repetition weighs nothing.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +29,12 @@ from pyspark.sql import functions as F
 from keymend.llm.arrays import HashIndex, mix, owners
 from keymend.llm.corpus import most_frequent
 from keymend.llm.tasks import Columns, map_texts
-from keymend.llm.words import BY_PUNCTUATION, HASH_BASE, Hashed, hash_words
+from keymend.llm.words import BY_PUNCTUATION, HASH_BASE, Hashed, word_spans
 from keymend.operators.joins import lookup_join
 from keymend.sources.scratch import freeze
 
 DISCOUNT = 0.75
+STEM_BYTES = 6
 # The G statistic that a difference between the classes reaches by chance once in a thousand times.
 MIN_EVIDENCE = 10.83
 # How much more frequent an expression must be in one class than in the other.
@@ -67,11 +73,22 @@ class ClassModels:
         return self.discounted_bigrams[_pair_hash(previous, words)] + backed_off
 
 
-def previous_words(words: Hashed) -> np.ndarray:
-    """The word before each word; a marker for the first of a text."""
-    previous = np.append(_TEXT_START, words.hashes)
-    previous[words.bounds] = _TEXT_START
-    return previous[:-1]
+class Bigrams(NamedTuple):
+    """The distinct bigrams of each of some texts. ``is_first`` marks the one in which its text first uses the word."""
+
+    text: np.ndarray
+    previous: np.ndarray
+    word: np.ndarray
+    is_first: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "Bigrams":
+        words = _stems_and_words(texts)
+        text, previous = owners(words.bounds), np.append(_TEXT_START, words.hashes)
+        previous[words.bounds] = _TEXT_START
+        word_in_text = _pair_hash(text, words.hashes)
+        kept = _is_first(_pair_hash(previous[:-1], word_in_text))
+        return cls(text[kept], previous[:-1][kept], words.hashes[kept], _is_first(word_in_text)[kept])
 
 
 def fit_class_models(texts: DataFrame, max_entries: int) -> ClassModels:
@@ -79,7 +96,7 @@ def fit_class_models(texts: DataFrame, max_entries: int) -> ClassModels:
 
     Only the ``max_entries`` most frequent words, and as many repeated bigrams, are collected.
     """
-    occurrences = map_texts(texts, _distinct_bigrams, "previous long, word long, label int, is_first boolean")
+    occurrences = map_texts(texts, _labelled_bigrams, "previous long, word long, label int, is_first boolean")
     bigrams = freeze(
         occurrences.groupBy("previous", "word").agg(
             *(F.count_if(F.col("label") == label).alias(f"texts_{label}") for label in _CLASSES),
@@ -108,16 +125,24 @@ def _pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first * HASH_BASE + second)
 
 
-def _distinct_bigrams(block: pa.RecordBatch) -> Columns:
-    """Each text's bigrams once. ``is_first`` marks the one in which the text first uses the word."""
-    words = hash_words(block["text"], BY_PUNCTUATION)
-    previous, text = previous_words(words), owners(words.bounds)
-    word_in_text = _pair_hash(text, words.hashes)
-    is_first = np.zeros(len(text), bool)
-    is_first[np.unique(word_in_text, return_index=True)[1]] = True
-    kept = np.unique(_pair_hash(previous, word_in_text), return_index=True)[1]
-    labels = block["label"].take(text[kept])
-    return {"previous": previous[kept], "word": words.hashes[kept], "label": labels, "is_first": is_first[kept]}
+def _stems_and_words(texts: pa.Array) -> Hashed:
+    spans = word_spans(texts, BY_PUNCTUATION)
+    long_words = np.flatnonzero(spans.ends - spans.starts > STEM_BYTES)
+    starts = spans.starts[long_words]
+    stems = spans._replace(starts=starts, ends=starts + STEM_BYTES).hashed().hashes
+    hashes = np.insert(spans.hashed().hashes, long_words, stems)
+    return Hashed(hashes, spans.bounds + np.searchsorted(long_words, spans.bounds))
+
+
+def _is_first(hashes: np.ndarray) -> np.ndarray:
+    """True at the first place of each hash. A dictionary numbers its entries in the order of their appearance."""
+    numbers = pa.array(hashes).dictionary_encode().indices.to_numpy()
+    return np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
+
+
+def _labelled_bigrams(block: pa.RecordBatch) -> Columns:
+    bigrams = Bigrams.of(block["text"])
+    return {**bigrams._asdict(), "label": block["label"].take(bigrams.text)}
 
 
 @dataclass(frozen=True)

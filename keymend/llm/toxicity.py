@@ -8,12 +8,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keymend.llm.arrays import sums
 from keymend.llm.corpus import id_and_text, label_sample, one_text_per_id, text_key, whole_text
-from keymend.llm.kneser_ney import ClassModels, fit_class_models, previous_words
+from keymend.llm.kneser_ney import Bigrams, ClassModels, fit_class_models
 from keymend.llm.logistic import LinearModel, fit_logistic
 from keymend.llm.tasks import block_slices, ship_library
-from keymend.llm.words import BY_PUNCTUATION, hash_words
 from keymend.sources.scratch import freeze, scratch_scope
 
 # Lengths are normalised as if every text had so many neutral words more, so that one odd word can't decide.
@@ -74,7 +72,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _log_ratio(class_models: Broadcast, text: str) -> Column:
-    """The toxic minus the ordinary log-likelihood, per word; null for a text without words."""
+    """The toxic minus the ordinary log-likelihood, per bigram; null for a text without words."""
 
     @F.arrow_udf("double")
     def log_ratio(texts: pa.Array) -> pa.Array:
@@ -84,6 +82,8 @@ def _log_ratio(class_models: Broadcast, text: str) -> Column:
 
 
 def _block_ratios(models: ClassModels, texts: pa.Array) -> pa.Array:
-    words = hash_words(texts, BY_PUNCTUATION)
-    ordinary, toxic = np.log(models.probabilities(previous_words(words), words.hashes)).T
-    return pa.array(sums(toxic - ordinary, words.bounds) / (words.counts + NEUTRAL_WORDS), mask=words.counts == 0)
+    bigrams = Bigrams.of(texts)
+    ordinary, toxic = np.log(models.probabilities(bigrams.previous, bigrams.word)).T
+    lengths = np.bincount(bigrams.text, minlength=len(texts))
+    differences = np.bincount(bigrams.text, toxic - ordinary, len(texts))
+    return pa.array(differences / (lengths + NEUTRAL_WORDS), mask=lengths == 0)
