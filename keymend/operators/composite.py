@@ -10,7 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keymend.functions.conditions import any_of, count_true, is_true, null_free
+from keymend.errors import SchemaError
+from keymend.functions.columns import all_quoted, unused_name
+from keymend.functions.conditions import any_of, count_true, is_true, null_free, or_zero
 from keymend.operators.duplicates import duplicate_map
 from keymend.operators.joins import fan_out_join, lookup_join
 from keymend.operators.membership import flag_wildcard_match
@@ -34,15 +36,25 @@ def map_composite_key(df: DataFrame, columns: Sequence[str], id_map: DataFrame)
 
     The other functions here take this table as ``mapped`` and read it more than once, so freeze it.
     """
+    if taken := [name for name in map(survivor, columns) if unused_name(name, df) != name]:
+        raise SchemaError(f"the table already has {', '.join(taken)}")
     moved = repoint(df, dict.fromkeys(columns, id_map))
     survivors = (F.when(moved.changed(column), moved.new(column)).alias(survivor(column)) for column in columns)
-    return moved.rows.select(*df.columns, *survivors)
+    return moved.rows.select(*all_quoted(df.columns), *survivors)
 
 
-def _with_targets(mapped: DataFrame, columns: Sequence[str]) -> DataFrame:
-    targets = {target(column): F.coalesce(survivor(column), column) for column in columns}
+def _targets(mapped: DataFrame, columns: Sequence[str], id_column: str) -> DataFrame:
+    """Each row's id, its `target` columns, and ``n_mapped``, the number of its mapped components."""
+    targets = (F.coalesce(survivor(column), column).alias(target(column)) for column in columns)
     n_mapped = count_true(F.isnotnull(survivor(column)) for column in columns)
-    return mapped.withColumns({**targets, "n_mapped": n_mapped})
+    return mapped.select(id_column, *targets, n_mapped.alias("n_mapped"))
+
+
+def _with_private_targets(mapped: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The whole rows with their targets, under names that the table doesn't use, and those names."""
+    names = [unused_name(target(column), mapped) for column in columns]
+    targets = {name: F.coalesce(survivor(column), column) for name, column in zip(names, columns)}
+    return mapped.withColumns(targets), names
 
 
 def contested_keys(mapped: DataFrame, columns: Sequence[str], id_column: str = "id") -> DataFrame:
@@ -55,7 +67,7 @@ def contested_keys(mapped: DataFrame, columns: Sequence[str], id_column: str = "
     targets = [target(column) for column in columns]
     holds_it = F.col("n_mapped") == 0
     return (
-        _with_targets(mapped, columns)
+        _targets(mapped, columns, id_column)
         .where(null_free(targets))
         .groupBy(*targets)
         .agg(
@@ -82,14 +94,16 @@ def composite_collisions(mapped: DataFrame, columns: Sequence[str]) -> DataFrame
     holders = mapped.where(null_free(columns) & F.coalesce(*map(survivor, columns)).isNull())
     return fan_out_join(
         movers,
-        holders.select(*columns, F.struct(*_own_columns(mapped, columns)).alias("holder")),
+        holders.select(*columns, F.struct(*all_quoted(_own_columns(mapped, columns))).alias("holder")),
         {survivor(column): column for column in columns},
     )
 
 
-def partial_collisions(mapped: DataFrame, columns: Sequence[str], contested: DataFrame) -> DataFrame:
-    """Each row with any component mapped whose target is contested, with ``n_mapped`` and the key's figures."""
-    movers = _with_targets(mapped, columns).where(F.col("n_mapped") > 0)
+def partial_collisions(
+    mapped: DataFrame, columns: Sequence[str], contested: DataFrame, id_column: str = "id"
+) -> DataFrame:
+    """Each row with any component mapped whose target is contested: its id, ``n_mapped`` and the key's figures."""
+    movers = _targets(mapped, columns, id_column).where(F.col("n_mapped") > 0)
     return lookup_join(movers, contested, [target(column) for column in columns], "inner")
 
 
@@ -105,34 +119,36 @@ def remap_composite_key(
     come. Only a row's last write can be refused, and that one produces the target. One join on the target
     therefore settles all the writes, however many components there are.
     """
-    rows = _with_targets(mapped, columns)
-    movers = flag_wildcard_match(rows.where("n_mapped > 0"), blocked.select(*map(target, columns)), "_blocked")
-    rows = movers.unionByName(rows.where("n_mapped = 0"), allowMissingColumns=True)
+    rows, targets = _with_private_targets(mapped, columns)
+    moves, is_blocked = any_of(F.isnotnull(survivor(column)) for column in columns), unused_name("_blocked", mapped)
+    movers = flag_wildcard_match(rows.where(moves), blocked.select(*map(target, columns)).toDF(*targets), is_blocked)
+    rows = movers.unionByName(rows.where(~moves), allowMissingColumns=True)
     assignments = {}
     for position, column in enumerate(columns):
         more_to_come = any_of(F.isnotnull(survivor(later)) for later in columns[position + 1 :])
-        allowed = more_to_come | ~F.col("_blocked")
+        allowed = more_to_come | ~F.col(is_blocked)
         if eligible is not None:
             allowed &= eligible
-        assignments[column] = F.when(allowed, F.col(target(column))).otherwise(F.col(column))
+        assignments[column] = F.when(allowed, F.col(targets[position])).otherwise(F.col(column))
     return Rewrite(rows, _own_columns(mapped, columns), assignments)
 
 
 def merge_composite_key(mapped: DataFrame, columns: Sequence[str], id_column: str = "id") -> Rewrite:
     """Repoint all components at once, and keep the lowest id of the rows that then share a null-free key.
 
-    The helper column ``n_merged`` counts the rows that are dropped in a survivor's favour.
+    The helper column ``n_merged``, with underscores appended if the table has one itself, counts the rows that
+    are dropped in a survivor's favour.
     """
-    targets = [target(column) for column in columns]
-    rows = _with_targets(mapped, columns)
+    rows, targets = _with_private_targets(mapped, columns)
+    keeper, n_merged = unused_name("_keeper", mapped), unused_name("n_merged", mapped)
     groups = duplicate_map(rows, targets, id_column).select(
-        *targets, F.col("before_id").alias("_keeper"), (F.col("n_rows") - 1).alias("n_merged")
+        *targets, F.col("before_id").alias(keeper), (F.col("n_rows") - 1).alias(n_merged)
     )
     return Rewrite(
-        lookup_join(rows, freeze_if_large(groups), targets).fillna(0, "n_merged"),
+        lookup_join(rows, freeze_if_large(groups), targets).withColumn(n_merged, or_zero(n_merged)),
         _own_columns(mapped, columns),
-        {column: F.col(target(column)) for column in columns},
-        deleted=is_true(F.col(id_column) != F.col("_keeper")),
+        {column: F.col(name) for column, name in zip(columns, targets)},
+        deleted=is_true(F.col(id_column) != F.col(keeper)),
     )
 
 

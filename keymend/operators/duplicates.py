@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keymend.arguments import On, column_names, require_choice
+from keymend.functions.columns import quoted, unused_name
 from keymend.functions.conditions import is_true, null_free
 from keymend.functions.text import is_mixed_case
 from keymend.operators.joins import lookup_join
@@ -65,10 +66,11 @@ def duplicate_map(
 
 def lower_case_key(df: DataFrame, column: str, exclude: DataFrame, on: On) -> Rewrite:
     """Lower-case ``column`` in the rows whose key is surely not in ``exclude``, by the rules of ``NOT IN``."""
-    may_change = is_true(is_mixed_case(column))
-    candidates = flag_possibly_in(df.where(may_change), exclude, on, "_excluded")
+    key, excluded = F.col(quoted(column)), unused_name("_excluded", df)
+    may_change = is_true(is_mixed_case(key))
+    candidates = flag_possibly_in(df.where(may_change), exclude, on, excluded)
     rows = candidates.unionByName(df.where(~may_change), allowMissingColumns=True)
-    return Rewrite(rows, df.columns, {column: F.when(~F.col("_excluded"), F.lower(column)).otherwise(F.col(column))})
+    return Rewrite(rows, df.columns, {column: F.when(~F.col(excluded), F.lower(key)).otherwise(key)})
 
 
 def normalize_key(df: DataFrame, column: str, exclude: DataFrame, on: On) -> DataFrame:

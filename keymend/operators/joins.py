@@ -1,23 +1,27 @@
-"""Equi-joins that stay balanced however large the sides are and however often one key occurs."""
+"""Equi-joins that stay balanced however large the sides are and however often one key occurs.
+
+Sizes and samples choose the plan, never the rows: every plan compares the keys in their common type and collation.
+"""
 
 from collections.abc import Mapping, Sequence
-from typing import Literal, NamedTuple
+from dataclasses import dataclass, replace
+from typing import Literal, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import DataType, IntegralType
 
 from keymend.arguments import On, key_pairs
-from keymend.functions.conditions import all_of
-from keymend.sources.scratch import freeze
-from keymend.sources.sizes import broadcast_limit, fits_broadcast, looks_small
+from keymend.functions.columns import all_quoted, quoted, unused_name
+from keymend.functions.conditions import all_of, null_free
+from keymend.operators.skew import HotKeys, KeyProfiles, replicate, scatter
+from keymend.sources.scratch import freeze, require_scratch
+from keymend.sources.sizes import fits_broadcast, looks_small, shuffle_width
 
 JoinType = Literal["left", "inner", "semi", "anti"]
 
-SAMPLE_FRACTION = 0.01
-# Any key beyond this many holds under 0.1% of the rows, and is left to Spark's adaptive skew handling.
-MAX_SALTED_KEYS = 1000
-BYTES_PER_ID = 8
+# The pairs of hot keys are cut into so many pieces per task that chance deals them out evenly.
+PIECES_PER_TASK = 32
 
 
 def lookup_join(
@@ -27,7 +31,7 @@ def lookup_join(
     how: JoinType = "left",
     *,
     null_safe: bool = False,
-    keys_from: DataFrame | None = None,
+    keys_from: DataFrame | KeyProfiles | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a table that holds each key once or a few times.
 
@@ -35,133 +39,126 @@ def lookup_join(
     columns. The first of these ways that fits is taken:
 
     1. ``other`` is within the broadcast limit, and is broadcast.
-    2. ``rows`` uses few keys, and the part of ``other`` that has them is within the limit.
-    3. Both sides are shuffled, and the rows of each hot key (null included) are spread over all tasks.
+    2. ``rows`` uses few ids, and the part of ``other`` that has them is within the limit.
+    3. Both sides are shuffled, and each hot key (null included) is spread over tasks in proportion to its rows.
 
-    ``keys_from`` is read in place of ``rows`` to learn about the keys. In a chain of joins, pass the
-    chain's input, so that the earlier joins don't run twice. It must hold every key that ``rows`` holds.
+    ``keys_from`` is used in place of ``rows`` to learn about the keys. In a chain of joins, pass the chain's
+    input or its profiles, so that the earlier joins don't run twice. It must hold every key that ``rows`` holds.
     """
-    left, right, other = _with_private_keys(other, on)
-    if fits_broadcast(other):
-        return _join(rows, F.broadcast(other), left, right, how, null_safe)
-
-    keys = (rows if keys_from is None else keys_from).select(*left)
-    left_hash, right_hash = _key_hashes(keys, left, other, right)
-    profile = _profile(keys, left_hash)
-    seems_few = profile.n_keys * BYTES_PER_ID * len(other.columns) <= broadcast_limit(rows.sparkSession)
-    if seems_few and fits_broadcast(used := freeze(keys.distinct())):
-        other = freeze(other.join(F.broadcast(used), _equal(left, right, null_safe), "semi"))
-        if fits_broadcast(other):
-            return _join(rows, F.broadcast(other), left, right, how, null_safe)
-
-    if profile.hot:
-        rows = _scatter(rows, left_hash.isin(profile.hot), _repeatable_spread(rows, left), "_salt")
-        other = _replicate(other, right_hash.isin(profile.hot), "_other_salt")
-        left, right = [*left, "_salt"], [*right, "_other_salt"]
-    if looks_small(other):
-        # Its texts were measured and are too large, which Spark can't see.
-        other = other.hint("merge")
-    return _join(rows, other, left, right, how, null_safe).drop("_salt")
+    join = _Join.of(rows, other, on)
+    if fits_broadcast(join.other):
+        return join.hinted("broadcast").run(how, null_safe)
+
+    key = list(key_pairs(on))
+    if not isinstance(keys_from, KeyProfiles):
+        keys_from = KeyProfiles(rows if keys_from is None else keys_from, key)
+    profile = keys_from[key]
+    if profile.has_few_ids and isinstance(join.types[0], IntegralType) and not null_safe:
+        join = replace(join, other=freeze(profile.within_id_ranges(join.other, join.right[0])))
+        if fits_broadcast(join.other):
+            return join.hinted("broadcast").run(how)
+
+    if looks_small(join.other):
+        # It was measured and is too large, which Spark can't see.
+        join = join.hinted("merge")
+    if hot := profile.hot_keys(join.types):
+        join = join.salted(hot, "n_salts", _repeatable_spread(rows, key))
+    return join.run(how, null_safe)
 
 
 def lookup_each(
     rows: DataFrame, other: DataFrame, key: str, value: str, into: Mapping[str, str], keys_from: DataFrame | None = None
 ) -> DataFrame:
     """Look several columns up in one table: ``into`` maps each to the new column that gets its ``value``."""
-    joined = rows
+    profiles = KeyProfiles(rows if keys_from is None else keys_from, *([column] for column in into))
     for column, name in into.items():
-        answers = other.select(key, F.col(value).alias(name))
-        joined = lookup_join(joined, answers, {column: key}, keys_from=rows if keys_from is None else keys_from)
-    return joined
+        answers = other.select(quoted(key), F.col(quoted(value)).alias(name))
+        rows = lookup_join(rows, answers, {column: key}, keys_from=profiles)
+    return rows
 
 
 def fan_out_join(rows: DataFrame, other: DataFrame, on: On) -> DataFrame:
     """Inner join in which a key may be hot on either side or on both, with the columns of `lookup_join`.
 
-    Each side's hot rows are spread by their content, so the rows of a side should be distinct.
-    Both sides are read twice unless both are small: freeze them if they are costly to compute.
+    Small inputs can make a huge output, so the tasks are balanced by output at every size: the keys are counted,
+    and one with many pairs is cut into a grid of pieces. Rows are spread by their content, so those of a side
+    should be distinct. Both sides are read twice: freeze them if they are costly to compute.
     """
-    left, right, other = _with_private_keys(other, on)
-    if looks_small(rows) and looks_small(other):
-        return _join(rows, other, left, right, "inner")
-
-    left_hash, right_hash = _key_hashes(rows, left, other, right)
-    left_content, right_content = F.xxhash64(*rows.columns), F.xxhash64(*other.columns)
-    left_hot, right_hot = _profile(rows, left_hash).hot, _profile(other, right_hash).hot
-    if left_hot:
-        rows = _scatter(rows, left_hash.isin(left_hot), left_content, "_salt")
-        other = _replicate(other, right_hash.isin(left_hot), "_other_salt")
-        left, right = [*left, "_salt"], [*right, "_other_salt"]
-    if right_hot:
-        other = _scatter(other, right_hash.isin(right_hot), right_content, "_other_slice")
-        rows = _replicate(rows, left_hash.isin(right_hot), "_slice")
-        left, right = [*left, "_slice"], [*right, "_other_slice"]
-    if left_hot or right_hot:
-        # A broadcast would leave each hot key's pairs in the task that read it.
-        other = other.hint("merge")
-    return _join(rows, other, left, right, "inner").drop("_salt", "_slice")
-
-
-def _with_private_keys(other: DataFrame, on: On) -> tuple[list[str], list[str], DataFrame]:
-    """Rename the other side's keys, so that no name is ambiguous even when a table is joined to itself."""
-    pairs = key_pairs(on)
-    private = [f"_other_key_{position}" for position in range(len(pairs))]
-    return list(pairs), private, other.withColumnsRenamed(dict(zip(pairs.values(), private)))
-
-
-def _equal(left: Sequence[str], right: Sequence[str], null_safe: bool) -> Column:
-    return all_of(F.equal_null(a, b) if null_safe else F.col(a) == F.col(b) for a, b in zip(left, right))
-
-
-def _join(
-    rows: DataFrame,
-    other: DataFrame,
-    left: Sequence[str],
-    right: Sequence[str],
-    how: JoinType,
-    null_safe: bool = False,
-) -> DataFrame:
-    return rows.join(other, _equal(left, right, null_safe), how).drop(*right)
-
-
-def _key_hashes(
-    rows: DataFrame, left: Sequence[str], other: DataFrame, right: Sequence[str]
-) -> tuple[Column, Column]:
-    """One number per key on each side. Keys are first widened to one type, so equal keys hash alike."""
-    types = [field.dataType for field in rows.select(*left).union(other.select(*right)).schema]
-
-    def key_hash(names: Sequence[str]) -> Column:
-        return F.xxhash64(*(F.col(name).cast(data_type) for name, data_type in zip(names, types)))
-
-    return key_hash(left), key_hash(right)
-
-
-class _KeyProfile(NamedTuple):
-    """What a sample says about a join key. It steers the plan and never the result."""
-
-    hot: list[int]
-    n_keys: float
-
-
-def _shuffle_width(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _profile(df: DataFrame, key_hash: Column) -> _KeyProfile:
-    """Guess the number of keys, and find those that hold over half of a shuffle partition's fair share."""
-    sample = df.select(key_hash.alias("key")).sample(SAMPLE_FRACTION, seed=0)
-    counts = sample.groupBy("key").agg(F.count("*").alias("n")).persist()
-    try:
-        # A key that was sampled once stands for the many like it that were missed.
-        weight = F.when(F.col("n") == 1, 1 / SAMPLE_FRACTION).otherwise(1.0)
-        n_sampled, n_keys = counts.agg(F.sum("n"), F.sum(weight)).first()
-        if not n_sampled:
-            return _KeyProfile(hot=[], n_keys=0)
-        heavy = counts.where(F.col("n") > max(1, n_sampled / (2 * _shuffle_width(df))))
-        hottest = heavy.orderBy(F.desc("n"), "key").limit(MAX_SALTED_KEYS).collect()
-        return _KeyProfile(hot=[row.key for row in hottest], n_keys=n_keys)
-    finally:
-        counts.unpersist()
+    join, width = _Join.of(rows, other, on), shuffle_width(rows.sparkSession)
+    if hot := _keys_with_many_pairs(join, width):
+        left_content, right_content = (F.xxhash64(*all_quoted(side.columns)) for side in (join.rows, join.other))
+        join = join.salted(hot, "n_left", left_content).mirrored().salted(hot, "n_right", right_content).mirrored()
+    # Spark would merge small partitions, or broadcast a side, without regard to the pairs that come of them.
+    join = replace(join, rows=join.rows.repartition(width, *join.left), other=join.other.repartition(width, *join.right))
+    return join.hinted("merge").run("inner")
+
+
+@dataclass(frozen=True, eq=False)
+class _Join:
+    """Two sides, the expressions on which they are joined, and the helper columns to drop afterwards."""
+
+    rows: DataFrame
+    other: DataFrame
+    left: Sequence[Column]
+    right: Sequence[Column]
+    types: Sequence[DataType]
+    helpers: Sequence[str]
+
+    @classmethod
+    def of(cls, rows: DataFrame, other: DataFrame, on: On) -> Self:
+        """Rename the other side's keys, so that no name is ambiguous, and widen both sides' keys to one type."""
+        require_scratch(rows.sparkSession)
+        left, right = zip(*key_pairs(on).items())
+        types = [rows.schema[name].dataType for name in left]
+        if types != [other.schema[name].dataType for name in right]:
+            both = rows.select(*all_quoted(left)).union(other.select(*all_quoted(right)))
+            types = [field.dataType for field in both.schema]
+        private = [unused_name(f"_other_key_{position}", rows, other) for position in range(len(left))]
+
+        def widened(names: Sequence[str]) -> list[Column]:
+            return [F.col(quoted(name)).cast(data_type) for name, data_type in zip(names, types)]
+
+        renamed = other.withColumnsRenamed(dict(zip(right, private)))
+        return cls(rows, renamed, widened(left), widened(private), types, private)
+
+    def hinted(self, strategy: str) -> Self:
+        return replace(self, other=self.other.hint(strategy))
+
+    def mirrored(self) -> Self:
+        return replace(self, rows=self.other, other=self.rows, left=self.right, right=self.left)
+
+    def salted(self, hot: HotKeys, number: str, spread: Column) -> Self:
+        """Scatter the hot keys of ``rows`` over their salts, and repeat those of ``other`` under each."""
+        salt, other_salt = (unused_name(name, self.rows, self.other) for name in ("_salt", "_other_salt"))
+        n_keys = len(self.types)
+        return replace(
+            self,
+            rows=scatter(self.rows, hot.n_salts(self.left[:n_keys], number), spread, salt),
+            other=replicate(self.other, hot.n_salts(self.right[:n_keys], number), other_salt),
+            left=[*self.left, F.col(salt)],
+            right=[*self.right, F.col(other_salt)],
+            helpers=[*self.helpers, salt, other_salt],
+        )
+
+    def run(self, how: JoinType, null_safe: bool = False) -> DataFrame:
+        equal = all_of(a.eqNullSafe(b) if null_safe else a == b for a, b in zip(self.left, self.right))
+        return self.rows.join(self.other, equal, how).drop(*self.helpers)
+
+
+def _keys_with_many_pairs(join: _Join, width: int) -> HotKeys:
+    """The keys with over half of a task's share of the work, and into how many slices to cut each of their sides."""
+    key = [f"part_{position}" for position in range(len(join.types))]
+    sides = join.rows.select(*join.left, F.lit(1)).union(join.other.select(*join.right, F.lit(0))).toDF(*key, "is_left")
+    # Each side counts one row more, so that the rows of a key without a partner are work too.
+    n_left, n_right = F.sum("is_left") + 1.0, F.sum(1 - F.col("is_left")) + 1.0
+    counts = freeze(sides.where(null_free(key)).groupBy(*key).agg(n_left.alias("left"), n_right.alias("right")))
+
+    left, right = F.col("left"), F.col("right")
+    share = (counts.agg(F.sum(left * right)).first()[0] or 1) / width
+    n_pieces = PIECES_PER_TASK * left * right / share
+    left_slices = F.least(F.greatest(F.sqrt(n_pieces * left / right), F.lit(1)), n_pieces, left)
+    slices = F.ceil(left_slices).alias("n_left"), F.ceil(F.least(n_pieces / left_slices, right)).alias("n_right")
+    return HotKeys(counts.where(left * right > share / 2).select(*key, *slices), key)
 
 
 def _repeatable_spread(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -169,16 +166,5 @@ def _repeatable_spread(rows: DataFrame, keys: Sequence[str]) -> Column:
 
     One other integer column, typically the id, spreads distinct rows. The partition spreads identical ones.
     """
-    others = [field.name for field in rows.drop(*keys).schema if isinstance(field.dataType, IntegralType)]
-    return F.xxhash64(F.spark_partition_id(), *others[:1])
-
-
-def _scatter(df: DataFrame, is_hot: Column, spread: Column, salt: str) -> DataFrame:
-    """Give each hot row one of many salts, and every other row salt 0."""
-    return df.withColumn(salt, F.when(is_hot, F.pmod(spread, _shuffle_width(df))).otherwise(0).cast("int"))
-
-
-def _replicate(df: DataFrame, is_hot: Column, salt: str) -> DataFrame:
-    """Repeat each hot row under every salt that `_scatter` hands out."""
-    last_salt = F.when(is_hot, _shuffle_width(df) - 1).otherwise(0)
-    return df.withColumn(salt, F.explode(F.sequence(F.lit(0), last_salt)))
+    others = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType) and field.name not in keys]
+    return F.xxhash64(F.spark_partition_id(), *all_quoted(others[:1]))

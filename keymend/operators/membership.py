@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from keymend.arguments import On, key_pairs
 from keymend.concurrency import together
+from keymend.functions.columns import all_quoted, quoted, unused_name
 from keymend.functions.conditions import all_of, any_of
 from keymend.operators.joins import lookup_join
+from keymend.operators.skew import KeyProfiles
 from keymend.sources.scratch import freeze_if_large
 
 # The columns of a key that hold a value; the others are null.
@@ -17,7 +19,7 @@ NullPattern = tuple[str, ...]
 
 
 def _distinct_keys(other: DataFrame, on: On) -> DataFrame:
-    return freeze_if_large(other.select(*key_pairs(on).values()).distinct())
+    return freeze_if_large(other.select(*all_quoted(key_pairs(on).values())).distinct())
 
 
 def keep_in(df: DataFrame, other: DataFrame, on: On, null_safe: bool = False) -> DataFrame:
@@ -40,7 +42,7 @@ def keep_latest_parent(
     df: DataFrame, foreign_key: str, parent: DataFrame, where: Column, id_column: str = "id"
 ) -> DataFrame:
     """The rows that refer to the highest id among the parents for which ``where`` holds."""
-    latest = parent.where(where).agg(F.max(id_column).alias(id_column))
+    latest = parent.where(where).agg(F.max(quoted(id_column)).alias(id_column))
     return lookup_join(df, latest, {foreign_key: id_column}, "semi")
 
 
@@ -50,7 +52,8 @@ def keep_not_in(df: DataFrame, other: DataFrame, on: On) -> DataFrame:
     Two keys surely differ if they do in a position where neither is null. So an empty list keeps every
     row, and a listed key of nothing but nulls keeps none.
     """
-    return flag_possibly_in(df, other, on, "_listed").where(~F.col("_listed")).drop("_listed")
+    listed = unused_name("_listed", df)
+    return flag_possibly_in(df, other, on, listed).where(~F.col(listed)).drop(listed)
 
 
 def flag_possibly_in(
@@ -66,7 +69,7 @@ def flag_possibly_in(
     """
     pairs = key_pairs(on)
     columns = tuple(pairs)
-    listed = other.select(*pairs.values()).toDF(*columns)
+    listed = other.select(*all_quoted(pairs.values())).toDF(*columns)
     list_patterns, row_patterns = together(
         df.sparkSession,
         lambda: _patterns_in(listed, columns),
@@ -75,7 +78,7 @@ def flag_possibly_in(
     if () in list_patterns:
         return df.withColumn(flag, F.lit(True))
 
-    flagged, hits = df, []
+    flagged, hits, profiles = df, [], KeyProfiles(df, *list_patterns)
     for filled in list_patterns:
         comparable = {
             tuple(column for column in filled if column in pattern)
@@ -83,10 +86,10 @@ def flag_possibly_in(
             if not (through_nulls_only and pattern == filled == columns)
         }
         if comparable:
-            has_pattern = all_of(F.isnotnull(name) if name in filled else F.isnull(name) for name in columns)
-            hits.append(f"_hit_{len(hits)}")
-            keys = listed.where(has_pattern).select(*filled)
-            flagged = flag_wildcard_match(flagged, keys, hits[-1], comparable, keys_from=df)
+            has_pattern = all_of((F.isnotnull if name in filled else F.isnull)(quoted(name)) for name in columns)
+            hits.append(unused_name(f"_hit_{len(hits)}", df))
+            keys = listed.where(has_pattern).select(*all_quoted(filled))
+            flagged = flag_wildcard_match(flagged, keys, hits[-1], comparable, keys_from=profiles)
     return flagged.withColumn(flag, any_of(F.col(hit) for hit in hits)).drop(*hits)
 
 
@@ -95,7 +98,7 @@ def flag_wildcard_match(
     keys: DataFrame,
     flag: str,
     patterns: Collection[NullPattern] | None = None,
-    keys_from: DataFrame | None = None,
+    keys_from: KeyProfiles | None = None,
 ) -> DataFrame:
     """Flag the rows that equal one of the null-free ``keys``, a null in a row matching anything.
 
@@ -103,9 +106,8 @@ def flag_wildcard_match(
     pattern that the rows may have (all of them by default), with nulls in the same places, so that one
     null-safe equi-join finds every match.
     """
-    types = dict(keys.dtypes)
     variants = [
-        F.struct(*(name if name in pattern else F.lit(None).cast(types[name]).alias(name) for name in types))
+        F.struct(*(F.when(F.lit(name in pattern), F.col(quoted(name))).alias(name) for name in keys.columns))
         for pattern in sorted(_every_pattern(keys.columns) if patterns is None else patterns)
     ]
     index = freeze_if_large(keys.select(F.inline(F.array(*variants))).distinct())
@@ -121,5 +123,5 @@ def _every_pattern(columns: Sequence[str]) -> list[NullPattern]:
 
 def _patterns_in(df: DataFrame, columns: Sequence[str]) -> list[NullPattern]:
     """The null patterns that occur: at most two to the power of the number of columns."""
-    found = df.select(*(F.isnotnull(column) for column in columns)).distinct().collect()
+    found = df.select(*(F.isnotnull(quoted(column)) for column in columns)).distinct().collect()
     return sorted(tuple(column for column, filled in zip(columns, row) if filled) for row in found)

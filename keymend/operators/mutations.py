@@ -5,13 +5,15 @@ it is joined, so repeated source rows can't multiply the target's.
 """
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keymend.arguments import On, key_pairs
 from keymend.errors import AmbiguousMatchError
-from keymend.functions.conditions import is_true, null_free, or_zero
+from keymend.functions.columns import all_quoted, quoted, unused_name
+from keymend.functions.conditions import is_true, null_free
 from keymend.operators.joins import lookup_join
 from keymend.operators.membership import keep_in, keep_unmatched
 from keymend.sources.scratch import freeze_if_large
@@ -26,7 +28,7 @@ def update_where(
     whether the row was updated.
     """
     changes = {
-        name: F.when(condition, value.cast(df.schema[name].dataType)).otherwise(F.col(name))
+        name: F.when(condition, value.cast(df.schema[name].dataType)).otherwise(F.col(quoted(name)))
         for name, value in assignments.items()
     }
     if flag is not None:
@@ -50,8 +52,8 @@ def lookup(
     ``count`` names a column to add with the number of matches.
     """
     matched = _with_matches(df, other, on, {name: value}, strict, repeats_count=True)
-    found = F.when(F.col("_n_matches") == 1, F.col(f"_new_{name}")).alias(name)
-    return matched.select(*df.columns, found, *([F.col("_n_matches").alias(count)] if count else []))
+    found = F.when(matched.n_matches == 1, matched.values[name]).alias(name)
+    return matched.rows.select(*all_quoted(df.columns), found, *([matched.n_matches.alias(count)] if count else []))
 
 
 def update_from(
@@ -72,7 +74,7 @@ def update_from(
     ``unmatched`` or ``conflict``.
     """
     matched = _with_matches(df, source, on, assignments, strict, repeats_count=False, where=where)
-    return _assign_single_matches(df, matched, assignments, outcome, "conflict")
+    return _assign_single_matches(df, matched, outcome, "conflict")
 
 
 def merge_matched(
@@ -90,7 +92,7 @@ def merge_matched(
     ``ambiguous``. Nothing is inserted or deleted.
     """
     matched = _with_matches(df, source, on, assignments, strict, repeats_count=True)
-    return _assign_single_matches(df, matched, assignments, outcome, "ambiguous")
+    return _assign_single_matches(df, matched, outcome, "ambiguous")
 
 
 def update_by_lookup(
@@ -112,6 +114,14 @@ def delete_matching(df: DataFrame, keys: DataFrame, on: On) -> DataFrame:
     return keep_unmatched(df, keys, on)
 
 
+class _Matches(NamedTuple):
+    """A table with helper columns, each row's number of matches, and new values that are valid for a single match."""
+
+    rows: DataFrame
+    n_matches: Column
+    values: Mapping[str, Column]
+
+
 def _with_matches(
     df: DataFrame,
     source: DataFrame,
@@ -120,36 +130,29 @@ def _with_matches(
     strict: bool,
     repeats_count: bool,
     where: Column | None = None,
-) -> DataFrame:
-    """Add ``_n_matches`` and, per assigned column, ``_new_<column>``, which is valid for a single match."""
-    left_keys, right_keys = zip(*key_pairs(on).items())
-    new = {f"_new_{name}": value for name, value in assignments.items()}
+) -> _Matches:
+    left_keys, right_keys = (all_quoted(names) for names in zip(*key_pairs(on).items()))
+    count = unused_name("_n_matches", df, source)
+    new = [unused_name(f"_new_{position}", df, source) for position in range(len(assignments))]
     offers = source.where(null_free(right_keys)).select(
-        *right_keys, *(F.col(value).alias(name) for name, value in new.items())
+        *right_keys, *(F.col(quoted(value)).alias(name) for name, value in zip(new, assignments.values()))
     )
     per_key = freeze_if_large(
         (offers if repeats_count else offers.distinct())
         .groupBy(*right_keys)
-        .agg(F.count("*").alias("_n_matches"), *(F.first(name).alias(name) for name in new))
+        .agg(F.count("*").alias(count), *(F.first(name).alias(name) for name in new))
     )
     if strict:
         in_scope = df if where is None else df.where(where)
-        clash = keep_in(in_scope.select(*left_keys), per_key.where(F.col("_n_matches") > 1), on).first()
+        clash = keep_in(in_scope.select(*left_keys), per_key.where(F.col(count) > 1), on).first()
         if clash is not None:
             raise AmbiguousMatchError(f"several source rows match {clash.asDict()}")
 
-    n_matches = or_zero("_n_matches")
-    if where is not None:
-        n_matches = F.when(where, n_matches).otherwise(0)
-    return lookup_join(df, per_key, on).withColumn("_n_matches", n_matches)
+    n_matches = F.coalesce(F.col(count) if where is None else F.when(where, F.col(count)), F.lit(0))
+    return _Matches(lookup_join(df, per_key, on), n_matches, dict(zip(assignments, map(F.col, new))))
 
 
-def _assign_single_matches(
-    df: DataFrame, matched: DataFrame, assignments: Mapping[str, str], outcome: str | None, several: str
-) -> DataFrame:
-    n_matches = F.col("_n_matches")
-    updated = update_where(matched, n_matches == 1, {name: F.col(f"_new_{name}") for name in assignments})
-    if outcome is None:
-        return updated.select(*df.columns)
-    verdict = F.when(n_matches == 0, "unmatched").when(n_matches == 1, "updated").otherwise(several)
-    return updated.select(*df.columns, verdict.alias(outcome))
+def _assign_single_matches(df: DataFrame, matched: _Matches, outcome: str | None, several: str) -> DataFrame:
+    updated = update_where(matched.rows, matched.n_matches == 1, matched.values)
+    verdict = F.when(matched.n_matches == 0, "unmatched").when(matched.n_matches == 1, "updated").otherwise(several)
+    return updated.select(*all_quoted(df.columns), *([verdict.alias(outcome)] if outcome else []))

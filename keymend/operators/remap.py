@@ -1,28 +1,35 @@
 """Carrying an id map to the tables that refer to the mapped ids."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from keymend.arguments import On, column_names, key_pairs, require_choice
 from keymend.errors import AmbiguousMatchError
+from keymend.functions.columns import all_quoted, quoted, unused_name
 from keymend.functions.conditions import any_of, is_true, null_free
 from keymend.operators.joins import lookup_join
 from keymend.operators.membership import flag_possibly_in
 from keymend.operators.mutations import lookup
 from keymend.operators.rewrite import Rewrite
+from keymend.operators.skew import KeyProfiles
 from keymend.sources.scratch import freeze
-from keymend.sources.sizes import looks_small
+from keymend.sources.sizes import fits_broadcast
 
 NullTarget = Literal["write", "keep"]
 
+# Setting rows aside takes a second scan, which pays only if at most this share of them is left to shuffle.
+MAX_SHARE_TO_SPLIT = 0.25
+
 
 def as_id_map(pairs: DataFrame, after: str, before: str) -> DataFrame:
     """Turn two columns of any table into an id map. Repeats count once; an id with two targets is refused."""
-    id_map = freeze(pairs.select(after, before).toDF("after_id", "before_id").dropna(subset="after_id").distinct())
+    id_map = pairs.select(quoted(after), quoted(before)).toDF("after_id", "before_id")
+    id_map = freeze(id_map.dropna(subset="after_id").distinct())
     clash = id_map.groupBy("after_id").count().where(F.col("count") > 1).first()
     if clash is not None:
         raise AmbiguousMatchError(f"id {clash.after_id} is mapped to several targets")
@@ -43,34 +50,49 @@ def repoint(
         scope: Only rows in which this is true change: for columns that hold ids in some rows only.
     """
     require_choice("null_target", null_target, NullTarget)
-    probes = df.withColumns(
-        {f"_id_{column}": F.col(column) if scope is None else F.when(scope, F.col(column)) for column in id_maps}
-    )
-    probes, bystanders = _set_aside_unmappable(probes, {f"_id_{column}": id_maps[column] for column in id_maps})
-    rows, assignments = probes, {}
-    for column, id_map in id_maps.items():
-        target, mapped = f"_to_{column}", f"_mapped_{column}"
-        is_mapped = F.lit(True) if null_target == "write" else F.isnotnull("before_id")
-        answers = id_map.select("after_id", F.col("before_id").alias(target), is_mapped.alias(mapped))
-        rows = lookup_join(rows, answers, {f"_id_{column}": "after_id"}, keys_from=probes)
-        new_id = F.col(target).cast(df.schema[column].dataType)
-        assignments[column] = F.when(F.col(mapped), new_id).otherwise(F.col(column))
-    if bystanders is not None:
-        rows = rows.unionByName(bystanders, allowMissingColumns=True)
+    old = {column: F.col(quoted(column)) for column in id_maps}
+    ids = {column: unused_name(f"_id_{position}", df) for position, column in enumerate(id_maps)}
+    rows = df.withColumns({ids[name]: value if scope is None else F.when(scope, value) for name, value in old.items()})
+    is_mapped = F.lit(True) if null_target == "write" else F.isnotnull("before_id")
+    answers = {ids[column]: id_map.select("after_id", "before_id", is_mapped) for column, id_map in id_maps.items()}
+    large = {name: id_map for name, id_map in answers.items() if not fits_broadcast(id_map)}
+    profiles = KeyProfiles(rows, *([name] for name in large))
+
+    found = {name: (unused_name(f"{name}_to", df), unused_name(f"{name}_mapped", df)) for name in answers}
+
+    def look_up(table: DataFrame, names: Iterable[str]) -> DataFrame:
+        for name in names:
+            table = lookup_join(table, answers[name].toDF(name, *found[name]), name, keys_from=profiles)
+        return table
+
+    rows = look_up(rows, (name for name in answers if name not in large))
+    if (may_change := _within_narrow_spans(large, profiles)) is None:
+        rows = look_up(rows, large)
+    else:
+        rows = look_up(rows.where(may_change), large).unionByName(rows.where(~is_true(may_change)), True)
+
+    assignments = {}
+    for column in id_maps:
+        target, mapped = map(F.col, found[ids[column]])
+        assignments[column] = F.when(mapped, target.cast(df.schema[column].dataType)).otherwise(old[column])
     return Rewrite(rows, df.columns, assignments)
 
 
-def _set_aside_unmappable(df: DataFrame, id_maps: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame | None]:
-    """Split off the rows whose ids all lie outside the span of the mapped ids, if that saves a shuffle.
+def _within_narrow_spans(id_maps: Mapping[str, DataFrame], profiles: KeyProfiles) -> Column | None:
+    """True for the rows with an id between its map's lowest and highest, if the others are worth sparing a shuffle.
 
-    Ids grow with time and copies stem from one period, so most rows of a long history are among them.
+    Ids grow with time and copies stem from one period, so most rows of a long history lie outside. Only integers
+    are sure to be in the same order on both sides.
     """
-    distinct_maps = set(id_maps.values())
-    if all(looks_small(id_map.select("after_id", "before_id")) for id_map in distinct_maps):
-        return df, None
-    spans = {id_map: id_map.agg(F.min("after_id"), F.max("after_id")).first() for id_map in distinct_maps}
-    in_span = any_of(F.col(column).between(*spans[id_map]) for column, id_map in id_maps.items())
-    return df.where(in_span), df.where(~is_true(in_span))
+    if all(profiles[[column]].has_few_ids for column in id_maps):
+        return None
+    for column, id_map in id_maps.items():
+        if profiles[[column]].id_ranges is None or not isinstance(id_map.schema["after_id"].dataType, IntegralType):
+            return None
+    spans = {column: id_map.agg(F.min("after_id"), F.max("after_id")).first() for column, id_map in id_maps.items()}
+    if sum(profiles[[column]].share_between(*span) for column, span in spans.items()) > MAX_SHARE_TO_SPLIT:
+        return None
+    return any_of(F.col(column).between(*span) for column, span in spans.items())
 
 
 def remap_references(
@@ -87,23 +109,23 @@ def remap_scoped(df: DataFrame, column: str, id_map: DataFrame, scope: Column) -
 
 def delete_copies(rewrite: Rewrite, id_map: DataFrame, id_column: str = "id") -> Rewrite:
     """Extend a rewrite so that it also deletes the rows that the id map lists as copies."""
-    copies = id_map.select("after_id", F.lit(True).alias("_is_copy"))
-    rows = lookup_join(rewrite.rows, copies, {id_column: "after_id"})
-    return replace(rewrite, rows=rows).also_delete(F.isnotnull("_is_copy"))
+    is_copy = unused_name("_is_copy", rewrite.rows)
+    rows = lookup_join(rewrite.rows, id_map.select("after_id", F.lit(True).alias(is_copy)), {id_column: "after_id"})
+    return replace(rewrite, rows=rows).also_delete(F.isnotnull(is_copy))
 
 
 def attach_holder(
     df: DataFrame, holders: DataFrame, on: On, name: str = "before_id", id_column: str = "id"
 ) -> DataFrame:
     """Add column ``name``: the lowest id among the ``holders`` that have the row's key, or null."""
-    keys = list(key_pairs(on).values())
-    lowest = holders.where(null_free(keys)).groupBy(*keys).agg(F.min(id_column).alias(name))
+    keys = all_quoted(key_pairs(on).values())
+    lowest = holders.where(null_free(keys)).groupBy(*keys).agg(F.min(quoted(id_column)).alias(name))
     return lookup_join(df, lowest, on)
 
 
-def _children_of_copies(df: DataFrame, foreign_key: str, id_map: DataFrame) -> DataFrame:
-    """The rows whose parent is mapped, with the id that it maps to as ``original_parent``."""
-    parents = id_map.select("after_id", F.col("before_id").alias("original_parent"))
+def _children_of_copies(df: DataFrame, foreign_key: str, id_map: DataFrame, name: str) -> DataFrame:
+    """The rows whose parent is mapped, with the id that it maps to in the column ``name``."""
+    parents = id_map.select("after_id", F.col("before_id").alias(name))
     return lookup_join(df, parents, {foreign_key: "after_id"}, "inner")
 
 
@@ -117,8 +139,8 @@ def propagate_map(
         ``before_id``, that parent's own child. It is null if there is none. If there are several it is
         the lowest, or `AmbiguousMatchError` is raised when ``strict``.
     """
-    children = df.select(F.col(id_column).alias("after_id"), F.col(foreign_key).alias("_parent"))
-    moving = _children_of_copies(children, "_parent", id_map).drop("_parent")
+    children = df.select(quoted(id_column), quoted(foreign_key)).toDF("after_id", "_parent")
+    moving = _children_of_copies(children, "_parent", id_map, "original_parent").drop("_parent")
     if strict:
         return lookup(moving, children, {"original_parent": "_parent"}, "after_id", "before_id")
     return attach_holder(moving, children, {"original_parent": "_parent"}, id_column="after_id")
@@ -127,6 +149,8 @@ def propagate_map(
 class CollisionSplit(NamedTuple):
     """The children of copied parents, each with the id of its ``original_parent``.
 
+    If the table has a column of that name or ``before_id`` itself, the added one gets underscores appended.
+
     Attributes:
         merged: Those whose new key is taken, with the lowest row that holds it as ``before_id``.
         movable: Those whose new key is surely free.
@@ -149,13 +173,14 @@ def split_collisions(
 
     The unique key is ``foreign_key`` together with ``rest_of_key``.
     """
-    new_key = {"original_parent": foreign_key, **key_pairs(rest_of_key)}
-    children = _children_of_copies(df, foreign_key, id_map)
-    matched = freeze(attach_holder(children, df, new_key, id_column=id_column))
-    unmatched = matched.where(F.isnull("before_id")).drop("before_id")
-    unmatched = flag_possibly_in(unmatched, df, new_key, "_in_doubt", through_nulls_only=True)
+    parent, holder, in_doubt = (unused_name(name, df) for name in ("original_parent", "before_id", "_in_doubt"))
+    new_key = {parent: foreign_key, **key_pairs(rest_of_key)}
+    children = freeze(_children_of_copies(df, foreign_key, id_map, parent))
+    matched = freeze(attach_holder(children, df, new_key, holder, id_column))
+    unmatched = matched.where(F.isnull(holder)).drop(holder)
+    unmatched = flag_possibly_in(unmatched, df, new_key, in_doubt, through_nulls_only=True)
     return CollisionSplit(
-        merged=matched.where(F.isnotnull("before_id")),
-        movable=unmatched.where(~F.col("_in_doubt")).drop("_in_doubt"),
-        stranded=unmatched.where("_in_doubt").drop("_in_doubt"),
+        merged=matched.where(F.isnotnull(holder)),
+        movable=unmatched.where(~F.col(in_doubt)).drop(in_doubt),
+        stranded=unmatched.where(in_doubt).drop(in_doubt),
     )

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from keymend.functions.columns import quoted
 from keymend.functions.conditions import any_of, differs
 
 
@@ -21,25 +22,34 @@ class Rewrite:
         columns: The table's own columns, in order.
         assignments: The new value of each column that may change.
         deleted: True for the rows to delete. Never null.
+        names: What the own columns are called outside, if ``rows`` has them under other names.
     """
 
     rows: DataFrame
     columns: Sequence[str]
     assignments: Mapping[str, Column] = field(default_factory=dict)
     deleted: Column = field(default_factory=lambda: F.lit(False))
+    names: Sequence[str] | None = None
 
     @classmethod
     def of(cls, df: DataFrame) -> "Rewrite":
         """The rewrite that leaves a table as it is."""
         return cls(df, df.columns)
 
+    @property
+    def outward_names(self) -> Sequence[str]:
+        return self.names or self.columns
+
+    def old(self, column: str) -> Column:
+        return F.col(quoted(column))
+
     def new(self, column: str) -> Column:
         """The column's value afterwards."""
-        return self.assignments[column] if column in self.assignments else F.col(column)
+        return self.assignments[column] if column in self.assignments else self.old(column)
 
     def changed(self, column: str) -> Column:
         """True where the column gets another value, null included, even if the row is then deleted."""
-        return differs(self.new(column), column)
+        return differs(self.new(column), self.old(column))
 
     @property
     def updated(self) -> Column:
@@ -56,7 +66,7 @@ class Rewrite:
 
     def original(self) -> DataFrame:
         """The table as it was."""
-        return self.rows.select(*self.columns)
+        return self.rows.select(*map(self.old, self.columns)).toDF(*self.outward_names)
 
     def touched(self) -> "Rewrite":
         """The same rewrite of only those rows that it updates or deletes."""
@@ -81,5 +91,5 @@ class Rewrite:
         ]
 
     def _new_form(self, rows: DataFrame, extra: Mapping[str, Column]) -> DataFrame:
-        own = (self.assignments[name].alias(name) if name in self.assignments else name for name in self.columns)
+        own = (self.new(column).alias(name) for column, name in zip(self.columns, self.outward_names))
         return rows.select(*own, *(column.alias(name) for name, column in extra.items()))

@@ -18,14 +18,21 @@ from keymend.sources.sizes import looks_small
 _folders_of_scope: ContextVar[list[OwnFolder] | None] = ContextVar("folders_of_scope", default=None)
 
 
-def scratch_root(spark: SparkSession) -> SharedPath:
-    """The session's checkpoint folder. Only a local session may do without one."""
+def require_scratch(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may do without one.
+
+    Operators call this whatever the size of their input, so that a missing setting shows on small data too.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
-        return SharedPath(spark, folder)
+        return folder
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise KeymendError("set spark.checkpoint.dir to a folder that all executors share")
-    return SharedPath(spark, f"file://{tempfile.gettempdir()}")
+    return f"file://{tempfile.gettempdir()}"
+
+
+def scratch_root(spark: SparkSession) -> SharedPath:
+    return SharedPath(spark, require_scratch(spark))
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
@@ -68,4 +75,5 @@ def freeze_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 def freeze_if_large(df: DataFrame) -> DataFrame:
     """``df`` in a form whose size Spark knows: as it is if it is plainly small, frozen otherwise."""
+    require_scratch(df.sparkSession)
     return df if looks_small(df) else freeze(df)

@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
+from keymend.functions.columns import quoted
+
+# What a column takes in a row in memory, besides any content of variable width.
+BYTES_PER_FIELD = 8
+
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType, TimestampNTZType)
 _UNITS = ("", "k", "m", "g", "t", "p")
+_MAX_REMEMBERED = 1000
+_measured: dict[tuple[int, int], int] = {}
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -17,25 +24,41 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** _UNITS.index(unit)
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def looks_small(df: DataFrame) -> bool:
     """Whether Spark's size figure for ``df`` is within the broadcast limit. No job is run.
 
-    Spark starts from file sizes, assumes that filters keep every row and that joins pair all rows,
-    so the figure errs on the large side. Its blind spot is compression: see `fits_broadcast`.
+    Spark starts from file sizes, assumes that filters keep every row and that joins pair all rows, so the
+    figure errs on the large side. Its blind spots are compression and exploded rows: see `fits_broadcast`.
     """
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= broadcast_limit(df.sparkSession)
+    return _size_figure(df) <= broadcast_limit(df.sparkSession)
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` `looks_small`, and its variable-width columns are within the limit once decompressed, too.
+    """Whether ``df`` `looks_small`, and is within the limit by its counted rows and measured contents, too.
 
-    A long text that is repeated a million times is a small file, so these columns are measured.
+    Millions of regular ids, or of one long text, are a small file. A plan over the same files is measured once.
     """
-    if not looks_small(df):
+    figure, limit = _size_figure(df), broadcast_limit(df.sparkSession)
+    if figure > limit:
         return False
-    texts = [field.name for field in df.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
-    if not texts:
-        return True
-    sizes = df.agg(*(F.sum(F.octet_length(F.col(name).cast("string"))) for name in texts)).first()
-    return sum(size or 0 for size in sizes) <= broadcast_limit(df.sparkSession)
+    plan = df.semanticHash(), figure
+    if (size := _measured.get(plan)) is None:
+        if len(_measured) >= _MAX_REMEMBERED:
+            _measured.clear()
+        size = _measured[plan] = _measure(df)
+    return size <= limit
+
+
+def _size_figure(df: DataFrame) -> int:
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _measure(df: DataFrame) -> int:
+    varying = (F.col(quoted(field.name)) for field in df.schema if not isinstance(field.dataType, _FIXED_WIDTH))
+    contents = (F.sum(F.octet_length(column.cast("string"))) for column in varying)
+    n_rows, *sizes = df.coalesce(1).agg(F.count("*"), *contents).collect()[0]
+    return n_rows * BYTES_PER_FIELD * len(df.columns) + sum(size or 0 for size in sizes)

@@ -1,10 +1,11 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
-from keymend import build_session, scratch_scope
-from keymend.operators import joins
+from keymend import Database, build_session, scratch_scope
+from keymend.operators import skew
 from tests.support import BROADCAST_LIMIT, frame, setting
 
 
@@ -29,9 +30,18 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample stores, one subfolder per size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def database(spark):
+    """An empty in-memory Derby database inside the test's own process."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex}", {"create": "true"}, schema="store", connections=4)
+
+
 @pytest.fixture(autouse=True)
 def _scratch_per_test():
     with scratch_scope():
@@ -47,7 +57,7 @@ def table(spark):
 @pytest.fixture
 def shuffled(spark, monkeypatch):
     """Makes joins behave as they do on large tables: no broadcasts, and every hot key found and salted."""
-    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
     with setting(spark, BROADCAST_LIMIT, "-1"):
         yield
 

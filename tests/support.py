@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -73,6 +74,12 @@ def plan_of(df) -> str:
     return text.getvalue()
 
 
+def largest_share(df) -> float:
+    """The share of the rows that the busiest task produces."""
+    sizes = [n for _, n in df.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def assert_matches_sql(df, sql: str, folder) -> None:
     """Compare column names, types and rows with what DuckDB computes over the tables of ``folder``."""
     with duckdb.connect() as connection:

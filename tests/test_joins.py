@@ -1,10 +1,9 @@
 import pytest
-from pyspark.sql import functions as F
 
 from keymend.operators.joins import fan_out_join, lookup_join
 from keymend.sources.scratch import freeze
 from keymend.sources.sizes import broadcast_limit, looks_small
-from tests.support import BROADCAST_LIMIT, bag, plan_of, setting
+from tests.support import BROADCAST_LIMIT, bag, largest_share, plan_of, setting
 
 
 @pytest.fixture
@@ -14,11 +13,6 @@ def fixed_partitions(spark):
         yield
 
 
-def largest_share(df) -> float:
-    sizes = bag(df.select(F.spark_partition_id())).values()
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 @pytest.mark.parametrize("null_safe", [False, True])
 def test_salted_join_equals_plain_join(spark, shuffled, how, null_safe):
