@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from keymend.errors import IncompleteDataError
 from keymend.jobs.entry_maps import EntryMaps
 from keymend.operators.membership import keep_in
 from keymend.sources.files import SharedPath
-from keymend.sources.parquet import is_published, publish
+from keymend.sources.parquet import PUBLISHED, is_published, publish
 from keymend.sources.scratch import freeze
 from keymend.sources.versioned import VersionedTable
 from keymend.store import ENTRIES, SCHEMAS
@@ -42,8 +43,12 @@ def repoint_arriving_entries(
 
 
 def repointed_entries(spark: SparkSession, destination: str) -> DataFrame:
-    """What `repoint_arriving_entries` has appended so far."""
-    return spark.read.parquet(destination).drop(_BATCH)
+    """What `repoint_arriving_entries` has appended so far. A micro-batch that is still being moved in is left out."""
+    folder = SharedPath(spark, destination)
+    batches = [str(folder / name) for name in folder.folders_with(PUBLISHED)]
+    if not batches:
+        raise IncompleteDataError(f"{folder} has no finished micro-batch yet")
+    return spark.read.parquet(*batches)
 
 
 def count_stale_writers(

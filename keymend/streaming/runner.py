@@ -8,8 +8,9 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -60,18 +61,15 @@ def read_stream(spark: SparkSession, source: str, schema: StructType, options: S
 def first_deliveries(stream: DataFrame, id_column: str = "id") -> DataFrame:
     """Each row once, in the micro-batch that first delivers its id. Rows with one id must be equal.
 
-    ``dropDuplicates`` would send all repeats of an id to one task. An aggregate combines them before the
-    shuffle. It remembers the times of the first and the latest micro-batch with the id, which Spark logs
-    and so repeats after a restart, and the row is new as long as the two are the same.
+    The state holds the ids alone. ``dropDuplicates`` sends all repeats of an id to one task, so those within each
+    Arrow batch are dropped before the shuffle.
     """
-    others = [F.first(name).alias(name) for name in stream.columns if name != id_column]
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(id_column)
-        .agg(*others, F.min("_batch_time").alias("_first"), F.max("_batch_time").alias("_latest"))
-        .where(F.col("_first") == F.col("_latest"))
-        .select(*stream.columns)
-    )
+
+    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[id_column].unique(), batch[id_column]))
+
+    return stream.mapInArrow(without_repeats, stream.schema).dropDuplicates([id_column])
 
 
 def start_stream(
