@@ -2,9 +2,18 @@
 
 from keymend.jobs.any_schema import merge_copies, merge_into
 from keymend.jobs.backup import backup_store, restore_store
-from keymend.jobs.repair import dry_run, repair_database, repair_schema, repair_store
+from keymend.jobs.given_map import apply_id_map
+from keymend.jobs.reconcile import reconcile
+from keymend.jobs.repair import (
+    dry_run,
+    repair_between,
+    repair_database,
+    repair_schema,
+    repair_store,
+    repair_with_guards,
+)
 from keymend.jobs.resume import repair_resumably
-from keymend.jobs.runbook import run_procedure
+from keymend.jobs.runbook import run_procedure, verify_repair
 from keymend.jobs.until_stable import repair_until_stable
 from keymend.operators.diff import table_diff
 from keymend.operators.duplicates import duplicate_map, normalize_key
@@ -23,13 +32,18 @@ from keymend.operators.remap import as_id_map, propagate_map, remap_references,
 from keymend.plans.options import RepairOptions
 from keymend.plans.repair import RepairPlan
 from keymend.session import build_session
+from keymend.sources.catalog import CatalogSchema
 from keymend.sources.jdbc import Database
+from keymend.sources.parquet import ParquetFolder
 from keymend.sources.scratch import scratch_scope
 
 __all__ = [
+    "CatalogSchema",
     "Database",
+    "ParquetFolder",
     "RepairOptions",
     "RepairPlan",
+    "apply_id_map",
     "as_id_map",
     "backup_store",
     "build_session",
@@ -48,13 +62,16 @@ __all__ = [
     "merge_matched",
     "normalize_key",
     "propagate_map",
+    "reconcile",
     "remap_references",
     "remap_scoped",
+    "repair_between",
     "repair_database",
     "repair_resumably",
     "repair_schema",
     "repair_store",
     "repair_until_stable",
+    "repair_with_guards",
     "resolve_chains",
     "restore_store",
     "run_procedure",
@@ -66,4 +83,5 @@ __all__ = [
     "update_by_lookup",
     "update_from",
     "update_where",
+    "verify_repair",
 ]

@@ -25,6 +25,10 @@ class IntegrityError(KeymendError):
     """A result would break a unique key or leave a reference without its target."""
 
 
+class GuardError(KeymendError):
+    """A guard has stopped a repair where a database would have."""
+
+
 class StoppedError(KeymendError):
     """A job was asked to stop before it finished. Starting it again continues where it left off."""
 

@@ -1,26 +1,35 @@
 """Tidying what a repair leaves in the dictionaries, and keeping a record of what it changed.
 
-Each job writes to a new folder and returns a report with a row per item, which it saves there too.
+Each job with a destination writes to that new folder and returns a report with a row per item, which it
+saves there too.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keymend.functions.columns import unused_name
 from keymend.functions.conditions import or_zero
 from keymend.functions.text import checksum, lookup_key
+from keymend.operators.duplicates import duplicate_map
+from keymend.operators.joins import lookup_join
 from keymend.operators.membership import flag_in
 from keymend.operators.mutations import delete_matching
+from keymend.operators.remap import remap_scoped
 from keymend.operators.rewrite import Rewrite
 from keymend.operators.stacking import stack
 from keymend.plans.repair import RepairPlan
 from keymend.reports.preview import change_log
 from keymend.sources.files import SharedPath
 from keymend.sources.parquet import mark_complete, write_complete, write_tables
+from keymend.sources.scratch import freeze, freeze_if_large
 from keymend.store import (
     CLASSES,
+    STRING_CLASS,
     STRING_ID,
+    STRING_KEY,
     STRINGS,
     TEXT_DICTIONARIES,
+    VALUE_KEY,
     VALUES,
     Tables,
     TextDictionary,
@@ -28,6 +37,26 @@ from keymend.store import (
 )
 
 
+def _flag_string_holders(values: DataFrame, classes: DataFrame, string_class: str, flag: str) -> DataFrame:
+    """Flag the values that hold a string id: by their class, or by their ``persisted_type`` in any other class."""
+    flagged = flag_in(values, string_class_ids(classes, string_class), {"actual_type_id": "id"}, flag)
+    return flagged.withColumn(flag, F.col(flag) | (F.col("persisted_type") == STRING_ID))
+
+
+def repoint_string_holders(tables: Tables, string_class: str = STRING_CLASS) -> DataFrame:
+    """The values with every string id replaced by its original's, so that `purge_string_copies` can delete all copies.
+
+    That can give a value the key of an older one. The added column ``merges_into`` names it, and is null for all
+    others: an id map for `apply_id_map`, after which the unique key holds.
+    """
+    holds_string, merges_into = (unused_name(name, tables[VALUES]) for name in ("_holds_string", "merges_into"))
+    copies = duplicate_map(tables[STRINGS], STRING_KEY, null_keys="group", copies="all").select("after_id", "before_id")
+    values = _flag_string_holders(tables[VALUES], tables[CLASSES], string_class, holds_string)
+    values = freeze(remap_scoped(values, "long_value", freeze_if_large(copies), F.col(holds_string)).drop(holds_string))
+    equals = duplicate_map(values, VALUE_KEY, copies="all").select("after_id", F.col("before_id").alias(merges_into))
+    return lookup_join(values, freeze_if_large(equals), {"id": "after_id"})
+
+
 def purge_string_copies(plan: RepairPlan, destination: str) -> DataFrame:
     """Write the repaired strings without the copies that no repaired value uses any more.
 
@@ -39,10 +68,10 @@ def purge_string_copies(plan: RepairPlan, destination: str) -> DataFrame:
     """
     folder = SharedPath(plan.spark, destination).require_empty()
     strings, values = plan.repaired([STRINGS, VALUES]).values()
-    string_classes = string_class_ids(plan.tables[CLASSES], plan.options.string_class)
+    values = values.select(*VALUE_KEY, "persisted_type")
     uses = (
-        flag_in(values, string_classes, {"actual_type_id": "id"}, "_is_string")
-        .where(F.col("_is_string") | (F.col("persisted_type") == STRING_ID))
+        _flag_string_holders(values, plan.tables[CLASSES], plan.options.string_class, "holds_string")
+        .where("holds_string")
         .groupBy(F.col("long_value").alias("id"))
         .agg(F.count("*").alias("n_uses"))
     )

@@ -5,22 +5,25 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keymend.errors import IntegrityError
+from keymend.errors import GuardError, IntegrityError
 from keymend.operators.stacking import detached
 from keymend.plans.options import RepairOptions
 from keymend.plans.repair import RepairPlan
+from keymend.reports import guards
 from keymend.reports.health import count_unique_violations, table_totals
 from keymend.reports.references import dangling_after_repair
-from keymend.sources.scratch import scratch_scope
+from keymend.sources.places import Place, as_place
+from keymend.sources.scratch import freeze, freeze_all, scratch_scope
 from keymend.sources.work_tables import WorkTables
-from keymend.store import CLASSES, CONTEXTS, UNIQUE_KEYS, Tables
+from keymend.store import CLASSES, CONTEXTS, SCHEMAS, TABLE_NAMES, UNIQUE_KEYS, Tables
 
 log = logging.getLogger(__name__)
 
 DROPPED_CONTEXTS = "dropped_contexts"
+OFFENDERS = "guard_offenders"
 
 
 @dataclass(frozen=True)
@@ -31,6 +34,18 @@ class JobResult:
     succeeded: bool
 
 
+def read_store(spark: SparkSession, source: str | Place) -> dict[str, DataFrame]:
+    """The seven tables, wherever they live. Those of a database last as long as the enclosing `scratch_scope`."""
+    return as_place(spark, source).snapshot(SCHEMAS)
+
+
+def claim_destination(spark: SparkSession, destination: str | Place) -> Place:
+    """The place, after checking that it has none of the tables that a repair may write."""
+    target = as_place(spark, destination)
+    target.require_free([*TABLE_NAMES, DROPPED_CONTEXTS, OFFENDERS])
+    return target
+
+
 def freeze_plan(tables: Tables, options: RepairOptions, work: WorkTables) -> RepairPlan:
     """Plan a repair and freeze all its work tables, so that each output then costs one pass over its input."""
     plan = RepairPlan(tables, options, work)
@@ -52,8 +67,36 @@ def planned_repair(tables: Tables, options: RepairOptions) -> Iterator[RepairPla
         yield freeze_plan(tables, options, work)
 
 
-def check_before_writing(plan: RepairPlan) -> dict[str, int]:
-    """Count the unique key violations per table; a job withholds its output if there are any.
+def check_guards(plan: RepairPlan, target: Place) -> list[guards.Finding]:
+    """What the guards that are on find. If that stops the repair, the offenders are saved in `OFFENDERS`."""
+    if not plan.options.guards:
+        return []
+    offenders = freeze(guards.offenders(plan, plan.options.guards))
+    findings = guards.findings(offenders, plan.options.guards)
+    if reason := _reason_to_stop(findings):
+        log.warning(reason)
+        target.write({OFFENDERS: offenders})
+    return findings
+
+
+def enforce_guards(plan: RepairPlan, target: Place) -> None:
+    """`check_guards`, and raise `GuardError` on a stop."""
+    if reason := _reason_to_stop(check_guards(plan, target)):
+        raise GuardError(reason)
+
+
+def _reason_to_stop(findings: list[guards.Finding]) -> str | None:
+    stops = [f"the guard {guard} at step {step_no} ({n} found)" for guard, step_no, n, stops in findings if stops]
+    return f"the repair is stopped by {' and '.join(stops)}; see the table {OFFENDERS}" if stops else None
+
+
+def with_keyed_tables_frozen(repaired: Tables) -> dict[str, DataFrame]:
+    """The repaired tables, of which those with a unique key are computed once for both the check and the output."""
+    return {**repaired, **freeze_all({name: repaired[name] for name in UNIQUE_KEYS})}
+
+
+def check_before_writing(plan: RepairPlan, repaired: Tables) -> dict[str, int]:
+    """Count the unique key violations per repaired table; a job withholds its output if there are any.
 
     Where the options ask for it, `IntegrityError` is raised if the repair would harm a reference.
     """
@@ -62,7 +105,7 @@ def check_before_writing(plan: RepairPlan) -> dict[str, int]:
         if harmed:
             names = ", ".join(sorted(f"{row.table_name}.{row.column_name}" for row in harmed))
             raise IntegrityError(f"the repair would leave references without a target in {names}")
-    violations = count_unique_violations(plan.repaired(UNIQUE_KEYS))
+    violations = count_unique_violations(repaired)
     if any(violations.values()):
         log.warning("the repaired tables are withheld, because keys are no longer unique: %s", violations)
     return violations

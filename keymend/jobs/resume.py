@@ -6,21 +6,39 @@ be applied twice.
 """
 
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
 from keymend.concurrency import for_each
-from keymend.errors import DestinationInUseError, StoppedError
-from keymend.jobs.common import JobResult, check_before_writing, freeze_plan, side_tables, totals_result
+from keymend.errors import DestinationInUseError, GuardError, StoppedError
+from keymend.jobs.common import (
+    OFFENDERS,
+    JobResult,
+    check_before_writing,
+    enforce_guards,
+    freeze_plan,
+    side_tables,
+    totals_result,
+    with_keyed_tables_frozen,
+)
 from keymend.plans.options import PLAIN, RepairOptions
 from keymend.plans.repair import RepairPlan
-from keymend.sources.files import SharedPath
-from keymend.sources.parquet import is_complete, is_published, mark_complete, publish, read_tables, table_path
+from keymend.sources.files import RunFolder, SharedPath
+from keymend.sources.parquet import (
+    ParquetFolder,
+    is_complete,
+    is_published,
+    mark_complete,
+    publish,
+    read_tables,
+    table_path,
+)
 from keymend.sources.scratch import scratch_scope
 from keymend.sources.work_tables import DurableWorkTables
-from keymend.store import SCHEMAS, TABLE_NAMES
+from keymend.store import SCHEMAS, TABLE_NAMES, Tables
 
 log = logging.getLogger(__name__)
 
@@ -43,51 +61,60 @@ def repair_resumably(
     """
     folder = SharedPath(spark, destination)
     tables = read_tables(spark, source, SCHEMAS)
-    _claim(folder, SharedPath(spark, source), options)
-    work = DurableWorkTables(folder)
+    work = DurableWorkTables(_claim(folder, SharedPath(spark, source), options))
     if not is_complete(folder):
+        if table_path(folder, OFFENDERS).exists():
+            raise GuardError(f"a guard has stopped the run in {folder}; see the table {OFFENDERS}")
         with scratch_scope():
             plan = freeze_plan(tables, options, work)
-            if not (folder / CHECK_FILE).exists():
-                (folder / CHECK_FILE).write_json(check_before_writing(plan))
+            repaired = plan.repaired() if (folder / CHECK_FILE).exists() else _check(plan, folder, work)
             if any((folder / CHECK_FILE).read_json().values()):
-                withheld = totals_result(plan.repaired(), written=False)
-                _drop_work_tables(work)
+                withheld = totals_result(repaired, written=False)
+                work.drop()
                 return withheld
-            _write_missing_tables(plan, folder, work.own_folder(), stop_before)
+            _write_missing_tables({**repaired, **side_tables(plan)}, folder, work.folder, stop_before)
         mark_complete(folder, {"options": asdict(options)})
-    _drop_work_tables(work)
+    work.drop()
     return totals_result(read_tables(spark, destination, SCHEMAS), written=True)
 
 
-def _claim(folder: SharedPath, source: SharedPath, options: RepairOptions) -> None:
-    """Take an empty folder for this run, or make sure that the run in it has the same input and options."""
+def _claim(folder: SharedPath, source: SharedPath, options: RepairOptions) -> RunFolder:
+    """Take an empty folder for a new run, or make sure that the run in it has the same input and options.
+
+    Returns the run's work folder, which is the only thing that the run ever removes.
+    """
     run = {
         "source": source.qualified(),
         "tables": {name: table_path(source, name).fingerprint() for name in TABLE_NAMES},
         "options": asdict(options),
     }
     if not (folder / RUN_FILE).exists():
-        (folder.require_empty() / RUN_FILE).write_json(run)
-    elif (folder / RUN_FILE).read_json() != run:
+        (folder.require_empty() / RUN_FILE).write_json({"run_id": uuid.uuid4().hex, "run": run})
+    record = (folder / RUN_FILE).read_json()
+    if record.get("run") != run:
         raise DestinationInUseError(f"{folder} holds a run with other options, or its source has changed since")
+    return RunFolder(folder, uuid.UUID(record["run_id"]))
+
+
+def _check(plan: RepairPlan, folder: SharedPath, work: DurableWorkTables) -> Tables:
+    """Run the guards, save the result of the key check, and return the tables that were checked."""
+    try:
+        enforce_guards(plan, ParquetFolder(plan.spark, str(folder)))
+    except GuardError:
+        work.drop()
+        raise
+    repaired = with_keyed_tables_frozen(plan.repaired())
+    (folder / CHECK_FILE).write_json(check_before_writing(plan, repaired))
+    return repaired
 
 
 def _write_missing_tables(
-    plan: RepairPlan, folder: SharedPath, via: SharedPath, stop_before: Callable[[str], bool] | None
+    tables: Tables, folder: SharedPath, via: SharedPath, stop_before: Callable[[str], bool] | None
 ) -> None:
-    tables = {**plan.repaired(), **side_tables(plan)}
-
     def write(name: str) -> None:
         if stop_before is not None and stop_before(name):
             raise StoppedError(f"stopped before {name}; start the job again to continue")
         publish(tables[name], table_path(folder, name), via)
         log.info("wrote %s", name)
 
-    for_each(plan.spark, [name for name in tables if not is_published(table_path(folder, name))], write)
-
-
-def _drop_work_tables(work: DurableWorkTables) -> None:
-    work.drop()
-    for leftover in work.folders():
-        log.warning("%s, which an earlier process left, is no longer needed and can be deleted", leftover)
+    for_each(folder.spark, [name for name in tables if not is_published(table_path(folder, name))], write)

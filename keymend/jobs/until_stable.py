@@ -10,32 +10,18 @@ from keymend.concurrency import for_each, together
 from keymend.operators.joins import lookup_join
 from keymend.operators.stacking import report_frame, union_all
 from keymend.plans.options import RepairOptions
-from keymend.plans.repair import RepairPlan, repoint_entries, repoint_links
+from keymend.plans.repair import RepairPlan
 from keymend.reports.health import count_unique_violations
 from keymend.sources.files import SharedPath
 from keymend.sources.parquet import mark_complete, read_tables, write_tables
 from keymend.sources.scratch import freeze, scratch_scope
 from keymend.sources.work_tables import WorkTables
-from keymend.store import (
-    APPS,
-    CLASS_KEY,
-    CLASSES,
-    CONTEXTS,
-    ENTRIES,
-    LINKS,
-    SCHEMAS,
-    STRING_CLASS,
-    STRINGS,
-    VALUES,
-    Tables,
-)
+from keymend.store import CLASS_KEY, CLASSES, SCHEMAS, STRING_CLASS, TABLE_NAMES, VALUES, Tables
 
 log = logging.getLogger(__name__)
 
 VALUE_FATES = "value_fates"
 
-_DECIDING_TABLES = (CLASSES, VALUES, CONTEXTS, APPS)
-
 
 @dataclass(frozen=True)
 class StableResult:
@@ -80,54 +66,31 @@ def repair_until_stable(
 def _run_passes(spark: SparkSession, tables: Tables, options: RepairOptions, n_passes: int) -> tuple[Tables, DataFrame]:
     """Carry all seven tables through every pass. Returns them, and the id map of all merged values.
 
-    Classes, values, contexts and apps decide what the next pass does, so they are frozen after each one.
-    The three large tables don't, and are spared a rewrite per pass without any change in the result:
-
-    * Links and entries collect each pass's maps. No pass merges away an id that an earlier one mapped to,
-      so following the maps in turn equals following their union once.
-    * No pass changes a string's id, text or checksum. Each finds the same string map, and lower-cases
-      the same keys as the first.
+    Each pass is frozen, and replaces the one before it in scratch space.
     """
-    if n_passes == 0:
-        return tables, report_frame(spark, [], "after_id bigint, before_id bigint, merged_round int")
-
-    first_pass = RepairPlan(tables, options)
-    string_map = {"string_map": first_pass.dictionaries.string_map}
-    state, earlier_state = tables, WorkTables(spark)
-    value_maps, app_maps = [], []
+    merges = [report_frame(spark, [], "after_id bigint, before_id bigint, merged_round int")]
+    earlier = WorkTables(spark)
     for number in range(1, n_passes + 1):
-        with WorkTables(spark, skip_small=True, given=string_map) as work:
-            frozen_state, value_map, app_map = _freeze_pass(RepairPlan(state, options, work))
-        state = {**tables, **{name: frozen_state[name] for name in _DECIDING_TABLES}}
-        earlier_state.release()
-        earlier_state = frozen_state
-        value_maps.append(value_map.withColumn("merged_round", F.lit(number)))
-        app_maps.append(app_map)
+        with WorkTables(spark) as work:
+            state, value_map = _freeze_pass(RepairPlan(tables, options, work))
+        earlier.release()
+        tables, earlier = {name: state[name] for name in TABLE_NAMES}, state
+        merges.append(value_map.withColumn("merged_round", F.lit(number)))
         log.info("finished pass %d of %d", number, n_passes)
-
-    merges, app_map = union_all(value_maps), union_all(app_maps)
-    followers = {
-        STRINGS: first_pass.rewrite(STRINGS).result(),
-        LINKS: repoint_links(tables[LINKS], merges).result(),
-        ENTRIES: repoint_entries(tables[ENTRIES], app_map, merges).result(),
-    }
-    return {**state, **followers}, merges
+    return tables, union_all(merges)
 
 
-def _freeze_pass(plan: RepairPlan) -> tuple[WorkTables, DataFrame, DataFrame]:
-    """All that is needed of a pass once its input and work tables are gone: four tables and two maps."""
+def _freeze_pass(plan: RepairPlan) -> tuple[WorkTables, DataFrame]:
+    """All that is needed of a pass once its input and work tables are gone: the seven tables and the value map."""
     state = WorkTables(plan.spark)
 
     def freeze_table(name: str) -> DataFrame:
         return state.materialize(name, plan.rewrite(name).result())
 
-    _, value_map, app_map = together(
-        plan.spark,
-        lambda: for_each(plan.spark, _DECIDING_TABLES, freeze_table),
-        lambda: freeze(plan.value_map),
-        lambda: freeze(plan.app_map),
+    _, value_map = together(
+        plan.spark, lambda: for_each(plan.spark, TABLE_NAMES, freeze_table), lambda: freeze(plan.value_map)
     )
-    return state, value_map, app_map
+    return state, value_map
 
 
 def _value_fates(final_values: DataFrame, merges: DataFrame) -> DataFrame:

@@ -9,13 +9,18 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keymend.concurrency import together
+from keymend.errors import AmbiguousMatchError
+from keymend.functions.conditions import null_free
 from keymend.operators.duplicates import duplicate_map, lower_case_key
 from keymend.operators.joins import lookup_join
 from keymend.operators.membership import flag_in, flag_possibly_in
-from keymend.operators.remap import attach_holder, delete_copies, repoint
+from keymend.operators.remap import delete_copies, repoint
 from keymend.operators.rewrite import Rewrite
+from keymend.plans.options import RepairOptions
 from keymend.plans.stage import Stage, work_table
-from keymend.store import CLASS_KEY, CLASSES, STRING_KEY, STRINGS, VALUES, string_class_ids
+from keymend.sources.work_tables import WorkTables
+from keymend.store import CLASS_KEY, CLASSES, STRING_KEY, STRINGS, VALUE_KEY, VALUES, Tables, string_class_ids
 
 # The key that a value of a copied class would have in the original class.
 _KEY_IN_ORIGINAL_CLASS = {"_before_type_id": "actual_type_id", "_payload": "long_value"}
@@ -73,7 +78,8 @@ class NewestCopies(DictionaryStage):
             )
         )
 
-    def _affected_values(self) -> DataFrame:
+    @work_table
+    def affected_values(self) -> DataFrame:
         """The values of those classes, with ``_payload``: a copied string's id replaced by its original's.
 
         All other values pass the repair without being shuffled.
@@ -91,21 +97,42 @@ class NewestCopies(DictionaryStage):
 
     def repointed_values(self) -> Rewrite:
         """The first change to the values on its own: the newest string class switches to original strings."""
-        rows = self._with_unaffected_values(self._affected_values())
-        return Rewrite(rows, self.tables[VALUES].columns, {"long_value": F.coalesce("_payload", "long_value")})
+        rows = self._with_unaffected_values(self.affected_values)
+        assignments = {"long_value": F.coalesce("_payload", "long_value")}
+        return self._with_given_names(VALUES, Rewrite(rows, self.tables[VALUES].columns, assignments))
 
     @work_table
-    def value_matches(self) -> DataFrame:
-        """The affected values, each with its equal in the original class as ``_before_id``, if it has one."""
-        return attach_holder(self._affected_values(), self._original_values(), _KEY_IN_ORIGINAL_CLASS, "_before_id")
+    def key_holders(self) -> DataFrame:
+        """The keys that an affected value may run into: those of the original classes, and all that hold a null.
 
-    def _original_values(self) -> DataFrame:
+        Each has its ``_n_holders``, and the lowest of them as ``_before_id``.
+        """
         originals = self._affected_classes.select("_before_type_id")
-        return lookup_join(self.tables[VALUES], originals, {"actual_type_id": "_before_type_id"}, "semi")
+        values = flag_in(self.tables[VALUES], originals, {"actual_type_id": "_before_type_id"}, "_is_original")
+        return (
+            values.where(F.col("_is_original") | ~null_free(VALUE_KEY))
+            .groupBy(*VALUE_KEY)
+            .agg(F.min("id").alias("_before_id"), F.count("*").alias("_n_holders"))
+        )
+
+    @work_table
+    def value_matches(self) -> DataFrame:
+        """The affected values, each with the figures of its key in the original class, if that is taken."""
+        affected, holders = together(self.work.spark, lambda: self.affected_values, lambda: self.key_holders)
+        return lookup_join(affected, holders, _KEY_IN_ORIGINAL_CLASS)
+
+    @property
+    def ambiguous_values(self) -> DataFrame:
+        """The values that have several equals in the original class."""
+        return self.value_matches.where("_n_holders > 1").selectExpr(
+            "id", "_before_type_id AS before_type_id", "_payload AS long_value", "_n_holders AS n_holders"
+        )
 
     @cached_property
     def value_map(self) -> DataFrame:
         """Each value of a copied class that the original class has too, with both classes and the payload."""
+        if self.options.strict and (example := self.ambiguous_values.first()) is not None:
+            raise AmbiguousMatchError(f"value {example.id} has {example.n_holders} equals in its original class")
         return self.value_matches.where(F.isnotnull("_before_id")).selectExpr(
             "id AS after_id",
             "_before_id AS before_id",
@@ -119,7 +146,7 @@ class NewestCopies(DictionaryStage):
         """The affected values without an equal. One is ``_movable`` unless a null leaves that in doubt."""
         unmerged = self.value_matches.where(F.isnull("_before_id"))
         flagged = flag_possibly_in(
-            unmerged, self.tables[VALUES], _KEY_IN_ORIGINAL_CLASS, "_in_doubt", through_nulls_only=True
+            unmerged, self.key_holders, _KEY_IN_ORIGINAL_CLASS, "_in_doubt", through_nulls_only=True
         )
         return flagged.withColumn("_movable", F.isnotnull("_before_type_id") & ~F.col("_in_doubt"))
 
@@ -160,8 +187,9 @@ class AllCopies(DictionaryStage):
         """All values, with their original class as ``_type_id`` and their original ``_payload``."""
         string_classes = string_class_ids(self.tables[CLASSES], self.options.string_class)
         values = flag_in(self.tables[VALUES], string_classes, {"actual_type_id": "id"}, "_holds_strings")
-        retype = repoint(values, {"actual_type_id": self.class_map})
-        swap = repoint(retype.rows, {"long_value": self.string_map}, scope=F.col("_holds_strings"))
+        class_map, string_map = together(self.work.spark, lambda: self.class_map, lambda: self.string_map)
+        retype = repoint(values, {"actual_type_id": class_map})
+        swap = repoint(retype.rows, {"long_value": string_map}, scope=F.col("_holds_strings"))
         return swap.rows.select(
             *self.tables[VALUES].columns,
             retype.new("actual_type_id").alias("_type_id"),
@@ -181,3 +209,24 @@ class AllCopies(DictionaryStage):
 
     def strings(self) -> Rewrite:
         return lower_case_key(self.tables[STRINGS], "string_end_lower", self.string_map, {"id": "after_id"})
+
+
+class GivenValueMap(DictionaryStage):
+    """Merges the values that a given flat id map lists, and leaves classes and strings alone."""
+
+    def __init__(self, tables: Tables, options: RepairOptions, work: WorkTables, value_map: DataFrame):
+        super().__init__(tables, options, work)
+        self._value_map = value_map
+
+    @property
+    def value_map(self) -> DataFrame:
+        return self._value_map
+
+    def classes(self) -> Rewrite:
+        return Rewrite.of(self.tables[CLASSES])
+
+    def strings(self) -> Rewrite:
+        return Rewrite.of(self.tables[STRINGS])
+
+    def values(self) -> Rewrite:
+        return delete_copies(Rewrite.of(self.tables[VALUES]), self.value_map)

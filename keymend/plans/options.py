@@ -30,8 +30,12 @@ class RepairOptions:
             entries move to the app with the original name, or get a null app if there is none.
             ``keep_unpaired`` keeps and renames an app that has no such partner. ``merge`` renames all of
             them and then keeps the oldest app of each name.
-        strict: Stop where several apps have the original name, instead of taking the oldest.
+        strict: Stop where a value or an app has several originals, instead of taking the oldest.
         check_references: Before writing, stop if any reference would lose its target or become null.
+        guard_unique_key: Stop if a unique key is broken in the input or between two steps, not only at the end.
+        guard_several_matches: Like ``strict``, but all cases are counted and saved first.
+        guard_shared_bundle: Stop if a context to be changed has its bundle and that component in common with
+            another. The three guards are for the steps of ``copies="newest"``; see `reports.guards`.
     """
 
     string_class: str = STRING_CLASS
@@ -41,21 +45,32 @@ class RepairOptions:
     apps: Apps = "delete"
     strict: bool = False
     check_references: bool = False
+    guard_unique_key: bool = False
+    guard_several_matches: bool = False
+    guard_shared_bundle: bool = False
 
     def __post_init__(self) -> None:
         require_choice("copies", self.copies, Copies)
         require_choice("collisions", self.collisions, Collisions)
         require_choice("on_dangling", self.on_dangling, OnDangling)
         require_choice("apps", self.apps, Apps)
+        if self.guards and self.copies != "newest":
+            raise ValueError("the guards need copies='newest'")
 
     @classmethod
     def complete(cls, string_class: str = STRING_CLASS) -> Self:
         """All the safer choices: the unique keys hold, no history is lost and a rerun changes nothing."""
         return cls(string_class, copies="all", collisions="merge", apps="merge", check_references=True)
 
+    @property
+    def guards(self) -> list[str]:
+        """The names of the guards that are on."""
+        return [name.removeprefix("guard_") for name, is_on in vars(self).items() if name.startswith("guard_") and is_on]
+
     @property
     def drops_contexts(self) -> bool:
         return self.collisions == "merge" or self.on_dangling == "cascade"
 
 
 PLAIN = RepairOptions()
+GUARDED = RepairOptions(guard_unique_key=True, guard_several_matches=True, guard_shared_bundle=True)

@@ -12,7 +12,7 @@ from keymend.operators import composite
 from keymend.operators.duplicates import duplicate_map
 from keymend.operators.remap import delete_copies, propagate_map, remap_references, repoint
 from keymend.operators.rewrite import Rewrite
-from keymend.plans.dictionaries import AllCopies, NewestCopies
+from keymend.plans.dictionaries import AllCopies, DictionaryStage, GivenValueMap, NewestCopies
 from keymend.plans.options import PLAIN, RepairOptions
 from keymend.plans.stage import Stage, work_table
 from keymend.sources.work_tables import WorkTables
@@ -51,12 +51,23 @@ class RepairPlan(Stage):
 
         class_map, string_map  ->  value_map  ->  context_map  ->  contested_contexts
                                               ->  app_map
+
+    A ``value_map`` that is given takes the place of the first three.
     """
 
-    def __init__(self, tables: Tables, options: RepairOptions = PLAIN, work: WorkTables | None = None):
-        super().__init__(tables, options, work or WorkTables(tables[STRINGS].sparkSession, skip_small=True))
-        stage = AllCopies if options.copies == "all" else NewestCopies
-        self.dictionaries = stage(tables, options, self.work)
+    def __init__(
+        self,
+        tables: Tables,
+        options: RepairOptions = PLAIN,
+        work: WorkTables | None = None,
+        value_map: DataFrame | None = None,
+    ):
+        super().__init__(tables, options, work or WorkTables(tables[STRINGS].sparkSession))
+        self.dictionaries: DictionaryStage
+        if value_map is None:
+            self.dictionaries = (AllCopies if options.copies == "all" else NewestCopies)(tables, options, self.work)
+        else:
+            self.dictionaries = GivenValueMap(tables, options, self.work, value_map)
         self._rewrites: dict[str, Rewrite] = {}
 
     @property
@@ -110,7 +121,7 @@ class RepairPlan(Stage):
                 APPS: self._apps,
                 ENTRIES: self._entries,
             }
-            self._rewrites[name] = build[name]()
+            self._rewrites[name] = self._with_given_names(name, build[name]())
         return self._rewrites[name]
 
     def rewrites(self, names: Iterable[str] = TABLE_NAMES) -> dict[str, Rewrite]:

@@ -18,7 +18,7 @@ def open_store(spark: SparkSession, data_dir: str) -> Tables:
 
 
 def plan_repair(spark: SparkSession, data_dir: str, options: RepairOptions = PLAIN) -> RepairPlan:
-    return RepairPlan(open_store(spark, data_dir), options, WorkTables(spark, skip_small=True))
+    return RepairPlan(open_store(spark, data_dir), options, WorkTables(spark))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -5,14 +5,15 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 
 from keymend.errors import IntegrityError, StoppedError
-from keymend.jobs import backup, cleanup, repair, resume, runbook, until_stable
+from keymend.jobs import backup, cleanup, given_map, repair, resume, runbook, until_stable
 from keymend.operators.stacking import detached
 from keymend.plans.options import RepairOptions
-from keymend.queries.folder import open_store, plan_repair, trial_output
+from keymend.plans.redirects import current_redirects
+from keymend.queries.folder import open_store, plan_repair, read_table, trial_output
 from keymend.reports.health import table_totals
 from keymend.sources.parquet import read_tables
 from keymend.sources.scratch import scratch_scope
-from keymend.store import ENTRIES, LINKS, SCHEMAS
+from keymend.store import ENTRIES, LINKS, REDIRECTS, SCHEMAS
 
 
 def repair_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +33,19 @@ def repair_store_complete(spark: SparkSession, data_dir: str) -> DataFrame:
         return detached(report.select("table_name", "n_in", "n_out", "n_updated", "id_sum"))
 
 
+def repair_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the plain repair with every guard on, and count at each step what would make a database stop there."""
+    with scratch_scope():
+        return repair.repair_with_guards(spark, data_dir, trial_output(spark)).report
+
+
+def apply_id_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the accounts that administrators have redirected: repoint every reference and delete the given-up values."""
+    redirects = current_redirects(read_table(spark, data_dir, REDIRECTS))
+    with scratch_scope():
+        return given_map.apply_id_map(spark, data_dir, redirects, trial_output(spark), "from_id", "to_id").report
+
+
 def repair_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that each of the plain repair's twenty steps would produce, change or delete."""
     return repair.dry_run(spark, data_dir)

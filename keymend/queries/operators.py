@@ -5,25 +5,16 @@ from pyspark.sql import functions as F
 
 from keymend.functions.conditions import or_zero
 from keymend.functions.text import is_mixed_case
+from keymend.jobs import cleanup
 from keymend.jobs.any_schema import ID_MAP, merge_copies
 from keymend.operators import membership, mutations
 from keymend.operators.duplicates import duplicate_map, normalize_key
 from keymend.operators.integrity import split_history
-from keymend.operators.remap import propagate_map, remap_scoped
+from keymend.operators.remap import propagate_map
 from keymend.operators.stacking import stack
-from keymend.queries.folder import read_table, trial_output
+from keymend.queries.folder import open_store, read_table, trial_output
 from keymend.sources.scratch import freeze_if_large
-from keymend.store import (
-    CLASSES,
-    COMPONENTS,
-    CONTEXTS,
-    STRING_CLASS,
-    STRING_ID,
-    STRING_KEY,
-    STRINGS,
-    TEXT_DICTIONARIES,
-    VALUES,
-)
+from keymend.store import CLASSES, COMPONENTS, CONTEXTS, STRING_CLASS, STRINGS, TEXT_DICTIONARIES, VALUES
 
 PART_KEY = ("p_name", "p_brand")
 
@@ -42,20 +33,19 @@ def keep_latest_parent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lower-case the key of every text that is stored once: of classes too, and whatever rows lack a text."""
+    """Lower-case the key of every class name and text that is stored once; all other rows keep theirs."""
     keys = {}
     for table, text, key, _, _ in TEXT_DICTIONARIES:
-        rows = read_table(spark, data_dir, table).dropna(subset=text).withColumnRenamed(key, "lookup_key")
+        rows = read_table(spark, data_dir, table).select("id", text, F.col(key).alias("lookup_key"))
         copied = freeze_if_large(duplicate_map(rows, text))
-        keys[table] = normalize_key(rows, "lookup_key", copied, text).select("id", "lookup_key")
+        normalized = normalize_key(rows.where(F.isnotnull(text)), "lookup_key", copied, text)
+        keys[table] = normalized.union(rows.where(F.isnull(text))).drop(text)
     return stack(keys)
 
 
 def repoint_string_holders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Point every value that is persisted as a string id at the original string, whatever its class."""
-    copies = duplicate_map(read_table(spark, data_dir, STRINGS), STRING_KEY, null_keys="group", copies="all")
-    id_map = freeze_if_large(copies.select("after_id", "before_id"))
-    return remap_scoped(read_table(spark, data_dir, VALUES), "long_value", id_map, F.col("persisted_type") == STRING_ID)
+    """Point every value that holds a string id at the original string, and name the older value that it then equals."""
+    return cleanup.repoint_string_holders(open_store(spark, data_dir))
 
 
 def keep_not_in_tuple(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,4 +3,3 @@
 SELECT table_name, id,
        if(count(*) OVER (PARTITION BY table_name, full_text) = 1, lower(stored_key), stored_key) AS lookup_key
 FROM dictionary_rows
-WHERE full_text IS NOT NULL

@@ -106,9 +106,10 @@ def restored_details(plan: RepairPlan) -> DataFrame:
         lambda: freeze(plan.rewrite(LINKS).result().select("root_prop_id", "prop_index", *LINK_PAIR).distinct()),
         lambda: freeze_if_large(bundles),
     )
-    ids = freeze(fan_out_join(links, bundles, {"root_prop_id": "audit_values_id"}).drop("root_prop_id"))
-    details = lookup_join(ids, values.toDF("id", "value_class", "value_text", "value_number"), {"value_prop_id": "id"})
-    details = lookup_join(details, values.selectExpr("id", "text AS key_text"), {"key_prop_id": "id"}, keys_from=ids)
+    named = lookup_join(links, values.toDF("id", "value_class", "value_text", "value_number"), {"value_prop_id": "id"})
+    named = lookup_join(named, values.selectExpr("id", "text AS key_text"), {"key_prop_id": "id"}, keys_from=links)
+    # The links are described first, so that the pairs of entries and links are only ever the output.
+    details = fan_out_join(freeze(named), bundles, {"root_prop_id": "audit_values_id"})
     return details.select("entry_id", "prop_index", "key_text", "value_class", "value_text", "value_number")
 
 

@@ -87,17 +87,19 @@ def content_conflicts(plan: RepairPlan) -> DataFrame:
     smaller one's links up in the larger.
     """
     bundle_pair = ["after_bundle", "before_bundle"]
-    collisions = freeze(
+    # There may be far more pairs than contexts, so they are computed where they are needed and never stored.
+    collisions = (
         composite_collisions(plan.context_map, COMPONENTS)
         .select("id", "holder.id", "prop1_id", "holder.prop1_id")
         .toDF("after_id", "before_id", *bundle_pair)
     )
-    bundles = collisions.select(F.explode(F.array(*bundle_pair)).alias("root_prop_id"))
+    bundle_pairs = freeze(collisions.select(*bundle_pair).distinct())
+    bundles = bundle_pairs.select(F.explode(F.array(*bundle_pair)).alias("root_prop_id"))
     links = freeze_if_large(keep_in(plan.tables[LINKS].select("root_prop_id", *LINK_PAIR), bundles, "root_prop_id"))
     content = freeze(repoint_links(links, plan.value_map).result().distinct())
 
     sizes = content.groupBy("root_prop_id").count()
-    sized = lookup_each(collisions, sizes, "root_prop_id", "count", dict(zip(bundle_pair, ["n_after", "n_before"])))
+    sized = lookup_each(bundle_pairs, sizes, "root_prop_id", "count", dict(zip(bundle_pair, ["n_after", "n_before"])))
     sized = freeze(sized.fillna(0, ["n_after", "n_before"]))
     comparisons = sized.selectExpr(
         *bundle_pair,
@@ -107,15 +109,12 @@ def content_conflicts(plan: RepairPlan) -> DataFrame:
     probes = fan_out_join(comparisons.dropna().distinct(), content, {"smaller": "root_prop_id"})
     shared = lookup_join(probes, content.toDF("larger", *LINK_PAIR), ["larger", *LINK_PAIR], "semi", null_safe=True)
     common = freeze(shared.groupBy(*bundle_pair).agg(F.count("*").alias("n_common")))
-    return (
-        lookup_join(sized, common, bundle_pair)
-        .fillna(0, "n_common")
-        .selectExpr(
-            "after_id",
-            "before_id",
-            "n_common",
-            "n_after - n_common AS n_only_after",
-            "n_before - n_common AS n_only_before",
-            "n_after = n_common AS safe_to_drop",
-        )
+    compared = freeze(lookup_join(sized, common, bundle_pair).fillna(0, "n_common"))
+    return lookup_join(collisions, compared, bundle_pair, null_safe=True).selectExpr(
+        "after_id",
+        "before_id",
+        "n_common",
+        "n_after - n_common AS n_only_after",
+        "n_before - n_common AS n_only_before",
+        "n_after = n_common AS safe_to_drop",
     )

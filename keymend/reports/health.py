@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keymend.functions.columns import quoted
 from keymend.functions.conditions import null_free, or_zero
 from keymend.functions.text import is_mixed_case
 from keymend.operators import integrity
@@ -35,7 +36,7 @@ def table_totals(tables: Tables) -> DataFrame:
 
     def totals(name: str, table: DataFrame) -> DataFrame:
         sums = [
-            f"coalesce(sum(CAST(`{column}` AS DECIMAL(38, 0))), 0)"
+            f"coalesce(sum(CAST({quoted(column)} AS DECIMAL(38, 0))), 0)"
             for column, data_type in table.dtypes
             if data_type == "bigint"
         ]
@@ -59,6 +60,7 @@ def key_health(tables: Tables) -> DataFrame:
 def _key_health(table: DataFrame, key: Sequence[str]) -> DataFrame:
     counts = ("n_rows", "n_distinct_rows", "n_rows_with_null")
     sums = [F.sum(name).alias(name) for name in counts]
+    table = table.toDF(*(name if name in key else f"column_{position}" for position, name in enumerate(table.columns)))
     groups = (
         table.groupBy(*table.columns)
         .agg(F.count("*").alias("n_rows"), F.lit(1).alias("n_distinct_rows"))

@@ -7,6 +7,7 @@ from keymend.operators.duplicates import duplicate_map
 from keymend.operators.joins import lookup_join
 from keymend.operators.sketches import stratified_sample
 from keymend.plans.repair import RepairPlan
+from keymend.sources.scratch import freeze_if_large
 from keymend.store import CLASSES, STRINGS, VALUES, Tables
 
 
@@ -29,7 +30,10 @@ def describe_values(tables: Tables, string_class: str, values: DataFrame | None
         F.when(~is_string, F.col("long_value")).alias("number"),
     )
     texts = tables[STRINGS].selectExpr("id", "string_value AS text")
-    return lookup_join(typed, texts, {"string_id": "id"}).select("id", "class_name", "text", "number")
+    typed = freeze_if_large(typed)
+    strings = lookup_join(typed.where(F.isnotnull("string_id")), texts, {"string_id": "id"})
+    described = strings.unionByName(typed.where(F.isnull("string_id")), allowMissingColumns=True)
+    return described.select("id", "class_name", "text", "number")
 
 
 def value_meanings(tables: Tables, string_class: str, values: DataFrame | None = None) -> DataFrame:

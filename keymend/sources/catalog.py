@@ -8,16 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keymend.concurrency import for_each
 from keymend.errors import DestinationInUseError
+from keymend.functions.columns import quoted
 from keymend.sources.schemas import Schemas, open_checked
 
 # A catalog commits one table at a time, so this schema property is set last to vouch for all of them.
 COMPLETE_PROPERTY = "keymend.complete"
 
 
-def _quote(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
 @dataclass(frozen=True)
 class CatalogSchema:
     """A schema, optionally qualified by its catalog, whose table names may all start with a prefix."""
@@ -28,10 +25,10 @@ class CatalogSchema:
 
     @property
     def _schema(self) -> str:
-        return ".".join(map(_quote, self.name.split(".")))
+        return ".".join(map(quoted, self.name.split(".")))
 
     def _table(self, name: str) -> str:
-        return f"{self._schema}.{_quote(self.table_prefix + name)}"
+        return f"{self._schema}.{quoted(self.table_prefix + name)}"
 
     def has_table(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self._table(name))
@@ -42,6 +39,10 @@ class CatalogSchema:
             self.spark, schemas, lambda name: self.spark.table(self._table(name)) if self.has_table(name) else None
         )
 
+    def snapshot(self, schemas: Schemas) -> dict[str, DataFrame]:
+        """The same as `read`: a catalog's tables are cheap to scan again."""
+        return self.read(schemas)
+
     def is_complete(self) -> bool:
         """Whether a `commit` to this schema has finished."""
         if not self.spark.catalog.databaseExists(self._schema):
@@ -56,6 +57,11 @@ class CatalogSchema:
         if self.is_complete():
             raise DestinationInUseError(f"schema {self.name} already holds a committed result")
 
+    def write(self, tables: Mapping[str, DataFrame]) -> None:
+        """Add new tables one by one, creating the schema if needed, and leave it unmarked."""
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema}")
+        for_each(self.spark, tables, lambda name: tables[name].write.saveAsTable(self._table(name)))
+
     def commit(self, tables: Mapping[str, DataFrame]) -> None:
         """Save the tables together, creating the schema if needed.
 
@@ -69,7 +75,7 @@ class CatalogSchema:
         try:
             for_each(self.spark, tables, lambda name: tables[name].write.saveAsTable(made[name]))
             for name in tables:
-                self.spark.sql(f"ALTER TABLE {made[name]} RENAME TO {_quote(self.table_prefix + name)}")
+                self.spark.sql(f"ALTER TABLE {made[name]} RENAME TO {quoted(self.table_prefix + name)}")
                 made[name] = self._table(name)
             self.spark.sql(f"ALTER SCHEMA {self._schema} SET PROPERTIES ('{COMPLETE_PROPERTY}' = 'true')")
         except Exception:

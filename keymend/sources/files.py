@@ -1,7 +1,7 @@
 """Paths on whatever file system the cluster shares, through Hadoop's file system API.
 
-Nothing here deletes an arbitrary path. Only an `OwnFolder` can be removed, and the only way to get
-one is to create it.
+Nothing here deletes an arbitrary path. Only an `OwnFolder` or a `RunFolder` can be removed, and each has a random
+name that the run which removes it has drawn itself.
 """
 
 import json
@@ -129,3 +129,13 @@ class OwnFolder(SharedPath):
 
     def __exit__(self, *error: object) -> None:
         self.remove()
+
+
+class RunFolder(SharedPath):
+    """The work folder of a run that may be stopped and continued, named by the id that the run drew at its start."""
+
+    def __init__(self, parent: SharedPath, run_id: uuid.UUID):
+        super().__init__(parent.spark, f"{parent}/_work-{run_id.hex}")
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)

@@ -1,6 +1,7 @@
 """Folders of Parquet tables. Table ``name`` is the file or folder ``name.parquet``."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,33 @@ def open_table(folder: SharedPath, name: str) -> DataFrame | None:
 
 def read_tables(spark: SparkSession, folder: str, schemas: Schemas) -> dict[str, DataFrame]:
     """Open the declared tables of a folder, with all their columns, and check them."""
-    return open_checked(spark, schemas, lambda name: open_table(SharedPath(spark, folder), name))
+    return ParquetFolder(spark, folder).snapshot(schemas)
+
+
+@dataclass(frozen=True)
+class ParquetFolder:
+    """A folder as a `Place`. Its table names may all start with a prefix."""
+
+    spark: SparkSession
+    path: str
+    table_prefix: str = ""
+
+    @property
+    def folder(self) -> SharedPath:
+        return SharedPath(self.spark, self.path)
+
+    def snapshot(self, schemas: Schemas) -> dict[str, DataFrame]:
+        return open_checked(self.spark, schemas, lambda name: open_table(self.folder, self.table_prefix + name))
+
+    def require_free(self, names: Iterable[str]) -> None:
+        """Refuse a folder that holds anything, since its manifest will vouch for all that is in it."""
+        self.folder.require_empty()
+
+    def write(self, tables: Mapping[str, DataFrame]) -> None:
+        write_tables({self.table_prefix + name: table for name, table in tables.items()}, self.folder)
+
+    def commit(self, tables: Mapping[str, DataFrame]) -> None:
+        write_complete({self.table_prefix + name: table for name, table in tables.items()}, self.folder)
 
 
 class TableFolder(Mapping[str, DataFrame]):

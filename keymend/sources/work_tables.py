@@ -1,15 +1,14 @@
 """Work tables: the named intermediate results of a job."""
 
 import threading
-from collections.abc import Callable, Mapping
-from typing import ClassVar, Self
+from collections.abc import Callable
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keymend.sources.files import OwnFolder, SharedPath
+from keymend.sources.files import OwnFolder, RunFolder
 from keymend.sources.parquet import is_published, publish
-from keymend.sources.scratch import scratch_folder, write_and_read
-from keymend.sources.sizes import looks_small
+from keymend.sources.scratch import require_scratch, scratch_folder, write_and_read
 
 Build = Callable[[], DataFrame]
 
@@ -17,15 +16,13 @@ Build = Callable[[], DataFrame]
 class WorkTables:
     """Tables that are frozen once in scratch space, read by name and dropped on request.
 
-    With ``skip_small``, a table that is plainly small stays a plan, since computing it again costs less than
-    writing it. ``given`` holds tables that were computed elsewhere and needn't be built. As a context manager,
-    the object drops its tables on exit. Threads may share it.
+    As a context manager, the object drops its tables on exit. Threads may share it.
     """
 
-    def __init__(self, spark: SparkSession, skip_small: bool = False, given: Mapping[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession):
+        require_scratch(spark)
         self.spark = spark
-        self._skip_small = skip_small
-        self._tables = dict(given or {})
+        self._tables: dict[str, DataFrame] = {}
         self._folders: dict[str, OwnFolder] = {}
         self._locks: dict[str, threading.Lock] = {}
 
@@ -50,8 +47,6 @@ class WorkTables:
 
     def _freeze(self, name: str, build: Build) -> DataFrame:
         df = build()
-        if self._skip_small and looks_small(df):
-            return df
         self._folders[name] = scratch_folder(self.spark, "work")
         return write_and_read(df, self._folders[name] / "rows")
 
@@ -70,40 +65,21 @@ class WorkTables:
 
 
 class DurableWorkTables(WorkTables):
-    """Work tables that outlast the application, so that a restarted job finds them again under ``parent``.
+    """Work tables that outlast the application, so that a restarted run finds them again in its ``folder``.
 
-    Each process saves into a folder of its own there, a table whole or not at all. It reads the folders of
-    earlier processes too, but only ever removes its own.
+    A table is saved whole or not at all.
     """
 
-    _PREFIX = "_work"
-    _made_by_this_process: ClassVar[dict[str, OwnFolder]] = {}
-    _making = threading.Lock()
-
-    def __init__(self, parent: SharedPath):
-        super().__init__(parent.spark)
-        self._parent = parent
-
-    def own_folder(self) -> OwnFolder:
-        """This process's folder, which is created on first use."""
-        with self._making:
-            if self._parent.qualified() not in self._made_by_this_process:
-                self._made_by_this_process[self._parent.qualified()] = OwnFolder(self._parent, self._PREFIX)
-            return self._made_by_this_process[self._parent.qualified()]
-
-    def folders(self) -> list[SharedPath]:
-        """The folders of all processes."""
-        return [self._parent / name for name in self._parent.names() if name.startswith(self._PREFIX)]
+    def __init__(self, folder: RunFolder):
+        super().__init__(folder.spark)
+        self.folder = folder
 
     def drop(self) -> None:
-        """Release all tables, and remove this process's folder."""
+        """Release all tables, and remove the folder."""
         self.release()
-        if (folder := self._made_by_this_process.pop(self._parent.qualified(), None)) is not None:
-            folder.remove()
+        self.folder.remove()
 
     def _freeze(self, name: str, build: Build) -> DataFrame:
-        path = next((folder / name for folder in self.folders() if is_published(folder / name)), None)
-        if path is None:
-            path = self.own_folder() / name
-            publish(build(), path)
-        return self.spark.read.parquet(str(path))
+        if not is_published(self.folder / name):
+            publish(build(), self.folder / name)
+        return self.spark.read.parquet(str(self.folder / name))

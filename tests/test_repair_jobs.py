@@ -2,6 +2,10 @@
 
 import json
 import logging
+import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,7 +18,6 @@ from keymend.jobs.common import DROPPED_CONTEXTS
 from keymend.jobs.runbook import ARCHIVE_FILE, REPORT_FILE
 from keymend.sources.parquet import MANIFEST
 from keymend.sources.scratch import scratch_root
-from keymend.sources.work_tables import DurableWorkTables
 from keymend.store import CLASSES, CONTEXTS, LINKS, TABLE_NAMES, VALUES
 from tests import row_by_row
 from tests.stores import messy_store, small_store, store_with_unforeseen_collision
@@ -91,7 +94,7 @@ def test_stopped_repair_continues_where_it_left_off(spark, tmp_path):
     with pytest.raises(StoppedError):
         repair_resumably(spark, source, str(output), stop_before=lambda name: True)
     work_files = files_in(output)
-    assert len(list(output.glob("_work*/*/_SUCCESS"))) == 7 and not list(output.glob("*.parquet"))
+    assert len(list(output.glob("_work*/*/_SUCCESS"))) == 9 and not list(output.glob("*.parquet"))
 
     with pytest.raises(StoppedError):
         repair_resumably(spark, source, str(output), stop_before=lambda name: name == LINKS)
@@ -111,21 +114,29 @@ def test_stopped_repair_continues_where_it_left_off(spark, tmp_path):
     assert files_in(output) == finished_run
 
 
-def test_what_a_killed_process_left_is_neither_in_the_way_nor_removed(spark, tmp_path, monkeypatch, caplog):
+def test_fresh_process_finishes_a_killed_run_and_drops_only_its_work_tables(spark, tmp_path):
     source, output = write_store(tmp_path / "in", small_store()), tmp_path / "out"
     with pytest.raises(StoppedError):
         repair_resumably(spark, source, str(output), stop_before=lambda name: name != CLASSES)
-    left_behind = files_in(output)
-    # Made up for the test: the torn table of a process that died while moving it, and a fresh process after it.
+    (output / "_work-of-someone-else").mkdir()
+    finished_table = files_in(output / f"{CLASSES}.parquet")
+    # Made up for the test: the torn table of a process that died while moving it.
     (output / f"{LINKS}.parquet").mkdir()
     (output / f"{LINKS}.parquet" / "torn.parquet").write_bytes(b"PAR1")
-    monkeypatch.setattr(DurableWorkTables, "_made_by_this_process", {})
 
-    assert repair_resumably(spark, source, str(output)).succeeded
+    settings = "--master local[2] --conf spark.ui.enabled=false --conf spark.sql.shuffle.partitions=2 pyspark-shell"
+    subprocess.run(
+        [sys.executable, "-m", "keymend", "repair", "--resumable", source, str(output)],
+        cwd=tmp_path,
+        env={**os.environ, "PYSPARK_SUBMIT_ARGS": settings, "PYTHONPATH": str(Path(__file__).parents[1])},
+        check=True,
+        timeout=600,
+    )
 
     assert bags(read_store(output)) == bags(row_by_row.repair(small_store())[0])
-    assert left_behind.items() <= files_in(output).items() and list(output.glob("_unfinished-*/rows/torn.parquet"))
-    assert "no longer needed" in caplog.text
+    assert files_in(output / f"{CLASSES}.parquet") == finished_table
+    assert [path.name for path in output.glob("_work*")] == ["_work-of-someone-else"]
+    assert list(output.glob("_unfinished-*/rows/torn.parquet"))
 
 
 def test_repair_until_stable_equals_rewriting_all_tables_in_every_pass(spark, tmp_path):
