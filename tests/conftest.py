@@ -3,6 +3,7 @@ import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from keymend import Database, build_session, scratch_scope
 from keymend.operators import skew
@@ -54,6 +55,25 @@ def table(spark):
     return lambda schema, *rows: frame(spark, schema, rows)
 
 
+@pytest.fixture
+def executed_plans(spark, monkeypatch):
+    """The physical plan of every table that is written or collected during the test, intermediate ones included."""
+    plans = []
+
+    def recording(action, frame_of):
+        def record(self, *arguments, **options):
+            plans.append(frame_of(self)._jdf.queryExecution().simpleString())
+            return action(self, *arguments, **options)
+
+        return record
+
+    frame_class = type(spark.range(0))
+    for action in ("collect", "count", "isEmpty", "toArrow"):
+        monkeypatch.setattr(frame_class, action, recording(getattr(frame_class, action), lambda df: df))
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording(DataFrameWriter.parquet, lambda writer: writer._df))
+    return plans
+
+
 @pytest.fixture
 def shuffled(spark, monkeypatch):
     """Makes joins behave as they do on large tables: no broadcasts, and every hot key found and salted."""

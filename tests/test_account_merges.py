@@ -1,6 +1,8 @@
 """Suggested redirects, measured on people and redirects that the learner hasn't seen. All names are made up."""
 
 import random
+from collections import Counter
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,28 +65,53 @@ def test_nothing_is_suggested_without_redirects_to_learn_from(spark):
     assert learn(spark, ["Ann.Lee", "ann.lee"], []).rows.isEmpty()
 
 
+def connected_groups_of(pairs):
+    groups = {}
+    for a, b in pairs:
+        group = groups.get(a, {a}) | groups.get(b, {b})
+        groups.update(dict.fromkeys(group, group))
+    return groups
+
+
+def value_names(folder):
+    store = read_store(folder)
+    texts = {row[0]: row[1] for row in store[STRINGS]}
+    return {row[0]: texts.get(row[3]) for row in store[VALUES]}
+
+
+def name_pairs(redirects, names):
+    named = ((names.get(row.from_id), names.get(row.to_id)) for row in redirects.collect())
+    return [pair for pair in named if None not in pair]
+
+
 def test_held_out_redirects_of_the_sample_store_are_found_again(spark, data_root):
     folder = str(data_root / "sf0.01")
-    store, redirects = read_store(folder), read_table(spark, folder, REDIRECTS)
-    texts = {row[0]: row[1] for row in store[STRINGS]}
-    names = {row[0]: texts.get(row[3]) for row in store[VALUES]}
+    names, redirects = value_names(folder), read_table(spark, folder, REDIRECTS)
     is_held_out = F.crc32(F.col("from_id").cast("string")) % 5 == 0
 
     suggested = suggest_merges(open_store(spark, folder), redirects.where(~is_held_out)).rows
 
-    def name_pairs(df):
-        named = ((names.get(row.from_id), names.get(row.to_id)) for row in df.collect())
-        return [pair for pair in named if None not in pair]
-
-    def connected_by(pairs):
-        groups = {}
-        for a, b in pairs:
-            group = groups.get(a, {a}) | groups.get(b, {b})
-            groups.update(dict.fromkeys(group, group))
-        return lambda a, b: b in groups.get(a, {a})
-
-    known = name_pairs(redirects.where(~is_held_out))
-    before, after = connected_by(known), connected_by(known + name_pairs(suggested))
-    lost = [pair for pair in name_pairs(redirects.where(is_held_out)) if not before(*pair)]
+    known = name_pairs(redirects.where(~is_held_out), names)
+    before, after = connected_groups_of(known), connected_groups_of(known + name_pairs(suggested, names))
+    lost = [(a, b) for a, b in name_pairs(redirects.where(is_held_out), names) if b not in before.get(a, {a})]
     assert len(lost) > 50
-    assert sum(after(*pair) for pair in lost) > 0.85 * len(lost)
+    assert sum(b in after.get(a, {a}) for a, b in lost) > 0.85 * len(lost)
+
+
+def test_suggestions_for_held_out_persons_of_the_sample_store_are_precise(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    names, redirects = value_names(folder), read_table(spark, folder, REDIRECTS)
+    pairs = set(name_pairs(redirects, names))
+    # A person is a group of names that redirects connect, other than through the catch-all account.
+    [(catch_all, _)] = Counter(target for _, target in pairs).most_common(1)
+    person = {name: min(group) for name, group in connected_groups_of(p for p in pairs if catch_all not in p).items()}
+    hidden = {name for name in person if crc32(person[name].encode()) % 3 == 0}
+    shown = [row for row in redirects.collect() if not {names.get(row.from_id), names.get(row.to_id)} & hidden]
+
+    suggested = suggest_merges(open_store(spark, folder), frame(spark, REDIRECT_SCHEMA, shown)).rows.collect()
+
+    judged = [row for row in suggested if row.from_name in hidden and row.to_name in person]
+    n_right = Counter(row.rule for row in judged if person[row.from_name] == person[row.to_name])
+    precision = {rule: n_right[rule] / n for rule, n in Counter(row.rule for row in judged).items()}
+    assert len(judged) > 500 and n_right.total() > 0.85 * len(judged), precision
+    assert all(abs(row.confidence - precision[row.rule]) < 0.15 for row in judged), precision

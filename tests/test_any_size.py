@@ -95,21 +95,10 @@ def test_missing_shared_folder_shows_on_small_data_too(spark, monkeypatch):
         keep_in(rows, rows, "id")
 
 
-def test_large_store_is_scanned_only_a_few_times(spark, data_root, tmp_path, monkeypatch):
-    source, scans = data_root / "sf0.01", Counter()
-
-    def recording(action, frame_of):
-        def record(self, *arguments, **options):
-            scans.update(re.findall(rf"{source}/(\w+)\.parquet", frame_of(self)._jdf.queryExecution().simpleString()))
-            return action(self, *arguments, **options)
-
-        return record
-
-    frame, writer = type(spark.range(0)), type(spark.range(0).write)
-    monkeypatch.setattr(writer, "parquet", recording(writer.parquet, lambda writing: writing._df))
-    for action in ("collect", "count", "isEmpty"):
-        monkeypatch.setattr(frame, action, recording(getattr(frame, action), lambda df: df))
+def test_large_store_is_scanned_only_a_few_times(spark, data_root, tmp_path, executed_plans):
+    source = data_root / "sf0.01"
     with setting(spark, BROADCAST_LIMIT, "8k"), setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
         assert repair_store(spark, str(source), str(tmp_path)).succeeded
 
+    scans = Counter(re.findall(r"sf0\.01/(\w+)\.parquet", "".join(executed_plans)))
     assert 0 < scans[VALUES] <= 4 and all(0 < scans[name] <= 2 for name in (CONTEXTS, LINKS, ENTRIES)), scans
