@@ -1,5 +1,7 @@
 """The graph of hosts, and the trust and distrust that flow along its edges."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -79,14 +81,14 @@ def propagate_trust(
     state = work.materialize("0", seeds.distinct().withColumns({"is_seed": F.lit(True), "inflow": F.lit(0.0)}))
     n_seeds = dict(state.groupBy("side").count().collect())
 
-    def rank(inflows: dict[str, float]) -> Column:
-        restart = [(1 - damping * (inflows.get(side) or 0)) / n_seeds.get(side, 1) for side in _SIDES]
-        at_seed = F.when(F.col("side") == _SIDES[0], restart[0]).otherwise(restart[1])
-        return (damping * F.col("inflow") + F.when(F.col("is_seed"), at_seed).otherwise(0.0)).alias("rank")
+    def rank(restart: float) -> Column:
+        at_seed = restart / _of_side(n_seeds)
+        return damping * F.col("inflow") + F.when(F.col("is_seed"), at_seed).otherwise(0.0)
 
     totals: dict[str, float] = {}
     for iteration in range(1, max_iterations + 1 if n_seeds else 0):
-        flows = lookup_join(steps, state.select("side", "host", rank(totals)), ["side", "host"], "inner").select(
+        ranks = state.select("side", "host", rank(1.0 if iteration == 1 else 1 - damping).alias("rank"))
+        flows = lookup_join(steps, ranks, ["side", "host"], "inner").select(
             "side", F.col("next_host").alias("host"), (F.col("rank") * F.col("share")).alias("inflow")
         )
         observation = Observation()
@@ -100,9 +102,16 @@ def propagate_trust(
         state = work.materialize(str(iteration), advanced)
         work.release(str(iteration - 1))
         totals = observation.get
-        if damping * totals["change"] < tolerance:
+        if totals["change"] < tolerance:
             break
-    return state.groupBy("host").agg(*_by_side(rank(totals)))
+    # Returning what dead ends have lost to the seeds would only scale all ranks alike, so that is done once, here.
+    remaining = 1 - damping + damping * _of_side(totals)
+    return state.groupBy("host").agg(*_by_side(rank(1 - damping) / remaining))
+
+
+def _of_side(figures: Mapping[str, float]) -> Column:
+    """The figure of each row's side; null if it has none."""
+    return F.coalesce(*(F.when(F.col("side") == side, figures.get(side)) for side in _SIDES)).cast("double")
 
 
 def _by_side(amount: Column) -> list[Column]:
