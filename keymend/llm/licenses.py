@@ -35,8 +35,8 @@ def scan_licenses(
     """Find every place where a document holds a template, or an edited form of one that isn't ``exact``.
 
     Words are compared without ASCII punctuation and case. A null text is empty and has no spans. Rows that
-    repeat an id and a text give one row; rows that only share an id, or lack one, are scanned separately.
-    Spans of different templates may overlap. An empty table gives no rows.
+    repeat an id and a text give one row, with their votes added up; rows that only share an id, or lack one, are
+    scanned separately. Spans of different templates may overlap. An empty table gives no rows.
 
     Args:
         gram_words: the words of a k-gram. A shorter template is a single gram.
@@ -143,7 +143,7 @@ def _merge_diagonals(votes: DataFrame) -> DataFrame:
         F.sum("n_votes").alias("n_votes"),
         F.min_by("onward", "first_word").alias("onward"),
     )
-    diagonals = votes.repartition(*_DOCUMENT).groupBy(*_DOCUMENT, "template", "drift", "diagonal").agg(*extent)
+    diagonals = votes.groupBy(*_DOCUMENT, "template", "drift", "diagonal").agg(*extent)
     in_order = Window.partitionBy(*_DOCUMENT, "template").orderBy("diagonal")
     is_apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("drift")
     bands = diagonals.withColumn("is_apart", is_apart).withColumn("band", F.count_if("is_apart").over(in_order))
