@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keymend.llm.arrays import HashIndex, from_lists, mix, owners, run_bounds, to_lists
-from keymend.llm.corpus import one_text_per_id
+from keymend.llm.corpus import most_frequent, one_text_per_id
 from keymend.llm.prefix_tree import PrefixTree
 from keymend.llm.tasks import Columns, map_groups, map_texts
 from keymend.llm.words import BY_WHITE_SPACE, Hashed, distinct_per_text, hash_ngrams, hash_words
@@ -103,9 +103,7 @@ def _common_shingles(docs: DataFrame, shingle_words: int) -> _CommonShingles:
 
     counts = map_texts(docs, repeated, "shingle long, frequency long", _SHUFFLE_BLOCK_BYTES)
     totals = counts.groupBy("shingle").agg(F.sum("frequency").alias("frequency"))
-    frequent = freeze(totals.where(F.col("frequency") >= COMMON_FROM))
-    n_postings = frequent.agg(F.sum("frequency")).first()[0] or 0
-    listed = frequent.where(F.col("frequency") >= n_postings / MAX_COMMON_SHINGLES).toArrow()
+    listed = most_frequent(freeze(totals.where(F.col("frequency") >= COMMON_FROM)), "frequency", MAX_COMMON_SHINGLES)
     return _CommonShingles(HashIndex(listed["shingle"].to_numpy()), listed["frequency"].to_numpy())
 
 

@@ -117,8 +117,8 @@ def fit_class_models(texts: DataFrame, max_entries: int) -> ClassModels:
     bigram_texts = _Counts.of(bigrams, "texts")
     differs = F.isnotnull("word_differs") | bigram_texts.differ()
     bigrams = lookup_join(bigrams, freeze(words.where("word_differs").select("word", "word_differs")), "word")
-    discounted, backoff = _bigram_level(bigrams.select("previous", "word", *bigram_texts.smoothed(differs)), max_entries)
-    return ClassModels(discounted, backoff, word_probabilities)
+    smoothed = bigrams.select("previous", "word", *bigram_texts.smoothed(differs))
+    return ClassModels(*_bigram_level(smoothed, max_entries), word_probabilities)
 
 
 def _pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -69,8 +69,8 @@ def pack_pieces(
         columns of those names.
     """
     # The row number is frozen with the rows, so a retried task deals them out the same way.
-    whole_row = F.struct("*").alias("row")
-    rows = freeze(pieces.drop("sequence_id", "offset").select(whole_row, F.monotonically_increasing_id().alias("number")))
+    number = F.monotonically_increasing_id().alias("number")
+    rows = freeze(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), number))
     n_groups = max(1, ceil(rows.count() / pieces_per_group))
     dealt = rows.withColumn("group", F.pmod(F.xxhash64("number"), F.lit(n_groups)).cast("int"))
     width = min(n_groups, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))

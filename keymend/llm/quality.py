@@ -99,7 +99,8 @@ def co_train(
         min_confidence: the least probability of a pseudo-label.
     """
     sample = F.broadcast(label_sample(labels, "quality", max_training_rows))
-    one_per_id = views.join(sample, "doc_id").groupBy("doc_id").agg(F.max(F.struct("key", "label", *VIEWS)).alias("row"))
+    greatest = F.max(F.struct("key", "label", *VIEWS)).alias("row")
+    one_per_id = views.join(sample, "doc_id").groupBy("doc_id").agg(greatest)
     labelled = _distinct_examples(one_per_id.select("row.*"), "key")
     examples = {view: Examples.of(labelled, view) for view in VIEWS}
     good_share = (labelled["label"].to_numpy().sum() + 1) / (len(labelled) + 2)
@@ -140,7 +141,8 @@ def _pseudo_labels(
         return chosen.select("key", F.lit(teacher).alias("teacher"), F.lit(label).alias("label"))
 
     with scratch_scope():
-        logits = freeze(map_partitions(views, judge, "key long, content double, metadata double").dropDuplicates(["key"]))
+        logits = map_partitions(views, judge, "key long, content double, metadata double")
+        logits = freeze(logits.dropDuplicates(["key"]))
         chosen = union_all(surest(teacher, label) for teacher in VIEWS for label in (0, 1))
         return _distinct_examples(views.join(F.broadcast(chosen), "key"), "key", "teacher")
 

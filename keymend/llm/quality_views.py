@@ -24,6 +24,7 @@ _CLASS_OF_BYTE = bytes(
     next((number for number, members in enumerate(_CHARACTER_CLASSES) if chr(byte) in members), len(_CHARACTER_CLASSES))
     for byte in range(256)
 )
+_WIDTHS = {"content": WORD_BUCKETS + len(_CHARACTER_CLASSES) + 3, "metadata": METADATA_BUCKETS + 7}
 
 
 def document_views(docs: DataFrame, metadata_columns: Sequence[str]) -> DataFrame:
@@ -47,8 +48,8 @@ def _views(block: pa.RecordBatch) -> Columns:
     def as_lists(matrix: np.ndarray) -> pa.Array:
         return to_lists(matrix.astype(np.float32).ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
-    content, metadata = _content(block["text"]), _metadata(block["text"], block["tags"])
-    return {"doc_id": block["doc_id"], "key": block["key"], "content": as_lists(content), "metadata": as_lists(metadata)}
+    content, metadata = as_lists(_content(block["text"])), as_lists(_metadata(block["text"], block["tags"]))
+    return {"doc_id": block["doc_id"], "key": block["key"], "content": content, "metadata": metadata}
 
 
 def _histograms(values: np.ndarray, bounds: np.ndarray, n_buckets: int) -> np.ndarray:
@@ -94,6 +95,3 @@ def _metadata(texts: pa.Array, tags: pa.Array) -> np.ndarray:
             _distinct_share(Hashed(lines.dictionary_encode().indices.to_numpy(), bounds)),
         )
     )
-
-
-_WIDTHS = {"content": WORD_BUCKETS + len(_CHARACTER_CLASSES) + 3, "metadata": METADATA_BUCKETS + 7}

@@ -1,8 +1,11 @@
 """Each operator with its production settings on a folder of Parquet tables, as a function of ``(spark, data_dir)``.
 
-The tables are ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations``.
+The tables are ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations``. The folder ``sql`` states
+those results, or parts of results, that SQL can.
 """
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,8 @@ from keymend.llm.toxicity import fit_toxicity, score_toxicity
 from keymend.llm.url_filter import Rule, filter_urls
 from keymend.queries.folder import read_table, trial_output
 
+SQL_FOLDER = Path(__file__).parent / "sql"
+
 PACKING_TOKENIZER = "word_bpe_49k.json"
 CHAT_TOKENIZER = "byte_bpe_50k.json"
 URL_RULES = (

@@ -65,8 +65,8 @@ def _with_rules(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     listed = report_frame(urls.sparkSession, map(Rule._asdict, rules), "verdict string, host string, path string")
     name = F.concat("host", "path")
     ranked = F.struct(F.length(name).alias("length"), "verdict", name.alias("rule"), "path").alias("ranked")
-    n_labels = F.size(F.split("host", r"\."))
-    domains = F.transform(F.sequence(F.lit(1), n_labels), lambda n: F.call_function("substring_index", "host", F.lit("."), -n))
+    labels = F.split("host", r"\.")
+    domains = F.transform(labels, lambda _, place: F.array_join(F.slice(labels, place + 1, F.size(labels)), "."))
     rules_of_host = (
         urls.select("host")
         .distinct()

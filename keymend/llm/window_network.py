@@ -88,8 +88,9 @@ class Prediction:
     def log_probabilities(self) -> np.ndarray:
         """The natural logarithm of each target's probability."""
         rows = np.arange(len(self._order))
+        of_group, of_member = self._group_odds[rows, self._groups], self._member_odds[rows, self._members]
         result = np.empty(len(rows))
-        result[self._order] = np.log(self._group_odds[rows, self._groups]) + np.log(self._member_odds[rows, self._members])
+        result[self._order] = np.log(of_group) + np.log(of_member)
         return result
 
     def gradient(self) -> np.ndarray:
