@@ -51,7 +51,8 @@ def apply_id_map(
         _require_no_reference_to_deleted_rows(merged, plan)
         written = write_complete({**merged, **side_tables(plan), APPLIED_MAP: value_map, SET_ASIDE: set_aside}, folder)
         report = change_counts(plan).join(table_totals({name: written[name] for name in TABLE_NAMES}), "table_name")
-        return JobResult(detached(report.selectExpr("table_name", "n_in", "n_rows AS n_out", "n_updated", "id_sum")), True)
+        report = report.selectExpr("table_name", "n_in", "n_rows AS n_out", "n_updated", "id_sum")
+        return JobResult(detached(report), succeeded=True)
 
 
 def _usable_map(id_map: DataFrame, values: DataFrame) -> tuple[DataFrame, DataFrame]:

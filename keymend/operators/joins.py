@@ -89,8 +89,8 @@ def fan_out_join(rows: DataFrame, other: DataFrame, on: On) -> DataFrame:
         left_content, right_content = (F.xxhash64(*all_quoted(side.columns)) for side in (join.rows, join.other))
         join = join.salted(hot, "n_left", left_content).mirrored().salted(hot, "n_right", right_content).mirrored()
     # Spark would merge small partitions, or broadcast a side, without regard to the pairs that come of them.
-    join = replace(join, rows=join.rows.repartition(width, *join.left), other=join.other.repartition(width, *join.right))
-    return join.hinted("merge").run("inner")
+    rows, other = join.rows.repartition(width, *join.left), join.other.repartition(width, *join.right)
+    return replace(join, rows=rows, other=other).hinted("merge").run("inner")
 
 
 @dataclass(frozen=True, eq=False)
@@ -166,5 +166,6 @@ def _repeatable_spread(rows: DataFrame, keys: Sequence[str]) -> Column:
 
     One other integer column, typically the id, spreads distinct rows. The partition spreads identical ones.
     """
-    others = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType) and field.name not in keys]
+    integers = (field.name for field in rows.schema if isinstance(field.dataType, IntegralType))
+    others = [name for name in integers if name not in keys]
     return F.xxhash64(F.spark_partition_id(), *all_quoted(others[:1]))

@@ -65,7 +65,7 @@ class RepairOptions:
     @property
     def guards(self) -> list[str]:
         """The names of the guards that are on."""
-        return [name.removeprefix("guard_") for name, is_on in vars(self).items() if name.startswith("guard_") and is_on]
+        return [name.removeprefix("guard_") for name, on in vars(self).items() if on and name.startswith("guard_")]
 
     @property
     def drops_contexts(self) -> bool:

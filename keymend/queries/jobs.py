@@ -40,7 +40,7 @@ def repair_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_id_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the accounts that administrators have redirected: repoint every reference and delete the given-up values."""
+    """Merge the accounts that administrators redirected: repoint every reference and delete the given-up values."""
     redirects = current_redirects(read_table(spark, data_dir, REDIRECTS))
     with scratch_scope():
         return given_map.apply_id_map(spark, data_dir, redirects, trial_output(spark), "from_id", "to_id").report

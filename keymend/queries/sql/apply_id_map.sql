@@ -2,7 +2,9 @@
 -- uses: resolve_id_map_chains
 WITH
     id_map AS (
-        SELECT from_id, final_id FROM resolve_id_map_chains WHERE n_hops > 0 AND final_id IN (SELECT id FROM prop_value)),
+        SELECT from_id, final_id
+        FROM resolve_id_map_chains
+        WHERE n_hops > 0 AND final_id IN (SELECT id FROM prop_value)),
     contexts AS (
         SELECT id, prop1_id, coalesce(a.from_id, b.from_id, c.from_id) IS NOT NULL AS updated,
                [coalesce(a.final_id, value1_prop_id), coalesce(b.final_id, value2_prop_id),
@@ -42,7 +44,8 @@ WITH
         FROM audit_entry e
         LEFT JOIN apps a ON a.id = audit_app_id
         LEFT JOIN id_map ON from_id = audit_user_id)
-SELECT table_name, count(kept) AS n_in, count(*) FILTER (kept) AS n_out, count(*) FILTER (kept AND updated) AS n_updated,
+SELECT table_name, count(kept) AS n_in, count(*) FILTER (kept) AS n_out,
+       count(*) FILTER (kept AND updated) AS n_updated,
        coalesce(sum(list_sum(ids)) FILTER (kept), 0)::DECIMAL(38, 0) AS id_sum
 FROM unnest([
     'prop_class', 'prop_string_value', 'prop_value', 'prop_unique_ctx', 'prop_link', 'audit_app', 'audit_entry'

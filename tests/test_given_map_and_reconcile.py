@@ -27,7 +27,8 @@ def test_given_map_merges_values_contexts_and_apps_once(spark, table, tmp_path):
     )
     assert dict(read_rows(once, APPLIED_MAP)) == {878: 3, 2: 3, 72: 5}
     assert read_rows(once, DROPPED_CONTEXTS) == [(39, 4, 81, 86, 3, 50)]
-    assert sorted(read_rows(once, SET_ASIDE)) == [(81, None, "circular"), (82, None, "circular"), (86, 404, "missing_value")]
+    set_aside = [(81, None, "circular"), (82, None, "circular"), (86, 404, "missing_value")]
+    assert sorted(read_rows(once, SET_ASIDE)) == set_aside
     assert apply_id_map(spark, str(once), pairs, str(twice)).report.where("n_updated > 0 OR n_in > n_out").isEmpty()
 
 
@@ -35,7 +36,8 @@ def test_reconcile_tells_unrepaired_lost_and_foreign_rows_apart(spark, tmp_path)
     store = small_store()
     expected, _ = row_by_row.repair(store)
     # The classes were never repaired, one link was lost, and one entry was stored twice.
-    found = {**expected, CLASSES: store[CLASSES], LINKS: expected[LINKS][1:], ENTRIES: expected[ENTRIES] + store[ENTRIES][:1]}
+    found = {**expected, CLASSES: store[CLASSES], LINKS: expected[LINKS][1:]}
+    found[ENTRIES] = expected[ENTRIES] + store[ENTRIES][:1]
     places = write_store(tmp_path / "in" / "backup", store), write_store(tmp_path / "in" / "found", found)
     untouched = files_in(tmp_path / "in")
 
