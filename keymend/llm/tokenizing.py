@@ -3,7 +3,7 @@
 import json
 import os
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +16,9 @@ from tokenizers import Tokenizer
 from keymend.llm.arrays import bounds_of, from_lists, ranges
 
 TOKEN_ID = np.dtype("<u4")
+# A worker remembers the words that it meets first, which include the frequent ones.
 MAX_REMEMBERED_WORDS = 1_000_000
+WORDS_PER_CALL = 1000
 
 # Normalisation steps that never look across white space.
 _LOCAL_NORMALIZERS = (
@@ -77,14 +79,23 @@ class Encoder:
         return ids, bounds_of(lengths[picks])[unit_bounds]
 
     def _recall(self, words: list[str]) -> list[bytes]:
-        if len(self._remembered) > MAX_REMEMBERED_WORDS:
-            self._remembered.clear()
         encoded = list(map(self._remembered.get, words))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(new, self._encode_each([words[place] for place in new])):
-            encoded[place] = self._remembered[words[place]] = ids
+        unknown = [place for place, ids in enumerate(encoded) if ids is None]
+        for start in range(0, len(unknown), WORDS_PER_CALL):
+            places = unknown[start : start + WORDS_PER_CALL]
+            learned = self._encode_words([words[place] for place in places])
+            for place, ids in zip(places, learned.values()):
+                encoded[place] = ids
+            if len(self._remembered) < MAX_REMEMBERED_WORDS:
+                self._remembered.update(learned)
         return encoded
 
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, TOKEN_ID).tobytes()
+        bounds = TOKEN_ID.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return {word: ids[start:end] for word, (start, end) in zip(words, pairwise(bounds.tolist()))}
+
     def _encode_each(self, texts: list[str]) -> list[bytes]:
         # One call per text keeps to the task's own core; a batch call would start a thread for every core.
         return [np.array(self._tokenizer.encode(t, add_special_tokens=False).ids, TOKEN_ID).tobytes() for t in texts]
