@@ -75,7 +75,8 @@ class DigestIndex:
         """
         digests = freeze(docs.select(F.col("doc_id").cast("long"), text_digest().alias("text_sha256")))
         groups = digests.groupBy("text_sha256").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("group_size"))
-        groups = groups.repartition(self.n_buckets, "text_sha256")
+        # Frozen, or Spark would move the anti-join below the aggregate and send all copies of a text to one task.
+        groups = freeze(groups).repartition(self.n_buckets, "text_sha256")
         with self.as_table() as table:
             unseen = self.merge_join(groups, table, "anti")
             unseen.select("text_sha256", "first_id").write.insertInto(table)
