@@ -4,7 +4,7 @@ One classifier sees a document's text and another its metadata and layout. In ea
 unlabelled documents with both, and each hands the ones that it is surest of to the other as examples. Both are
 then calibrated on labelled rows that they weren't fitted on, and a last model weighs the two.
 
-The driver holds the examples only: at most ``max_training_rows + 2 * n_exchanges * labels_per_exchange`` rows.
+Only the examples are collected: at most ``max_training_rows + 2 * n_exchanges * labels_per_exchange`` rows.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
