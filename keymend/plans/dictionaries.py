@@ -19,6 +19,8 @@ from keymend.operators.remap import delete_copies, repoint
 from keymend.operators.rewrite import Rewrite
 from keymend.plans.options import RepairOptions
 from keymend.plans.stage import Stage, work_table
+from keymend.sources.scratch import freeze
+from keymend.sources.sizes import fits_broadcast
 from keymend.sources.work_tables import WorkTables
 from keymend.store import CLASS_KEY, CLASSES, STRING_KEY, STRINGS, VALUE_KEY, VALUES, Tables, string_class_ids
 
@@ -78,8 +80,7 @@ class NewestCopies(DictionaryStage):
             )
         )
 
-    @work_table
-    def affected_values(self) -> DataFrame:
+    def _affected_values(self) -> DataFrame:
         """The values of those classes, with ``_payload``: a copied string's id replaced by its original's.
 
         All other values pass the repair without being shuffled.
@@ -97,7 +98,7 @@ class NewestCopies(DictionaryStage):
 
     def repointed_values(self) -> Rewrite:
         """The first change to the values on its own: the newest string class switches to original strings."""
-        rows = self._with_unaffected_values(self.affected_values)
+        rows = self._with_unaffected_values(self._affected_values())
         assignments = {"long_value": F.coalesce("_payload", "long_value")}
         return self._with_given_names(VALUES, Rewrite(rows, self.tables[VALUES].columns, assignments))
 
@@ -118,8 +119,9 @@ class NewestCopies(DictionaryStage):
     @work_table
     def value_matches(self) -> DataFrame:
         """The affected values, each with the figures of its key in the original class, if that is taken."""
-        affected, holders = together(self.work.spark, lambda: self.affected_values, lambda: self.key_holders)
-        return lookup_join(affected, holders, _KEY_IN_ORIGINAL_CLASS)
+        affected, few_keys = together(self.work.spark, self._affected_values, lambda: fits_broadcast(self.key_holders))
+        # A join that can't broadcast reads its rows twice, and these are the result of a join themselves.
+        return lookup_join(affected if few_keys else freeze(affected), self.key_holders, _KEY_IN_ORIGINAL_CLASS)
 
     @property
     def ambiguous_values(self) -> DataFrame:

@@ -32,6 +32,14 @@ EXPECTED = {
     "context_collisions": [(71, 38, 913, 916, 879, 81, 86, 3, 685)],
     "context_collisions_partial": [(71, 81, 86, 3, 3, 2, 38), (75, 2, 82, 3, 1, 2, 74)],
     "context_content_conflicts": [(71, 38, 1, 1, 1, False)],
+    "context_reachability": [
+        (38, "publicLinks", True, True),
+        (71, "publicLinks", False, False),
+        (72, "publicLinks", False, True),
+        (73, "path", False, False),
+        (74, "admin", True, True),
+        (75, "admin", False, True),
+    ],
     "audit_log_restored": [
         (1, NOON, "app-b", "admin", False),
         (2, NOON, "app-b", "admin", True),

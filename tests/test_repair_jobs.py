@@ -94,7 +94,7 @@ def test_stopped_repair_continues_where_it_left_off(spark, tmp_path):
     with pytest.raises(StoppedError):
         repair_resumably(spark, source, str(output), stop_before=lambda name: True)
     work_files = files_in(output)
-    assert len(list(output.glob("_work*/*/_SUCCESS"))) == 9 and not list(output.glob("*.parquet"))
+    assert len(list(output.glob("_work*/*/_SUCCESS"))) == 8 and not list(output.glob("*.parquet"))
 
     with pytest.raises(StoppedError):
         repair_resumably(spark, source, str(output), stop_before=lambda name: name == LINKS)
