@@ -3,7 +3,7 @@
 import json
 import os
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -62,43 +62,43 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = markers_as_text
         self._by_word = _encodes_word_by_word(json.loads(definition))
-        self._remembered: dict[str, bytes] = {}
+        self._known_words = pa.array([], pa.string())
+        self._known_ids, self._known_lengths = np.zeros(0, TOKEN_ID), np.zeros(0, np.int64)
         self.n_ids = self._tokenizer.get_vocab_size()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, none of which may be null, end to end, and each text's bounds in them."""
-        if self._by_word:
-            units, unit_bounds = from_lists(pc.ascii_split_whitespace(texts))
-        else:
-            units, unit_bounds = texts, np.arange(len(texts) + 1)
-        units = units.dictionary_encode()
-        distinct, picks = units.dictionary.to_numpy(zero_copy_only=False).tolist(), units.indices.to_numpy()
-        encoded = self._recall(distinct) if self._by_word else self._encode_each(distinct)
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // TOKEN_ID.itemsize
-        ids = np.frombuffer(b"".join(encoded), TOKEN_ID)[ranges(bounds_of(lengths)[picks], lengths[picks])]
-        return ids, bounds_of(lengths[picks])[unit_bounds]
-
-    def _recall(self, words: list[str]) -> list[bytes]:
-        encoded = list(map(self._remembered.get, words))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(unknown), WORDS_PER_CALL):
-            places = unknown[start : start + WORDS_PER_CALL]
-            learned = self._encode_words([words[place] for place in places])
-            for place, ids in zip(places, learned.values()):
-                encoded[place] = ids
-            if len(self._remembered) < MAX_REMEMBERED_WORDS:
-                self._remembered.update(learned)
-        return encoded
-
-    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN_ID).tobytes()
-        bounds = TOKEN_ID.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return {word: ids[start:end] for word, (start, end) in zip(words, pairwise(bounds.tolist()))}
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
+        return self._encode_by_word(texts) if self._by_word else self._encode_whole(texts)
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        numbered = texts.dictionary_encode()
         # One call per text keeps to the task's own core; a batch call would start a thread for every core.
-        return [np.array(self._tokenizer.encode(t, add_special_tokens=False).ids, TOKEN_ID).tobytes() for t in texts]
+        each = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in numbered.dictionary.to_pylist()]
+        ids, lengths = np.fromiter(chain.from_iterable(each), TOKEN_ID), np.fromiter(map(len, each), np.int64)
+        return _pick(ids, lengths, numbered.indices.to_numpy())
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words, word_bounds = from_lists(pc.ascii_split_whitespace(texts.cast(pa.string())))
+        # The known words go first, so they keep their numbers, and the new ones are numbered after them.
+        numbered, n_known = pa.concat_arrays([self._known_words, words]).dictionary_encode(), len(self._known_words)
+        starts = range(n_known, len(numbered.dictionary), WORDS_PER_CALL)
+        learned = [self._encode_words(numbered.dictionary[start : start + WORDS_PER_CALL]) for start in starts]
+        ids, lengths = map(np.concatenate, zip((self._known_ids, self._known_lengths), *learned))
+        if n_known < MAX_REMEMBERED_WORDS:
+            self._known_words, self._known_ids, self._known_lengths = numbered.dictionary, ids, lengths
+        picked, bounds = _pick(ids, lengths, numbered.indices[n_known:].to_numpy())
+        return picked, bounds[word_bounds]
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids, end to end, and how many each word has."""
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        encoding = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, TOKEN_ID), np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
+
+
+def _pick(ids: np.ndarray, lengths: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbered runs of ids, end to end, and their bounds."""
+    return ids[ranges(bounds_of(lengths)[picks], lengths[picks])], bounds_of(lengths[picks])
 
 
 @lru_cache(maxsize=1)
