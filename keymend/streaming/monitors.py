@@ -1,4 +1,7 @@
-"""Streams that keep one stored row per key, whatever the order in which the input arrives."""
+"""Streams that keep one stored row per key, whatever the order in which the input arrives.
+
+Every micro-batch makes one version of the table, so a version's number is that of its micro-batch.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,18 +25,27 @@ def monitor_string_copies(
     """Keep a table of the strings that are stored more than once, to notice if the fault returns.
 
     It has each group's lowest and highest id, its ``n_rows``, and ``n_mixed``, those with a mixed-case key.
+
+    The state knows a text only by its SHA-256, so a long note takes no more room there than a name. A group changes
+    only when one of its rows arrives, and that row supplies the text.
     """
-    groups = (
-        read_stream(spark, source, SCHEMAS[STRINGS], options)
-        .groupBy(*STRING_KEY)
-        .agg(
-            F.min("id").alias("before_id"),
-            F.max("id").alias("after_id"),
-            F.count("*").alias("n_rows"),
-            F.count_if(is_mixed_case("string_end_lower")).alias("n_mixed"),
-        )
-    )
-    return _upsert_changes(groups.where(F.col("n_rows") > 1), string_copies_table(spark, destination), options)
+    strings = read_stream(spark, source, SCHEMAS[STRINGS], options)
+    strings, key = strings.withColumn("digest", F.unhex(F.sha2("string_value", 256))), ["digest", "string_crc"]
+    figures = {
+        "before_id": F.min("id"),
+        "after_id": F.max("id"),
+        "n_rows": F.count("*"),
+        "n_mixed": F.count_if(is_mixed_case("string_end_lower")),
+    }
+    groups = strings.groupBy(*key).agg(*(figure.alias(name) for name, figure in figures.items())).where("n_rows > 1")
+    groups_and_texts = groups.unionByName(strings.select(*key, "string_value"), allowMissingColumns=True)
+    table = string_copies_table(spark, destination)
+
+    def upsert(batch: DataFrame, _: int) -> None:
+        filled = (F.first(name, ignorenulls=True).alias(name) for name in ("string_value", *figures))
+        table.upsert(batch.groupBy(*key).agg(*filled).dropna(subset="n_rows").select(*STRING_KEY, *figures))
+
+    return start_stream(groups_and_texts, table.folder, upsert, table.has_version, options)
 
 
 def id_map_table(spark: SparkSession, destination: str) -> VersionedTable:
@@ -46,9 +58,5 @@ def maintain_id_map(
 ) -> StreamingQuery:
     """Keep a table of the `current_redirects`. An older decision that comes late never replaces a newer one."""
     redirects = current_redirects(read_stream(spark, source, REDIRECT_SCHEMA, options))
-    return _upsert_changes(redirects, id_map_table(spark, destination), options)
-
-
-def _upsert_changes(groups: DataFrame, table: VersionedTable, options: StreamOptions) -> StreamingQuery:
-    """Every micro-batch makes one version, so a version's number is that of its micro-batch."""
-    return start_stream(groups, table.folder, lambda batch, _: table.upsert(batch), table.has_version, options)
+    table = id_map_table(spark, destination)
+    return start_stream(redirects, table.folder, lambda batch, _: table.upsert(batch), table.has_version, options)

@@ -10,7 +10,7 @@ from keymend.jobs.entry_maps import EntryMaps
 from keymend.sources import parquet, versioned
 from keymend.store import ENTRIES, ID_MAP_SCHEMA, REDIRECTS, STRINGS
 from keymend.streaming import entries, monitors
-from keymend.streaming.runner import StreamOptions
+from keymend.streaming.runner import CHECKPOINT, StreamOptions
 from tests.stores import NOON, word
 from tests.support import bag, setting, write_rows
 
@@ -101,6 +101,22 @@ def test_string_copies_are_found_however_far_apart(spark, deliver, output):
     assert bag(monitors.string_copies_table(spark, output).read()) == bag(expected)
 
 
+def test_string_monitor_keeps_no_text_in_its_state_and_survives_a_crash(spark, deliver, output, monkeypatch):
+    note = "a long note " * 2000
+    source = deliver(STRINGS, word(1, note), word(2, ""))
+
+    def start():
+        return monitors.monitor_string_copies(spark, source, output, FILE_BY_FILE)
+
+    crash(monkeypatch, versioned, start, after_commit=True)
+    deliver(STRINGS, word(7, note), word(8, note + "!"), (9, None, None, word(0, "")[3]))
+    start().awaitTermination()
+
+    assert bag(monitors.string_copies_table(spark, output).read()) == bag([(note, word(0, note)[3], 1, 7, 2, 0)])
+    state = spark.read.format("statestore").load(f"{output}/{CHECKPOINT}").collect()
+    assert len(state) == 4 and all(len(str(row)) < 500 for row in state)
+
+
 def test_older_redirect_that_comes_late_replaces_nothing(spark, deliver, output):
     source = deliver(REDIRECTS, (1, 10, NOON), (2, 20, None), (3, 30, NOON))
     monitors.maintain_id_map(spark, source, output).awaitTermination()
