@@ -4,6 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# These can be set only before the session starts.
+STARTUP_SETTINGS = {
+    # Recording the Python call site of every column expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One repair generates more classes than the 100 that Spark keeps, and its preview and checks need them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # An application has one session, and a class loader of its own makes executors ask for every generated name.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 DEFAULT_SETTINGS = {
     # Split a skewed join partition even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -15,13 +24,11 @@ DEFAULT_SETTINGS = {
 def build_session(
     app_name: str = "keymend", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session. Settings given here or to ``spark-submit`` win over `DEFAULT_SETTINGS`."""
+    """Get or create a session. ``settings`` win over all others, and ``spark-submit``'s over `DEFAULT_SETTINGS`."""
     builder = SparkSession.builder.appName(app_name)
     if master is not None:
         builder = builder.master(master)
-    # Recording the Python call site of every column expression makes wide plans slow to build.
-    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     for name, value in DEFAULT_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
