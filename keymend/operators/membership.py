@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keymend.arguments import On, key_pairs
-from keymend.concurrency import together
+from keymend.concurrency import for_each, together
 from keymend.functions.columns import all_quoted, quoted, unused_name
 from keymend.functions.conditions import all_of, any_of
 from keymend.operators.joins import lookup_join
 from keymend.operators.skew import KeyProfiles
 from keymend.sources.scratch import freeze_if_large
+from keymend.sources.sizes import fits_broadcast
 
 # The columns of a key that hold a value; the others are null.
 NullPattern = tuple[str, ...]
@@ -78,43 +79,40 @@ def flag_possibly_in(
     if () in list_patterns:
         return df.withColumn(flag, F.lit(True))
 
-    flagged, hits, profiles = df, [], KeyProfiles(df, *list_patterns)
-    for filled in list_patterns:
-        comparable = {
-            tuple(column for column in filled if column in pattern)
-            for pattern in row_patterns
-            if not (through_nulls_only and pattern == filled == columns)
-        }
-        if comparable:
-            has_pattern = all_of((F.isnotnull if name in filled else F.isnull)(quoted(name)) for name in columns)
-            hits.append(unused_name(f"_hit_{len(hits)}", df))
-            keys = listed.where(has_pattern).select(*all_quoted(filled))
-            flagged = flag_wildcard_match(flagged, keys, hits[-1], comparable, keys_from=profiles)
-    return flagged.withColumn(flag, any_of(F.col(hit) for hit in hits)).drop(*hits)
-
-
-def flag_wildcard_match(
-    df: DataFrame,
-    keys: DataFrame,
-    flag: str,
-    patterns: Collection[NullPattern] | None = None,
-    keys_from: KeyProfiles | None = None,
-) -> DataFrame:
+    def comparable(filled: NullPattern) -> set[NullPattern]:
+        patterns = (pattern for pattern in row_patterns if not (through_nulls_only and pattern == filled == columns))
+        return {tuple(column for column in filled if column in pattern) for pattern in patterns}
+
+    def index_of(filled: NullPattern) -> DataFrame:
+        has_pattern = all_of((F.isnotnull if name in filled else F.isnull)(quoted(name)) for name in columns)
+        return _wildcard_index(listed.where(has_pattern).select(*all_quoted(filled)), comparable(filled), hits[filled])
+
+    hits = {filled: unused_name(f"_hit_{n}", df) for n, filled in enumerate(list_patterns) if comparable(filled)}
+    flagged, profiles = df, KeyProfiles(df, *hits)
+    for filled, index in for_each(df.sparkSession, hits, index_of).items():
+        flagged = lookup_join(flagged, index, filled, null_safe=True, keys_from=profiles)
+    return flagged.withColumn(flag, any_of(map(F.isnotnull, hits.values()))).drop(*hits.values())
+
+
+def flag_wildcard_match(df: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Flag the rows that equal one of the null-free ``keys``, a null in a row matching anything.
 
     ``keys`` has the key columns only, under their names in ``df``. Each key is listed once per null
-    pattern that the rows may have (all of them by default), with nulls in the same places, so that one
-    null-safe equi-join finds every match.
+    pattern that a row may have, with nulls in the same places, so that one null-safe equi-join finds every match.
     """
+    index = _wildcard_index(keys, _every_pattern(keys.columns), flag)
+    return lookup_join(df, index, keys.columns, null_safe=True).withColumn(flag, F.isnotnull(flag))
+
+
+def _wildcard_index(keys: DataFrame, patterns: Collection[NullPattern], flag: str) -> DataFrame:
+    """Each key once per pattern, with a true ``flag``. It is measured here, where several can be at once."""
     variants = [
         F.struct(*(F.when(F.lit(name in pattern), F.col(quoted(name))).alias(name) for name in keys.columns))
-        for pattern in sorted(_every_pattern(keys.columns) if patterns is None else patterns)
+        for pattern in sorted(patterns)
     ]
-    index = freeze_if_large(keys.select(F.inline(F.array(*variants))).distinct())
-    joined = lookup_join(
-        df, index.withColumn(flag, F.lit(True)), keys.columns, null_safe=True, keys_from=keys_from
-    )
-    return joined.withColumn(flag, F.isnotnull(flag))
+    index = freeze_if_large(keys.select(F.inline(F.array(*variants))).distinct()).withColumn(flag, F.lit(True))
+    fits_broadcast(index)
+    return index
 
 
 def _every_pattern(columns: Sequence[str]) -> list[NullPattern]:
