@@ -35,8 +35,9 @@ from keymend.sources.scratch import freeze
 
 DISCOUNT = 0.75
 STEM_BYTES = 6
-# The G statistic that a difference between the classes reaches by chance once in a thousand times.
-MIN_EVIDENCE = 10.83
+# The G statistics that a difference between the classes reaches by chance so often. A sample holds up to millions
+# of expressions, and each that passes by chance raises false alarms, so a bigram must pass the strictest test.
+ONE_IN_100, ONE_IN_10_000, ONE_IN_A_MILLION = 6.63, 15.14, 23.93
 # How much more frequent an expression must be in one class than in the other.
 MIN_RATIO = 3.0
 
@@ -111,11 +112,11 @@ def fit_class_models(texts: DataFrame, max_entries: int) -> ClassModels:
     )
     # One long text gives a word many contexts, and a group of near copies gives it many texts. It takes both.
     word_texts, contexts = _Counts.of(words, "texts"), _Counts.of(words, "contexts")
-    words = words.withColumn("word_differs", word_texts.differ() & contexts.differ())
+    words = words.withColumn("word_differs", word_texts.differ(ONE_IN_100) & contexts.differ(ONE_IN_10_000))
     word_probabilities = _word_level(words.select("word", *contexts.smoothed(F.col("word_differs"))), max_entries)
 
     bigram_texts = _Counts.of(bigrams, "texts")
-    differs = F.isnotnull("word_differs") | bigram_texts.differ()
+    differs = F.isnotnull("word_differs") | bigram_texts.differ(ONE_IN_A_MILLION)
     bigrams = lookup_join(bigrams, freeze(words.where("word_differs").select("word", "word_differs")), "word")
     smoothed = bigrams.select("previous", "word", *bigram_texts.smoothed(differs))
     return ClassModels(*_bigram_level(smoothed, max_entries), word_probabilities)
@@ -163,13 +164,13 @@ class _Counts:
         """What each count would be if its class were as large as both together."""
         return [count / share for count, share in zip(self.columns, self.shares)]
 
-    def differ(self) -> Column:
-        """Whether the classes differ by `MIN_RATIO`, and by more than chance in a likelihood-ratio test."""
+    def differ(self, min_evidence: float) -> Column:
+        """Whether the classes differ by `MIN_RATIO`, and by ``min_evidence`` in a likelihood-ratio test."""
         terms = (
             F.when(count > 0, 2 * count * F.log(scaled / sum(self.columns))).otherwise(0.0)
             for count, scaled in zip(self.columns, self._scaled)
         )
-        return (sum(terms) >= MIN_EVIDENCE) & (F.greatest(*self._scaled) >= MIN_RATIO * F.least(*self._scaled))
+        return (sum(terms) >= min_evidence) & (F.greatest(*self._scaled) >= MIN_RATIO * F.least(*self._scaled))
 
     def smoothed(self, differs: Column) -> list[Column]:
         """``shared``, and ``count_0`` and ``count_1``, which equal it except where the expression ``differs``."""

@@ -45,6 +45,15 @@ def test_rare_expressions_get_the_plain_kneser_ney_estimate_of_the_shared_counts
     assert models.probabilities(np.array([a]), np.array([b])) == pytest.approx(direct + (1 - direct) * continuation)
 
 
+def test_phrase_that_a_few_toxic_texts_share_by_chance_raises_no_alarm(table):
+    texts = enumerate(corpus(300))
+    rows = [(f"{text} so far" if number < 25 and label else f"far {text} so", label) for number, (text, label) in texts]
+    model = fit_class_models(table("text string, label int", *rows), 10_000)
+    so, far = Bigrams.of(pa.array(["so far"])).word
+    ordinary, toxic = model.probabilities(np.array([so]), np.array([far]))[0]
+    assert toxic == pytest.approx(ordinary, rel=0.05)
+
+
 def test_held_out_documents_are_classified(spark, data_root):
     folder = data_root / "sf0.1"
     scored = toxicity_scores(spark, str(folder)).join(spark.read.parquet(str(folder / "labels.parquet")), "doc_id")
