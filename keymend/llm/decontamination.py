@@ -3,7 +3,7 @@
 1. A *seed* is a run of ``min_match`` words; every tile is made of seeds that both sides share.
 2. One scan cuts each document down to the words in seeds that pass a bit filter of the benchmark's seeds.
 3. Spark joins those seeds to the items', and keeps the pairs that share enough to reach the coverage.
-4. Each such pair is tiled.
+4. Each such pair is tiled. Items with one text are tiled as one, so copies on both sides never meet pair by pair.
 
 The filter has a fixed size and misses no seed, so a benchmark of any size gives whole results.
 """
@@ -33,7 +33,7 @@ STOCK_PHRASE_ITEMS = 16
 
 _DOCUMENT = ["doc_id", "text_key"]
 _MATCHES = (
-    "doc_id long, text_key long, item_id long, coverage double, "
+    "doc_id long, text_key long, item_id long, n_items long, coverage double, "
     "tiles array<struct<item_start: long, doc_start: long, length: long>>"
 )
 
@@ -45,15 +45,16 @@ def benchmark_matches(
 
     Words are compared without ASCII punctuation and case. A null or empty text matches nothing, and neither
     does an item of fewer than ``min_match`` words. Rows that repeat an id and a text count once; rows that only
-    share an id, or lack one, are matched separately. If either table is empty, so is the result.
+    share an id, or lack one, are matched separately. Items with equal texts give one pair, under their lowest id.
+    If either table is empty, so is the result.
 
     Args:
         benchmark: ``item_id`` and ``text``.
         min_match: the words of the shortest tile.
 
     Returns:
-        ``doc_id``, ``text_key`` (see `corpus.text_key`), ``item_id``, ``coverage`` and ``tiles``: longest first,
-        each with ``item_start``, ``doc_start`` and ``length`` in words from 0.
+        ``doc_id``, ``text_key`` (see `corpus.text_key`), ``item_id``, ``n_items`` (that have its text), ``coverage``
+        and ``tiles``: longest first, each with ``item_start``, ``doc_start`` and ``length`` in words from 0.
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
@@ -91,7 +92,7 @@ def flag_contamination(
     """
     best = F.min(F.struct((-F.col("coverage")).alias("rank"), "item_id", "coverage", F.size("tiles").alias("n_tiles")))
     matches = benchmark_matches(docs, benchmark, min_match, min_coverage)
-    found = freeze(matches.groupBy(*_DOCUMENT).agg(F.count("*").alias("n_items"), best.alias("best")))
+    found = freeze(matches.groupBy(*_DOCUMENT).agg(F.sum("n_items").alias("n_items"), best.alias("best")))
     rows = id_and_text(docs).select("doc_id", text_key().alias("text_key"))
     return lookup_join(freeze(rows), found, _DOCUMENT, null_safe=True).select(
         "doc_id",
@@ -104,15 +105,17 @@ def flag_contamination(
 
 
 def _read_items(benchmark: DataFrame, min_match: int) -> DataFrame:
-    """The distinct items, each with a number of its own, its words and its seeds in order."""
+    """The distinct texts of the items, each with a number of its own, its words and its seeds in order."""
 
     def split(block: pa.RecordBatch) -> Columns:
         words = hash_words(block["text"], BY_PUNCTUATION)
         seeds = hash_ngrams(words, min_match)
-        return {"item_id": block["item_id"], "item_words": to_lists(*words), "seeds": to_lists(*seeds)}
+        carried = {name: block[name] for name in ("item_id", "n_items")}
+        return {**carried, "item_words": to_lists(*words), "seeds": to_lists(*seeds)}
 
-    texts = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-    items = map_texts(texts, split, "item_id long, item_words array<long>, seeds array<long>")
+    rows = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
+    texts = rows.groupBy("text").agg(F.min("item_id").alias("item_id"), F.count("*").alias("n_items"))
+    items = map_texts(texts, split, "item_id long, n_items long, item_words array<long>, seeds array<long>")
     return freeze(items.withColumn("item", F.monotonically_increasing_id()))
 
 
@@ -179,7 +182,7 @@ def _tile_pairs(batches: Iterator[pa.RecordBatch], min_match: int) -> Iterator[C
         pairs = list(zip(*(per_row(batch[name]) for name in ("item_words", "doc_words", "positions"))))
         tilings = [greedy_tiles(*pair, min_match) for pair in pairs]
         yield {
-            **{name: batch[name] for name in (*_DOCUMENT, "item_id")},
+            **{name: batch[name] for name in (*_DOCUMENT, "item_id", "n_items")},
             "coverage": [sum(tile.length for tile in tiles) / len(pair[0]) for pair, tiles in zip(pairs, tilings)],
             "tiles": tilings,
         }

@@ -76,6 +76,13 @@ def test_odd_rows(spark, table):
     assert bag(verdicts) == bag((doc_id, *verdict) for (doc_id, _), verdict in zip(rows, expected))
 
 
+def test_copies_on_both_sides_give_one_pair_per_document(spark, table):
+    item = " ".join(prose(random.Random(5), 12))
+    docs = documents(spark, ((number, f"it says {item}") for number in range(500)))
+    found = benchmark_matches(docs, table(ITEMS, (None, item), *((number, item) for number in range(3, 2002))))
+    assert bag(found.select("doc_id", "item_id", "n_items", "coverage")) == bag((n, 3, 2000, 1.0) for n in range(500))
+
+
 def test_empty_tables(spark, table):
     assert flag_contamination(documents(spark, []), table(ITEMS, (1, "a b c d"))).isEmpty()
     assert not flag_contamination(documents(spark, [(1, "a b c d")]), table(ITEMS)).first().contaminated
