@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keymend.llm.corpus import lower_ascii, whole_text
 from keymend.operators.joins import lookup_join
+from keymend.operators.skew import KeyProfiles
 from keymend.sources.scratch import freeze
 from keymend.sources.work_tables import WorkTables
 
@@ -76,6 +77,7 @@ def propagate_trust(
         ``host``, ``trust`` and ``distrust`` for each host that was reached. Each sums to 1, or to 0 without seeds.
     """
     steps = _transition_shares(edges)
+    profiles = KeyProfiles(steps, ["side", "host"])
     seeds = seeds.dropna().select(F.when(F.col("trusted"), _SIDES[0]).otherwise(_SIDES[1]).alias("side"), "host")
     work = WorkTables(edges.sparkSession)
     state = work.materialize("0", seeds.distinct().withColumns({"is_seed": F.lit(True), "inflow": F.lit(0.0)}))
@@ -88,7 +90,7 @@ def propagate_trust(
     totals: dict[str, float] = {}
     for iteration in range(1, max_iterations + 1 if n_seeds else 0):
         ranks = state.select("side", "host", rank(1.0 if iteration == 1 else 1 - damping).alias("rank"))
-        flows = lookup_join(steps, ranks, ["side", "host"], "inner").select(
+        flows = lookup_join(steps, ranks, ["side", "host"], "inner", keys_from=profiles).select(
             "side", F.col("next_host").alias("host"), (F.col("rank") * F.col("share")).alias("inflow")
         )
         observation = Observation()

@@ -22,7 +22,7 @@ def exact_ranks(weights, seeds, damping):
     return np.linalg.solve(np.eye(len(weights)) - damping * steps.T, (1 - damping) * restart)
 
 
-def test_ranks_equal_the_exact_solution(table):
+def test_ranks_equal_the_exact_solution(table, either_join):
     rng, weights = random.Random(4), np.zeros((15, 15))
     edges = [(rng.randrange(12), rng.choice([0, rng.randrange(15)]), rng.randint(1, 3)) for _ in range(50)]
     for source, target, weight in edges:
