@@ -18,7 +18,7 @@ from keymend.llm.decontamination import benchmark_matches
 from keymend.llm.digest_index import DigestIndex
 from keymend.llm.jaccard_join import near_duplicate_groups
 from keymend.llm.packing import cut_pieces, pack_pieces
-from keymend.llm.queries import PACKING_TOKENIZER, training_labels
+from keymend.llm.queries import INDEX_BATCHES, PACKING_TOKENIZER, training_labels
 from keymend.llm.tokenizing import tokenizer_file
 from keymend.llm.toxicity import drop_toxic, fit_toxicity
 from keymend.queries.folder import read_table
@@ -32,7 +32,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each text, the one with the smallest id; one without an id only if there is no other."""
-    return DigestIndex(spark, str(scratch_folder(spark, "digests"))).new_documents(docs)
+    return DigestIndex(spark, str(scratch_folder(spark, "digests"))).new_documents(docs, INDEX_BATCHES)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

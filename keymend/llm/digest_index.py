@@ -13,6 +13,7 @@ from keymend.sources.files import SharedPath
 from keymend.sources.scratch import freeze
 
 _LAYOUT = "_LAYOUT.json"
+_COLUMNS = "text_sha256 STRING, keep_id BIGINT"
 # Every run of ASCII white space except a lone space, which would only be replaced by itself.
 _UNEVEN_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
@@ -52,7 +53,7 @@ class DigestIndex:
         name = f"keymend_digests_{uuid.uuid4().hex}"
         location = (self._folder / "digests").qualified().replace("\\", "\\\\").replace("'", "\\'")
         self._spark.sql(
-            f"CREATE EXTERNAL TABLE {name} (text_sha256 STRING, keep_id BIGINT) USING parquet "
+            f"CREATE EXTERNAL TABLE {name} ({_COLUMNS}) USING parquet "
             f"CLUSTERED BY (text_sha256) SORTED BY (text_sha256) INTO {self.n_buckets} BUCKETS LOCATION '{location}'"
         )
         try:
@@ -60,7 +61,7 @@ class DigestIndex:
         finally:
             self._spark.sql(f"DROP TABLE {name}")
 
-    def add(self, docs: DataFrame) -> DataFrame:
+    def add(self, docs: DataFrame, n_batches: int = 1) -> DataFrame:
         """Deduplicate a delivery within itself and against all earlier ones, and record its new texts.
 
         A text stays with the delivery that brought it first, and there with the smallest id. Adding a delivery
@@ -69,25 +70,32 @@ class DigestIndex:
         Null and empty texts are equal. A null id stays only if no equal text of its delivery has an id. Repeated
         rows are each returned and counted, with one verdict. An empty delivery gives no rows.
 
+        Args:
+            n_batches: a large delivery, such as the corpus that starts an index, can go in by batches of rising
+                ids. Each is joined to what the earlier ones appended and is committed on its own, so a failure
+                loses the append of one batch at most. The result is the same.
+
         Returns:
             For each row: ``doc_id``, ``keep_id``, ``group_size`` (the delivery's rows with this text), ``kept``
             and ``text_sha256``.
         """
+        if n_batches < 1:
+            raise ValueError("n_batches must be positive")
         digests = freeze(docs.select(F.col("doc_id").cast("long"), text_digest().alias("text_sha256")))
-        groups = digests.groupBy("text_sha256").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("group_size"))
-        # Frozen, or Spark would move the anti-join below the aggregate and send all copies of a text to one task.
-        groups = freeze(groups).repartition(self.n_buckets, "text_sha256")
+        groups = self._bucketed_groups(digests)
+        batches = [groups] if n_batches == 1 else map(self._bucketed_groups, _by_rising_id(digests, n_batches))
         with self.as_table() as table:
-            unseen = self.merge_join(groups, table, "anti")
-            unseen.select("text_sha256", "first_id").write.insertInto(table)
+            for batch in batches:
+                unseen = self.merge_join(batch, table, "anti")
+                unseen.select("text_sha256", "first_id").write.insertInto(table)
             keepers = freeze(self.merge_join(groups, table, "inner").drop("first_id"))
         return lookup_join(digests, keepers, "text_sha256").select(
             "doc_id", "keep_id", "group_size", F.equal_null("doc_id", "keep_id").alias("kept"), "text_sha256"
         )
 
-    def new_documents(self, docs: DataFrame) -> DataFrame:
+    def new_documents(self, docs: DataFrame, n_batches: int = 1) -> DataFrame:
         """`add` a delivery, and return the rows that stay with all their columns. Of repeated rows, one stays."""
-        verdicts = self.add(docs).groupBy("doc_id", "text_sha256", "kept").count()
+        verdicts = self.add(docs, n_batches).groupBy("doc_id", "text_sha256", "kept").count()
         irregular = freeze(verdicts.where("NOT kept OR count > 1"))
         single = without_documents(docs, irregular, text_sha256=text_digest())
         if irregular.where("kept").isEmpty():
@@ -99,3 +107,34 @@ class DigestIndex:
     def merge_join(self, digests: DataFrame, table: str, how: str) -> DataFrame:
         """Sort-merge join distinct digests to the index, opened by `as_table`, bucket by bucket."""
         return digests.join(self._spark.table(table).hint("merge"), "text_sha256", how)
+
+    def compact_into(self, folder: str, n_buckets: int | None = None) -> "DigestIndex":
+        """Copy the index to a new folder with one sorted file per bucket, and return the copy.
+
+        Every append adds a file to each bucket, so do this from time to time, with more buckets if the index has
+        outgrown them. The old index stays as it is.
+        """
+        SharedPath(self._spark, folder).require_empty()
+        compacted = DigestIndex(self._spark, folder, n_buckets or self.n_buckets)
+        # Read as plain files: Spark may drop the shuffle after a bucketed scan, and then write each bucket in parts.
+        stored = self._spark.read.schema(_COLUMNS).parquet(str(self._folder / "digests"))
+        with compacted.as_table() as table:
+            stored.repartition(compacted.n_buckets, "text_sha256").write.insertInto(table)
+        return compacted
+
+    def _bucketed_groups(self, digests: DataFrame) -> DataFrame:
+        """Each digest once, with its ``first_id`` and ``group_size``, in the buckets of the index."""
+        groups = digests.groupBy("text_sha256").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("group_size"))
+        # Frozen, or Spark would move the anti-join below the aggregate and send all copies of a text to one task.
+        return freeze(groups).repartition(self.n_buckets, "text_sha256")
+
+
+def _by_rising_id(rows: DataFrame, n_batches: int) -> Iterator[DataFrame]:
+    """Every row in one of at most ``n_batches`` of similar size. Rows without an id come last."""
+    shares = [number / n_batches for number in range(1, n_batches)]
+    last_ids = rows.agg(F.percentile_approx("doc_id", shares)).first()[0] or []
+    rest = rows
+    for last_id in sorted(set(last_ids)):
+        yield rest.where(F.col("doc_id") <= last_id)
+        rest = rows.where((F.col("doc_id") > last_id) | F.isnull("doc_id"))
+    yield rest

@@ -26,6 +26,7 @@ from keymend.queries.folder import read_table, trial_output
 
 SQL_FOLDER = Path(__file__).parent / "sql"
 
+INDEX_BATCHES = 3
 PACKING_TOKENIZER = "word_bpe_49k.json"
 CHAT_TOKENIZER = "byte_bpe_50k.json"
 URL_RULES = (
@@ -48,8 +49,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, the one that stays for its text, as the first delivery to a new digest index."""
-    return DigestIndex(spark, trial_output(spark)).add(read_table(spark, data_dir, "documents"))
+    """For every document, the one that stays for its text, as a new digest index takes them in batch by batch."""
+    return DigestIndex(spark, trial_output(spark)).add(read_table(spark, data_dir, "documents"), INDEX_BATCHES)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,11 @@ def verdicts(result):
     return bag(result.select("doc_id", "keep_id", "group_size", "kept"))
 
 
+def stored_digests(folder):
+    """The digests in each file of an index."""
+    return [pq.read_table(path)["text_sha256"].to_pylist() for path in folder.rglob("*.parquet")]
+
+
 def test_query_matches_its_sql(spark, data_root, either_join):
     folder = data_root / "sf0.01"
     assert_matches_sql(exact_duplicates(spark, str(folder)), DEFINITIONS["exact_duplicates"], folder)
@@ -28,11 +33,30 @@ def test_later_deliveries_meet_the_stored_index_and_only_append(spark, tmp_path)
         added = DigestIndex(spark, str(tmp_path)).add(later)
         assert verdicts(added) == bag([(1, 10, 1, False), (2, 2, 2, True), (3, 2, 2, False)])
 
-    stored = [pq.read_table(path)["text_sha256"].to_pylist() for path in tmp_path.rglob("*.parquet")]
+    stored = stored_digests(tmp_path)
     assert sum(map(len, stored)) == 31 and all(digests == sorted(digests) for digests in stored)
     assert len(first_files) == 3 and first_files.items() <= files_in(tmp_path).items()
 
 
+def test_batches_append_only_what_earlier_ones_lack_and_compact_to_a_file_per_bucket(spark, tmp_path):
+    # These ids are too large for a double to tell neighbours apart. The last batch brings no new text.
+    first = 1 << 55
+    docs = documents(spark, ((first + n, f"text {n % 60}") for n in reversed(range(120))))
+    expected = bag((first + n, first + n % 60, 2, n < 60) for n in range(120))
+    index = DigestIndex(spark, str(tmp_path / "grown"), n_buckets=2)
+
+    assert verdicts(index.add(docs, n_batches=3)) == expected
+    assert len(stored_digests(tmp_path / "grown")) == 4
+
+    for n_buckets in (2, 3):
+        assert verdicts(index.compact_into(str(tmp_path / str(n_buckets)), n_buckets).add(docs)) == expected
+        stored = stored_digests(tmp_path / str(n_buckets))
+        assert len(stored) == n_buckets and sum(map(len, stored)) == 60
+        assert all(digests == sorted(digests) for digests in stored)
+    with pytest.raises(DestinationInUseError):
+        index.compact_into(str(tmp_path / "grown"))
+
+
 def test_anti_join_merges_without_shuffling_the_index(spark, tmp_path):
     index = DigestIndex(spark, str(tmp_path), n_buckets=3)
     delivery = index.add(documents(spark, [(1, "a")])).select("text_sha256").repartition(3, "text_sha256")
@@ -41,12 +65,13 @@ def test_anti_join_merges_without_shuffling_the_index(spark, tmp_path):
     assert "SortMergeJoin" in plan and "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 1
 
 
-def test_odd_rows(spark, tmp_path):
+@pytest.mark.parametrize("n_batches", [1, 3])
+def test_odd_rows(spark, tmp_path, n_batches):
     rows = [(1, None), (2, ""), (3, " \r\n"), (4, VERY_LONG), (5, VERY_LONG + "!"), (6, "a  b"), (6, "a b")]
     rows += [(6, "A b"), (None, "a\vb"), (None, "a b")]
     docs, index = documents(spark, rows), DigestIndex(spark, str(tmp_path))
 
-    added = index.add(docs)
+    added = index.add(docs, n_batches)
 
     expected = [(1, 2, True), (1, 2, False), (3, 1, True), (4, 1, True), (5, 1, True), (6, 3, True), (6, 3, True)]
     expected += [(6, 1, True), (6, 3, False), (None, 1, True)]
@@ -56,7 +81,8 @@ def test_odd_rows(spark, tmp_path):
     assert staying.columns == docs.columns and bag(staying.select("doc_id")) == bag(zip([1, 3, 4, 5, 6, 6, None]))
 
 
-def test_empty_delivery_and_foreign_folder(spark, tmp_path):
-    assert DigestIndex(spark, str(tmp_path / "index")).add(documents(spark, [])).isEmpty()
+@pytest.mark.parametrize("n_batches", [1, 3])
+def test_empty_delivery_and_foreign_folder(spark, tmp_path, n_batches):
+    assert DigestIndex(spark, str(tmp_path / "index")).add(documents(spark, []), n_batches).isEmpty()
     with pytest.raises(DestinationInUseError):
         DigestIndex(spark, str(tmp_path))
