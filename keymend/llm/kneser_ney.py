@@ -14,8 +14,8 @@ A word that was seen twice, both times in class 1, says next to nothing, but tho
 few that tell. So an expression has counts of its own in each class only if they differ beyond chance. All others
 are smoothed by giving both classes the shared count.
 
-A long word is predicted in two steps, its stem and then the whole word, so that rare forms of one stem pool their
-evidence. A text counts each of its bigrams once, so that mere repetition weighs nothing.
+A text is read once with whole words and once for each length of stem, so that rare forms of one stem pool their
+evidence. It counts each of its bigrams once, so that mere repetition weighs nothing.
 """
 
 from dataclasses import dataclass
@@ -29,15 +29,15 @@ from pyspark.sql import functions as F
 from keymend.llm.arrays import HashIndex, mix, owners
 from keymend.llm.corpus import most_frequent
 from keymend.llm.tasks import Columns, map_texts
-from keymend.llm.words import BY_PUNCTUATION, HASH_BASE, Hashed, word_spans
+from keymend.llm.words import BY_PUNCTUATION, HASH_BASE, Hashed, WordSpans, word_spans
 from keymend.operators.joins import lookup_join
 from keymend.sources.scratch import freeze
 
 DISCOUNT = 0.75
-STEM_BYTES = 6
+STEM_BYTES = (4, 6)
 # The G statistics that a difference between the classes reaches by chance so often. A sample holds up to millions
-# of expressions, and each that passes by chance raises false alarms, so a bigram must pass the strictest test.
-ONE_IN_100, ONE_IN_10_000, ONE_IN_A_MILLION = 6.63, 15.14, 23.93
+# of expressions, and each that passes by chance raises false alarms, so each must pass the stricter test once.
+ONE_IN_20, ONE_IN_A_MILLION = 3.84, 23.93
 # How much more frequent an expression must be in one class than in the other.
 MIN_RATIO = 3.0
 
@@ -84,12 +84,14 @@ class Bigrams(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Bigrams":
-        words = _stems_and_words(texts)
-        text, previous = owners(words.bounds), np.append(_TEXT_START, words.hashes)
-        previous[words.bounds] = _TEXT_START
-        word_in_text = _pair_hash(text, words.hashes)
-        kept = _is_first(_pair_hash(previous[:-1], word_in_text))
-        return cls(text[kept], previous[:-1][kept], words.hashes[kept], _is_first(word_in_text)[kept])
+        spans = word_spans(texts, BY_PUNCTUATION)
+        readings = [spans.hashed(), *(_stems(spans, n_bytes) for n_bytes in STEM_BYTES)]
+        text = np.tile(owners(spans.bounds), len(readings))
+        previous = np.concatenate([_preceding(reading) for reading in readings])
+        word = np.concatenate([reading.hashes for reading in readings])
+        word_in_text = _pair_hash(text, word)
+        kept = np.flatnonzero(_is_first(_pair_hash(previous, word_in_text)))
+        return cls(text[kept], previous[kept], word[kept], _is_first(word_in_text[kept]))
 
 
 def fit_class_models(texts: DataFrame, max_entries: int) -> ClassModels:
@@ -112,7 +114,7 @@ def fit_class_models(texts: DataFrame, max_entries: int) -> ClassModels:
     )
     # One long text gives a word many contexts, and a group of near copies gives it many texts. It takes both.
     word_texts, contexts = _Counts.of(words, "texts"), _Counts.of(words, "contexts")
-    words = words.withColumn("word_differs", word_texts.differ(ONE_IN_100) & contexts.differ(ONE_IN_10_000))
+    words = words.withColumn("word_differs", word_texts.differ(ONE_IN_20) & contexts.differ(ONE_IN_A_MILLION))
     word_probabilities = _word_level(words.select("word", *contexts.smoothed(F.col("word_differs"))), max_entries)
 
     bigram_texts = _Counts.of(bigrams, "texts")
@@ -126,13 +128,15 @@ def _pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first * HASH_BASE + second)
 
 
-def _stems_and_words(texts: pa.Array) -> Hashed:
-    spans = word_spans(texts, BY_PUNCTUATION)
-    long_words = np.flatnonzero(spans.ends - spans.starts > STEM_BYTES)
-    starts = spans.starts[long_words]
-    stems = spans._replace(starts=starts, ends=starts + STEM_BYTES).hashed().hashes
-    hashes = np.insert(spans.hashed().hashes, long_words, stems)
-    return Hashed(hashes, spans.bounds + np.searchsorted(long_words, spans.bounds))
+def _stems(words: WordSpans, n_bytes: int) -> Hashed:
+    return words._replace(ends=np.minimum(words.ends, words.starts + n_bytes)).hashed()
+
+
+def _preceding(words: Hashed) -> np.ndarray:
+    """The word before each word of its text."""
+    shifted = np.append(_TEXT_START, words.hashes)
+    shifted[words.bounds] = _TEXT_START
+    return shifted[:-1]
 
 
 def _is_first(hashes: np.ndarray) -> np.ndarray:

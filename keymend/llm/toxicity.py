@@ -27,7 +27,7 @@ class ToxicityModel:
 
     def score(self, text: str = "text") -> Column:
         """The probability that the whole text is toxic. A null or wordless text scores 0."""
-        logit = _log_ratio(self.class_models, text) * float(self.calibration.weights[0]) + self.calibration.bias
+        logit = _evidence(self.class_models, text) * float(self.calibration.weights[0]) + self.calibration.bias
         return F.coalesce(0.5 * (1 + F.tanh(logit / 2)), F.lit(0.0))
 
 
@@ -53,11 +53,11 @@ def fit_toxicity(
         )
         class_models = docs.sparkSession.sparkContext.broadcast(fit_class_models(texts, max_entries))
         ship_library(docs.sparkSession)
-        seen = texts.select(_log_ratio(class_models, "text").alias("ratio"), "label").toArrow().drop_null()
-    ratios, is_toxic = seen["ratio"].to_numpy(), seen["label"].to_numpy()
+        seen = texts.select(_evidence(class_models, "text").alias("evidence"), "label").toArrow().drop_null()
+    evidence, is_toxic = seen["evidence"].to_numpy(), seen["label"].to_numpy()
     if not is_toxic.any():
         return ToxicityModel(class_models, LinearModel(np.zeros(1), -np.inf))
-    return ToxicityModel(class_models, fit_logistic(ratios[:, None], is_toxic, ridge=0.01))
+    return ToxicityModel(class_models, fit_logistic(evidence[:, None], is_toxic, ridge=0.01))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -71,19 +71,23 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.where(model.score() < 0.5)
 
 
-def _log_ratio(class_models: Broadcast, text: str) -> Column:
-    """The toxic minus the ordinary log-likelihood, per bigram; null for a text without words."""
+def _evidence(class_models: Broadcast, text: str) -> Column:
+    """The signed square root of the toxic minus the ordinary log-likelihood per bigram; null without words.
+
+    The models know every expression of the texts that calibrate them, so new toxic texts show less evidence. On
+    this scale the threshold lies at about a quarter of the way to the toxic examples, and not at half of it.
+    """
 
     @F.arrow_udf("double")
-    def log_ratio(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_block_ratios(class_models.value, texts[rows]) for rows in block_slices(texts)])
+    def evidence(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_block_evidence(class_models.value, texts[rows]) for rows in block_slices(texts)])
 
-    return log_ratio(whole_text(text))
+    return evidence(whole_text(text))
 
 
-def _block_ratios(models: ClassModels, texts: pa.Array) -> pa.Array:
+def _block_evidence(models: ClassModels, texts: pa.Array) -> pa.Array:
     bigrams = Bigrams.of(texts)
     ordinary, toxic = np.log(models.probabilities(bigrams.previous, bigrams.word)).T
     lengths = np.bincount(bigrams.text, minlength=len(texts))
-    differences = np.bincount(bigrams.text, toxic - ordinary, len(texts))
-    return pa.array(differences / (lengths + NEUTRAL_WORDS), mask=lengths == 0)
+    ratios = np.bincount(bigrams.text, toxic - ordinary, len(texts)) / (lengths + NEUTRAL_WORDS)
+    return pa.array(np.sign(ratios) * np.sqrt(np.abs(ratios)), mask=lengths == 0)

@@ -1,4 +1,6 @@
 import random
+from itertools import islice, product
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,8 @@ def corpus(n_texts):
 def test_each_class_model_is_a_distribution_even_if_pruned(table, max_entries):
     rows = list(corpus(300))
     models = fit_class_models(table("text string, label int", *rows), max_entries)
-    vocabulary = np.unique(Bigrams.of(pa.array([text for text, _ in rows] + ["unseen"])).word)
+    # One symbol stands for all unseen words, so the added word is too short to have a stem.
+    vocabulary = np.unique(Bigrams.of(pa.array([text for text, _ in rows] + ["new"])).word)
     for previous in [0, *vocabulary[:20]]:
         assert models.probabilities(np.full(len(vocabulary), previous), vocabulary).sum(axis=0) == pytest.approx(1)
 
@@ -54,6 +57,23 @@ def test_phrase_that_a_few_toxic_texts_share_by_chance_raises_no_alarm(table):
     assert toxic == pytest.approx(ordinary, rel=0.05)
 
 
+@pytest.mark.parametrize("stem", ["zork", "zorkl", "worthzo"])
+def test_unseen_forms_of_a_toxic_stem_are_caught_whatever_its_length(spark, table, stem):
+    # No form occurs twice. The longest stem starts like a harmless word that every text has.
+    rng, forms = random.Random(5), (f"{stem}{a}{b}" for a, b in product(ascii_lowercase, repeat=2))
+
+    def text(is_toxic):
+        words = [*prose(rng, 40, vocabulary=300), *["worth"] * 3, *islice(forms, 3 * is_toxic)]
+        return " ".join(rng.sample(words, len(words)))
+
+    labels = [(number, int(number % 5 == 0)) for number in range(250)]
+    docs = documents(spark, ((number, text(label)) for number, label in labels))
+
+    scored = score_toxicity(docs, fit_toxicity(docs, table(LABELS, *labels[:150])))
+
+    assert bag(scored.where("doc_id >= 150").select("doc_id", "predicted")) == bag(labels[150:])
+
+
 def test_held_out_documents_are_classified(spark, data_root):
     folder = data_root / "sf0.1"
     scored = toxicity_scores(spark, str(folder)).join(spark.read.parquet(str(folder / "labels.parquet")), "doc_id")
