@@ -75,12 +75,11 @@ class ClassModels:
 
 
 class Bigrams(NamedTuple):
-    """The distinct bigrams of each of some texts. ``is_first`` marks the one in which its text first uses the word."""
+    """The distinct bigrams of each of some texts."""
 
     text: np.ndarray
     previous: np.ndarray
     word: np.ndarray
-    is_first: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Bigrams":
@@ -89,9 +88,8 @@ class Bigrams(NamedTuple):
         text = np.tile(owners(spans.bounds), len(readings))
         previous = np.concatenate([_preceding(reading) for reading in readings])
         word = np.concatenate([reading.hashes for reading in readings])
-        word_in_text = _pair_hash(text, word)
-        kept = np.flatnonzero(_is_first(_pair_hash(previous, word_in_text)))
-        return cls(text[kept], previous[kept], word[kept], _is_first(word_in_text[kept]))
+        kept = np.flatnonzero(_is_first(_pair_hash(previous, _pair_hash(text, word))))
+        return cls(text[kept], previous[kept], word[kept])
 
 
 def fit_class_models(texts: DataFrame, max_entries: int) -> ClassModels:
@@ -146,8 +144,10 @@ def _is_first(hashes: np.ndarray) -> np.ndarray:
 
 
 def _labelled_bigrams(block: pa.RecordBatch) -> Columns:
+    """The `Bigrams` with their labels. ``is_first`` marks the one in which its text first uses the word."""
     bigrams = Bigrams.of(block["text"])
-    return {**bigrams._asdict(), "label": block["label"].take(bigrams.text)}
+    is_first = _is_first(_pair_hash(bigrams.text, bigrams.word))
+    return {**bigrams._asdict(), "is_first": is_first, "label": block["label"].take(bigrams.text)}
 
 
 @dataclass(frozen=True)
