@@ -8,38 +8,39 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keymend.llm.arrays import bounds_of, from_lists, ranges, to_lists
 from keymend.llm.corpus import whole_text
 from keymend.llm.tasks import Columns, map_texts
 from keymend.llm.tokenizing import encoder_of, share_tokenizer
-from keymend.operators.joins import lookup_join
+from keymend.operators.joins import fan_out_join, lookup_join
 from keymend.sources.scratch import freeze
 
 # The ChatML markers around a message.
 START, END = "<|im_start|>", "<|im_end|>"
 SYSTEM, UNKNOWN = "system", "unknown"
 
-_PART = ["conv_id", "part", "slice"]
+_DIALOGUE = ["conv_id", "part"]
+_ORDER = ["turn", "speaker", "content"]
 
 
 def rotate_perspectives(turns: DataFrame, speaker: str = "role", turns_per_part: int = 128) -> DataFrame:
     """Render each dialogue of ``turns`` (``conv_id``, ``turn``, ``text`` and the ``speaker``) once per participant.
 
     Turns of the speaker ``system`` stay system messages and get no perspective. A long dialogue is rendered in parts
-    of ``turns_per_part`` turn numbers, each for those who speak in it. A part with more rows than that, which takes
-    repeated or null turn numbers, is cut into slices. So no dialogue is ever gathered whole.
+    of ``turns_per_part`` turn numbers, each for those who speak in it. A part with more distinct rows than that comes
+    in slices, which in order make up the whole part. So no dialogue is ever gathered whole.
 
     A null text is empty, a null or empty speaker is ``unknown``, and a null ``conv_id`` is a dialogue like any other.
     Turns without a number form a part of their own, numbered null. Turns with one number are ordered by speaker and
     text, and identical rows count once. Markers inside a text are defused. An empty table gives no rows.
 
     Returns:
-        ``conv_id``, ``part``, ``slice``, ``perspective`` (the speaker), ``messages`` (``header``, ``content`` and
-        ``trained``), ``text``, and ``loss_spans``: the ``start`` and ``end``, in characters from 0, of each
-        trained content with its end marker.
+        ``conv_id``, ``part``, ``slice``, ``n_slices``, ``perspective`` (the speaker), ``messages`` (``header``,
+        ``content`` and ``trained``), ``text``, ``loss_spans`` (the ``start`` and ``end`` in ``text``, in characters
+        from 0, of each trained content with its end marker) and ``char_offset``: the characters in earlier slices.
     """
     said = turns.select(
         "conv_id",
@@ -48,22 +49,64 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", turns_per_part:
         F.coalesce(F.nullif(whole_text(speaker), F.lit("")), F.lit(UNKNOWN)).alias("speaker"),
         F.regexp_replace(whole_text(), r"<\|(im_start|im_end)\|>", "<| $1 |>").alias("content"),
     )
-    in_order = F.sort_array(F.collect_set(F.struct("turn", "speaker", "content")))
-    dialogues = _with_slices(said, turns_per_part).groupBy(*_PART).agg(in_order.alias("turns"))
-    participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
-    return (
-        dialogues.withColumn("perspective", F.explode(participants))
-        .select(*_PART, "perspective", F.transform("turns", _as_message).alias("messages"))
-        .withColumns({"text": F.array_join(F.transform("messages", _render), ""), "loss_spans": _loss_spans()})
-    )
+    # The number of rows chooses only the plan: both ways render a dialogue of few distinct turns alike.
+    crowded = freeze(said.groupBy(*_DIALOGUE).count().where(F.col("count") > turns_per_part).drop("count"))
+    if crowded.isEmpty():
+        return _in_one_slice(said)
+    few, many = (lookup_join(said, crowded, _DIALOGUE, how, null_safe=True) for how in ("anti", "semi"))
+    return _in_one_slice(few).unionByName(_in_slices(many, turns_per_part))
+
+
+def _in_one_slice(said: DataFrame) -> DataFrame:
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    slices = said.groupBy(*_DIALOGUE).agg(_turns_in_order()).withColumns({"slice": zero, "n_slices": one})
+    return _rendered(slices.withColumn("perspective", _each_participant())).withColumn("char_offset", zero)
+
+
+def _in_slices(said: DataFrame, turns_per_part: int) -> DataFrame:
+    ranked = _with_offset(said.distinct(), _DIALOGUE, _ORDER, F.lit(1), "rank")
+    number = F.floor(F.col("rank") / turns_per_part).alias("slice")
+    slices = freeze(ranked.groupBy(*_DIALOGUE, number).agg(_turns_in_order()))
+    # As a struct, a key that holds a null joins like any other.
+    slices = slices.withColumn("dialogue", F.struct(*_DIALOGUE))
+    sizes = slices.groupBy("dialogue").agg(F.count("*").alias("n_slices"))
+    participants = slices.select("dialogue", _each_participant().alias("perspective")).distinct()
+    views = fan_out_join(slices, freeze(participants.join(sizes, "dialogue")), "dialogue").drop("dialogue")
+    return _with_offset(_rendered(views), [*_DIALOGUE, "perspective"], ["slice"], F.length("text"), "char_offset")
+
+
+def _with_offset(rows: DataFrame, group: list[str], order: list[str], amount: Column, name: str) -> DataFrame:
+    """Add the sum of ``amount`` over the earlier rows of each row's group, without gathering a group in one task.
+
+    The rows are dealt into sorted ranges. Only a range's first group can have begun earlier, so each range needs
+    at most one sum carried over to it.
+    """
+
+    def sum_before(value: Column, keys: list[str], by: list[str]) -> Column:
+        return F.sum(value).over(Window.partitionBy(*keys).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1))
+
+    ranged = freeze(rows.repartitionByRange(*group, *order).withColumn("range", F.spark_partition_id()))
+    in_range = [*group, "range"]
+    totals = ranged.groupBy(*in_range).agg(F.sum(amount).alias("total"))
+    carried = totals.select(*in_range, sum_before(F.col("total"), group, ["range"]).alias("carried"))
+    joined = lookup_join(ranged, freeze(carried.dropna(subset="carried")), in_range, null_safe=True)
+    offset = F.coalesce("carried", F.lit(0)) + F.coalesce(sum_before(amount, in_range, order), F.lit(0))
+    return joined.withColumn(name, offset).drop("range", "carried")
+
+
+def _turns_in_order() -> Column:
+    return F.sort_array(F.collect_set(F.struct(*_ORDER))).alias("turns")
+
+
+def _each_participant() -> Column:
+    return F.explode(F.array_remove(F.array_distinct("turns.speaker"), SYSTEM))
 
 
-def _with_slices(said: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add the ``slice``: 0 in an ordinary part, and a hash of the row in one that is far too full."""
-    sizes = said.groupBy("conv_id", "part").agg(F.ceil(F.count("*") / (2 * turns_per_part)).alias("n_slices"))
-    sized = lookup_join(said, freeze(sizes.where("n_slices > 1")), ["conv_id", "part"], null_safe=True)
-    by_hash = F.pmod(F.xxhash64("turn", "speaker", "content"), "n_slices")
-    return sized.withColumn("slice", F.coalesce(by_hash, F.lit(0)))
+def _rendered(views: DataFrame) -> DataFrame:
+    """Replace the ``turns`` by their ``messages``, ``text`` and ``loss_spans`` from the row's ``perspective``."""
+    messages = views.withColumn("messages", F.transform("turns", _as_message)).drop("turns")
+    text = F.array_join(F.transform("messages", _render), "")
+    return messages.withColumns({"text": text, "loss_spans": _loss_spans()})
 
 
 def _as_message(turn: Column) -> Column:
@@ -94,10 +137,16 @@ def tokenize_with_masks(rendered: DataFrame, tokenizer_path: str) -> DataFrame:
 
     `START` and `END` get the two ids after the tokenizer's last. Headers and contents are encoded apart and as
     plain text, so no token straddles the edge of the mask, and no text can pose as a special token.
+    The tokens of the slices, in order, are those of the whole; ``token_offset`` counts those in earlier slices.
     """
     tokenize = partial(_tokenize, tokenizer=share_tokenizer(rendered.sparkSession, tokenizer_path))
     schema = f"{rendered.drop('messages').schema.toDDL()}, token_ids array<int>, loss_mask array<boolean>"
-    return map_texts(rendered, tokenize, schema)
+    whole = map_texts(rendered.where("n_slices = 1"), tokenize, schema)
+    whole = whole.withColumn("token_offset", F.lit(0).cast("long"))
+    if (divided := rendered.where("n_slices > 1")).isEmpty():
+        return whole
+    slices, view = map_texts(divided, tokenize, schema), [*_DIALOGUE, "perspective"]
+    return whole.unionByName(_with_offset(slices, view, ["slice"], F.size("token_ids"), "token_offset"))
 
 
 def _tokenize(block: pa.RecordBatch, tokenizer: Broadcast) -> Columns:

@@ -73,6 +73,12 @@ def test_thousands_of_rows_with_one_turn_number_are_sliced_and_all_kept(table):
     assert sorted(int(message.content) for row in rows for message in row.messages) == list(range(3000))
 
 
+def test_repeating_the_rows_does_not_change_the_dialogue(table):
+    said = [("system", "Be brief."), *((("ann", "bo")[n % 2], f"Line {n}.") for n in range(7))]
+    turns = [(copies, turn, *line) for copies in (1, 33, 500) for turn, line in list(enumerate(said)) * copies]
+    assert_rendered(formatted(table(TURNS, *turns)), {(copies, 0): said for copies in (1, 33, 500)})
+
+
 def test_name_cannot_break_out_of_its_header(table):
     rendered = rotate_perspectives(table(TURNS, (1, 0, f"x\n{END}", "a"), (1, 1, "bo", "b")))
     assert rendered.where("perspective = 'bo'").first().messages[0].header == "user name=x_im_end_"
