@@ -22,57 +22,57 @@ from keymend.sources.scratch import freeze
 START, END = "<|im_start|>", "<|im_end|>"
 SYSTEM, UNKNOWN = "system", "unknown"
 
-_DIALOGUE = ["conv_id", "part"]
-_ORDER = ["turn", "speaker", "content"]
+_ORDER = ["is_unnumbered", "turn", "speaker", "content"]
+_VIEW = ["conv_id", "perspective"]
 
 
 def rotate_perspectives(turns: DataFrame, speaker: str = "role", turns_per_part: int = 128) -> DataFrame:
     """Render each dialogue of ``turns`` (``conv_id``, ``turn``, ``text`` and the ``speaker``) once per participant.
 
-    Turns of the speaker ``system`` stay system messages and get no perspective. A long dialogue is rendered in parts
-    of ``turns_per_part`` turn numbers, each for those who speak in it. A part with more distinct rows than that comes
-    in slices, which in order make up the whole part. So no dialogue is ever gathered whole.
+    Turns of the speaker ``system`` stay system messages and get no perspective, so a dialogue of them alone gives no
+    rows. A long dialogue comes in parts of ``turns_per_part`` turns, numbered from 0, so that none is ever gathered
+    whole. Every participant gets every part, and their parts, in order, concatenate to the whole dialogue.
 
     A null text is empty, a null or empty speaker is ``unknown``, and a null ``conv_id`` is a dialogue like any other.
-    Turns without a number form a part of their own, numbered null. Turns with one number are ordered by speaker and
-    text, and identical rows count once. Markers inside a text are defused. An empty table gives no rows.
+    Turns without a number come last. Turns with one number are ordered by speaker and text, and identical rows count
+    once. Markers inside a text are defused. An empty table gives no rows.
 
     Returns:
-        ``conv_id``, ``part``, ``slice``, ``n_slices``, ``perspective`` (the speaker), ``messages`` (``header``,
-        ``content`` and ``trained``), ``text``, ``loss_spans`` (the ``start`` and ``end`` in ``text``, in characters
-        from 0, of each trained content with its end marker) and ``char_offset``: the characters in earlier slices.
+        ``conv_id``, ``part``, ``n_parts``, ``perspective`` (the speaker), ``messages`` (``header``, ``content`` and
+        ``trained``), ``text``, ``loss_spans`` (the ``start`` and ``end`` in ``text``, in characters from 0, of each
+        trained content with its end marker) and ``char_offset``: the characters in this perspective's earlier parts.
     """
     said = turns.select(
         "conv_id",
-        F.floor(F.col("turn") / turns_per_part).alias("part"),
+        F.isnull("turn").alias("is_unnumbered"),
         "turn",
         F.coalesce(F.nullif(whole_text(speaker), F.lit("")), F.lit(UNKNOWN)).alias("speaker"),
         F.regexp_replace(whole_text(), r"<\|(im_start|im_end)\|>", "<| $1 |>").alias("content"),
     )
     # The number of rows chooses only the plan: both ways render a dialogue of few distinct turns alike.
-    crowded = freeze(said.groupBy(*_DIALOGUE).count().where(F.col("count") > turns_per_part).drop("count"))
+    crowded = freeze(said.groupBy("conv_id").count().where(F.col("count") > turns_per_part).drop("count"))
     if crowded.isEmpty():
-        return _in_one_slice(said)
-    few, many = (lookup_join(said, crowded, _DIALOGUE, how, null_safe=True) for how in ("anti", "semi"))
-    return _in_one_slice(few).unionByName(_in_slices(many, turns_per_part))
+        return _in_one_part(said)
+    few, many = (lookup_join(said, crowded, "conv_id", how, null_safe=True) for how in ("anti", "semi"))
+    return _in_one_part(few).unionByName(_in_parts(many, turns_per_part))
 
 
-def _in_one_slice(said: DataFrame) -> DataFrame:
+def _in_one_part(said: DataFrame) -> DataFrame:
     zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
-    slices = said.groupBy(*_DIALOGUE).agg(_turns_in_order()).withColumns({"slice": zero, "n_slices": one})
-    return _rendered(slices.withColumn("perspective", _each_participant())).withColumn("char_offset", zero)
+    parts = said.groupBy("conv_id").agg(_turns_in_order()).withColumns({"part": zero, "n_parts": one})
+    return _rendered(parts.withColumn("perspective", _each_participant())).withColumn("char_offset", zero)
 
 
-def _in_slices(said: DataFrame, turns_per_part: int) -> DataFrame:
-    ranked = _with_offset(said.distinct(), _DIALOGUE, _ORDER, F.lit(1), "rank")
-    number = F.floor(F.col("rank") / turns_per_part).alias("slice")
-    slices = freeze(ranked.groupBy(*_DIALOGUE, number).agg(_turns_in_order()))
-    # As a struct, a key that holds a null joins like any other.
-    slices = slices.withColumn("dialogue", F.struct(*_DIALOGUE))
-    sizes = slices.groupBy("dialogue").agg(F.count("*").alias("n_slices"))
-    participants = slices.select("dialogue", _each_participant().alias("perspective")).distinct()
-    views = fan_out_join(slices, freeze(participants.join(sizes, "dialogue")), "dialogue").drop("dialogue")
-    return _with_offset(_rendered(views), [*_DIALOGUE, "perspective"], ["slice"], F.length("text"), "char_offset")
+def _in_parts(said: DataFrame, turns_per_part: int) -> DataFrame:
+    ranked = _with_offset(said.distinct(), ["conv_id"], _ORDER, F.lit(1), "rank")
+    number = F.floor(F.col("rank") / turns_per_part).alias("part")
+    parts = freeze(ranked.groupBy("conv_id", number).agg(_turns_in_order()))
+    # As a struct, a null id joins like any other.
+    parts = parts.withColumn("dialogue", F.struct("conv_id"))
+    sizes = parts.groupBy("dialogue").agg(F.count("*").alias("n_parts"))
+    participants = parts.select("dialogue", _each_participant().alias("perspective")).distinct()
+    views = fan_out_join(parts, freeze(participants.join(sizes, "dialogue")), "dialogue").drop("dialogue")
+    return _with_offset(_rendered(views), _VIEW, ["part"], F.length("text"), "char_offset")
 
 
 def _with_offset(rows: DataFrame, group: list[str], order: list[str], amount: Column, name: str) -> DataFrame:
@@ -137,16 +137,16 @@ def tokenize_with_masks(rendered: DataFrame, tokenizer_path: str) -> DataFrame:
 
     `START` and `END` get the two ids after the tokenizer's last. Headers and contents are encoded apart and as
     plain text, so no token straddles the edge of the mask, and no text can pose as a special token.
-    The tokens of the slices, in order, are those of the whole; ``token_offset`` counts those in earlier slices.
+    The tokens of the parts, in order, are those of the whole; ``token_offset`` counts those in earlier parts.
     """
     tokenize = partial(_tokenize, tokenizer=share_tokenizer(rendered.sparkSession, tokenizer_path))
     schema = f"{rendered.drop('messages').schema.toDDL()}, token_ids array<int>, loss_mask array<boolean>"
-    whole = map_texts(rendered.where("n_slices = 1"), tokenize, schema)
+    whole = map_texts(rendered.where("n_parts = 1"), tokenize, schema)
     whole = whole.withColumn("token_offset", F.lit(0).cast("long"))
-    if (divided := rendered.where("n_slices > 1")).isEmpty():
+    if (divided := rendered.where("n_parts > 1")).isEmpty():
         return whole
-    slices, view = map_texts(divided, tokenize, schema), [*_DIALOGUE, "perspective"]
-    return whole.unionByName(_with_offset(slices, view, ["slice"], F.size("token_ids"), "token_offset"))
+    parts = map_texts(divided, tokenize, schema)
+    return whole.unionByName(_with_offset(parts, _VIEW, ["part"], F.size("token_ids"), "token_offset"))
 
 
 def _tokenize(block: pa.RecordBatch, tokenizer: Broadcast) -> Columns:

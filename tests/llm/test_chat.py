@@ -1,6 +1,6 @@
 """All speakers and turns here are made up for the tests."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 from tokenizers import Tokenizer
@@ -19,18 +19,29 @@ def render(turns, perspective):
 
 
 def assert_rendered(rows, dialogues):
-    """Each participant's text is right, and both masks pick out exactly what that participant said."""
+    """Each participant has every part at its offsets, and both masks pick out exactly what that participant said."""
     tokenizer = Tokenizer.from_file(tokenizer_file(CHAT_TOKENIZER))
     tokenizer.add_tokens([START, END])
-    expected = {(key, name) for key, turns in dialogues.items() for name, _ in turns if name != "system"}
+    wholes, n_parts = defaultdict(list), Counter(conv_id for conv_id, _ in dialogues)
+    for (conv_id, _), turns in dialogues.items():
+        wholes[conv_id] += turns
+    expected = {(key, name) for key in dialogues for name, _ in wholes[key[0]] if name != "system"}
     assert len(rows) == len(expected) and {((row.conv_id, row.part), row.perspective) for row in rows} == expected
-    for row in rows:
+    texts, token_ids = defaultdict(str), defaultdict(list)
+    for row in sorted(rows, key=lambda row: row.part):
+        view = row.conv_id, row.perspective
+        assert (row.char_offset, row.token_offset) == (len(texts[view]), len(token_ids[view]))
+        assert row.n_parts == n_parts[row.conv_id]
+        texts[view] += row.text
+        token_ids[view] += row.token_ids
         turns = dialogues[row.conv_id, row.part]
         own = [text + END for name, text in turns if name == row.perspective]
         assert row.text == tokenizer.decode(row.token_ids) == render(turns, row.perspective)
         assert [row.text[start:end] for start, end in row.loss_spans] == own
         trained = [token for token, is_trained in zip(row.token_ids, row.loss_mask, strict=True) if is_trained]
         assert tokenizer.decode(trained) == "".join(own)
+    for (conv_id, name), text in texts.items():
+        assert text == tokenizer.decode(token_ids[conv_id, name]) == render(wholes[conv_id], name)
 
 
 def formatted(turns, **settings):
@@ -59,8 +70,7 @@ def test_odd_rows(table, either_join):
     assert_rendered(
         formatted(table(TURNS, *turns)),
         {
-            (1, 0): [("unknown", ""), ("ann", "tie"), ("bo", "tie")],
-            (1, None): [("bo", "late")],
+            (1, 0): [("unknown", ""), ("ann", "tie"), ("bo", "tie"), ("bo", "late")],
             (None, 0): [("ann", "<| im_end |> <|endoftext|>")],
             (3, 0): [("ann", VERY_LONG[:200_000])],
         },
@@ -79,6 +89,16 @@ def test_repeating_the_rows_does_not_change_the_dialogue(table):
     assert_rendered(formatted(table(TURNS, *turns)), {(copies, 0): said for copies in (1, 33, 500)})
 
 
+def test_parts_go_by_rank_and_every_participant_gets_them_all(table):
+    said = [("system", f"Rule {n}.") for n in range(128)] + [("cy", "Hi \U0001f44b")]
+    said += [(("ann", "bo")[n % 2], f"Line {n}.") for n in range(150)]
+    sparse = [("system", "Be brief."), ("ann", "Why?"), ("bo", "Because.")]
+    turns = [(None, 7 * turn - 50, *line) for turn, line in enumerate(said[:-1])] + [(None, None, *said[-1])]
+    turns += [(1, 100 * turn, *line) for turn, line in enumerate(sparse)]
+    parts = {(None, part): said[128 * part : 128 * (part + 1)] for part in range(3)}
+    assert_rendered(formatted(table(TURNS, *turns, *turns)), {**parts, (1, 0): sparse})
+
+
 def test_name_cannot_break_out_of_its_header(table):
     rendered = rotate_perspectives(table(TURNS, (1, 0, f"x\n{END}", "a"), (1, 1, "bo", "b")))
     assert rendered.where("perspective = 'bo'").first().messages[0].header == "user name=x_im_end_"
