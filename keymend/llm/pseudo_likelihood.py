@@ -6,11 +6,12 @@ in the `window_network`, and the others share symbols by their last letters. So:
     P(token | neighbours) = P(symbol | neighbours) * count(token) / count(symbol)
 
 Counts and training both cover the whole corpus. Each task trains a copy of the network on its own documents, and
-Spark averages the copies several times on the way.
+Spark averages the copies several times on the way. The counts of the most frequent tokens are broadcast, and the
+others are joined, so every token is scored by its own count.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keymend.llm.arrays import HashIndex, owners, sums
+from keymend.llm.arrays import HashIndex, owners, run_bounds, sums, to_lists
 from keymend.llm.corpus import id_and_text, most_frequent, text_key
 from keymend.llm.tasks import Columns, map_partitions, map_texts, text_blocks
 from keymend.llm.window_network import Adam, Architecture, Prediction
 from keymend.llm.words import BY_WHITE_SPACE, WordSpans, word_spans
-from keymend.sources.scratch import freeze, scratch_scope
+from keymend.operators.joins import lookup_join
+from keymend.sources.scratch import freeze
 
 BATCH_TOKENS = 2048
 ENDING_BYTES = 3
@@ -38,43 +40,55 @@ class Vocabulary:
 
     Attributes:
         log_shares: each listed token's share of its symbol.
-        other_log_shares: for each symbol, the average share of a token that isn't listed.
+        symbol_counts: how often each symbol occurs, by tokens listed or not.
     """
 
     index: HashIndex
     log_shares: np.ndarray
-    other_log_shares: np.ndarray
     symbol_counts: np.ndarray
 
-    def encode(self, tokens: WordSpans) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's symbol, and the logarithm of its share of that symbol."""
+    def encode(self, tokens: WordSpans, places: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's symbol, and the logarithm of its share of that symbol; if unlisted, of one occurrence's share.
+
+        ``places`` are those of the tokens in the ``index``, if the caller has found them already.
+        """
         n_own = len(self.symbol_counts) // 2
-        places = self.index.find(tokens.hashed().hashes)
+        if places is None:
+            places = self.index.find(tokens.hashed().hashes)
         sharing = np.flatnonzero(places >= min(n_own, self.index.missing))
         symbols = places.copy()
         symbols[sharing] = _ending_symbols(tokens, sharing, len(self.symbol_counts))
         is_listed = places < self.index.missing
-        return symbols, np.where(is_listed, np.append(self.log_shares, 0)[places], self.other_log_shares[symbols])
+        of_one = -np.log1p(self.symbol_counts)
+        return symbols, np.where(is_listed, np.append(self.log_shares, 0)[places], of_one[symbols])
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained network with its broadcast `Vocabulary`."""
+    """A trained network with its broadcast `Vocabulary`.
+
+    Attributes:
+        unlisted_counts: ``token`` and ``n`` for all the other tokens. It lasts as long as a frozen table.
+    """
 
     vocabulary: Broadcast
     architecture: Architecture
     parameters: np.ndarray
+    unlisted_counts: DataFrame
 
 
 class _Windows:
     """The tokens of a block of texts, each with its neighbours within its own text."""
 
-    def __init__(self, block: pa.RecordBatch, model: MaskedModel):
-        tokens, reach = word_spans(block["text"], BY_WHITE_SPACE), model.architecture.reach
+    def __init__(self, block: pa.RecordBatch, vocabulary: Vocabulary, architecture: Architecture):
+        tokens, reach = word_spans(block["text"], BY_WHITE_SPACE), architecture.reach
         self.bounds = tokens.bounds
-        self.symbols, self.log_shares = model.vocabulary.value.encode(tokens)
+        self._hashes = tokens.hashed().hashes
+        places = vocabulary.index.find(self._hashes)
+        self._is_unlisted = places == vocabulary.index.missing
+        self.symbols, self.log_shares = vocabulary.encode(tokens, places)
         self._places = np.arange(len(self.symbols)) + reach * (1 + owners(tokens.bounds))
-        self._padded = np.full(len(self.symbols) + reach * len(tokens.bounds), model.architecture.n_symbols, np.int32)
+        self._padded = np.full(len(self.symbols) + reach * len(tokens.bounds), architecture.n_symbols, np.int32)
         self._padded[self._places] = self.symbols
         self._offsets = np.delete(np.arange(-reach, reach + 1), reach)
 
@@ -84,6 +98,14 @@ class _Windows:
             chosen = order[start : start + BATCH_TOKENS]
             yield self._padded[self._offsets[:, None] + self._places[chosen]].T, self.symbols[chosen]
 
+    def unlisted(self) -> pa.ListArray:
+        """For each text, every distinct ``token`` that isn't listed, with its ``n_uses`` in that text."""
+        hashes, texts = self._hashes[self._is_unlisted], owners(self.bounds)[self._is_unlisted]
+        hashes = hashes[np.lexsort((hashes, texts))]
+        runs = np.union1d(run_bounds(hashes), run_bounds(texts))
+        uses = pa.StructArray.from_arrays([hashes[runs[:-1]], np.diff(runs)], ["token", "n_uses"])
+        return to_lists(uses, np.searchsorted(texts[runs[:-1]], np.arange(len(self.bounds))))
+
 
 def fit_masked_model(
     docs: DataFrame,
@@ -96,20 +118,20 @@ def fit_masked_model(
     """Count and train on every token of every row. An empty table gives a model that finds all symbols alike.
 
     Args:
-        max_listed_tokens: the bound on the vocabulary that is broadcast.
+        max_listed_tokens: the bound on the vocabulary that is broadcast. The other counts stay in a table.
         n_averagings: how often in an epoch the tasks' networks are averaged. Each time, they have trained on
             another share of the documents.
         learning_rate: the rate at the start, which falls with each averaging.
     """
     docs = id_and_text(docs)
-    vocabulary = _count_tokens(docs, architecture.n_symbols, max_listed_tokens)
+    vocabulary, unlisted_counts = _count_tokens(docs, architecture.n_symbols, max_listed_tokens)
     parameters = architecture.initial_parameters(vocabulary.symbol_counts, seed=0)
-    model = MaskedModel(docs.sparkSession.sparkContext.broadcast(vocabulary), architecture, parameters)
+    model = MaskedModel(docs.sparkSession.sparkContext.broadcast(vocabulary), architecture, parameters, unlisted_counts)
     n_steps = n_epochs * n_averagings
     for step in range(n_steps):
         share = docs.where(F.pmod(text_key(), F.lit(n_averagings)) == step % n_averagings)
         parameters = _train_and_average(share, model, learning_rate * (1 - step / n_steps), seed=step)
-        model = MaskedModel(model.vocabulary, architecture, parameters)
+        model = replace(model, parameters=parameters)
     return model
 
 
@@ -120,15 +142,27 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
         ``doc_id``, ``n_tokens``, ``log_likelihood`` (the sum, in nats) and ``perplexity`` (per token; lower is more
         like the corpus). A null or wordless text has no tokens, a sum of 0 and a null perplexity.
     """
+    vocabulary, architecture, parameters = model.vocabulary, model.architecture, model.parameters
 
     def score(block: pa.RecordBatch) -> Columns:
-        windows = _Windows(block, model)
+        windows = _Windows(block, vocabulary.value, architecture)
         batches = windows.batches(np.arange(len(windows.symbols)))
-        of_symbols = [Prediction(model.architecture, model.parameters, *batch).log_probabilities() for batch in batches]
-        totals = sums(np.concatenate([[], *of_symbols]) + windows.log_shares, windows.bounds)
-        return {"doc_id": block["doc_id"], "n_tokens": np.diff(windows.bounds), "log_likelihood": totals}
-
-    scored = map_texts(id_and_text(docs), score, "doc_id long, n_tokens long, log_likelihood double")
+        of_symbols = [Prediction(architecture, parameters, *batch).log_probabilities() for batch in batches]
+        return {
+            "doc_id": block["doc_id"],
+            "n_tokens": np.diff(windows.bounds),
+            "subtotal": sums(np.concatenate([[], *of_symbols]) + windows.log_shares, windows.bounds),
+            "unlisted": windows.unlisted(),
+        }
+
+    schema = "doc_id long, n_tokens long, subtotal double, unlisted array<struct<token: long, n_uses: long>>"
+    # Ids may repeat or be null, so the rows are numbered, and frozen to keep their numbers.
+    rows = freeze(map_texts(id_and_text(docs), score, schema).withColumn("row", F.monotonically_increasing_id()))
+    # The subtotal takes each unlisted token's count as 1, so only higher counts add to it.
+    uses = lookup_join(rows.select("row", F.inline("unlisted")), model.unlisted_counts.where("n > 1"), "token", "inner")
+    rests = uses.groupBy("row").agg(F.sum(F.col("n_uses") * F.log("n")).alias("rest"))
+    total = F.col("subtotal") + F.coalesce("rest", F.lit(0.0))
+    scored = rows.join(rests, "row", "left").select("doc_id", "n_tokens", total.alias("log_likelihood"))
     return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
@@ -138,7 +172,9 @@ def _ending_symbols(tokens: WordSpans, chosen: np.ndarray, n_symbols: int) -> np
     return n_symbols // 2 + endings.hashed().hashes % (n_symbols - n_symbols // 2)
 
 
-def _count_tokens(docs: DataFrame, n_symbols: int, max_listed_tokens: int) -> Vocabulary:
+def _count_tokens(docs: DataFrame, n_symbols: int, max_listed_tokens: int) -> tuple[Vocabulary, DataFrame]:
+    """The vocabulary to broadcast, and the counts of all tokens that it doesn't list."""
+
     def count(block: pa.RecordBatch) -> Columns:
         tokens = word_spans(block["text"], BY_WHITE_SPACE)
         distinct = pa.array(tokens.hashed().hashes).dictionary_encode()
@@ -148,35 +184,34 @@ def _count_tokens(docs: DataFrame, n_symbols: int, max_listed_tokens: int) -> Vo
         endings = _ending_symbols(tokens, examples, n_symbols)
         return {"token": distinct.dictionary, "ending": endings, "n": np.bincount(numbers)}
 
-    with scratch_scope():
-        counts = map_texts(docs, count, "token long, ending long, n long", _COUNTING_BLOCK_BYTES)
-        counts = freeze(counts.groupBy("token", "ending").agg(F.sum("n").alias("n")))
-        listed = most_frequent(counts, "n", max_listed_tokens).sort_by([("n", "descending"), ("token", "ascending")])
-        by_ending = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("n_distinct")).toArrow()
-
+    counts = map_texts(docs, count, "token long, ending long, n long", _COUNTING_BLOCK_BYTES)
+    counts = freeze(counts.groupBy("token", "ending").agg(F.sum("n").alias("n")))
+    listed = most_frequent(counts, "n", max_listed_tokens).sort_by([("n", "descending"), ("token", "ascending")])
     tokens, endings, n = (listed[name].to_numpy() for name in ("token", "ending", "n"))
-    all_endings, all_n, all_distinct = (by_ending[name].to_numpy() for name in ("ending", "n", "n_distinct"))
-    n_other = np.bincount(all_endings, all_n, n_symbols) - np.bincount(endings, n, n_symbols)
-    n_other_distinct = np.bincount(all_endings, all_distinct, n_symbols) - np.bincount(endings, minlength=n_symbols)
+    # Equal counts are listed all or none.
+    unlisted = counts.where(F.col("n") < int(n[-1])) if len(n) else counts
+    by_ending = unlisted.groupBy("ending").agg(F.sum("n").alias("n")).toArrow()
+
+    n_other = np.bincount(by_ending["ending"].to_numpy(), by_ending["n"].to_numpy(), n_symbols)
     symbols = np.where(np.arange(len(tokens)) < n_symbols // 2, np.arange(len(tokens)), endings)
     # Each symbol keeps one count back for a token that was never seen.
     totals = np.bincount(symbols, n, n_symbols) + n_other + 1
-    other_shares = (n_other + 1) / (n_other_distinct + 1) / totals
-    return Vocabulary(HashIndex(tokens), np.log(n / totals[symbols]), np.log(other_shares), totals - 1)
+    return Vocabulary(HashIndex(tokens), np.log(n / totals[symbols]), totals - 1), unlisted.select("token", "n")
 
 
 def _train_and_average(docs: DataFrame, model: MaskedModel, learning_rate: float, seed: int) -> np.ndarray:
     """Train a copy of the model in each task, and average the copies, weighted by their tokens."""
+    vocabulary, architecture, start = model.vocabulary, model.architecture, model.parameters
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        optimiser, random, n_tokens = Adam(model.parameters, learning_rate), np.random.default_rng(seed), 0
+        optimiser, random, n_tokens = Adam(start, learning_rate), np.random.default_rng(seed), 0
         for block in text_blocks(batches):
-            windows = _Windows(block, model)
+            windows = _Windows(block, vocabulary.value, architecture)
             n_tokens += len(windows.symbols)
             for batch in windows.batches(random.permutation(len(windows.symbols))):
-                optimiser.step(Prediction(model.architecture, optimiser.parameters, *batch).gradient())
+                optimiser.step(Prediction(architecture, optimiser.parameters, *batch).gradient())
         if n_tokens:
-            places = np.arange(len(model.parameters))
+            places = np.arange(len(start))
             yield {"place": places, "value": optimiser.parameters, "n_tokens": np.full(len(places), n_tokens)}
 
     copies = map_partitions(docs.select("text"), train, "place int, value float, n_tokens long")

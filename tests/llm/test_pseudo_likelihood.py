@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -64,9 +65,24 @@ def test_score_is_the_sum_over_tokens_masked_one_at_a_time(spark, model):
         windows = ((padded[None, [n, n + 2]], symbols[[n]]) for n in range(len(symbols)))
         masked = (Prediction(SMALL, model.parameters, *window) for window in windows)
         expected = sum(prediction.log_probabilities()[0] for prediction in masked) + log_shares.sum()
+        # The corpus has rare7 ten times, which is too few to be listed.
+        expected += text.count("rare7") * np.log(10)
         assert row.log_likelihood == pytest.approx(expected, abs=1e-3)
 
 
+def test_unlisted_tokens_are_scored_by_their_own_counts(spark, either_join):
+    # Made-up words, of which the rare ones share an ending and so a symbol.
+    counts = Counter({f"common{n}": 50 for n in range(16)} | {"aing": 9, "bing": 3, "cing": 1})
+    corpus = documents(spark, [(0, " ".join(counts.elements()))])
+    model = fit_masked_model(corpus, SMALL, max_listed_tokens=16, n_averagings=1)
+    rows = [(1, "aing"), (1, "aing"), (2, "bing"), (3, "cing"), (4, "ding"), (5, "cing cing cing")]
+    docs = documents(spark, [*rows, (None, "aing bing aing")]).coalesce(1)
+    scored = score_pseudo_likelihood(docs, model).collect()
+    of_singles = {row.n_tokens: row.log_likelihood for row in scored if row.doc_id in (3, 5)}
+    odds = [(row.doc_id, round(float(np.exp(row.log_likelihood - of_singles[row.n_tokens])), 2)) for row in scored]
+    assert Counter(odds) == Counter([(1, 9), (1, 9), (2, 3), (3, 1), (4, 1), (5, 1), (None, 9 * 3 * 9)])
+
+
 def test_odd_rows(spark):
     docs = documents(spark, [(1, None), (2, " "), (3, VERY_LONG), (4, "a b"), (4, "a b"), (None, "a")])
     scored = score_pseudo_likelihood(docs, fit_masked_model(docs, SMALL, n_averagings=1))
