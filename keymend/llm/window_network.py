@@ -30,8 +30,8 @@ class Architecture:
     reach: int = 2
     embedding_size: int = 8
     hidden_size: int = 31
-    n_groups: int = 32
-    group_size: int = 32
+    n_groups: int = 64
+    group_size: int = 64
 
     @property
     def n_symbols(self) -> int:

@@ -83,6 +83,13 @@ def test_unlisted_tokens_are_scored_by_their_own_counts(spark, either_join):
     assert Counter(odds) == Counter([(1, 9), (1, 9), (2, 3), (3, 1), (4, 1), (5, 1), (None, 9 * 3 * 9)])
 
 
+def test_two_thousand_frequent_tokens_each_have_their_own_symbol(spark):
+    text = " ".join(f"word{n}ing" for n in range(2000))
+    model = fit_masked_model(documents(spark, [(0, text)]), n_averagings=1)
+    symbols, _ = model.vocabulary.value.encode(word_spans(pa.array([text]), BY_WHITE_SPACE))
+    assert len(set(symbols)) == 2000
+
+
 def test_odd_rows(spark):
     docs = documents(spark, [(1, None), (2, " "), (3, VERY_LONG), (4, "a b"), (4, "a b"), (None, "a")])
     scored = score_pseudo_likelihood(docs, fit_masked_model(docs, SMALL, n_averagings=1))
