@@ -3,7 +3,8 @@
 Every rolling word k-gram of a document is hashed and joined to the k-grams of the templates. A hit votes for the
 *diagonal* ``place in the document - place in the template``. A copy puts all its votes on one diagonal, and each
 inserted or deleted word moves the rest to the next, so neighbouring diagonals are merged into one span. A span is
-then verified by its edit distance, in words, from the template.
+then verified by its edit distance, in words, from the template. Diagonals are merged over several distances, up to
+the most that an edit may move them, and the best span counts, so stray words near a copy don't spoil it.
 
 The texts are scanned once and never shuffled: only the votes and one row per document are.
 """
@@ -29,7 +30,6 @@ def scan_licenses(
     docs: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
     gram_words: int = 3,
-    max_drift: int = 4,
     min_similarity: float = 0.7,
 ) -> DataFrame:
     """Find every place where a document holds a template, or an edited form of one that isn't ``exact``.
@@ -40,8 +40,8 @@ def scan_licenses(
 
     Args:
         gram_words: the words of a k-gram. A shorter template is a single gram.
-        max_drift: how far apart merged diagonals may be, which is the most words inserted or deleted at one place.
-        min_similarity: the least ``1 - edit distance / words`` of a span.
+        min_similarity: the least ``1 - edit distance / words`` of a span. It also sets how many words may be
+            inserted or deleted at one place, which is always fewer than the template has.
 
     Returns:
         ``doc_id``, ``n_words`` and ``spans``, in order of position: ``first_word`` and ``last_word`` (from 0),
@@ -49,14 +49,16 @@ def scan_licenses(
     """
     wordings, lengths = _wordings(docs.sparkSession, templates)
     gram_lengths = sorted({min(gram_words, length) for length in lengths})
-    votes = _votes(docs, _template_grams(wordings, gram_words, gram_lengths, max_drift), gram_lengths)
+    votes = _votes(docs, _template_grams(wordings, gram_words, gram_lengths, min_similarity), gram_lengths)
     spans = _merge_diagonals(votes).join(F.broadcast(wordings), "template", "left")
 
     found = F.slice("onward", 1, F.col("last_word") - F.col("first_word") + 1)
     spans = spans.withColumn("similarity", F.when(F.isnotnull("template"), _similarity(found, F.col("wording"))))
     is_verified = F.col("similarity") >= F.when(F.col("exact"), 1.0).otherwise(min_similarity)
     span = F.struct("first_word", "last_word", "template", "label", "n_votes", "similarity")
-    per_document = spans.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list(F.when(is_verified, span))).alias("spans"))
+    verified = F.collect_set(F.when(is_verified, span)).alias("rivals")
+    best = spans.groupBy(*_DOCUMENT, "template", "region").agg(verified).withColumn("spans", _best_apart("rivals"))
+    per_document = best.groupBy(*_DOCUMENT).agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"))
     return per_document.drop("text_key")
 
 
@@ -83,10 +85,14 @@ def _wordings(spark: SparkSession, templates: Sequence[Template]) -> tuple[DataF
     return wordings, lengths
 
 
-def _template_grams(wordings: DataFrame, gram_words: int, gram_lengths: Sequence[int], max_drift: int) -> DataFrame:
+def _template_grams(
+    wordings: DataFrame, gram_words: int, gram_lengths: Sequence[int], min_similarity: float
+) -> DataFrame:
     length = F.size("wording")
-    # Two whole copies lie at least a template's length apart, so a drift well below that never merges them.
-    drift = F.when(F.col("exact"), 0).otherwise(F.least(F.lit(max_drift), F.floor(length / 3)))
+    # With n words put in, the similarity is length / (length + n). Deleted words weigh more, so fewer can go.
+    most_inserted = F.ceil(F.try_divide(length, F.lit(min_similarity))) - length
+    # Two whole copies lie at least a template's length apart, so a drift below that never merges them.
+    drift = F.when(F.col("exact"), 0).otherwise(F.least(most_inserted, length - 1))
     return (
         wordings.withColumn("gram_length", F.least(F.lit(gram_words), length))
         .withColumn("template_place", F.explode(F.sequence(F.lit(0), length - F.col("gram_length"))))
@@ -136,7 +142,10 @@ def _votes(docs: DataFrame, template_grams: DataFrame, gram_lengths: Sequence[in
 
 
 def _merge_diagonals(votes: DataFrame) -> DataFrame:
-    """Count the votes by diagonal, and merge diagonals that are at most the template's drift apart."""
+    """Count the votes by diagonal, and merge diagonals that are at most the template's drift apart.
+
+    Those form a ``region``, which is also split at gaps of over 1, 2, 4 and so on, for further rival spans.
+    """
     extent = (
         F.min("first_word").alias("first_word"),
         F.max("last_word").alias("last_word"),
@@ -145,9 +154,30 @@ def _merge_diagonals(votes: DataFrame) -> DataFrame:
     )
     diagonals = votes.groupBy(*_DOCUMENT, "template", "drift", "diagonal").agg(*extent)
     in_order = Window.partitionBy(*_DOCUMENT, "template").orderBy("diagonal")
-    is_apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("drift")
-    bands = diagonals.withColumn("is_apart", is_apart).withColumn("band", F.count_if("is_apart").over(in_order))
-    return bands.groupBy(*_DOCUMENT, "template", "band").agg(*extent)
+    gaps = diagonals.withColumn("gap", F.col("diagonal") - F.lag("diagonal").over(in_order))
+    regions = gaps.withColumn("region", F.count_if(F.col("gap") > F.col("drift")).over(in_order))
+
+    powers = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest("drift", F.lit(1)))))
+    by_power = Window.partitionBy(*_DOCUMENT, "template", "region", "power").orderBy("diagonal")
+    band = F.count_if(F.col("gap") > F.pow(2, "power")).over(by_power)
+    bands = regions.withColumn("power", F.explode(powers)).withColumn("band", band)
+    return bands.groupBy(*_DOCUMENT, "template", "region", "power", "band").agg(*extent)
+
+
+def _best_apart(spans: str) -> Column:
+    """The spans by falling similarity and votes, without those that overlap one that was taken before."""
+
+    def ranked(span: Column) -> Column:
+        return F.struct(span["similarity"].alias("similarity"), span["n_votes"].alias("n_votes"), span.alias("span"))
+
+    def take(taken: Column, span: Column) -> Column:
+        def overlaps(other: Column) -> Column:
+            return (other["first_word"] <= span["last_word"]) & (span["first_word"] <= other["last_word"])
+
+        return F.when(F.exists(taken, overlaps), taken).otherwise(F.array_append(taken, span))
+
+    best_first = F.sort_array(F.transform(spans, ranked), asc=False)["span"]
+    return F.aggregate(best_first, F.slice(best_first, 1, 0), take)
 
 
 def _similarity(found: Column, wording: Column) -> Column:

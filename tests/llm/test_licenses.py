@@ -56,6 +56,22 @@ def test_edits_move_votes_to_neighbouring_diagonals_which_merge(spark):
     ]
 
 
+def test_one_edit_may_be_as_long_as_the_similarity_allows(spark):
+    texts = [[*WORDS[:15], *["new"] * n, *WORDS[15:]] for n in (5, 12, 13)]
+    texts += [WORDS[:11] + WORDS[19:], texts[0] * 2]
+    # Stray words of the license nearby must not cost a whole copy its label or its extent.
+    texts += [[*WORDS[:3], *["x"] * 8, *WORDS, *["x"] * 8, *WORDS[27:]], [*WORDS, *["x"] * 5, *WORDS[27:]]]
+    assert spans(spark, map(" ".join, texts), [Template("own", " ".join(WORDS))]) == [
+        [("own", 0, 34, round(30 / 35, 3))],
+        [("own", 0, 41, round(30 / 42, 3))],
+        [],
+        [("own", 0, 21, round(22 / 30, 3))],
+        [("own", 0, 34, round(30 / 35, 3)), ("own", 35, 69, round(30 / 35, 3))],
+        [("own", 11, 40, 1.0)],
+        [("own", 0, 29, 1.0)],
+    ]
+
+
 def test_every_notice_is_found_with_a_word_put_in(spark):
     edited = [" ".join([*(words := notice.text.split())[:5], "really", *words[5:]]) for notice in NOTICES]
     for notice, found in zip(NOTICES, spans(spark, edited), strict=True):
