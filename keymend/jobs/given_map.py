@@ -1,18 +1,18 @@
 """Carrying a map of value ids that someone supplies, such as merged accounts, through the whole store."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keymend.errors import IntegrityError
 from keymend.jobs.common import JobResult, read_store, side_tables
 from keymend.operators.graphs import resolve_chains
+from keymend.operators.id_lookups import possibly_listed
 from keymend.operators.membership import flag_in, keep_in
 from keymend.operators.remap import as_id_map
-from keymend.operators.stacking import detached, stack, union_all
+from keymend.operators.stacking import detached, report_frame, stack, union_all
 from keymend.plans.options import RepairOptions
 from keymend.plans.repair import RepairPlan
 from keymend.reports.health import table_totals
-from keymend.reports.preview import change_counts
 from keymend.sources.files import SharedPath
 from keymend.sources.parquet import write_complete
 from keymend.sources.places import Place
@@ -47,10 +47,13 @@ def apply_id_map(
         tables = read_store(spark, source)
         value_map, set_aside = _usable_map(as_id_map(pairs, from_column, to_column), tables[VALUES])
         plan = RepairPlan(tables, _MERGE_WHAT_COLLIDES, value_map=value_map)
-        merged = plan.repaired()
-        _require_no_reference_to_deleted_rows(merged, plan)
+        _require_no_reference_to_deleted_rows(plan.repaired(), plan)
+        observations = {name: Observation() for name in TABLE_NAMES}
+        merged = {name: plan.rewrite(name).observed(observations[name]).result() for name in TABLE_NAMES}
         written = write_complete({**merged, **side_tables(plan), APPLIED_MAP: value_map, SET_ASIDE: set_aside}, folder)
-        report = change_counts(plan).join(table_totals({name: written[name] for name in TABLE_NAMES}), "table_name")
+        counts = ({"table_name": name, **observation.get} for name, observation in observations.items())
+        report = report_frame(spark, counts, "table_name string, n_in bigint, n_updated bigint")
+        report = report.join(table_totals({name: written[name] for name in TABLE_NAMES}), "table_name")
         report = report.selectExpr("table_name", "n_in", "n_rows AS n_out", "n_updated", "id_sum")
         return JobResult(detached(report), succeeded=True)
 
@@ -68,10 +71,15 @@ def _usable_map(id_map: DataFrame, values: DataFrame) -> tuple[DataFrame, DataFr
 
 def _require_no_reference_to_deleted_rows(tables: Tables, plan: RepairPlan) -> None:
     deleted = {VALUES: plan.value_map, APPS: plan.app_map}
-    used = union_all(
-        tables[table].select(F.lit(target).alias("target"), F.col(column).alias("after_id"))
-        for table, column, target in REFERENCES
-        if target in deleted
-    )
+
+    def suspects(name: str) -> DataFrame:
+        ids = union_all(
+            tables[table].select(F.explode(F.array(*columns)).alias("after_id"))
+            for table in TABLE_NAMES
+            if (columns := [ref.column for ref in REFERENCES if (ref.table, ref.target) == (table, name)])
+        )
+        return possibly_listed(ids, "after_id", deleted[name].select("after_id"))
+
+    used = stack({name: suspects(name) for name in deleted}, "target")
     if (stale := keep_in(stack(deleted, "target"), used, ["target", "after_id"]).first()) is not None:
         raise IntegrityError(f"row {stale.after_id} of {stale.target} would be deleted while it is still referred to")

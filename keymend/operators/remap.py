@@ -12,13 +12,14 @@ from keymend.arguments import On, column_names, key_pairs, require_choice
 from keymend.errors import AmbiguousMatchError
 from keymend.functions.columns import all_quoted, quoted, unused_name
 from keymend.functions.conditions import any_of, is_true, null_free
+from keymend.operators.id_lookups import IdFilter, look_up_ids
 from keymend.operators.joins import lookup_join
 from keymend.operators.membership import flag_possibly_in
 from keymend.operators.mutations import lookup
 from keymend.operators.rewrite import Rewrite
 from keymend.operators.skew import KeyProfiles
 from keymend.sources.scratch import freeze
-from keymend.sources.sizes import fits_broadcast
+from keymend.sources.sizes import BYTES_PER_FIELD, broadcast_limit, fits_broadcast, looks_small, size_figure
 
 NullTarget = Literal["write", "keep"]
 
@@ -66,7 +67,11 @@ def repoint(
         return table
 
     rows = look_up(rows, (name for name in answers if name not in large))
-    if (may_change := _within_narrow_spans(large, profiles)) is None:
+    if filters := _id_filters(df, {column: id_maps[column] for column in id_maps if ids[column] in large}):
+        tables = {name: id_map.toDF(name, *found[name]) for name, id_map in large.items()}
+        sources = {ids[column]: old[column] for column in filters}
+        rows = look_up_ids(rows, tables, {ids[column]: filters[column] for column in filters}, sources)
+    elif (may_change := _within_narrow_spans(large, profiles)) is None:
         rows = look_up(rows, large)
     else:
         rows = look_up(rows.where(may_change), large).unionByName(rows.where(~is_true(may_change)), True)
@@ -78,6 +83,22 @@ def repoint(
     return Rewrite(rows, df.columns, assignments)
 
 
+def _id_filters(df: DataFrame, id_maps: Mapping[str, DataFrame]) -> dict[str, IdFilter] | None:
+    """A filter of the mapped ids for each column, if all are integers and the table outweighs each of the maps."""
+    if not id_maps or broadcast_limit(df.sparkSession) <= 0 or looks_small(df):
+        return None
+    fields = (field for column, id_map in id_maps.items() for field in (df.schema[column], id_map.schema["after_id"]))
+    if not all(isinstance(field.dataType, IntegralType) for field in fields):
+        return None
+    filters = {}
+    for id_map in dict.fromkeys(id_maps.values()):
+        n_ids = id_map.count()
+        if size_figure(df) < 3 * BYTES_PER_FIELD * n_ids or not (id_filter := IdFilter.of(id_map, "after_id", n_ids)):
+            return None
+        filters[id_map] = id_filter
+    return {column: filters[id_map] for column, id_map in id_maps.items()}
+
+
 def _within_narrow_spans(id_maps: Mapping[str, DataFrame], profiles: KeyProfiles) -> Column | None:
     """True for the rows with an id between its map's lowest and highest, if the others are worth sparing a shuffle.
 

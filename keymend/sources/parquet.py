@@ -83,7 +83,9 @@ class TableFolder(Mapping[str, DataFrame]):
 
 def write_tables(tables: Mapping[str, DataFrame], folder: SharedPath) -> dict[str, DataFrame]:
     """Write tables side by side, none of which may exist yet, and return scans of what was written."""
-    return for_each(folder.spark, tables, lambda name: write_and_read(tables[name], table_path(folder, name)))
+    return for_each(
+        folder.spark, tables, lambda name: write_and_read(tables[name], table_path(folder, name), compact=True)
+    )
 
 
 def write_complete(tables: Mapping[str, DataFrame], folder: SharedPath) -> dict[str, DataFrame]:

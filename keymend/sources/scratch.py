@@ -56,21 +56,25 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def write_and_read(df: DataFrame, path: SharedPath) -> DataFrame:
-    """Write ``df`` as a new Parquet table and return a scan of it."""
-    df.write.parquet(str(path))
+def write_and_read(df: DataFrame, path: SharedPath, *, compact: bool = False) -> DataFrame:
+    """Write ``df`` as a new Parquet table and return a scan of it.
+
+    A ``compact`` table is compressed with Zstandard, unless the session names a codec of its own.
+    """
+    codec = df.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd") if compact else None
+    df.write.parquet(str(path), compression=codec)
     return path.spark.read.schema(df.schema).parquet(str(path))
 
 
-def freeze(df: DataFrame) -> DataFrame:
+def freeze(df: DataFrame, *, compact: bool = False) -> DataFrame:
     """Compute ``df`` once and return a scan of the result, which lasts as long as a `scratch_folder`."""
-    return write_and_read(df, scratch_folder(df.sparkSession, "frozen") / "rows")
+    return write_and_read(df, scratch_folder(df.sparkSession, "frozen") / "rows", compact=compact)
 
 
 def freeze_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """`freeze` one or more tables side by side."""
     spark = next(iter(tables.values())).sparkSession
-    return for_each(spark, tables, lambda name: freeze(tables[name]))
+    return for_each(spark, tables, lambda name: freeze(tables[name], compact=True))
 
 
 def freeze_if_large(df: DataFrame) -> DataFrame:

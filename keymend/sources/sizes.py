@@ -34,7 +34,7 @@ def looks_small(df: DataFrame) -> bool:
     Spark starts from file sizes, assumes that filters keep every row and that joins pair all rows, so the
     figure errs on the large side. Its blind spots are compression and exploded rows: see `fits_broadcast`.
     """
-    return _size_figure(df) <= broadcast_limit(df.sparkSession)
+    return size_figure(df) <= broadcast_limit(df.sparkSession)
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -42,23 +42,25 @@ def fits_broadcast(df: DataFrame) -> bool:
 
     Millions of regular ids, or of one long text, are a small file. A plan over the same files is measured once.
     """
-    figure, limit = _size_figure(df), broadcast_limit(df.sparkSession)
+    figure, limit = size_figure(df), broadcast_limit(df.sparkSession)
     if figure > limit:
         return False
     plan = df.semanticHash(), figure
     if (size := _measured.get(plan)) is None:
         if len(_measured) >= _MAX_REMEMBERED:
             _measured.clear()
-        size = _measured[plan] = _measure(df)
+        size = _measured[plan] = measured_size(df.coalesce(1))
     return size <= limit
 
 
-def _size_figure(df: DataFrame) -> int:
+def size_figure(df: DataFrame) -> int:
+    """Spark's own estimate of the bytes in ``df``; see `looks_small`."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _measure(df: DataFrame) -> int:
+def measured_size(df: DataFrame) -> int:
+    """The bytes that the rows take in memory, from one pass over the columns of variable width."""
     varying = (F.col(quoted(field.name)) for field in df.schema if not isinstance(field.dataType, _FIXED_WIDTH))
     contents = (F.sum(F.octet_length(column.cast("string"))) for column in varying)
-    n_rows, *sizes = df.coalesce(1).agg(F.count("*"), *contents).collect()[0]
+    n_rows, *sizes = df.agg(F.count("*"), *contents).collect()[0]
     return n_rows * BYTES_PER_FIELD * len(df.columns) + sum(size or 0 for size in sizes)

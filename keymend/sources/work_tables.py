@@ -48,7 +48,7 @@ class WorkTables:
     def _freeze(self, name: str, build: Build) -> DataFrame:
         df = build()
         self._folders[name] = scratch_folder(self.spark, "work")
-        return write_and_read(df, self._folders[name] / "rows")
+        return write_and_read(df, self._folders[name] / "rows", compact=True)
 
     def release(self, *names: str) -> None:
         """Drop the named tables, or all if none is named. DataFrames that read them stop working."""

@@ -1,9 +1,11 @@
 """Building small tables, and reading results in a form that can be compared."""
 
+import json
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
@@ -99,3 +101,26 @@ def setting(spark, name: str, value: str):
         yield
     finally:
         spark.conf.set(name, earlier)
+
+
+@contextmanager
+def stage_costs(spark):
+    """Yields a dictionary that gets the ``shuffled_rows`` and ``shuffled_bytes`` of the block's jobs when it ends."""
+    context, jvm, costs = spark.sparkContext._jsc.sc(), spark._jvm, {}
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        place, no_attempt = jvm.java.net.URI(Path(folder).as_uri()), jvm.scala.Option.empty()
+        event_log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", no_attempt, place, settings)
+        event_log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(event_log)
+        try:
+            yield costs
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(event_log)
+            event_log.stop()
+        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
+    written = [event["Task Metrics"]["Shuffle Write Metrics"] for event in events if "Task Metrics" in event]
+    costs["shuffled_rows"] = sum(task["Shuffle Records Written"] for task in written)
+    costs["shuffled_bytes"] = sum(task["Shuffle Bytes Written"] for task in written)
