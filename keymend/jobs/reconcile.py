@@ -3,16 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keymend.concurrency import for_each
 from keymend.errors import SchemaError
 from keymend.functions.columns import all_quoted
 from keymend.jobs.common import JobResult, planned_repair, read_store
-from keymend.operators.diff import occurrences
+from keymend.operators.diff import rewrite_occurrences
 from keymend.operators.stacking import detached, stack
 from keymend.plans.options import PLAIN, RepairOptions
 from keymend.sources.files import SharedPath
 from keymend.sources.parquet import write_complete
 from keymend.sources.places import Place
-from keymend.sources.scratch import freeze_all, scratch_scope
+from keymend.sources.scratch import scratch_scope
+from keymend.sources.sizes import measured_size
 from keymend.store import TABLE_NAMES
 
 
@@ -33,13 +35,14 @@ def reconcile(
         if differing := [name for name in TABLE_NAMES if dict(saved[name].dtypes) != dict(current[name].dtypes)]:
             raise SchemaError(f"the columns of {', '.join(differing)} differ from the backup's")
         with planned_repair(saved, options) as plan:
-            counted = {
-                name: occurrences(n_backup=saved[name], n_expected=expected, n_found=current[name])
-                for name, expected in plan.repaired().items()
-            }
-            counted = freeze_all(counted)
-            write_complete({name: _discrepancies(rows) for name, rows in counted.items()}, folder)
-            report = detached(stack({name: _summary(rows) for name, rows in counted.items()}))
+
+            def discrepancies(name: str) -> DataFrame:
+                n_bytes = 2 * measured_size(saved[name]) + measured_size(current[name])
+                rewrite = plan.rewrite(name)
+                return _unequal(rewrite_occurrences(rewrite, "n_backup", "n_expected", n_bytes, n_found=current[name]))
+
+            written = write_complete(for_each(spark, TABLE_NAMES, discrepancies), folder)
+            report = detached(stack({name: _summary(rows, current[name]) for name, rows in written.items()}))
     return JobResult(report, report.where("NOT complete").isEmpty())
 
 
@@ -47,19 +50,22 @@ def _counts(counted: DataFrame) -> list[Column]:
     return [F.col(name) for name in all_quoted(counted.columns[-3:])]
 
 
-def _discrepancies(counted: DataFrame) -> DataFrame:
+def _unequal(counted: DataFrame) -> DataFrame:
     _, expected, found = _counts(counted)
     return counted.where(expected != found)
 
 
-def _summary(counted: DataFrame) -> DataFrame:
-    saved, expected, found = _counts(counted)
+def _summary(discrepancies: DataFrame, table: DataFrame) -> DataFrame:
+    """A row that is found as often as expected adds only to the totals, and those follow from the table's size."""
+    saved, expected, found = _counts(discrepancies)
     terms = {
-        "n_expected": expected,
-        "n_found": found,
         "n_missing": expected - found,
         "n_surplus": found - expected,
         "n_unrepaired": F.least(saved, found) - expected,
     }
-    totals = (F.coalesce(F.sum(F.greatest(term, F.lit(0))), F.lit(0)).alias(name) for name, term in terms.items())
-    return counted.agg(*totals).withColumn("complete", F.col("n_missing") + F.col("n_surplus") == 0)
+    rows = discrepancies.select(*(F.greatest(term, F.lit(0)).alias(name) for name, term in terms.items()))
+    rows = table.agg(F.count("*").alias("n_found")).unionByName(rows, allowMissingColumns=True)
+    totals = rows.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in rows.columns))
+    return totals.selectExpr(
+        "n_found + n_missing - n_surplus AS n_expected", "*", "n_missing + n_surplus = 0 AS complete"
+    )
