@@ -66,17 +66,21 @@ def repair_until_stable(
 def _run_passes(spark: SparkSession, tables: Tables, options: RepairOptions, n_passes: int) -> tuple[Tables, DataFrame]:
     """Carry all seven tables through every pass. Returns them, and the id map of all merged values.
 
-    Each pass is frozen, and replaces the one before it in scratch space.
+    Each pass is frozen, and replaces the one before it in scratch space. The last is left to the caller to write.
     """
     merges = [report_frame(spark, [], "after_id bigint, before_id bigint, merged_round int")]
     earlier = WorkTables(spark)
-    for number in range(1, n_passes + 1):
+    for number in range(1, n_passes):
         with WorkTables(spark) as work:
             state, value_map = _freeze_pass(RepairPlan(tables, options, work))
         earlier.release()
         tables, earlier = {name: state[name] for name in TABLE_NAMES}, state
         merges.append(value_map.withColumn("merged_round", F.lit(number)))
         log.info("finished pass %d of %d", number, n_passes)
+    if n_passes:
+        last = RepairPlan(tables, options)
+        tables = last.repaired()
+        merges.append(last.value_map.withColumn("merged_round", F.lit(n_passes)))
     return tables, union_all(merges)
 
 

@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from keymend import RepairOptions, repair_resumably, repair_store, repair_until_stable, run_procedure
 from keymend.errors import DestinationInUseError, IntegrityError, StoppedError, VerificationError
@@ -185,3 +186,16 @@ def test_procedure_repairs_nothing_if_the_backup_differs(spark, tmp_path, monkey
     with pytest.raises(VerificationError):
         run_procedure(spark, source, str(tmp_path / "backup"), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists() and not (tmp_path / "backup" / MANIFEST).exists()
+
+
+def test_last_pass_is_written_only_to_the_destination(spark, tmp_path, monkeypatch):
+    source, write, paths = write_store(tmp_path / "in", small_store()), DataFrameWriter.parquet, []
+
+    def record(writer, path, **options):
+        if "root_prop_id" in writer._df.columns:
+            paths.append(path)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    assert repair_until_stable(spark, source, str(tmp_path / "out")).n_passes == 1
+    assert len(paths) == 1 and paths[0].endswith(f"/out/{LINKS}.parquet")
