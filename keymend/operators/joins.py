@@ -77,22 +77,33 @@ def lookup_each(
     return rows
 
 
-def fan_out_join(rows: DataFrame, other: DataFrame, on: On) -> DataFrame:
+def fan_out_join(rows: DataFrame, other: DataFrame, on: On, *, distinct: bool = False) -> DataFrame:
     """Inner join in which a key may be hot on either side or on both, with the columns of `lookup_join`.
 
     Small inputs can make a huge output, so the tasks are balanced by output at every size: the keys are counted,
     and one with many pairs is cut into a grid of pieces. Rows are spread by their content, so those of a side
-    should be distinct. Both sides are read twice: freeze them if they are costly to compute.
+    should be distinct; ``distinct`` makes them so, in the join's own shuffle. Both sides are read twice: freeze them
+    if they are costly to compute.
     """
     join, width = _Join.of(rows, other, on), shuffle_width(rows.sparkSession)
     if hot := _keys_with_many_pairs(join, width):
+        if distinct:
+            # Equal rows go to one task, so those of a hot key are collapsed on the way there.
+            rows = _distinct_where(join.rows, hot.n_salts(join.left, "n_left") > 1)
+            join = replace(join, rows=rows, other=_distinct_where(join.other, hot.n_salts(join.right, "n_right") > 1))
         left_content, right_content = (F.xxhash64(*all_quoted(side.columns)) for side in (join.rows, join.other))
         join = join.salted(hot, "n_left", left_content).mirrored().salted(hot, "n_right", right_content).mirrored()
     # Spark would merge small partitions, or broadcast a side, without regard to the pairs that come of them.
     rows, other = join.rows.repartition(width, *join.left), join.other.repartition(width, *join.right)
+    if distinct:
+        rows, other = rows.distinct(), other.distinct()
     return replace(join, rows=rows, other=other).hinted("merge").run("inner")
 
 
+def _distinct_where(df: DataFrame, condition: Column) -> DataFrame:
+    return df.where(condition).distinct().union(df.where(~condition))
+
+
 @dataclass(frozen=True, eq=False)
 class _Join:
     """Two sides, the expressions on which they are joined, and the helper columns to drop afterwards."""

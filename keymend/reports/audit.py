@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from keymend.concurrency import together
 from keymend.functions.conditions import or_zero
+from keymend.operators.id_lookups import look_up_by_frequency, possibly_listed
 from keymend.operators.integrity import split_history
 from keymend.operators.joins import fan_out_join, lookup_join
 from keymend.operators.sketches import frequent_values
 from keymend.plans.repair import RepairPlan, repoint_entries
 from keymend.reports.values import describe_values, repaired_dictionaries
 from keymend.sources.scratch import freeze, freeze_if_large
+from keymend.sources.sizes import broadcast_limit, fits_broadcast
 from keymend.store import APPS, ENTRIES, LINK_PAIR, LINKS
 
 
@@ -99,20 +101,30 @@ def restored_log(plan: RepairPlan) -> DataFrame:
 
 def restored_details(plan: RepairPlan) -> DataFrame:
     """Each entry's distinct properties after the repair, as a name and a text or number that a person can read."""
-    bundles = plan.tables[ENTRIES].selectExpr("id AS entry_id", "audit_values_id").dropna().distinct()
-    values, links, bundles = together(
-        plan.spark,
-        lambda: freeze(_repaired_values(plan)),
-        lambda: freeze(plan.rewrite(LINKS).result().select("root_prop_id", "prop_index", *LINK_PAIR).distinct()),
-        lambda: freeze_if_large(bundles),
-    )
-    named = lookup_join(links, values.toDF("id", "value_class", "value_text", "value_number"), {"value_prop_id": "id"})
-    named = lookup_join(named, values.selectExpr("id", "text AS key_text"), {"key_prop_id": "id"}, keys_from=links)
-    # The links are described first, so that the pairs of entries and links are only ever the output.
-    details = fan_out_join(freeze(named), bundles, {"root_prop_id": "audit_values_id"})
+    bundles = plan.tables[ENTRIES].selectExpr("id AS entry_id", "audit_values_id").dropna()
+
+    def properties() -> DataFrame:
+        links = plan.rewrite(LINKS).result().select("root_prop_id", "prop_index", *LINK_PAIR)
+        return fan_out_join(links, bundles, {"root_prop_id": "audit_values_id"}, distinct=True).drop("root_prop_id")
+
+    # Entries and links are paired while they are only ids, so that no text is shuffled once per use.
+    values, pairs = together(plan.spark, lambda: freeze(_repaired_values(plan), compact=True), properties)
+    details = _with_texts(pairs, values)
     return details.select("entry_id", "prop_index", "key_text", "value_class", "value_text", "value_number")
 
 
+def _with_texts(links: DataFrame, values: DataFrame) -> DataFrame:
+    """The links with what their key and their value stand for, as the described ``values`` have it."""
+    names = values.selectExpr("id AS key_prop_id", "text AS key_text")
+    contents = values.toDF("value_prop_id", "value_class", "value_text", "value_number")
+    if not fits_broadcast(values):
+        links = freeze(links, compact=True)
+        if broadcast_limit(links.sparkSession) > 0:
+            names = possibly_listed(names, "key_prop_id", freeze(links.select("key_prop_id").distinct()))
+            return look_up_by_frequency(links, {"key_prop_id": names, "value_prop_id": contents})
+    return lookup_join(lookup_join(links, names, "key_prop_id"), contents, "value_prop_id", keys_from=links)
+
+
 def _distinct_entries(plan: RepairPlan) -> DataFrame:
     """Rows with one id are equal in all columns, so this leaves one row per id."""
     return freeze_if_large(plan.tables[ENTRIES].select("id", "audit_app_id", "audit_user_id", "audit_time").distinct())
