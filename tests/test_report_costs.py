@@ -1,11 +1,14 @@
 """What the reports shuffle and hold in memory once their tables are too large to broadcast."""
 
+import re
+
 from keymend.plans.repair import RepairPlan
 from keymend.reports.audit import restored_details
+from keymend.reports.references import dangling_after_repair
 from keymend.sources.parquet import read_tables
 from keymend.store import SCHEMAS
 from tests.stores import NOON, small_store
-from tests.support import BROADCAST_LIMIT, bag, setting, stage_costs, write_store
+from tests.support import BROADCAST_LIMIT, bag, plan_of, setting, stage_costs, write_store
 
 
 def test_frequent_text_is_not_shuffled_once_per_link(spark, tmp_path):
@@ -22,3 +25,14 @@ def test_frequent_text_is_not_shuffled_once_per_link(spark, tmp_path):
     assert details == bag(restored_details(RepairPlan(tables)))
     assert sum(n for row, n in details.items() if note in row) == 6000
     assert 0 < costs["shuffled_bytes"] < 400_000
+
+
+def test_uses_of_ids_are_not_counted_in_one_hash_table_per_task(spark, tmp_path):
+    store = small_store(prop_link=[(n, 0, 878, n) for n in range(10_000, 12_000)])
+    plan = RepairPlan(read_tables(spark, write_store(tmp_path, store), SCHEMAS))
+    expected = bag(dangling_after_repair(plan))
+    with setting(spark, BROADCAST_LIMIT, "64k"):
+        report = dangling_after_repair(plan)
+        assert not re.search(r"HashAggregate\(keys=\[reference#\d+, target", plan_of(report))
+        assert bag(report) == expected
+    assert ("prop_link", "value_prop_id", 2000, 2000, 0, 0) in expected
