@@ -10,10 +10,11 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keymend.arguments import On, column_names, require_choice
-from keymend.functions.columns import quoted, unused_name
+from keymend.arguments import On, column_names, key_pairs, require_choice
+from keymend.functions.columns import all_quoted, quoted, unused_name
 from keymend.functions.conditions import is_true, null_free
 from keymend.functions.text import is_mixed_case
+from keymend.operators.id_lookups import flag_possible_matches
 from keymend.operators.joins import lookup_join
 from keymend.operators.membership import flag_possibly_in
 from keymend.operators.rewrite import Rewrite
@@ -68,8 +69,11 @@ def lower_case_key(df: DataFrame, column: str, exclude: DataFrame, on: On) -> Re
     """Lower-case ``column`` in the rows whose key is surely not in ``exclude``, by the rules of ``NOT IN``."""
     key, excluded = F.col(quoted(column)), unused_name("_excluded", df)
     may_change = is_true(is_mixed_case(key))
-    candidates = flag_possibly_in(df.where(may_change), exclude, on, excluded)
-    rows = candidates.unionByName(df.where(~may_change), allowMissingColumns=True)
+    listed = exclude.select(*all_quoted(dict.fromkeys(key_pairs(on).values())))
+    flagged = flag_possible_matches(df, listed, on, excluded, wildcards=True)
+    in_doubt = may_change & F.col(excluded)
+    checked = flag_possibly_in(flagged.where(in_doubt).drop(excluded), exclude, on, excluded)
+    rows = checked.unionByName(flagged.where(~in_doubt).withColumn(excluded, ~may_change))
     return Rewrite(rows, df.columns, {column: F.when(~F.col(excluded), F.lower(key)).otherwise(key)})
 
 

@@ -11,11 +11,14 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keymend.arguments import On, key_pairs
 from keymend.concurrency import for_each
-from keymend.functions.columns import unused_name
-from keymend.functions.conditions import any_of, is_true
+from keymend.functions.columns import all_quoted, unused_name
+from keymend.functions.conditions import any_of, is_true, null_free
+from keymend.functions.hashing import row_hash
+from keymend.operators.row_sums import equal_by_bytes
 from keymend.sources.scratch import freeze
-from keymend.sources.sizes import BYTES_PER_FIELD, broadcast_limit, measured_size
+from keymend.sources.sizes import BYTES_PER_FIELD, broadcast_limit, fits_broadcast, looks_small, measured_size
 
 BITS_PER_ID = 16
 # With fewer bits than this, a filter lets too many other ids through to be worth its cost.
@@ -62,6 +65,28 @@ def possibly_listed(df: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:
     return df if id_filter is None else id_filter.flag(df, id_column, flag).where(flag).drop(flag)
 
 
+def flag_possible_matches(df: DataFrame, other: DataFrame, on: On, flag: str, *, wildcards: bool = False) -> DataFrame:
+    """All rows, with a boolean ``flag``. Where it is false, the key has no null and is surely not in ``other``.
+
+    Those rows can go around a shuffled join. The flag is true everywhere if a filter wouldn't pay, or if equal keys
+    may hash differently. With ``wildcards``, a null in a key of ``other`` matches anything.
+    """
+    own, theirs = map(all_quoted, zip(*key_pairs(on).items()))
+    listed, all_flagged = other.select(*theirs), df.withColumn(flag, F.lit(True))
+    same_types = all(a.dataType == b.dataType for a, b in zip(df.select(*own).schema, listed.schema))
+    if not same_types or not equal_by_bytes(listed):
+        return all_flagged
+    if broadcast_limit(df.sparkSession) <= 0 or looks_small(df) or fits_broadcast(other):
+        return all_flagged
+    n_keys, n_null_free = listed.agg(F.count("*"), F.count_if(null_free(theirs))).first()
+    if wildcards and n_null_free < n_keys:
+        return all_flagged
+    if (id_filter := IdFilter.of(listed.select(row_hash(theirs).alias("hash")), "hash", n_keys)) is None:
+        return all_flagged
+    flagged = id_filter.flag(df.withColumn(flag, row_hash(own)), flag, flag)
+    return flagged.withColumn(flag, F.col(flag) | ~null_free(own))
+
+
 def _place(id_column: str, n_cells: int) -> tuple[Column, Column, Column]:
     """An id's cell, its word in that cell and its bits in that word, each from another part of one hash."""
     hashed = f"xxhash64(CAST({id_column} AS BIGINT))"
