@@ -18,7 +18,7 @@ from keymend.operators.id_lookups import flag_possible_matches
 from keymend.operators.joins import lookup_join
 from keymend.operators.membership import flag_possibly_in
 from keymend.operators.rewrite import Rewrite
-from keymend.sources.scratch import freeze
+from keymend.sources.scratch import freeze, freeze_if_large
 
 NullKeys = Literal["skip", "group"]
 Copies = Literal["newest", "all"]
@@ -56,9 +56,11 @@ def duplicate_map(
         return groups.withColumn("is_newest", F.lit(True))
 
     # The aggregate already names both rows of a pair. Only the few larger groups are joined back.
-    groups = freeze(groups)
+    groups, in_larger = freeze(groups, compact=True), unused_name("_in_larger", rows)
+    larger = freeze_if_large(groups.where(F.col("n_rows") > 2))
+    members = flag_possible_matches(rows, larger, keys, in_larger).where(in_larger).drop(in_larger)
     middle = (
-        lookup_join(rows, groups.where(F.col("n_rows") > 2), keys, "inner", null_safe=True)
+        lookup_join(members, larger, keys, "inner", null_safe=True)
         .where((F.col("_id") > F.col("before_id")) & (F.col("_id") < F.col("after_id")))
         .select(*keys, "before_id", F.col("_id").alias("after_id"), "n_rows", F.lit(False).alias("is_newest"))
     )

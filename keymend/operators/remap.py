@@ -12,7 +12,7 @@ from keymend.arguments import On, column_names, key_pairs, require_choice
 from keymend.errors import AmbiguousMatchError
 from keymend.functions.columns import all_quoted, quoted, unused_name
 from keymend.functions.conditions import any_of, is_true, null_free
-from keymend.operators.id_lookups import IdFilter, look_up_ids
+from keymend.operators.id_lookups import IdFilter, flag_possible_matches, look_up_ids
 from keymend.operators.joins import lookup_join
 from keymend.operators.membership import flag_possibly_in
 from keymend.operators.mutations import lookup
@@ -131,7 +131,10 @@ def remap_scoped(df: DataFrame, column: str, id_map: DataFrame, scope: Column) -
 def delete_copies(rewrite: Rewrite, id_map: DataFrame, id_column: str = "id") -> Rewrite:
     """Extend a rewrite so that it also deletes the rows that the id map lists as copies."""
     is_copy = unused_name("_is_copy", rewrite.rows)
-    rows = lookup_join(rewrite.rows, id_map.select("after_id", F.lit(True).alias(is_copy)), {id_column: "after_id"})
+    copies, on = id_map.select("after_id", F.lit(True).alias(is_copy)), {id_column: "after_id"}
+    flagged = flag_possible_matches(rewrite.rows, copies, on, is_copy)
+    checked = lookup_join(flagged.where(is_copy).drop(is_copy), copies, on)
+    rows = checked.union(flagged.where(~F.col(is_copy)).withColumn(is_copy, F.lit(None)))
     return replace(rewrite, rows=rows).also_delete(F.isnotnull(is_copy))
 
 

@@ -2,9 +2,11 @@
 
 import pytest
 
-from keymend.operators.duplicates import normalize_key
+from keymend.operators.duplicates import duplicate_map, normalize_key
+from keymend.operators.remap import delete_copies
+from keymend.operators.rewrite import Rewrite
 from keymend.sources.scratch import freeze
-from tests.support import BROADCAST_LIMIT, bag, setting, stage_costs
+from tests.support import BROADCAST_LIMIT, bag, pairs, setting, stage_costs
 
 
 def numbers(spark, n_rows, *columns, step=1):
@@ -32,3 +34,20 @@ def test_keys_that_match_with_other_bytes_are_not_lower_cased(spark, text, liste
     strings, copied = numbers(spark, 2000, f"{text} AS text", "'Key' AS key"), numbers(spark, 2000, f"{listed} AS text")
     with setting(spark, BROADCAST_LIMIT, "4k"):
         assert bag(normalize_key(strings, "key", copied, "text").select("key")) == {("Key",): 2000}
+
+
+def test_middle_copies_are_found_without_a_second_shuffle_of_all_rows(spark):
+    rows = numbers(spark, 40_000, "id", "md5(STRING(nullif(IF(id < 1500, id % 500, id), 7))) AS text")
+    with setting(spark, BROADCAST_LIMIT, "8k"), stage_costs(spark) as costs:
+        copies = pairs(duplicate_map(rows, "text", null_keys="group", copies="all"))
+    assert copies == {n: n % 500 for n in range(500, 1500)}
+    assert 0 < costs["shuffled_rows"] < 50_000
+
+
+def test_rows_that_are_no_copies_stay_without_being_shuffled(spark):
+    rows = numbers(spark, 40_000, "nullif(id, 20) AS id", "-id AS payload")
+    copies = freeze(numbers(spark, 40_000, "id AS after_id", step=20))
+    with setting(spark, BROADCAST_LIMIT, "8k"), stage_costs(spark) as costs:
+        kept = bag(delete_copies(Rewrite.of(rows), copies).result())
+    assert kept == bag(rows.where("id IS NULL OR id % 20 > 0"))
+    assert 0 < costs["shuffled_rows"] < 15_000
