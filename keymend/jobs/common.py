@@ -1,7 +1,7 @@
 """The parts that all repair jobs share, wherever their tables live."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -46,10 +46,12 @@ def claim_destination(spark: SparkSession, destination: str | Place) -> Place:
     return target
 
 
-def freeze_plan(tables: Tables, options: RepairOptions, work: WorkTables) -> RepairPlan:
-    """Plan a repair and freeze all its work tables, so that each output then costs one pass over its input."""
+def freeze_plan(
+    tables: Tables, options: RepairOptions, work: WorkTables, names: Iterable[str] = TABLE_NAMES
+) -> RepairPlan:
+    """Plan a repair and freeze what the named tables need, so that each then costs one pass over its input."""
     plan = RepairPlan(tables, options, work)
-    plan.rewrites()
+    plan.rewrites(names)
     log.info("froze the work tables %s", ", ".join(work.names()))
     report_app_map(plan)
     return plan

@@ -10,11 +10,12 @@ import uuid
 from collections.abc import Callable
 from dataclasses import asdict
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from keymend.concurrency import for_each
 from keymend.errors import DestinationInUseError, GuardError, StoppedError
 from keymend.jobs.common import (
+    DROPPED_CONTEXTS,
     OFFENDERS,
     JobResult,
     check_before_writing,
@@ -38,12 +39,14 @@ from keymend.sources.parquet import (
 )
 from keymend.sources.scratch import scratch_scope
 from keymend.sources.work_tables import DurableWorkTables
-from keymend.store import SCHEMAS, TABLE_NAMES, Tables
+from keymend.store import APPS, CLASSES, CONTEXTS, SCHEMAS, TABLE_NAMES, UNIQUE_KEYS, VALUES, Tables
 
 log = logging.getLogger(__name__)
 
 RUN_FILE = "_RUN.json"
 CHECK_FILE = "_KEY_CHECK.json"
+# Planning these tables saves every work table. The others are planned only by the start that writes them.
+_PLANNED_FIRST = (CLASSES, VALUES, CONTEXTS, APPS)
 
 
 def repair_resumably(
@@ -66,13 +69,14 @@ def repair_resumably(
         if table_path(folder, OFFENDERS).exists():
             raise GuardError(f"a guard has stopped the run in {folder}; see the table {OFFENDERS}")
         with scratch_scope():
-            plan = freeze_plan(tables, options, work)
-            repaired = plan.repaired() if (folder / CHECK_FILE).exists() else _check(plan, folder, work)
+            is_checked = (folder / CHECK_FILE).exists()
+            plan = freeze_plan(tables, options, work, () if is_checked else _PLANNED_FIRST)
+            computed = {} if is_checked else _check(plan, folder, work)
             if any((folder / CHECK_FILE).read_json().values()):
-                withheld = totals_result(repaired, written=False)
+                withheld = totals_result({**plan.repaired(), **computed}, written=False)
                 work.drop()
                 return withheld
-            _write_missing_tables({**repaired, **side_tables(plan)}, folder, work.folder, stop_before)
+            _write_missing_tables(plan, computed, folder, work.folder, stop_before)
         mark_complete(folder, {"options": asdict(options)})
     work.drop()
     return totals_result(read_tables(spark, destination, SCHEMAS), written=True)
@@ -103,18 +107,24 @@ def _check(plan: RepairPlan, folder: SharedPath, work: DurableWorkTables) -> Tab
     except GuardError:
         work.drop()
         raise
-    repaired = with_keyed_tables_frozen(plan.repaired())
+    repaired = with_keyed_tables_frozen(plan.repaired(UNIQUE_KEYS))
     (folder / CHECK_FILE).write_json(check_before_writing(plan, repaired))
     return repaired
 
 
 def _write_missing_tables(
-    tables: Tables, folder: SharedPath, via: SharedPath, stop_before: Callable[[str], bool] | None
+    plan: RepairPlan, computed: Tables, folder: SharedPath, via: SharedPath, stop_before: Callable[[str], bool] | None
 ) -> None:
+    def table(name: str) -> DataFrame:
+        if name in computed:
+            return computed[name]
+        return plan.rewrite(name).result() if name in TABLE_NAMES else side_tables(plan)[name]
+
     def write(name: str) -> None:
         if stop_before is not None and stop_before(name):
             raise StoppedError(f"stopped before {name}; start the job again to continue")
-        publish(tables[name], table_path(folder, name), via)
+        publish(table(name), table_path(folder, name), via)
         log.info("wrote %s", name)
 
-    for_each(folder.spark, [name for name in tables if not is_published(table_path(folder, name))], write)
+    names = [*TABLE_NAMES, DROPPED_CONTEXTS] if plan.options.drops_contexts else TABLE_NAMES
+    for_each(folder.spark, [name for name in names if not is_published(table_path(folder, name))], write)

@@ -10,7 +10,7 @@ from keymend.concurrency import for_each
 from keymend.errors import DestinationInUseError, IncompleteDataError
 from keymend.sources.files import OwnFolder, SharedPath
 from keymend.sources.schemas import Schemas, open_checked, require_schemas
-from keymend.sources.scratch import write_and_read
+from keymend.sources.scratch import compact_codec, write_and_read
 
 # Several tables can't be written in one step, so a job writes this file last to vouch for all of them.
 MANIFEST = "_COMPLETE.json"
@@ -105,7 +105,7 @@ def publish(df: DataFrame, path: SharedPath, via: SharedPath | None = None) -> O
         raise DestinationInUseError(f"{path} has been published already")
     folder = OwnFolder(via or path.parent(), "_staging")
     try:
-        df.write.mode("append").parquet(str(folder))
+        df.write.mode("append").parquet(str(folder), compression=compact_codec(df.sparkSession))
     except Exception:
         folder.remove()
         raise

@@ -56,13 +56,14 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def write_and_read(df: DataFrame, path: SharedPath, *, compact: bool = False) -> DataFrame:
-    """Write ``df`` as a new Parquet table and return a scan of it.
+def compact_codec(spark: SparkSession) -> str:
+    """Zstandard, unless the session names a Parquet codec of its own."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
 
-    A ``compact`` table is compressed with Zstandard, unless the session names a codec of its own.
-    """
-    codec = df.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd") if compact else None
-    df.write.parquet(str(path), compression=codec)
+
+def write_and_read(df: DataFrame, path: SharedPath, *, compact: bool = False) -> DataFrame:
+    """Write ``df`` as a new Parquet table and return a scan of it. A ``compact`` one gets the `compact_codec`."""
+    df.write.parquet(str(path), compression=compact_codec(df.sparkSession) if compact else None)
     return path.spark.read.schema(df.schema).parquet(str(path))
 
 

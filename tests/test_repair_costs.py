@@ -1,18 +1,31 @@
 """What the steps of a repair shuffle and store once their id maps are too large to broadcast."""
 
+import pyarrow.parquet as pq
 import pytest
 
+from keymend.errors import StoppedError
+from keymend.jobs.common import DROPPED_CONTEXTS
+from keymend.jobs.resume import repair_resumably
 from keymend.operators.duplicates import duplicate_map, normalize_key
 from keymend.operators.remap import delete_copies
 from keymend.operators.rewrite import Rewrite
+from keymend.plans.options import RepairOptions
+from keymend.plans.repair import RepairPlan
 from keymend.sources.scratch import freeze
-from tests.support import BROADCAST_LIMIT, bag, pairs, setting, stage_costs
+from keymend.store import ENTRIES, LINKS
+from tests.stores import small_store
+from tests.support import BROADCAST_LIMIT, bag, pairs, read_rows, setting, stage_costs, write_store
 
 
 def numbers(spark, n_rows, *columns, step=1):
     return spark.range(0, n_rows, step, 2).selectExpr(*columns)
 
 
+def codecs_in(folder):
+    files = (pq.read_metadata(path) for path in folder.rglob("part-*.parquet"))
+    return {file.row_group(0).column(0).compression for file in files if file.num_row_groups}
+
+
 def test_texts_without_a_copy_are_lower_cased_without_being_shuffled(spark):
     strings = numbers(spark, 40_000, "id", "IF(id = 7, NULL, md5(STRING(id))) AS text", "'Key' AS key")
     copied = freeze(numbers(spark, 40_000, "md5(STRING(id)) AS text", step=20))
@@ -51,3 +64,19 @@ def test_rows_that_are_no_copies_stay_without_being_shuffled(spark):
         kept = bag(delete_copies(Rewrite.of(rows), copies).result())
     assert kept == bag(rows.where("id IS NULL OR id % 20 > 0"))
     assert 0 < costs["shuffled_rows"] < 15_000
+
+
+def test_each_start_plans_only_the_large_tables_that_it_writes(spark, tmp_path, monkeypatch):
+    planned, rewrite = set(), RepairPlan.rewrite
+    monkeypatch.setattr(RepairPlan, "rewrite", lambda plan, name: planned.add(name) or rewrite(plan, name))
+    source, output = write_store(tmp_path / "in", small_store()), tmp_path / "out"
+    options = RepairOptions(on_dangling="cascade")
+    with pytest.raises(StoppedError):
+        repair_resumably(spark, source, str(output), options, stop_before=lambda name: name in (LINKS, ENTRIES))
+    assert not planned & {LINKS, ENTRIES}
+
+    planned.clear()
+    assert repair_resumably(spark, source, str(output), options).succeeded
+    assert planned == {LINKS, ENTRIES}
+    assert sorted(row[0] for row in read_rows(output, DROPPED_CONTEXTS)) == [71, 73]
+    assert codecs_in(output) == {"ZSTD"}
