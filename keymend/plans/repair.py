@@ -22,6 +22,7 @@ from keymend.store import (
     COMPONENTS,
     CONTEXTS,
     ENTRIES,
+    ENTRY_PAIR,
     LINK_PAIR,
     LINKS,
     STRINGS,
@@ -128,6 +129,21 @@ class RepairPlan(Stage):
         """`rewrite` for several tables; work tables that don't depend on each other are built side by side."""
         return for_each(self.spark, names, self.rewrite)
 
+    def narrow_rewrites(self) -> dict[str, Rewrite]:
+        """`rewrites` for counting changes: links and entries may lack the columns that no repair reads or writes.
+
+        Repointing a large table stores some of its rows, and Spark can't leave unused columns out of those.
+        """
+
+        def narrow(name: str) -> Rewrite:
+            if name in self._rewrites or name not in (LINKS, ENTRIES):
+                return self.rewrite(name)
+            if name == LINKS:
+                return repoint_links(self.tables[LINKS].select(*LINK_PAIR), self.value_map)
+            return repoint_entries(self.tables[ENTRIES].select(*ENTRY_PAIR), self.app_map, self.value_map)
+
+        return for_each(self.spark, TABLE_NAMES, narrow)
+
     def repaired(self, names: Iterable[str] = TABLE_NAMES) -> dict[str, DataFrame]:
         """The named tables after the repair, in the input's schemas."""
         return {name: rewrite.result() for name, rewrite in self.rewrites(names).items()}

@@ -170,9 +170,10 @@ def change_log(plan: RepairPlan) -> DataFrame:
 
 def change_counts(plan: RepairPlan) -> DataFrame:
     """Per table, the rows that the repair starts with, updates and deletes."""
-    return stack({name: rewrite.counts() for name, rewrite in plan.rewrites().items()})
+    return stack({name: rewrite.counts() for name, rewrite in plan.narrow_rewrites().items()})
 
 
 def second_run_changes(plan: RepairPlan) -> DataFrame:
     """The `change_counts` of the same repair on its own output, in which a middle copy has become the newest."""
-    return change_counts(RepairPlan(freeze_all(plan.repaired()), plan.options))
+    repaired = {name: rewrite.result() for name, rewrite in plan.narrow_rewrites().items()}
+    return change_counts(RepairPlan(freeze_all(repaired), plan.options))

@@ -73,6 +73,7 @@ STRING_KEY = ("string_value", "string_crc")
 VALUE_KEY = ("actual_type_id", "long_value")
 COMPONENTS = ("value1_prop_id", "value2_prop_id", "value3_prop_id")
 LINK_PAIR = ("key_prop_id", "value_prop_id")
+ENTRY_PAIR = ("audit_app_id", "audit_user_id")
 
 # The columns that make two rows the same thing.
 NATURAL_KEYS = {

@@ -105,7 +105,7 @@ def setting(spark, name: str, value: str):
 
 @contextmanager
 def stage_costs(spark):
-    """Yields a dictionary that gets the ``shuffled_rows`` and ``shuffled_bytes`` of the block's jobs when it ends."""
+    """Yields a dictionary that gets the block's ``shuffled_rows``, ``shuffled_bytes`` and ``stored_bytes``."""
     context, jvm, costs = spark.sparkContext._jsc.sc(), spark._jvm, {}
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with TemporaryDirectory() as folder:
@@ -120,7 +120,9 @@ def stage_costs(spark):
         finally:
             context.removeSparkListener(event_log)
             event_log.stop()
-        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
+        events = [json.loads(line) for line in Path(folder, "events").read_bytes().splitlines()]
     written = [event["Task Metrics"]["Shuffle Write Metrics"] for event in events if "Task Metrics" in event]
     costs["shuffled_rows"] = sum(task["Shuffle Records Written"] for task in written)
     costs["shuffled_bytes"] = sum(task["Shuffle Bytes Written"] for task in written)
+    stored = (event["Task Metrics"]["Output Metrics"] for event in events if "Task Metrics" in event)
+    costs["stored_bytes"] = sum(task["Bytes Written"] for task in stored)

@@ -1,5 +1,7 @@
 """What the steps of a repair shuffle and store once their id maps are too large to broadcast."""
 
+from random import Random
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,8 +13,10 @@ from keymend.operators.remap import delete_copies
 from keymend.operators.rewrite import Rewrite
 from keymend.plans.options import RepairOptions
 from keymend.plans.repair import RepairPlan
+from keymend.reports.preview import second_run_changes
+from keymend.sources.parquet import read_tables
 from keymend.sources.scratch import freeze
-from keymend.store import ENTRIES, LINKS
+from keymend.store import ENTRIES, LINKS, SCHEMAS
 from tests.stores import small_store
 from tests.support import BROADCAST_LIMIT, bag, pairs, read_rows, setting, stage_costs, write_store
 
@@ -26,6 +30,17 @@ def codecs_in(folder):
     return {file.row_group(0).column(0).compression for file in files if file.num_row_groups}
 
 
+def store_with_many_links(folder):
+    """500 more copied numbers, and 100,000 links to them whose roots take 800 KB under any codec."""
+    random, copies = Random(0), range(20_000, 20_500)
+    store = small_store(
+        prop_class=[(22, "java.lang.Long", "java.lang.Long", 0)],
+        prop_value=[row for n in copies for row in [(n - 10_000, 2, 1, n), (n, 22, 1, n)]],
+        prop_link=[(random.getrandbits(63), 0, 2, n) for n in copies for _ in range(200)],
+    )
+    return write_store(folder, store)
+
+
 def test_texts_without_a_copy_are_lower_cased_without_being_shuffled(spark):
     strings = numbers(spark, 40_000, "id", "IF(id = 7, NULL, md5(STRING(id))) AS text", "'Key' AS key")
     copied = freeze(numbers(spark, 40_000, "md5(STRING(id)) AS text", step=20))
@@ -80,3 +95,10 @@ def test_each_start_plans_only_the_large_tables_that_it_writes(spark, tmp_path,
     assert planned == {LINKS, ENTRIES}
     assert sorted(row[0] for row in read_rows(output, DROPPED_CONTEXTS)) == [71, 73]
     assert codecs_in(output) == {"ZSTD"}
+
+
+def test_second_run_stores_no_link_column_that_a_repair_only_carries(spark, tmp_path):
+    plan = RepairPlan(read_tables(spark, store_with_many_links(tmp_path), SCHEMAS))
+    with stage_costs(spark) as costs:
+        assert (LINKS, 100_003, 0, 0) in bag(second_run_changes(plan))
+    assert 0 < costs["stored_bytes"] < 400_000
