@@ -10,6 +10,7 @@ from keymend.concurrency import for_each
 from keymend.errors import DestinationInUseError
 from keymend.functions.columns import quoted
 from keymend.sources.schemas import Schemas, open_checked
+from keymend.sources.scratch import compact_codec
 
 # A catalog commits one table at a time, so this schema property is set last to vouch for all of them.
 COMPLETE_PROPERTY = "keymend.complete"
@@ -30,6 +31,12 @@ class CatalogSchema:
     def _table(self, name: str) -> str:
         return f"{self._schema}.{quoted(self.table_prefix + name)}"
 
+    def _save(self, df: DataFrame, table: str) -> None:
+        """Parquet tables are compressed like those of a folder. Other formats keep their own defaults."""
+        is_parquet = self.spark.conf.get("spark.sql.sources.default").lower() == "parquet"
+        options = {"compression": compact_codec(self.spark)} if is_parquet else {}
+        df.write.saveAsTable(table, **options)
+
     def has_table(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self._table(name))
 
@@ -60,7 +67,7 @@ class CatalogSchema:
     def write(self, tables: Mapping[str, DataFrame]) -> None:
         """Add new tables one by one, creating the schema if needed, and leave it unmarked."""
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema}")
-        for_each(self.spark, tables, lambda name: tables[name].write.saveAsTable(self._table(name)))
+        for_each(self.spark, tables, lambda name: self._save(tables[name], self._table(name)))
 
     def commit(self, tables: Mapping[str, DataFrame]) -> None:
         """Save the tables together, creating the schema if needed.
@@ -73,7 +80,7 @@ class CatalogSchema:
         attempt = uuid.uuid4().hex[:12]
         made = {name: self._table(f"{name}_staging_{attempt}") for name in tables}
         try:
-            for_each(self.spark, tables, lambda name: tables[name].write.saveAsTable(made[name]))
+            for_each(self.spark, tables, lambda name: self._save(tables[name], made[name]))
             for name in tables:
                 self.spark.sql(f"ALTER TABLE {made[name]} RENAME TO {quoted(self.table_prefix + name)}")
                 made[name] = self._table(name)

@@ -14,6 +14,7 @@ from keymend.operators.rewrite import Rewrite
 from keymend.plans.options import RepairOptions
 from keymend.plans.repair import RepairPlan
 from keymend.reports.preview import second_run_changes
+from keymend.sources.catalog import CatalogSchema
 from keymend.sources.parquet import read_tables
 from keymend.sources.scratch import freeze
 from keymend.store import ENTRIES, LINKS, SCHEMAS
@@ -102,3 +103,10 @@ def test_second_run_stores_no_link_column_that_a_repair_only_carries(spark, tmp_
     with stage_costs(spark) as costs:
         assert (LINKS, 100_003, 0, 0) in bag(second_run_changes(plan))
     assert 0 < costs["stored_bytes"] < 400_000
+
+
+def test_catalog_tables_are_compressed_like_those_of_a_folder(spark, tmp_path):
+    spark.sql(f"CREATE SCHEMA compressed_store LOCATION '{tmp_path.as_uri()}'")
+    CatalogSchema(spark, "compressed_store").commit({"numbers": spark.range(100)})
+    assert bag(spark.table("compressed_store.numbers")) == bag(spark.range(100))
+    assert codecs_in(tmp_path) == {"ZSTD"}
