@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from keymend.arguments import On, key_pairs
 from keymend.concurrency import for_each, together
 from keymend.functions.columns import all_quoted, quoted, unused_name
-from keymend.functions.conditions import all_of, any_of
+from keymend.functions.conditions import all_of, any_of, null_free
+from keymend.operators.id_lookups import flag_possible_matches
 from keymend.operators.joins import lookup_join
 from keymend.operators.skew import KeyProfiles
 from keymend.sources.scratch import freeze_if_large
@@ -101,7 +102,20 @@ def flag_wildcard_match(df: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     pattern that a row may have, with nulls in the same places, so that one null-safe equi-join finds every match.
     """
     index = _wildcard_index(keys, _every_pattern(keys.columns), flag)
-    return lookup_join(df, index, keys.columns, null_safe=True).withColumn(flag, F.isnotnull(flag))
+    if fits_broadcast(index):
+        return _flag_by_index(df, index, flag)
+
+    # A null-free row can equal only a key as it was given, and any other row only a variant with nulls.
+    is_whole = null_free(all_quoted(keys.columns))
+    whole_keys = freeze_if_large(index.where(is_whole))
+    flagged = flag_possible_matches(df.where(is_whole), whole_keys, keys.columns, flag)
+    checked = _flag_by_index(flagged.where(F.col(flag)).drop(flag), whole_keys, flag)
+    with_nulls = _flag_by_index(df.where(~is_whole), index.where(~is_whole), flag)
+    return checked.union(flagged.where(~F.col(flag))).union(with_nulls)
+
+
+def _flag_by_index(df: DataFrame, index: DataFrame, flag: str) -> DataFrame:
+    return lookup_join(df, index, index.drop(flag).columns, null_safe=True).withColumn(flag, F.isnotnull(flag))
 
 
 def _wildcard_index(keys: DataFrame, patterns: Collection[NullPattern], flag: str) -> DataFrame:

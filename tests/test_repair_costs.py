@@ -9,6 +9,7 @@ from keymend.errors import StoppedError
 from keymend.jobs.common import DROPPED_CONTEXTS
 from keymend.jobs.resume import repair_resumably
 from keymend.operators.duplicates import duplicate_map, normalize_key
+from keymend.operators.membership import flag_wildcard_match
 from keymend.operators.remap import delete_copies
 from keymend.operators.rewrite import Rewrite
 from keymend.plans.options import RepairOptions
@@ -110,3 +111,13 @@ def test_catalog_tables_are_compressed_like_those_of_a_folder(spark, tmp_path):
     CatalogSchema(spark, "compressed_store").commit({"numbers": spark.range(100)})
     assert bag(spark.table("compressed_store.numbers")) == bag(spark.range(100))
     assert codecs_in(tmp_path) == {"ZSTD"}
+
+
+@pytest.mark.parametrize("limit", ["4k", "32k"])
+def test_rows_far_from_any_blocked_key_are_not_shuffled(spark, limit):
+    rows = numbers(spark, 40_000, "id", "IF(id % 999 = 0, NULL, id) AS a", "IF(id = 999, NULL, -id) AS b")
+    blocked = freeze(numbers(spark, 40_000, "id AS a", "-id AS b", step=40))
+    with setting(spark, BROADCAST_LIMIT, limit), stage_costs(spark) as costs:
+        flagged = bag(flag_wildcard_match(rows, blocked, "blocked"))
+    assert flagged == bag(rows.selectExpr("*", "id % 40 = 0 OR id = 999"))
+    assert 0 < costs["shuffled_rows"] < 15_000
