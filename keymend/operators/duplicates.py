@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from keymend.arguments import On, column_names, key_pairs, require_choice
 from keymend.functions.columns import all_quoted, quoted, unused_name
 from keymend.functions.conditions import is_true, null_free
+from keymend.functions.hashing import row_hash
 from keymend.functions.text import is_mixed_case
-from keymend.operators.id_lookups import flag_possible_matches
+from keymend.operators.id_lookups import flag_possible_matches, possibly_listed
 from keymend.operators.joins import lookup_join
 from keymend.operators.membership import flag_possibly_in
 from keymend.operators.rewrite import Rewrite
+from keymend.operators.row_sums import equal_by_bytes
 from keymend.sources.scratch import freeze, freeze_if_large
+from keymend.sources.sizes import broadcast_limit, looks_small
 
 NullKeys = Literal["skip", "group"]
 Copies = Literal["newest", "all"]
@@ -67,6 +70,19 @@ def duplicate_map(
     return groups.withColumn("is_newest", F.lit(True)).unionByName(middle)
 
 
+def possibly_repeated(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+    """The rows whose key occurs more than once, nulls being equal, and usually a few others.
+
+    Only hashes are shuffled, so this pays ahead of a `duplicate_map` on long keys. ``df`` is read twice.
+    """
+    keys, name = all_quoted(column_names(keys)), unused_name("_key_hash", df)
+    if looks_small(df) or broadcast_limit(df.sparkSession) <= 0 or not equal_by_bytes(df.select(*keys)):
+        return df
+    hashed = df.withColumn(name, row_hash(keys))
+    repeated = freeze(hashed.groupBy(name).count().where(F.col("count") > 1).select(name))
+    return possibly_listed(hashed, name, repeated).drop(name)
+
+
 def lower_case_key(df: DataFrame, column: str, exclude: DataFrame, on: On) -> Rewrite:
     """Lower-case ``column`` in the rows whose key is surely not in ``exclude``, by the rules of ``NOT IN``."""
     key, excluded = F.col(quoted(column)), unused_name("_excluded", df)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from keymend.concurrency import together
 from keymend.errors import AmbiguousMatchError
 from keymend.functions.conditions import null_free
-from keymend.operators.duplicates import duplicate_map, lower_case_key
+from keymend.operators.duplicates import duplicate_map, lower_case_key, possibly_repeated
 from keymend.operators.joins import lookup_join
 from keymend.operators.membership import flag_in, flag_possibly_in
 from keymend.operators.remap import delete_copies, repoint
@@ -39,7 +39,8 @@ class DictionaryStage(Stage, ABC):
     @work_table
     def string_map(self) -> DataFrame:
         """Copied strings by text and checksum, nulls being equal."""
-        return duplicate_map(self.tables[STRINGS], STRING_KEY, null_keys="group", copies=self.options.copies)
+        strings = possibly_repeated(self.tables[STRINGS], STRING_KEY)
+        return duplicate_map(strings, STRING_KEY, null_keys="group", copies=self.options.copies)
 
     @property
     @abstractmethod
@@ -121,7 +122,8 @@ class NewestCopies(DictionaryStage):
         """The affected values, each with the figures of its key in the original class, if that is taken."""
         affected, few_keys = together(self.work.spark, self._affected_values, lambda: fits_broadcast(self.key_holders))
         # A join that can't broadcast reads its rows twice, and these are the result of a join themselves.
-        return lookup_join(affected if few_keys else freeze(affected), self.key_holders, _KEY_IN_ORIGINAL_CLASS)
+        rows = affected if few_keys else freeze(affected, compact=True)
+        return lookup_join(rows, self.key_holders, _KEY_IN_ORIGINAL_CLASS)
 
     @property
     def ambiguous_values(self) -> DataFrame:

@@ -18,7 +18,7 @@ from keymend.reports.preview import second_run_changes
 from keymend.sources.catalog import CatalogSchema
 from keymend.sources.parquet import read_tables
 from keymend.sources.scratch import freeze
-from keymend.store import ENTRIES, LINKS, SCHEMAS
+from keymend.store import ENTRIES, LINKS, SCHEMAS, STRINGS
 from tests.stores import small_store
 from tests.support import BROADCAST_LIMIT, bag, pairs, read_rows, setting, stage_costs, write_store
 
@@ -121,3 +121,12 @@ def test_rows_far_from_any_blocked_key_are_not_shuffled(spark, limit):
         flagged = bag(flag_wildcard_match(rows, blocked, "blocked"))
     assert flagged == bag(rows.selectExpr("*", "id % 40 = 0 OR id = 999"))
     assert 0 < costs["shuffled_rows"] < 15_000
+
+
+def test_texts_that_occur_once_are_not_shuffled_to_find_the_copies(spark):
+    text = "sha2(STRING(nullif(id % 39000, 7)), 512) AS string_value"
+    strings = numbers(spark, 40_000, "id", text, "IF(id = 39008, 1, NULL) AS string_crc")
+    with setting(spark, BROADCAST_LIMIT, "16k"), stage_costs(spark) as costs:
+        copies = pairs(RepairPlan({STRINGS: strings}).dictionaries.string_map)
+    assert copies == {39_000 + n: n for n in range(1000) if n != 8}
+    assert 0 < costs["shuffled_bytes"] < 1_500_000
