@@ -22,6 +22,9 @@ BUCKET_BYTES = 64 * 2**20
 MIN_BUCKETS = 16
 # With more buckets than this, a block has too few rows to compress.
 MAX_BUCKETS = 16_384
+# These suit scattered, rising and often repeated numbers. Each is tried on so many rows of a column.
+NUMBER_ENCODINGS = ("BYTE_STREAM_SPLIT", "DELTA_BINARY_PACKED", "RLE_DICTIONARY")
+TRIAL_ROWS = 65_536
 
 _PLAIN = (T.IntegralType, T.DecimalType, T.BooleanType, T.BinaryType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
@@ -54,8 +57,19 @@ def _sum_in_blocks(
     """The tasks' functions are local ones, so that executors needn't have the library installed."""
     most_bytes = BUCKET_BYTES
     wide = (T.IntegerType, T.LongType, T.TimestampType, T.TimestampNTZType)
-    encoding = {field.name: "BYTE_STREAM_SPLIT" for field in rows.schema if isinstance(field.dataType, wide)}
-    layout = {"compression": "zstd", "column_encoding": encoding, "use_dictionary": False, "write_statistics": False}
+    numbers = [field.name for field in rows.schema if isinstance(field.dataType, wide)]
+    layout = {"compression": "zstd", "write_statistics": False, "store_schema": False}
+
+    def encode(block: pa.Table, encodings: dict[str, str]) -> bytes:
+        listed = [name for name, encoding in encodings.items() if encoding == "RLE_DICTIONARY"]
+        others = {name: encoding for name, encoding in encodings.items() if name not in listed}
+        sink = pa.BufferOutputStream()
+        pq.write_table(block, sink, use_dictionary=listed, column_encoding=others, **layout)
+        return sink.getvalue().to_pybytes()
+
+    def best_encoding(block: pa.Table, name: str) -> str:
+        column = block.select([name]).slice(0, TRIAL_ROWS)
+        return min(NUMBER_ENCODINGS, key=lambda encoding: len(encode(column, {name: encoding})))
 
     def collapse(table: pa.Table) -> pa.Table:
         sums = table.group_by(keys, use_threads=False).aggregate([(term, "sum") for term in terms])
@@ -65,14 +79,15 @@ def _sum_in_blocks(
         table = pa.Table.from_batches(batches).combine_chunks()
         batches.clear()
         buckets = table["bucket"].to_numpy()
-        table, blocks = table.drop_columns("bucket"), {}
+        table, blocks, encodings, n_tried = table.drop_columns("bucket"), {}, {}, 0
         for bucket, places in enumerate(np.split(np.argsort(buckets, kind="stable"), np.bincount(buckets).cumsum())):
             if len(places):
-                block, sink = table.take(places), pa.BufferOutputStream()
+                block = table.take(places)
                 if many_repeats or len(places) > 2 * len(buckets) / n_buckets:
                     block = collapse(block)
-                pq.write_table(block, sink, store_schema=False, **layout)
-                blocks[bucket] = sink.getvalue().to_pybytes()
+                if len(block) > 2 * n_tried:
+                    encodings, n_tried = {name: best_encoding(block, name) for name in numbers}, len(block)
+                blocks[bucket] = encode(block, encodings)
         return pa.record_batch([pa.array(list(blocks), pa.int32()), pa.array(blocks.values())], ["bucket", "block"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,10 +4,12 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from keymend.errors import StoppedError
 from keymend.jobs.common import DROPPED_CONTEXTS
 from keymend.jobs.resume import repair_resumably
+from keymend.operators.diff import rewrite_diff
 from keymend.operators.duplicates import duplicate_map, normalize_key
 from keymend.operators.membership import flag_wildcard_match
 from keymend.operators.remap import delete_copies
@@ -130,3 +132,12 @@ def test_texts_that_occur_once_are_not_shuffled_to_find_the_copies(spark):
         copies = pairs(RepairPlan({STRINGS: strings}).dictionaries.string_map)
     assert copies == {39_000 + n: n for n in range(1000) if n != 8}
     assert 0 < costs["shuffled_bytes"] < 1_500_000
+
+
+def test_often_repeated_ids_take_about_a_byte_in_a_comparison(spark):
+    links = numbers(spark, 200_000, "id AS root", "xxhash64(pmod(hash(id), 50)) AS key")
+    rewrite = Rewrite(links, links.columns, {"key": F.expr("IF(root = 5, 0, key)")})
+    with setting(spark, BROADCAST_LIMIT, "32k"), stage_costs(spark) as costs:
+        differences = bag(rewrite_diff(rewrite).selectExpr("root", "key = 0", "n_before", "n_after"))
+    assert differences == bag([(5, False, 1, 0), (5, True, 0, 1)])
+    assert 0 < costs["shuffled_bytes"] < 3 * 200_000
