@@ -53,7 +53,7 @@ STEPS = {
 
 def step_counts(plan: RepairPlan) -> DataFrame:
     """``step_no``, ``action`` and the ``n_rows`` that each of the plain repair's `STEPS` would touch."""
-    rewrites = plan.rewrites()
+    rewrites = plan.narrow_rewrites()
     n_rows = F.count("*")
 
     def changes(table: str, columns: Mapping[int, str], more: Mapping[int, Column] | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from keymend.errors import StoppedError
 from keymend.jobs.common import DROPPED_CONTEXTS
+from keymend.jobs.repair import dry_run
 from keymend.jobs.resume import repair_resumably
 from keymend.operators.diff import rewrite_diff
 from keymend.operators.duplicates import duplicate_map, normalize_key
@@ -141,3 +142,11 @@ def test_often_repeated_ids_take_about_a_byte_in_a_comparison(spark):
         differences = bag(rewrite_diff(rewrite).selectExpr("root", "key = 0", "n_before", "n_after"))
     assert differences == bag([(5, False, 1, 0), (5, True, 0, 1)])
     assert 0 < costs["shuffled_bytes"] < 3 * 200_000
+
+
+def test_dry_run_stores_no_link_column_that_a_repair_only_carries(spark, tmp_path):
+    source = store_with_many_links(tmp_path)
+    with setting(spark, BROADCAST_LIMIT, "8k"), stage_costs(spark) as costs:
+        steps = {row.step_no: row.n_rows for row in dry_run(spark, source).collect()}
+    assert (steps[5], steps[13], steps[14]) == (509, 2, 100_001)
+    assert 0 < costs["stored_bytes"] < 400_000
